@@ -11,8 +11,9 @@ from footfall.operators.measures import clean_traffic
 from footfall.sources.snapshot import SNAPSHOT_DATE, read_table
 
 _SERIES = ["application_id", "site_id"]
-# A day counts as at most this many times above or below its week's median.
-_OUTLIER_FACTOR = 2.5
+# A day is a spike or an outage if it is this many times off, even with some sessions of leeway.
+_OUTLIER_FACTOR = 2
+_OUTLIER_LEEWAY = 5
 # A site's weekday starts out as average, with the weight of this many sessions.
 _RHYTHM_PRIOR_SESSIONS = 30
 # A day's weight in level and trend halves with this much age.
@@ -22,13 +23,21 @@ _TREND_RIDGE = 2_000
 
 
 def _without_outliers(history: DataFrame) -> DataFrame:
-    """Days with spikes and outages limited in `sessions`, and their week's mean of those."""
+    """Add `sessions`, in which spikes and outages are typical days, and their `usual` for the week.
+
+    A typical day is its week's median times the median ratio of its weekday to that.
+    """
     week = Window.partitionBy(*_SERIES, F.ceil(F.col("day") / 7))
-    typical = F.greatest(F.median("session_count").over(week), F.lit(0))
-    limited = F.least(
-        F.greatest("session_count", typical / _OUTLIER_FACTOR), (typical + 1) * _OUTLIER_FACTOR
+    weekday = Window.partitionBy(*_SERIES, "weekday")
+    padded, typical = F.greatest("session_count", F.lit(0)) + _OUTLIER_LEEWAY, F.col("typical")
+    ordinary = padded.between(typical / _OUTLIER_FACTOR, typical * _OUTLIER_FACTOR)
+    return (
+        history.repartition(*_SERIES)
+        .withColumn("typical", F.median(padded).over(week))
+        .withColumn("typical", typical * F.median(padded / typical).over(weekday))
+        .withColumn("sessions", F.when(ordinary, padded).otherwise(typical) - _OUTLIER_LEEWAY)
+        .withColumn("usual", F.avg("sessions").over(week))
     )
-    return history.withColumn("sessions", limited).withColumn("usual", F.avg("sessions").over(week))
 
 
 def _weighted_mean(values: Column) -> Column:

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.operators.measures import clean_traffic
-from footfall.scratch import materialize_counted
+from footfall.scratch import materialize
 from footfall.session import side_by_side
 from footfall.sources.snapshot import read_table
 
@@ -29,18 +29,24 @@ def site_segments(daily_traffic: DataFrame, k: int = 4, starts: int = 3) -> Data
     k-means can settle for a poor split, so the best of several seeded `starts` is kept.
     """
     whole = sum(map(F.col, _SHARES.values()))
-    points, sites = materialize_counted(
+    points = materialize(
         clean_traffic(daily_traffic)
         .groupBy("site_id")
         .agg(*[F.sum(measure).alias(measure) for measure in _SHARES.values()])
         .where(whole > 0)
         .select("site_id", *[(F.col(part) / whole).alias(name) for name, part in _SHARES.items()])
     )
-    if not sites:
-        return points.withColumn("segment", F.lit(0))
-    points = points.withColumn("features", array_to_vector(F.array(*_SHARES)))
+    point = F.array(*_SHARES)
+    few = sorted(each for (each,) in points.select(point).distinct().take(k + 1))
+    if len(few) <= k:
+        # MLlib fails on fewer different points than clusters; each is then a segment of its own.
+        place = F.array_position(F.lit(few).cast("array<array<double>>"), point)
+        return points.withColumn("segment", (place - 1).cast("int"))
+
+    points = points.withColumn("features", array_to_vector(point))
     learners = [
-        KMeans(k=k, seed=seed, maxIter=100, tol=1e-6, predictionCol="segment") for seed in range(starts)
+        KMeans(k=k, initSteps=k + 1, maxIter=100, tol=1e-6, seed=seed, predictionCol="segment")
+        for seed in range(starts)
     ]
     models = side_by_side(points.sparkSession, [partial(each.fit, points) for each in learners])
     best = min(models, key=lambda model: model.summary.trainingCost)

@@ -54,7 +54,7 @@ def folder_inventory(warehouse: Warehouse) -> DataFrame:
     for feed in FEEDS:
         landing = warehouse.landing(feed)
         for location, path in (("landing", landing.path), ("archive", landing.archive_path)):
-            names = landing.files.names(path)
+            names = landing.files.subfolders(path)
             place = [F.lit(feed).alias("feed"), F.lit(location).alias("location")]
             listed = F.explode(F.lit(names).cast("array<string>")).alias("folder")
             parts.append(spark.range(1).select(*place, listed, F.lit(0).alias("rows")))

@@ -112,15 +112,18 @@ class SqliteDatabase:
         self._connections = settings.connections
         Files(spark, f"file:{self._file}").make_folder(f"file:{self._file}/..")
 
+    def _connect(self) -> closing[sqlite3.Connection]:
+        return closing(sqlite3.connect(self._file, timeout=_LOCK_WAIT_SECONDS))
+
     def _ask(self, question: str, *parameters: object) -> object:
-        with closing(sqlite3.connect(self._file, _LOCK_WAIT_SECONDS)) as connection:
+        with self._connect() as connection:
             return connection.execute(question, parameters).fetchone()[0]
 
     def has_table(self, table: str) -> bool:
         return self._ask("SELECT COUNT(*) FROM sqlite_master WHERE name = ?", table) > 0
 
     def execute(self, *statements: str) -> None:
-        with closing(sqlite3.connect(self._file, _LOCK_WAIT_SECONDS)) as connection, connection:
+        with self._connect() as connection, connection:
             for statement in ("BEGIN IMMEDIATE", *statements):
                 connection.execute(statement)
 
@@ -129,7 +132,7 @@ class SqliteDatabase:
         statement = f"INSERT INTO {table} ({', '.join(rows.columns)}) VALUES ({marks})"
 
         def insert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            with closing(sqlite3.connect(file, _LOCK_WAIT_SECONDS)) as connection:
+            with closing(sqlite3.connect(file, timeout=_LOCK_WAIT_SECONDS)) as connection:
                 for batch in batches:
                     with connection:
                         connection.executemany(statement, zip(*batch.to_pydict().values()))
@@ -144,7 +147,7 @@ class SqliteDatabase:
         statement = f"SELECT {', '.join(schema.names)} FROM {table} WHERE rowid > ? AND rowid <= ?"
 
         def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            with closing(sqlite3.connect(file, _LOCK_WAIT_SECONDS)) as connection:
+            with closing(sqlite3.connect(file, timeout=_LOCK_WAIT_SECONDS)) as connection:
                 for start in (each for batch in batches for each in batch["id"].to_pylist()):
                     found = connection.execute(statement, (start, start + _BATCH_ROWS)).fetchall()
                     if found:
@@ -175,12 +178,17 @@ def connect(spark: SparkSession, settings: DatabaseSettings) -> Database:
 
 
 class DatabaseReport:
-    """A report's table in a database. It is created if it is missing."""
+    """A report's table in a database. It is created if it is missing.
+
+    A key that may be null is staged as a text and a flag, so that all keys are matched by plain
+    equality, which every database can serve from an index or a hash join.
+    """
 
     def __init__(self, database: Database, table: str, report: Report):
         self.database = database
         self.table = table
         self.report = report
+        self._nullable_keys = [key for key in report.keys if key not in report.required_keys]
 
     def read(self) -> DataFrame:
         self._create_if_missing()
@@ -189,12 +197,11 @@ class DatabaseReport:
     def upsert(self, computed: DataFrame) -> int:
         """Update the rows whose key was computed and insert the rest. Returns the computed rows."""
         self._create_if_missing()
-        columns = [*self.report.keys, *self.report.measures]
         staging = f"{self.table}_{uuid.uuid4().hex[:12]}"
         # Counting first computes the rows on all executors, not in the few tasks that load them.
-        with cached(computed.select(*columns)) as rows:
+        with cached(self._staged(computed)) as rows:
             row_count = rows.count()
-            self._create(staging, columns)
+            self._create(staging, rows.schema)
             try:
                 self.database.load(rows, staging)
                 self.database.execute(self._update_from(staging), self._insert_from(staging))
@@ -202,27 +209,28 @@ class DatabaseReport:
                 self.database.execute(f"DROP TABLE {staging}")
         return row_count
 
+    def _staged(self, computed: DataFrame) -> DataFrame:
+        flags = [F.isnull(key).cast("int").alias(f"no_{key}") for key in self._nullable_keys]
+        return computed.select(*self.report.keys, *self.report.measures, *flags).fillna("")
+
     def _create_if_missing(self) -> None:
         if not self.database.has_table(self.table):
-            self._create(self.table, self.report.schema.names)
+            self._create(self.table, self.report.schema)
 
-    def _create(self, table: str, columns: Sequence[str]) -> None:
-        schema = self.report.schema
-        typed = ", ".join(f"{name} {_SQL_TYPES[schema[name].dataType]}" for name in columns)
+    def _create(self, table: str, schema: StructType) -> None:
+        columns = ", ".join(f"{field.name} {_SQL_TYPES[field.dataType]}" for field in schema)
         index = f"{table.rpartition('.')[2]}_key"
         self.database.execute(
-            f"CREATE TABLE {table} ({typed})",
+            f"CREATE TABLE {table} ({columns})",
             f"CREATE INDEX {index} ON {table} ({', '.join(self.report.keys)})",
         )
 
     def _same_key(self) -> str:
-        def equal(key: str) -> str:
-            if key in self.report.required_keys:
-                return f"fresh.{key} = {self.table}.{key}"
-            both_null = f"fresh.{key} IS NULL AND {self.table}.{key} IS NULL"
-            return f"(fresh.{key} = {self.table}.{key} OR {both_null})"
-
-        return " AND ".join(map(equal, self.report.keys))
+        stored = {key: f"{self.table}.{key}" for key in self.report.keys}
+        for key in self._nullable_keys:
+            stored[f"no_{key}"] = f"CASE WHEN {stored[key]} IS NULL THEN 1 ELSE 0 END"
+            stored[key] = f"COALESCE({stored[key]}, '')"
+        return " AND ".join(f"fresh.{column} = {value}" for column, value in stored.items())
 
     def _update_from(self, staging: str) -> str:
         matching = f"FROM {staging} fresh WHERE {self._same_key()}"
@@ -235,9 +243,11 @@ class DatabaseReport:
         )
 
     def _insert_from(self, staging: str) -> str:
-        columns = ", ".join([*self.report.keys, *self.report.measures])
+        values = {name: name for name in [*self.report.keys, *self.report.measures]}
+        values |= {key: f"CASE WHEN no_{key} = 0 THEN {key} END" for key in self._nullable_keys}
+        values["record_type_id"] = str(SUMMARY_RECORD_TYPE)
         return (
-            f"INSERT INTO {self.table} ({columns}, record_type_id) "
-            f"SELECT DISTINCT {columns}, {SUMMARY_RECORD_TYPE} FROM {staging} fresh "
+            f"INSERT INTO {self.table} ({', '.join(values)}) "
+            f"SELECT DISTINCT {', '.join(values.values())} FROM {staging} fresh "
             f"WHERE NOT EXISTS (SELECT 1 FROM {self.table} WHERE {self._same_key()})"
         )

@@ -25,6 +25,9 @@ class Files:
         """The bytes in a file, or in all files below a folder."""
         return self._system.getContentSummary(self._path(path)).getLength()
 
+    def is_folder(self, path: str) -> bool:
+        return self._system.isDirectory(self._path(path))
+
     def names(self, folder: str) -> list[str]:
         """The entries of a folder, if it exists, without those that Spark treats as hidden."""
         if not self.exists(folder):
@@ -32,6 +35,9 @@ class Files:
         names = (entry.getPath().getName() for entry in self._system.listStatus(self._path(folder)))
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
+    def subfolders(self, folder: str) -> list[str]:
+        return [name for name in self.names(folder) if self.is_folder(f"{folder}/{name}")]
+
     def make_folder(self, folder: str) -> None:
         self._system.mkdirs(self._path(folder))
 
@@ -48,7 +54,7 @@ class Files:
     def move_contents(self, source: str, target: str) -> None:
         """Move what is in `source` into `target`, merging folders that both have."""
         for name in self.names(source):
-            if self._system.isDirectory(self._path(f"{target}/{name}")):
+            if self.is_folder(f"{target}/{name}"):
                 self.move_contents(f"{source}/{name}", f"{target}/{name}")
             else:
                 self.move(f"{source}/{name}", f"{target}/{name}")

@@ -46,7 +46,7 @@ class LandingArea:
 
     def ready(self) -> list[str]:
         """The names of the marked folders; none if the area doesn't exist."""
-        names = self.files.names(self.path)
+        names = self.files.subfolders(self.path)
         return [name for name in names if self.files.exists(f"{self.path}/{name}/{MARKER}")]
 
     def holding_files(self, names: Sequence[str]) -> list[str]:

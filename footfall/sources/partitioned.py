@@ -28,8 +28,9 @@ from pyspark.sql.types import StructType
 from footfall.schemas import struct_of
 from footfall.sources.files import Files, read_parquet
 
+DEFAULT_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
 _MANIFEST = "manifest.json"
-_DEFAULT_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 # The characters that Spark percent-encodes in the names of partition folders.
 _ESCAPED = re.compile(r"""[\x01-\x1f\x7f"#%'*/:=?\\{\[\]^]""")
 
@@ -46,7 +47,7 @@ def written_by(change_id: str) -> Column:
 
 def _folder_name(column: str, value: object) -> str:
     if value is None or value == "":
-        return f"{column}={_DEFAULT_PARTITION}"
+        return f"{column}={DEFAULT_PARTITION}"
     return f"{column}=" + _ESCAPED.sub(lambda match: f"%{ord(match[0]):02X}", str(value))
 
 

@@ -14,7 +14,7 @@ from footfall.functions.times import utc_date
 from footfall.operators.upsert import upserted
 from footfall.schemas import DATE, EVENT_COLUMNS, EVENT_SCHEMA, TEXT, Report, struct_of
 from footfall.session import cached
-from footfall.sources.partitioned import PartitionedTable
+from footfall.sources.partitioned import DEFAULT_PARTITION, PartitionedTable
 
 # Folder names hold 255 bytes, and percent-encoding can triple a type's length.
 _MAX_TYPE_BYTES = 80
@@ -33,7 +33,8 @@ class EventStore(PartitionedTable):
 
     def with_partition_columns(self, rows: DataFrame) -> DataFrame:
         event = F.col("event")
-        unfit = (F.octet_length(event) > _MAX_TYPE_BYTES) | event.contains("\0")
+        too_long = F.octet_length(event) > _MAX_TYPE_BYTES
+        unfit = too_long | event.contains("\0") | (event == DEFAULT_PARTITION)
         event_type = F.when(unfit, F.sha2(event, 256)).when(event != "", event)
         return rows.withColumns({"eventType": event_type, "eventDate": F.col("event_date")})
 
