@@ -7,20 +7,27 @@ import datetime as dt
 import logging
 from collections.abc import Callable, Sequence
 
+from footfall.analyses import ANALYSES
+from footfall.functions.times import date_range, today
 from footfall.plans.cycle import run_cycle
 from footfall.plans.dumps import import_dumps
 from footfall.plans.quarantine import recover
 from footfall.plans.regroup import regroup_feeds
 from footfall.plans.report_upkeep import write_repaired_report
 from footfall.plans.store_upkeep import compact, publish_typed_tables, write_deduplicated_store
-from footfall.plans.summarise import backfill, summarise
-from footfall.schemas import DAILY_TRAFFIC, REPORTS
+from footfall.plans.summarise import backfill, refresh, summarise
+from footfall.profiles import load_profile
+from footfall.schemas import DAILY_TRAFFIC, REPORTS, Report
+from footfall.scratch import clear_scratch
 from footfall.session import build_session
+from footfall.sketches.cardinality import write_page_sketches
+from footfall.sketches.membership import write_uuid_filter
+from footfall.sources.period import Period
 from footfall.sources.warehouse import Warehouse
 from footfall.streaming.confirmations import ConfirmationMatch
 from footfall.streaming.daily import FinalDailyTraffic, LiveDailyTraffic, SessionsVsBaseline
 from footfall.streaming.ingest import Ingest
-from footfall.streaming.job import StreamJob
+from footfall.streaming.job import RunningTotals
 from footfall.streaming.monitoring import BatchHeads, IngestHealth
 from footfall.streaming.replays import DropReplays
 from footfall.streaming.windows import ActivitySpells, FiveMinuteTraffic, SlidingDonations
@@ -39,28 +46,63 @@ _LIVE_JOBS = {
         IngestHealth,
     )
 }
+_RUNNING_TOTALS = [name for name, job in _LIVE_JOBS.items() if issubclass(job, RunningTotals)]
+
+_ARGUMENTS = {
+    "profile": {"help": "the name of the deployment's profile"},
+    "--profiles": {"metavar": "FOLDER", "help": "where the profile is, if it isn't built in"},
+    "--drain": {"action": "store_true", "help": "stop once what has arrived is processed"},
+    "--as-of": {
+        "type": dt.date.fromisoformat,
+        "metavar": "DATE",
+        "help": "the day that counts as today; default: the UTC date",
+    },
+    "--report": {
+        "choices": [*REPORTS, "all"],
+        "default": DAILY_TRAFFIC.name,
+        "metavar": "NAME",
+        "help": "one of %(choices)s; default: %(default)s",
+    },
+    "--database": {"action": "store_true", "help": "use the database's report, not Parquet"},
+    "--days": {"type": int, "default": 60, "help": "days to cover up to today; default: 60"},
+    "--output": {"metavar": "FOLDER", "help": "a new Parquet folder for the whole result"},
+    "job": {"choices": _LIVE_JOBS},
+    "totals": {"choices": _RUNNING_TOTALS},
+    "analysis": {"choices": ANALYSES, "metavar": "analysis", "help": "one of %(choices)s"},
+    "first": {"type": dt.date.fromisoformat, "help": "the first date"},
+    "last": {"type": dt.date.fromisoformat, "help": "the last date"},
+    "folders": {"nargs": "+"},
+}
 
 
-def _run_stream(job: StreamJob, drain: bool) -> None:
-    if drain:
-        job.drain()
-    else:
-        job.start().awaitTermination()
+def _reports(options: argparse.Namespace) -> list[Report]:
+    return [report for name, report in REPORTS.items() if options.report in (name, "all")]
+
+
+def _period(warehouse: Warehouse, options: argparse.Namespace) -> Period:
+    last = options.as_of or today()
+    return Period(warehouse, last - dt.timedelta(days=options.days - 1), last)
 
 
 def _ingest(warehouse: Warehouse, options: argparse.Namespace) -> None:
     """Land the subscribed topics' events, and quarantine invalid messages."""
-    _run_stream(Ingest(warehouse), options.drain)
+    Ingest(warehouse).run(options.drain)
 
 
 def _preview(warehouse: Warehouse, options: argparse.Namespace) -> None:
     """Print and keep the first ten raw messages of each batch."""
-    _run_stream(BatchHeads(warehouse, echo=True), options.drain)
+    BatchHeads(warehouse, echo=True).run(options.drain)
 
 
 def _live(warehouse: Warehouse, options: argparse.Namespace) -> None:
     """Run one of the live aggregations over the message log."""
-    _run_stream(_LIVE_JOBS[options.job](warehouse), options.drain)
+    _LIVE_JOBS[options.job](warehouse).run(options.drain)
+
+
+def _fold(warehouse: Warehouse, options: argparse.Namespace) -> None:
+    """Shrink a live aggregation's log of changes to its current rows."""
+    period = _period(warehouse, options)
+    _LIVE_JOBS[options.totals](warehouse).fold(date_range(period.first, period.last))
 
 
 def _regroup(warehouse: Warehouse, options: argparse.Namespace) -> None:
@@ -71,8 +113,15 @@ def _regroup(warehouse: Warehouse, options: argparse.Namespace) -> None:
 
 def _summarise(warehouse: Warehouse, options: argparse.Namespace) -> None:
     """Recompute today's and yesterday's rows of a report."""
-    rows = summarise(warehouse, REPORTS[options.report], options.as_of, options.database)
-    print(f"{options.report}: {rows} rows")
+    for report in _reports(options):
+        rows = summarise(warehouse, report, options.as_of, options.database)
+        print(f"{report.name}: {rows} rows")
+
+
+def _refresh(warehouse: Warehouse, options: argparse.Namespace) -> None:
+    """Recompute the rows of a report that waiting events touch, however late those are."""
+    for report in _reports(options):
+        print(f"{report.name}: {refresh(warehouse, report, options.database)} rows")
 
 
 def _cycle(warehouse: Warehouse, options: argparse.Namespace) -> None:
@@ -82,14 +131,15 @@ def _cycle(warehouse: Warehouse, options: argparse.Namespace) -> None:
 
 def _backfill(warehouse: Warehouse, options: argparse.Namespace) -> None:
     """Rebuild a range of a report's dates from the event store."""
-    backfill(warehouse, options.first, options.last, REPORTS[options.report])
+    for report in _reports(options):
+        backfill(warehouse, options.first, options.last, report, options.database)
 
 
 def _repair(warehouse: Warehouse, options: argparse.Namespace) -> None:
     """Write a copy of a report without repeated or null keys."""
-    report = REPORTS[options.report]
-    stored = warehouse.database_report(report) if options.database else warehouse.report(report)
-    print(write_repaired_report(warehouse, report, stored.read()).path)
+    for report in _reports(options):
+        stored = warehouse.report_target(report, options.database).read()
+        print(write_repaired_report(warehouse, report, stored).path)
 
 
 def _recover(warehouse: Warehouse, options: argparse.Namespace) -> None:
@@ -117,28 +167,31 @@ def _publish_types(warehouse: Warehouse, options: argparse.Namespace) -> None:
     publish_typed_tables(warehouse, warehouse.event_store.read())
 
 
+def _sketch(warehouse: Warehouse, options: argparse.Namespace) -> None:
+    """Store the daily sketches of the pages served, and the filter of all stored uuids."""
+    period = _period(warehouse, options)
+    write_page_sketches(warehouse, period.events, date_range(period.first, period.last))
+    write_uuid_filter(warehouse, period.all_events)
+
+
+def _analyse(warehouse: Warehouse, options: argparse.Namespace) -> None:
+    """Run a report, audit or model, and write its result or print the first rows."""
+    result = ANALYSES[options.analysis](_period(warehouse, options))
+    if options.output:
+        result.write.parquet(options.output)
+    else:
+        result.show(truncate=False)
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="footfall", description="Run a job on a deployment.")
     commands = parser.add_subparsers(required=True, metavar="job")
-    date = dt.date.fromisoformat
-    arguments = {
-        "profile": {"help": "the name of the deployment's profile"},
-        "--profiles": {"metavar": "FOLDER", "help": "where the profile is, if it isn't built in"},
-        "--drain": {"action": "store_true", "help": "stop once what has arrived is processed"},
-        "--as-of": {"type": date, "help": "the day that counts as today; default: the UTC date"},
-        "--report": {"choices": REPORTS, "default": DAILY_TRAFFIC.name},
-        "--database": {"action": "store_true", "help": "use the database's report, not Parquet"},
-        "job": {"choices": _LIVE_JOBS},
-        "first": {"type": date},
-        "last": {"type": date},
-        "folders": {"nargs": "+"},
-    }
 
     def add(name: str, run: Callable[[Warehouse, argparse.Namespace], None], *own: str) -> None:
         command = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
         command.set_defaults(run=run, command=name)
         for argument in ("profile", "--profiles", *own):
-            command.add_argument(argument, **arguments[argument])
+            command.add_argument(argument, **_ARGUMENTS[argument])
 
     add("ingest", _ingest, "--drain")
     add("regroup", _regroup)
@@ -146,20 +199,31 @@ def _parser() -> argparse.ArgumentParser:
     add("cycle", _cycle, "--as-of", "--database")
     add("preview", _preview, "--drain")
     add("live", _live, "job", "--drain")
-    add("backfill", _backfill, "first", "last", "--report")
+    add("fold", _fold, "totals", "--as-of", "--days")
+    add("refresh", _refresh, "--report", "--database")
+    add("backfill", _backfill, "first", "last", "--report", "--database")
     add("repair", _repair, "--report", "--database")
     add("recover", _recover)
     add("import-dumps", _import_dumps, "folders")
     add("compact", _compact)
     add("deduplicate", _deduplicate)
     add("publish-types", _publish_types)
+    add("sketch", _sketch, "--as-of", "--days")
+    add("analyse", _analyse, "analysis", "--as-of", "--days", "--output")
     return parser
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run the job that the arguments name."""
-    options = _parser().parse_args(arguments)
+    parser = _parser()
+    options = parser.parse_args(arguments)
+    try:
+        profile = load_profile(options.profile, options.profiles)
+    except (FileNotFoundError, ValueError) as error:
+        parser.error(str(error))
+
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("footfall").setLevel(logging.INFO)
     spark = build_session(f"footfall {options.command}")
-    options.run(Warehouse.open(spark, options.profile, options.profiles), options)
+    options.run(Warehouse(spark, profile), options)
+    clear_scratch(spark)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from functools import reduce
 from operator import and_
 
@@ -25,6 +25,11 @@ def first_label(conditions: Mapping[str, Column]) -> Column:
     return F.coalesce(*[F.when(condition, label) for label, condition in conditions.items()])
 
 
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """`body(value)`, with a costly `value` computed once however often `body` uses it."""
+    return F.transform(F.array(value), body)[0]
+
+
 def rate(numerator: Column, denominator: Column) -> Column:
     """The quotient, or null unless the denominator is above zero."""
     return F.when(denominator > 0, F.try_divide(numerator, denominator))

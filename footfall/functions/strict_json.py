@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from footfall.functions.logic import let
+
 _STRICT = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -44,8 +46,7 @@ def single_value(text: Column, value_type: str) -> Column:
         sound = parsed.error.isNull() & (F.size(parsed.value) == 1) & stays_inside
         return F.when(sound, parsed.value)
 
-    # The lambda gives the parse a name, so that it runs once however often it is inspected.
-    return F.transform(F.array(_parse_between("[", text, "]", f"array<{value_type}>")), checked)[0]
+    return let(_parse_between("[", text, "]", f"array<{value_type}>"), checked)
 
 
 def members(text: Column) -> Column:
@@ -55,7 +56,7 @@ def members(text: Column) -> Column:
     booleans. Read them with `member`, `token_type`, `token_string` and `token_integer`.
     """
     tagged = F.regexp_replace(text, _STRING_LITERAL, f'"{_STRING_TAG}$1')
-    return F.map_entries(single_value(tagged, "map<string,string>")[0])
+    return F.map_entries(let(tagged, lambda each: single_value(each, "map<string,string>")[0]))
 
 
 def member(pairs: Column, name: str) -> Column:

@@ -23,3 +23,8 @@ def ascii_lower(text: Column) -> Column:
 def empty_to_null(text: Column) -> Column:
     """`text`, or null where it is the empty string."""
     return F.when(text != "", text)
+
+
+def campaign_of(code: Column) -> Column:
+    """The campaign that a code stands for: trimmed and lowered, or null if nothing is left."""
+    return empty_to_null(ascii_lower(F.trim(code)))

@@ -1,8 +1,8 @@
 """Iterative graph algorithms as joins and aggregations over numbered nodes.
 
 Nodes have an `id`, links a `source` and a `target`. No node's neighbours are ever gathered in a
-list: what flows into a hub is summed before the shuffle, and adaptive execution splits the join on
-what flows out of it. States go to shared scratch space, so a lost executor costs part of one step.
+list: what flows into a hub is summed before the shuffle, and the links out of it are spread over
+tasks. States go to shared scratch space, so a lost executor costs part of one step.
 """
 
 from __future__ import annotations
@@ -13,10 +13,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from footfall.functions.logic import total
+from footfall.graph.routing import links_at
 from footfall.operators.joins import stack
+from footfall.schemas import INT, LONG, struct_of
 from footfall.scratch import Iterates, materialize, scratch_folder, write_observed
+from footfall.sources.files import read_parquet
 
-_STEPS_PER_STATE = 5
+_MOVES_PER_STATE = 5
+_REACHED_SCHEMA = struct_of(id=LONG, origin=LONG, depth=INT)
 
 
 def number_nodes(nodes: DataFrame, name: str) -> DataFrame:
@@ -24,37 +28,43 @@ def number_nodes(nodes: DataFrame, name: str) -> DataFrame:
     return materialize(nodes.orderBy(name).withColumn("id", F.monotonically_increasing_id()))
 
 
-def page_rank(nodes: DataFrame, links: DataFrame, iterations: int, damping: float) -> DataFrame:
-    """Each node's `in_links`, `out_links` and `score` after a fixed number of iterations.
-
-    A node without outgoing links spreads its score over all nodes, so the scores add up to 1.
-    """
+def _degrees(nodes: DataFrame, links: DataFrame) -> DataFrame:
     ends = F.array(
         F.struct(F.col("target").alias("id"), F.lit(True).alias("incoming")),
         F.struct(F.col("source").alias("id"), F.lit(False).alias("incoming")),
     )
-    degrees = (
+    incoming = F.col("incoming")
+    return (
         stack([nodes.select("id"), links.select(F.inline(ends))])
         .groupBy("id")
-        .agg(F.count_if("incoming").alias("in_links"), F.count_if(~F.col("incoming")).alias("out_links"))
+        .agg(F.count_if(incoming).alias("in_links"), F.count_if(~incoming).alias("out_links"))
     )
+
+
+def page_rank(nodes: DataFrame, links: DataFrame, iterations: int, damping: float) -> DataFrame:
+    """Each node's `in_links`, `out_links` and `score` after a fixed number of iterations.
+
+    A node without outgoing links spreads its score over all nodes, so the scores add up to 1.
+    """
     dead_end = F.col("out_links") == 0
     states = Iterates(nodes.sparkSession)
-    ranks, sizes = states.advance(degrees, nodes=F.count("*"), dead_ends=F.count_if(dead_end))
+    degrees, sizes = states.advance(
+        _degrees(nodes, links), nodes=F.count("*"), dead_ends=F.count_if(dead_end)
+    )
     even_share = 1 / max(sizes["nodes"], 1)
-    ranks, stranded = ranks.withColumn("score", F.lit(even_share)), sizes["dead_ends"] * even_share
+    ranks = degrees.withColumn("score", F.lit(even_share))
+    stranded = sizes["dead_ends"] * even_share
 
     per_link = F.try_divide("score", "out_links").alias("received")
     kept_degrees = [F.max(name).alias(name) for name in ("in_links", "out_links")]
-    received, stranded_score = total("received"), total(F.when(dead_end, F.col("score")))
-    for _ in range(iterations):
-        sent = links.join(ranks.select(F.col("id").alias("source"), per_link), "source")
-        inflow = stack([ranks, sent.select(F.col("target").alias("id"), "received")])
-        score = (1 - damping + damping * stranded) * even_share + damping * received
-        ranks, sums = states.advance(
-            inflow.groupBy("id").agg(*kept_degrees, score.alias("score")), stranded=stranded_score
-        )
-        stranded = sums["stranded"]
+    passed_on, stranded_score = damping * total("received"), total(F.when(dead_end, F.col("score")))
+    with links_at(links, "source") as links_from:
+        for _ in range(iterations):
+            sent = links_from(ranks.select("id", per_link)).selectExpr("target AS id", "received")
+            score = passed_on + (1 - damping + damping * stranded) * even_share
+            updated = stack([ranks, sent]).groupBy("id").agg(*kept_degrees, score.alias("score"))
+            ranks, sums = states.advance(updated, stranded=stranded_score)
+            stranded = sums["stranded"]
     return ranks
 
 
@@ -66,17 +76,19 @@ def nearest_origins(origins: DataFrame, links: DataFrame) -> DataFrame:
     spark = origins.sparkSession
     levels = scratch_folder(spark, "levels")
     frontier = origins.select("id", F.col("id").alias("origin"))
-    for depth in count():
-        frontier, found = write_observed(frontier, f"{levels}/depth={depth}", nodes=F.count("*"))
-        reached = spark.read.schema("id long, origin long, depth int").parquet(levels)
-        if not found["nodes"]:
-            return reached
-        frontier = (
-            links.join(frontier.withColumnRenamed("id", "source"), "source")
-            .groupBy(F.col("target").alias("id"))
-            .agg(F.min("origin").alias("origin"))
-            .join(reached, "id", "left_anti")
-        )
+    with links_at(links, "source") as links_from:
+        for depth in count():
+            level, found = write_observed(frontier, f"{levels}/depth={depth}", nodes=F.count("*"))
+            reached = read_parquet(spark, [levels], _REACHED_SCHEMA)
+            if not found["nodes"]:
+                break
+            frontier = (
+                links_from(level)
+                .groupBy(F.col("target").alias("id"))
+                .agg(F.min("origin").alias("origin"))
+                .join(reached, "id", "left_anti")
+            )
+    return reached
 
 
 def component_roots(links: DataFrame) -> DataFrame:
@@ -122,11 +134,11 @@ def expected_rewards(rewards: DataFrame, transitions: DataFrame, moves: int) ->
     """
     states = Iterates(rewards.sparkSession)
     values = rewards
-    for step in range(1, moves):
-        onward = transitions.join(values.withColumnRenamed("id", "target"), "target").select(
-            F.col("source").alias("id"), (F.col("chance") * F.col("value")).alias("value")
-        )
-        values = rewards.unionByName(onward).groupBy("id").agg(F.sum("value").alias("value"))
-        if step % _STEPS_PER_STATE == 0:
-            values, _ = states.advance(values)
+    weighted = (F.col("chance") * F.col("value")).alias("value")
+    with links_at(transitions, "target") as links_to:
+        for move in range(2, moves + 1):
+            onward = links_to(values).select(F.col("source").alias("id"), weighted)
+            values = rewards.unionByName(onward).groupBy("id").agg(F.sum("value").alias("value"))
+            if (moves - move) % _MOVES_PER_STATE == 0:
+                values, _ = states.advance(values)
     return values

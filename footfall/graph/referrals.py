@@ -47,7 +47,9 @@ def _with_ids(named: DataFrame, nodes: DataFrame, name: str, targets: str = "inn
     )
 
 
-def _links(events: DataFrame, source: Column, target: Column, nodes: DataFrame, name: str) -> DataFrame:
+def _links(
+    events: DataFrame, source: Column, target: Column, nodes: DataFrame, name: str
+) -> DataFrame:
     named = events.select(source.alias("source_name"), target.alias("target_name"))
     different = named.where(F.col("source_name") != F.col("target_name")).distinct()
     return materialize(_with_ids(different, nodes, name))

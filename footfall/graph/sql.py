@@ -50,7 +50,8 @@ SELECT * FROM known LEFT JOIN reached USING (page_url)
 
 HOST_FAMILIES_SQL = f"""
 WITH RECURSIVE referrals AS (
-    SELECT DISTINCT {lowered("host")} AS host, {REFERER_HOST} AS other FROM ui_events WHERE host <> ''
+    SELECT DISTINCT {lowered("host")} AS host, {REFERER_HOST} AS other
+    FROM ui_events WHERE host <> ''
 ), inside AS (SELECT * FROM referrals WHERE other IN (SELECT host FROM referrals)),
 joined AS (SELECT host, other FROM inside UNION SELECT other, host FROM inside),
 connected (host, member) AS (

@@ -89,7 +89,10 @@ def held_out_click_rates(daily_ad_rotation: DataFrame, held_out_from: dt.date) -
     held_out = (
         days.where(F.col("traffic_date") >= held_out_from)
         .groupBy("application_id", *_SLOT, "ad_id")
-        .agg(F.sum("impression_count").alias("impressions"), F.sum("click_count").alias("click_total"))
+        .agg(
+            F.sum("impression_count").alias("impressions"),
+            F.sum("click_count").alias("click_total"),
+        )
     )
     return model.predict(held_out)
 

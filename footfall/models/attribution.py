@@ -1,8 +1,8 @@
 """Telling an event's traffic source from its referer and campaign code.
 
 The model is a list of rules that backs off from specific to general clues. A clue becomes a rule if
-one source clearly leads among the labelled events that have it, and an event takes the source of its
-most specific rule. Rules are a table, so neither clues nor sources are limited in number.
+one source clearly leads among the labelled events that have it, and an event takes the source
+of its most specific rule. Rules are a table, so neither clues nor sources are limited in number.
 """
 
 from __future__ import annotations

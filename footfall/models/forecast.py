@@ -60,8 +60,8 @@ def session_forecast(
             F.weekday("traffic_date").alias("weekday"),
         )
     )
-    factor = (F.sum("sessions") + _RHYTHM_PRIOR_SESSIONS) / (F.sum("usual") + _RHYTHM_PRIOR_SESSIONS)
-    rhythm = history.groupBy("site_id", "weekday").agg(factor.alias("factor"))
+    seen, usual = (F.sum(name) + _RHYTHM_PRIOR_SESSIONS for name in ("sessions", "usual"))
+    rhythm = history.groupBy("site_id", "weekday").agg((seen / usual).alias("factor"))
 
     day, level = F.col("day"), F.col("sessions") / F.col("factor")
     mean_day, mean_level = _weighted_mean(day), _weighted_mean(level)

@@ -7,7 +7,8 @@ from footfall.operators.sql import CLEAN_TRAFFIC
 DONATION_RESPONSE_SQL = f"""
 WITH fitted AS (
     SELECT site_id, count(*) AS observations,
-        count(DISTINCT session_count) > 1 AS x_varies, count(DISTINCT donation_count) > 1 AS y_varies,
+        count(DISTINCT session_count) > 1 AS x_varies,
+        count(DISTINCT donation_count) > 1 AS y_varies,
         if(x_varies, regr_slope(donation_count, session_count), NULL) AS slope,
         if(x_varies, regr_intercept(donation_count, session_count), NULL) AS intercept,
         if(x_varies AND y_varies, regr_r2(donation_count, session_count), NULL) AS r_squared

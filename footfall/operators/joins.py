@@ -15,7 +15,9 @@ from footfall.scratch import materialize_counted
 MAX_BROADCAST_KEYS = 2_000_000
 
 
-def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+def join_null_safe(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
     """An inner or left join of any kind on `keys`, in which null matches null."""
     renamed = {key: f"_right_{key}" for key in keys}
     matches = all_of(F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items())

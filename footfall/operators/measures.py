@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from footfall.functions.logic import first_label, none_null
 from footfall.functions.text import as_id
+from footfall.operators.joins import join_null_safe, prefilter
 from footfall.schemas import DAILY_TRAFFIC, EVENT_COLUMNS, SESSION, Report
 
 
@@ -86,6 +87,20 @@ def report_rows(events: DataFrame, report: Report) -> DataFrame:
     return sum_measures(keyed, keys, report.measures)
 
 
+def touched_rows(stored_events: DataFrame, new_events: DataFrame, report: Report) -> DataFrame:
+    """The rows of a report that new events touch, however late, computed from all their events."""
+    touched = (
+        new_events.where(F.col("event").isin(report.event_types))
+        .withColumns(report_keys(report))
+        .where(none_null(report.required_keys))
+        .select(*report.keys)
+        .distinct()
+    )
+    candidates = prefilter(stored_events.withColumns(report_keys(report)), touched, report.keys)
+    events = candidates.select(*EVENT_COLUMNS).unionByName(new_events.select(*EVENT_COLUMNS))
+    return join_null_safe(report_rows(events, report), touched, report.keys, "left_semi")
+
+
 def unreportable_events(events: DataFrame, report: Report) -> DataFrame:
     """The events of a report's types that it has no key for, each with the `reason`."""
     return (

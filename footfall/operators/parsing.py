@@ -9,11 +9,12 @@ Everything here works row by row, on batch and streaming frames alike.
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from footfall.functions.logic import all_of, first_label
+from footfall.functions.logic import all_of, first_label, let
 from footfall.functions.strict_json import (
     member,
     members,
@@ -53,9 +54,33 @@ def _written_date(timestamp: Column) -> Column:
     return F.when(timestamp.rlike(_DATED), F.substring(timestamp, 1, 10).try_cast("date"))
 
 
-def _object_of(payload: Column, column_types: Mapping[str, str]) -> Column:
+def _payload_object(column_types: Mapping[str, str]) -> Column:
     fields = ",".join(f"`{PAYLOAD_FIELDS[name]}`:{kind}" for name, kind in column_types.items())
-    return single_value(payload, f"struct<{fields}>")[0]
+    return single_value(F.col("payload"), f"struct<{fields}>")[0]
+
+
+@cache
+def _declared_fields() -> Column:
+    """The 17 fields of a payload that is a JSON object with sound integers, otherwise null.
+
+    The plain parse also fails on a bad value that a repeat of its field overrides. So the few
+    payloads that it rejects are read again with variants, which keep the last value and its type.
+    """
+
+    def parsed(integer_type: str) -> Column:
+        types = dict.fromkeys(EVENT_COLUMNS, "string")
+        return _payload_object(types | dict.fromkeys(_INTEGER_COLUMNS, integer_type))
+
+    def with_integers(sent: Column) -> Column:
+        converted, sound = sent, []
+        for field in (PAYLOAD_FIELDS[name] for name in _INTEGER_COLUMNS):
+            value = sent[field]
+            integer = F.when(F.schema_of_variant(value) == "BIGINT", value.try_cast("int"))
+            converted = converted.withField(field, integer)
+            sound.append(value.isNull() | F.is_variant_null(value) | integer.isNotNull())
+        return F.when(all_of(sound), converted)
+
+    return F.coalesce(parsed("int"), let(parsed("variant"), with_integers))
 
 
 def parse_messages(messages: DataFrame) -> DataFrame:
@@ -64,22 +89,16 @@ def parse_messages(messages: DataFrame) -> DataFrame:
     `event_date` is the date as written, without a zone shift. `event_time` is set only where the
     timestamp is a full instant with a zone. The added columns mean nothing where `valid` is false.
     """
-    # A variant keeps the JSON type of a value, which tells 3 from "3" and 3.0.
-    types = {name: "variant" if name in _INTEGER_COLUMNS else "string" for name in EVENT_COLUMNS}
     sent = {name: F.col(f"_sent.{PAYLOAD_FIELDS[name]}") for name in EVENT_COLUMNS}
     timestamp = sent["event_date"]
-
-    columns = sent | {"event_date": _written_date(timestamp)}
-    checks = [F.col("_sent").isNotNull(), timestamp.isNull() | columns["event_date"].isNotNull()]
-    for name in _INTEGER_COLUMNS:
-        value = sent[name]
-        columns[name] = F.when(F.schema_of_variant(value) == "BIGINT", value.try_cast("int"))
-        checks.append(value.isNull() | F.is_variant_null(value) | columns[name].isNotNull())
-    columns["event_time"] = F.when(timestamp.rlike(_FULL_INSTANT), timestamp.try_cast("timestamp"))
-    columns["valid"] = all_of(checks)
-
-    parsed = with_computed_once(messages, "_sent", _object_of(F.col("payload"), types))
-    return parsed.withColumns(columns).drop("_sent")
+    date = _written_date(timestamp)
+    derived = {
+        "event_date": date,
+        "event_time": F.when(timestamp.rlike(_FULL_INSTANT), timestamp.try_cast("timestamp")),
+        "valid": F.col("_sent").isNotNull() & (timestamp.isNull() | date.isNotNull()),
+    }
+    parsed = with_computed_once(messages, "_sent", _declared_fields())
+    return parsed.withColumns(sent | derived).drop("_sent")
 
 
 def valid_events(messages: DataFrame) -> DataFrame:
@@ -122,7 +141,7 @@ def repair_rejects(rejects: DataFrame) -> DataFrame:
     Adds the 17 event columns and `repaired`, which is true where no other fault is left.
     """
     opened, tokens = _with_tokens(rejects)
-    texts = _object_of(F.col("payload"), dict.fromkeys(_TEXT_COLUMNS, "string"))
+    texts = _payload_object(dict.fromkeys(_TEXT_COLUMNS, "string"))
 
     columns = {name: F.col(f"_texts.{name}") for name in _TEXT_COLUMNS}
     for name in _INTEGER_COLUMNS:

@@ -32,7 +32,7 @@ def with_share(
     window would take each group through one task.
     """
     totals = (frame if whole is None else whole).groupBy(*group).agg(F.sum(value).alias("_total"))
-    joined = join_null_safe(frame, totals, group, "inner")
+    joined = join_null_safe(frame, totals, group)
     return joined.withColumn(name, rate(F.col(value), F.col("_total"))).drop("_total")
 
 
@@ -49,9 +49,9 @@ def ranked_in_bands(
     offsets = banded.groupBy(*keys).agg(
         (F.sum(F.count("*")).over(up_to_band) - F.count("*")).alias("_offset")
     )
-    in_band = banded.withColumn("rank", F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
+    in_band = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
     return (
-        join_null_safe(in_band, offsets, keys, "inner")
+        join_null_safe(banded.withColumn("rank", in_band), offsets, keys)
         .withColumn("rank", F.col("_offset") + F.col("rank"))
         .drop("_band", "_offset")
     )

@@ -82,6 +82,11 @@ STORED_AND_READY_EVENTS = f"""(
     UNION ALL SELECT {EVENT_COLUMNS}, true FROM {ready("ui_landed", "ui")}
 )"""
 
+TOUCHED_TRAFFIC = f"""(
+    SELECT * FROM {traffic_rows(STORED_AND_READY_EVENTS)}
+    SEMI JOIN {traffic_rows(ready("ui_landed", "ui"))} USING ({TRAFFIC_KEY})
+)"""
+
 CLEAN_TRAFFIC = f"""(
     SELECT {TRAFFIC_KEY}, {per_measure("coalesce(max({name}), 0)::BIGINT AS {name}")}
     FROM daily_traffic WHERE {HAS_TRAFFIC_KEY} GROUP BY ALL
@@ -100,6 +105,7 @@ INTEGER_FIELDS = {
     "placementId": "placement_id",
     "count": "event_count",
 }
+TYPED_FIELDS = INTEGER_FIELDS | {"timestamp": "event_date"}
 _TEXT_FIELDS = "uuid event namespace host path method site app code referer origin source".split()
 
 
@@ -113,14 +119,14 @@ def parsed_messages(messages: str = "ui_messages") -> str:
     The JSON text of the typed fields is kept in columns whose names start with `raw_`.
     """
     texts = ", ".join(f"({_last_member(name)}::JSON ->> '$') AS {name}" for name in _TEXT_FIELDS)
-    raw = ", ".join(f"{_last_member(name)} AS raw_{name}" for name in [*INTEGER_FIELDS, "timestamp"])
+    raw = ", ".join(f"{_last_member(name)} AS raw_{name}" for name in TYPED_FIELDS)
     integers = ", ".join(
         f"try_cast(regexp_extract(raw_{field}, '^-?[0-9]+$') AS INT) AS {column}"
         for field, column in INTEGER_FIELDS.items()
     )
     faults = " ".join(
         f"WHEN raw_{field} IS NOT NULL AND {column} IS NULL THEN '{field}'"
-        for field, column in (INTEGER_FIELDS | {"timestamp": "event_date"}).items()
+        for field, column in TYPED_FIELDS.items()
     )
     return rf"""(
         WITH judged AS (

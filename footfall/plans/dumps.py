@@ -28,7 +28,8 @@ def import_dumps(warehouse: Warehouse, folders: Sequence[str]) -> None:
     its files, so repeating it stores nothing twice.
     """
     lines = warehouse.spark.read.text(list(folders))
-    change_id = "import-" + hashlib.sha256("\n".join(sorted(lines.inputFiles())).encode()).hexdigest()
+    listing = "\n".join(sorted(lines.inputFiles()))
+    change_id = f"import-{hashlib.sha256(listing.encode()).hexdigest()}"
     messages = lines.select(
         F.col("_metadata.file_path").alias("file"), F.col("value").alias("payload")
     ).where(~is_blank(F.col("payload")))

@@ -33,7 +33,7 @@ def recover(warehouse: Warehouse) -> int:
     lost or landed twice, however often this is stopped or run.
     """
     quarantine, landing = warehouse.rejected_messages(), warehouse.landing(UI_FEED)
-    quarantine.finish_pending()
+    quarantine.finish_rewrites()
     candidates = quarantine.read([reason] for reason in _REPAIRABLE_REASONS)
     with cached(repair_rejects(candidates)) as judged:
         recovered = judged.where("repaired").select(*LANDED_EVENT_SCHEMA.names)

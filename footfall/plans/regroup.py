@@ -9,15 +9,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.operators.joins import stack
-from footfall.schemas import ORDER_SCHEMA, ORDERS_FEED, UI_FEED, struct_of
+from footfall.schemas import FEEDS, ORDER_SCHEMA, ORDERS_FEED, UI_FEED, struct_of
 from footfall.session import side_by_side
 from footfall.sources.files import no_rows, read_parquet
+from footfall.sources.landing import folder_of_row
 from footfall.sources.partitioned import written_by
 from footfall.sources.sandbox import open_sandbox, restore_event_store, restore_landing
 from footfall.sources.warehouse import Warehouse
 
-FEEDS = (ORDERS_FEED, UI_FEED)
-
 log = logging.getLogger(__name__)
 
 
@@ -28,7 +27,7 @@ def regroup(warehouse: Warehouse, feed: str) -> list[str]:
     each folder once. Unmarked folders stay, and with nothing ready, nothing is written.
     """
     landing, store = warehouse.landing(feed), warehouse.store(feed)
-    store.finish_pending()
+    store.finish_appends()
     ready = landing.ready()
     moves = landing.archive_moves(ready)
     filled = landing.holding_files(ready)
@@ -50,7 +49,7 @@ def regroup_feeds(warehouse: Warehouse) -> dict[str, list[str]]:
 def folder_inventory(warehouse: Warehouse) -> DataFrame:
     """Every `folder` of every `feed`: its `location`, landing or archive, and its `row_count`."""
     spark, parts = warehouse.spark, []
-    folder_of_row = F.element_at(F.split("_metadata.file_path", "/"), -2)
+    one_row = [folder_of_row().alias("folder"), F.lit(1).alias("rows")]
     for feed in FEEDS:
         landing = warehouse.landing(feed)
         for location, path in (("landing", landing.path), ("archive", landing.archive_path)):
@@ -60,7 +59,7 @@ def folder_inventory(warehouse: Warehouse) -> DataFrame:
             parts.append(spark.range(1).select(*place, listed, F.lit(0).alias("rows")))
             if names:
                 rows = read_parquet(spark, [f"{path}/{name}" for name in names], struct_of())
-                parts.append(rows.select(*place, folder_of_row.alias("folder"), F.lit(1).alias("rows")))
+                parts.append(rows.select(*place, *one_row))
     return stack(parts).groupBy("feed", "folder", "location").agg(F.sum("rows").alias("row_count"))
 
 

@@ -30,8 +30,10 @@ def merge_repeated_keys(stored: DataFrame, report: Report) -> DataFrame:
     )
 
 
-def write_repaired_report(warehouse: Warehouse, report: Report, stored: DataFrame) -> PartitionedTable:
-    """Write a copy of a report that has a true key, and quarantine the rows with a null in theirs."""
+def write_repaired_report(
+    warehouse: Warehouse, report: Report, stored: DataFrame
+) -> PartitionedTable:
+    """Write a copy of a report that has a true key, and quarantine the rows with a null key."""
     schema = struct_of(report.schema, merged_rows=LONG)
     repaired = warehouse.table(f"reports/{report.name}_repaired", schema, traffic_date=DATE)
     warehouse.rejected_rows(report).overwrite(stored.where(~none_null(report.required_keys)))

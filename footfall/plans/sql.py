@@ -14,8 +14,10 @@ from footfall.operators.sql import (
     PARSED_MESSAGES,
     STORED_AND_READY_EVENTS,
     THIS_MONTH,
+    TOUCHED_TRAFFIC,
     TRAFFIC_KEY,
     TRAFFIC_MEASURES,
+    TYPED_FIELDS,
     countable,
     in_utc,
     per_measure,
@@ -73,6 +75,23 @@ SUMMARISED_TRAFFIC_SQL = _upserted(
     "daily_traffic", traffic_rows("ui_events", LAST_TWO_DAYS), [], list(TRAFFIC_MEASURES)
 )
 
+REFRESHED_TRAFFIC_SQL = _upserted("daily_traffic", TOUCHED_TRAFFIC, [], list(TRAFFIC_MEASURES))
+
+UNREPORTABLE_EVENTS_SQL = f"""
+WITH filling(report, event) AS (
+    SELECT 'daily_traffic', unnest({list(TRAFFIC_MEASURES.values())})
+    UNION ALL VALUES ('daily_ad_traffic', 'AdImpression'), ('daily_ad_rotation', 'AdImpression'),
+        ('daily_links_followed', 'LinkFollowed'), ('daily_third_party_clicks', 'ThirdPartyClick')
+)
+SELECT report, {EVENT_COLUMNS},
+    CASE WHEN NOT regexp_full_match(coalesce(site, ''), '[0-9]{{1,9}}') THEN 'bad_site'
+        WHEN NOT regexp_full_match(coalesce(app, ''), '[0-9]{{1,9}}') THEN 'bad_app'
+        WHEN event = 'AdImpression' AND placement_id IS NULL THEN 'no_placement_id'
+        WHEN report = 'daily_ad_rotation' AND ad_id IS NULL THEN 'no_ad_id'
+    END AS reason
+FROM ui_events JOIN filling USING (event) WHERE event_date {LAST_TWO_DAYS} AND reason IS NOT NULL
+"""
+
 DATABASE_TRAFFIC_SQL = f"""
 SELECT *, 1 AS record_type_id FROM {traffic_rows(STORED_AND_READY_EVENTS, LAST_TWO_DAYS)}
 """
@@ -141,8 +160,7 @@ _UNQUOTED = ", ".join(
     for field, column in INTEGER_FIELDS.items()
 )
 _NO_FAULT_LEFT = " AND ".join(
-    f"(raw_{field} IS NULL OR {column} IS NOT NULL)"
-    for field, column in (INTEGER_FIELDS | {"timestamp": "event_date"}).items()
+    f"(raw_{field} IS NULL OR {column} IS NOT NULL)" for field, column in TYPED_FIELDS.items()
 )
 
 RECOVERED_MESSAGES_SQL = f"""

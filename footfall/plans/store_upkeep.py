@@ -13,10 +13,10 @@ from footfall.functions.text import empty_to_null
 from footfall.operators.joins import stack
 from footfall.operators.measures import count_copies
 from footfall.schemas import EVENT_COLUMNS, EVENT_SCHEMA, EVENT_TYPES, LONG, SESSION, struct_of
+from footfall.scratch import materialize
 from footfall.session import side_by_side
 from footfall.sources.partitioned import PartitionedTable
 from footfall.sources.sandbox import open_sandbox
-from footfall.scratch import materialize
 from footfall.sources.snapshot import read_table
 from footfall.sources.stores import EventStore
 from footfall.sources.warehouse import Warehouse
@@ -26,6 +26,11 @@ MAX_ROWS_PER_FILE = 1_000_000
 log = logging.getLogger(__name__)
 
 
+def _with_places(rows: DataFrame) -> DataFrame:
+    file, row = F.col("_metadata.file_path"), F.col("_metadata.row_index")
+    return rows.withColumns({"_file": file, "_row": row})
+
+
 def _fragments(rows: DataFrame, partition_by: Sequence[str], max_rows: int) -> DataFrame:
     """The files of the partitions that need compacting, each with the rows that come before it."""
     partition = Window.partitionBy(*partition_by)
@@ -51,18 +56,17 @@ def compact(
 
     A row's place in its partition follows from its place in its file and the sizes of the files
     before, so rows are dealt out to full files without a partition passing through one task.
-    Partitions that are compact already stay as they are, as do files appended meanwhile.
+    Of partitions that are compact already, only the row counts are read. Files that are appended
+    meanwhile stay as they are.
     """
-    table.finish_pending()
-    partition_by = table.partition_by.names
-    rows = table.read(partitions).select(
-        "*", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_row")
-    )
-    fragments = materialize(_fragments(rows, partition_by, max_rows))
+    table.finish_rewrites()
+    keys = table.partition_by.names
+    fragments = materialize(_fragments(_with_places(table.read(partitions)), keys, max_rows))
     old_files = [file for (file,) in fragments.select("_file").collect()]
     if old_files:
+        rows = _with_places(table.read_partitions_of(old_files))
         new_file = F.floor((F.col("_rows_before") + F.col("_row")) / max_rows)
-        dealt = rows.join(fragments, "_file").repartition(*partition_by, new_file)
+        dealt = rows.join(fragments, "_file").repartition(*keys, new_file)
         table.replace(
             old_files,
             dealt.drop("_file", "_row", "_rows_before"),

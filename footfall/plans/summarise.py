@@ -1,7 +1,8 @@
 """Summarising: compute the daily reports from the event store and write them.
 
 A regular run recomputes today and yesterday in full, so events that arrive up to a day late correct
-the stored figures, and running it again changes nothing. Later ones need a backfill.
+the stored figures, and running it again changes nothing. Later ones need a refresh while they wait
+in the landing area, or a backfill once they are stored.
 """
 
 from __future__ import annotations
@@ -16,7 +17,8 @@ from pyspark.sql import functions as F
 
 from footfall.functions.times import date_range, summary_dates
 from footfall.operators.arrivals import ready_rows
-from footfall.operators.measures import report_rows, unreportable_events
+from footfall.operators.joins import stack
+from footfall.operators.measures import report_rows, touched_rows, unreportable_events
 from footfall.schemas import (
     DAILY_AD_ROTATION,
     DAILY_AD_TRAFFIC,
@@ -24,12 +26,17 @@ from footfall.schemas import (
     DAILY_THIRD_PARTY_CLICKS,
     DAILY_TRAFFIC,
     EVENT_COLUMNS,
-    SUMMARY_RECORD_TYPE,
+    REPORTS,
     UI_FEED,
     Report,
 )
 from footfall.session import side_by_side
-from footfall.sources.sandbox import open_sandbox, restore_event_store, restore_report
+from footfall.sources.sandbox import (
+    open_sandbox,
+    restore_event_store,
+    restore_landing,
+    restore_report,
+)
 from footfall.sources.snapshot import SNAPSHOT_DATE, read_table
 from footfall.sources.warehouse import Warehouse
 
@@ -65,7 +72,7 @@ def summarise(
     """
     dates = summary_dates(as_of)
     events = _events_on(warehouse, report, dates, events)
-    target = warehouse.database_report(report) if to_database else warehouse.report(report)
+    target = warehouse.report_target(report, to_database)
     computed_rows, _ = side_by_side(
         warehouse.spark,
         [
@@ -77,30 +84,44 @@ def summarise(
     return computed_rows
 
 
+def refresh(warehouse: Warehouse, report: Report = DAILY_TRAFFIC, to_database: bool = False) -> int:
+    """Upsert the rows, of any date, that the ready landing folders touch; return how many.
+
+    Run it before the regroup stage takes those folders, not alongside it. Of the store, only the
+    partitions of their events' dates are read.
+    """
+    landing, store = warehouse.landing(UI_FEED), warehouse.event_store
+    store.finish_appends()
+    waiting = landing.read(landing.ready())
+    dates = [date for (date,) in waiting.select("event_date").dropna().distinct().collect()]
+    rows = touched_rows(store.events(report.event_types, dates), waiting, report)
+    computed_rows = warehouse.report_target(report, to_database).upsert(rows)
+    log.info("refreshed %d rows of %s", computed_rows, report.name)
+    return computed_rows
+
+
 def backfill(
     warehouse: Warehouse,
     first: dt.date,
     last: dt.date,
     report: Report = DAILY_TRAFFIC,
+    to_database: bool = False,
     events: DataFrame | None = None,
 ) -> None:
     """Replace all of a report's rows from `first` to `last` with figures from the event store.
 
-    Unlike a summary run, this also removes stored keys that no event supports. Other dates' files
-    aren't touched.
+    Unlike a summary run, this also removes stored keys that no event supports. Reports that other
+    systems write to as well are upserted instead, which keeps their figures. Other dates aren't
+    touched.
     """
-    if report.external_measures:
-        raise ValueError(f"a backfill of {report.name} would lose {report.external_measures}")
     dates = date_range(first, last)
     events = _events_on(warehouse, report, dates, events)
-    rows = report_rows(events, report).withColumn("record_type_id", F.lit(SUMMARY_RECORD_TYPE))
-    side_by_side(
-        warehouse.spark,
-        [
-            partial(warehouse.report(report).overwrite, rows, [[date] for date in dates]),
-            partial(_quarantine, warehouse, report, dates, events),
-        ],
-    )
+    target, rows = warehouse.report_target(report, to_database), report_rows(events, report)
+    if report.external_measures:
+        write = partial(target.upsert, rows)
+    else:
+        write = partial(target.replace_dates, rows, first, last)
+    side_by_side(warehouse.spark, [write, partial(_quarantine, warehouse, report, dates, events)])
 
 
 def summarise_daily_traffic(
@@ -122,7 +143,7 @@ def summarise_daily_traffic(
 def summarise_into_database(
     spark: SparkSession, tables_dir: str, as_of: dt.date = SNAPSHOT_DATE
 ) -> DataFrame:
-    """A database's traffic report after two runs: on the stored events, then with the landed too."""
+    """A database's report after a run on the stored events and one with the landed too."""
     warehouse = open_sandbox(spark)
     stored = read_table(spark, tables_dir, "ui_events")
     landed = ready_rows(
@@ -170,6 +191,36 @@ def report_third_party_clicks(
     return _summarised(spark, tables_dir, DAILY_THIRD_PARTY_CLICKS, as_of)
 
 
+def quarantine_unreportable_events(
+    spark: SparkSession, tables_dir: str, as_of: dt.date = SNAPSHOT_DATE
+) -> DataFrame:
+    """The events of a snapshot that each `report`'s summary run sets aside, with the `reason`."""
+    warehouse, dates = open_sandbox(spark), summary_dates(as_of)
+    events = read_table(spark, tables_dir, "ui_events")
+
+    def set_aside(report: Report) -> DataFrame:
+        _quarantine(warehouse, report, dates, _events_on(warehouse, report, dates, events))
+        quarantined = warehouse.rejected_events(report).read()
+        return quarantined.select(F.lit(report.name).alias("report"), "*")
+
+    return stack(side_by_side(spark, [partial(set_aside, report) for report in REPORTS.values()]))
+
+
+def upsert_touched_traffic(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A snapshot's whole daily traffic report after a refresh for its ready landing folders."""
+    warehouse = open_sandbox(spark)
+    side_by_side(
+        spark,
+        [
+            partial(restore_event_store, warehouse, tables_dir),
+            partial(restore_landing, warehouse, tables_dir, UI_FEED),
+            partial(restore_report, warehouse, tables_dir, DAILY_TRAFFIC),
+        ],
+    )
+    refresh(warehouse)
+    return warehouse.report(DAILY_TRAFFIC).read()
+
+
 def backfill_daily_traffic(
     spark: SparkSession,
     tables_dir: str,

@@ -86,6 +86,17 @@ def _filled(value: object, variables: Mapping[str, str]) -> object:
     return Template(value).substitute(variables) if isinstance(value, str) else value
 
 
+def _profile_from(name: str, values: dict) -> Profile:
+    topics = tuple(filter(None, map(str.strip, values["source"]["topics"].split(","))))
+    return Profile(
+        name=name,
+        root=values["root"].rstrip("/"),
+        source=SourceSettings(**values["source"] | {"topics": topics}),
+        streaming=StreamSettings(**values.get("streaming", {})),
+        database=DatabaseSettings(**values["database"]) if "database" in values else None,
+    )
+
+
 def load_profile(name: str, folder: str | None = None, **variables: str) -> Profile:
     """Read the profile `name` from `folder`, by default from those that come with the package."""
     file = (Path(folder) if folder else resources.files(__name__)) / f"{name}.toml"
@@ -95,12 +106,7 @@ def load_profile(name: str, folder: str | None = None, **variables: str) -> Prof
         values = _filled(tomllib.loads(file.read_text("utf-8")), {**os.environ, **variables})
     except KeyError as missing:
         raise ValueError(f"profile {name} needs the variable {missing}") from None
-
-    topics = tuple(filter(None, map(str.strip, values["source"]["topics"].split(","))))
-    return Profile(
-        name=name,
-        root=values["root"].rstrip("/"),
-        source=SourceSettings(**values["source"] | {"topics": topics}),
-        streaming=StreamSettings(**values.get("streaming", {})),
-        database=DatabaseSettings(**values["database"]) if "database" in values else None,
-    )
+    try:
+        return _profile_from(name, values)
+    except (KeyError, TypeError) as error:
+        raise ValueError(f"profile {name} lacks a setting or has an unknown one: {error}") from None

@@ -9,6 +9,7 @@ from footfall.functions.logic import first_label, total
 from footfall.operators.joins import join_null_safe, prefilter
 from footfall.operators.measures import count_copies
 from footfall.schemas import EVENT_COLUMNS
+from footfall.scratch import materialize
 from footfall.sources.snapshot import read_table
 
 
@@ -33,11 +34,19 @@ def _varies(column: str) -> Column:
 
 
 def conflicting_uuids(events: DataFrame) -> DataFrame:
-    """The uuids that came with differing contents, and the columns in which they differ."""
+    """The uuids that came with differing contents, and the columns in which they differ.
+
+    Most uuids come once. Counting their hashes rules those out before any contents are compared.
+    """
+    identified, uuid_hash = events.where(F.col("uuid") != ""), F.xxhash64("uuid")
+    counts = identified.groupBy(uuid_hash.alias("repeated")).count()
+    repeated = materialize(counts.where(F.col("count") > 1).select("repeated"))
+    suspects = identified.join(repeated, uuid_hash == F.col("repeated"), "left_semi")
+
     columns = sorted(set(EVENT_COLUMNS) - {"uuid"})
     differing = F.concat_ws(",", *[F.when(_varies(column), column) for column in columns])
     return (
-        count_copies(events.where(F.col("uuid") != ""))
+        count_copies(suspects)
         .groupBy("uuid")
         .agg(
             F.sum("copies").alias("row_count"),

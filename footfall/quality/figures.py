@@ -1,16 +1,23 @@
-"""Whether the figures add up: the report against the store, and sessions against donations."""
+"""Whether the figures add up: the reports against the store, and against one another."""
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from footfall.functions.logic import first_label, none_null, total
 from footfall.operators.joins import stack
-from footfall.operators.measures import countable_events, measure_sums, report_rows
-from footfall.schemas import DAILY_TRAFFIC, DONATION, SESSION
+from footfall.operators.measures import (
+    countable_events,
+    measure_sums,
+    one_row_per_key,
+    report_keys,
+    report_rows,
+)
+from footfall.schemas import DAILY_AD_ROTATION, DAILY_AD_TRAFFIC, DAILY_TRAFFIC, DONATION, SESSION
+from footfall.scratch import materialize
 from footfall.sources.snapshot import SNAPSHOT_DATE, read_table
 
 
@@ -24,9 +31,8 @@ def report_differences(
     """
     keys, measures = DAILY_TRAFFIC.keys, list(DAILY_TRAFFIC.measures)
     computed = report_rows(events.where(F.col("event_date").between(first, last)), DAILY_TRAFFIC)
-    stored = daily_traffic.where(none_null(keys) & F.col("traffic_date").between(first, last)).select(
-        *keys, *[F.col(name).alias(f"stored_{name}") for name in measures]
-    )
+    covered = daily_traffic.where(none_null(keys) & F.col("traffic_date").between(first, last))
+    stored = covered.select(*keys, *[F.col(name).alias(f"stored_{name}") for name in measures])
     comparisons = [
         F.struct(
             F.lit(name).alias("measure"),
@@ -45,6 +51,65 @@ def report_differences(
     )
 
 
+def missing_days(daily_traffic: DataFrame, events: DataFrame) -> DataFrame:
+    """The runs of dates that the report lacks between two rows of an application and site.
+
+    `stored_events` counts the traffic events that the store has for a run. A backfill would fill
+    the runs that have any; on the other days the site really was silent.
+    """
+    keys, date = DAILY_TRAFFIC.keys, F.col("traffic_date")
+    traffic = events.where(F.col("event").isin(DAILY_TRAFFIC.event_types))
+    stored = traffic.withColumns(report_keys(DAILY_TRAFFIC)).select(*keys, "event")
+    days = (
+        stack([daily_traffic.select(*keys, F.lit(True).alias("reported")), stored])
+        .where(none_null(keys))
+        .groupBy(*keys)
+        .agg(F.some("reported").alias("reported"), F.count("event").alias("events"))
+    )
+    series = Window.partitionBy("application_id", "site_id").orderBy(date)
+    previous_date, so_far = F.lag(date).over(series), F.col("events_so_far")
+    return (
+        days.withColumn("events_so_far", F.sum("events").over(series))
+        .where("reported")
+        .select(
+            "application_id",
+            "site_id",
+            F.date_add(previous_date, 1).alias("first_missing"),
+            F.date_sub(date, 1).alias("last_missing"),
+            (F.date_diff(date, previous_date) - 1).alias("missing_days"),
+            (so_far - F.col("events") - F.lag(so_far).over(series)).alias("stored_events"),
+        )
+        .where(F.col("missing_days") > 0)
+    )
+
+
+def ad_report_differences(daily_ad_traffic: DataFrame, daily_ad_rotation: DataFrame) -> DataFrame:
+    """The placements and days whose figures differ from the sums over their ads.
+
+    The two reports are kept for different spans, so only the dates that both have are compared.
+    A missing key or figure counts as 0.
+    """
+
+    def named(rows: DataFrame, level: str) -> DataFrame:
+        figures = {"impression_count": f"{level}_impressions", "click_count": f"{level}_clicks"}
+        return rows.withColumnsRenamed({"content_ad_placement_id": "placement_id", **figures})
+
+    def dates_of(rows: DataFrame) -> DataFrame:
+        return rows.select("traffic_date").distinct()
+
+    placements = named(one_row_per_key(daily_ad_traffic, DAILY_AD_TRAFFIC), "placement")
+    ads = named(one_row_per_key(daily_ad_rotation, DAILY_AD_ROTATION), "ad")
+    shared_dates = materialize(dates_of(daily_ad_traffic).intersect(dates_of(daily_ad_rotation)))
+    figures = ["placement_impressions", "ad_impressions", "placement_clicks", "ad_clicks"]
+    return (
+        stack([placements, ads])
+        .groupBy("traffic_date", "application_id", "site_id", "placement_id")
+        .agg(*[total(name).alias(name) for name in figures])
+        .where("placement_impressions <> ad_impressions OR placement_clicks <> ad_clicks")
+        .join(shared_dates, "traffic_date", "left_semi")
+    )
+
+
 def sessions_beside_donations(events: DataFrame) -> DataFrame:
     """Daily sessions and donations per site and app as sent, and which of the two have events."""
     measures = {"session_count": SESSION, "donation_count": DONATION}
@@ -73,6 +138,18 @@ def reconcile_daily_traffic(
     return report_differences(events, read_table(spark, tables_dir, "daily_traffic"), first, last)
 
 
+def report_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The days missing from a snapshot's traffic report, and whether its store could fill them."""
+    events = read_table(spark, tables_dir, "ui_events")
+    return missing_days(read_table(spark, tables_dir, "daily_traffic"), events)
+
+
+def reconcile_ad_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where a snapshot's report per placement and its report per ad disagree."""
+    placements = read_table(spark, tables_dir, "daily_ad_traffic")
+    return ad_report_differences(placements, read_table(spark, tables_dir, "daily_ad_rotation"))
+
+
 def match_sessions_to_donations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A snapshot's daily sessions and donations; a day with only one hints at broken tracking."""
     return sessions_beside_donations(read_table(spark, tables_dir, "ui_events"))

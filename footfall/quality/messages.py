@@ -1,17 +1,38 @@
-"""How producers behave: how late they send, and which fields."""
+"""How producers behave: how late and how often they send, when they stop, and which fields."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import datetime as dt
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from footfall.functions.logic import total
+from footfall.functions.logic import first_label, total
 from footfall.functions.strict_json import members, token_string, token_type
-from footfall.functions.times import utc_date
-from footfall.operators.arrivals import on_topics
-from footfall.operators.parsing import valid_events
-from footfall.schemas import EVENT_COLUMNS, PAYLOAD_FIELDS, SESSION
-from footfall.sources.snapshot import read_messages
+from footfall.functions.times import (
+    in_micros,
+    interval_start,
+    micros_between,
+    utc_date,
+    whole_units_between,
+)
+from footfall.operators.arrivals import arrived_in_time, on_topics
+from footfall.operators.measures import key_fault
+from footfall.operators.parsing import parse_messages, valid_events, with_computed_once
+from footfall.schemas import DAILY_TRAFFIC, EVENT_COLUMNS, PAYLOAD_FIELDS, SESSION
+from footfall.sources.snapshot import read_messages, read_table
+
+_SECOND = dt.timedelta(seconds=1)
+_REDELIVERY_LIMITS = {
+    "within_minute": dt.timedelta(minutes=1),
+    "within_hour": dt.timedelta(hours=1),
+    "within_day": dt.timedelta(days=1),
+}
+
+
+def _own_delivery() -> Column:
+    """Tells sessions apart when grouping by event, because each of their deliveries counts."""
+    return F.when(F.col("event") == SESSION, F.col("message_id")).alias("delivery")
 
 
 def arrival_lags(messages: DataFrame) -> DataFrame:
@@ -19,12 +40,11 @@ def arrival_lags(messages: DataFrame) -> DataFrame:
 
     Those that come after the next day are missed by the regular summary runs.
     """
-    own_delivery = F.when(F.col("event") == SESSION, F.col("message_id")).alias("delivery")
     lag = F.col("lag")
     return (
         valid_events(messages)
         .where(F.col("event_date").isNotNull())
-        .groupBy(*EVENT_COLUMNS, own_delivery)
+        .groupBy(*EVENT_COLUMNS, _own_delivery())
         .agg(F.date_diff(utc_date(F.min("received_at")), "event_date").alias("lag"))
         .groupBy("event", "event_date")
         .agg(
@@ -38,16 +58,107 @@ def arrival_lags(messages: DataFrame) -> DataFrame:
     )
 
 
+def message_fates(messages: DataFrame) -> DataFrame:
+    """Every message under one `fate`: 'counted' in the daily traffic, or the first reason why not.
+
+    The `count_sum` of a date's counted messages is the total of its five measures.
+    """
+    fault = first_label(
+        {
+            "invalid": ~F.col("valid"),
+            "other_type": ~F.coalesce(F.col("event").isin(DAILY_TRAFFIC.event_types), F.lit(False)),
+            "undated": F.col("event_date").isNull(),
+            "no_key": key_fault(DAILY_TRAFFIC).isNotNull(),
+            "late": ~arrived_in_time(),
+        }
+    )
+    judged = parse_messages(messages).withColumn("fault", fault)
+    # Only the messages without a fault are compared, so the others are summed up before a shuffle.
+    identity = F.when(F.col("fault").isNull(), F.struct(*EVENT_COLUMNS, _own_delivery()))
+    kept = [F.when(judged.valid, F.col(name)).alias(name) for name in ("event_date", "event_count")]
+    copies = judged.groupBy("fault", identity, *kept).count()
+
+    def part(fate: str, size: Column) -> Column:
+        return F.struct(F.coalesce("fault", F.lit(fate)).alias("fate"), size.alias("messages"))
+
+    parts = F.array(part("counted", F.lit(1)), part("replay", F.col("count") - 1))
+    return (
+        copies.select("event_date", "event_count", F.inline(parts))
+        .where(F.col("messages") > 0)
+        .groupBy("event_date", "fate")
+        .agg(
+            F.sum("messages").alias("message_count"),
+            F.sum(F.col("messages") * F.col("event_count")).alias("count_sum"),
+        )
+    )
+
+
+def redeliveries(messages: DataFrame) -> DataFrame:
+    """Each type's events that came more than once, by the time from first to last delivery.
+
+    This shows how long a consumer has to remember an event to catch its replays.
+    """
+    span = whole_units_between(F.min("received_at"), F.max("received_at"), _SECOND)
+    within = [
+        F.count_if(F.col("span") <= limit // _SECOND).alias(name)
+        for name, limit in _REDELIVERY_LIMITS.items()
+    ]
+    return (
+        valid_events(messages)
+        .groupBy(*EVENT_COLUMNS)
+        .agg((F.count("*") - 1).alias("replays"), span.alias("span"))
+        .where(F.col("replays") > 0)
+        .groupBy("event")
+        .agg(
+            F.count("*").alias("replayed_events"),
+            F.sum("replays").alias("replay_count"),
+            *within,
+            F.max("span").alias("longest_seconds"),
+        )
+    )
+
+
+def silences(
+    messages: DataFrame, longer_than: dt.timedelta = dt.timedelta(minutes=30)
+) -> DataFrame:
+    """The long gaps between a topic's arrivals, with the messages that its mean rate expects there.
+
+    Many expected messages mark an outage, few a quiet topic. Arrivals are first reduced to slices
+    too short to hold such a gap, so a topic's window is bounded by the calendar.
+    """
+    slices = messages.groupBy("topic", interval_start(F.col("received_at"), longer_than)).agg(
+        F.min("received_at").alias("first"),
+        F.max("received_at").alias("last"),
+        F.count("*").alias("messages"),
+    )
+    topic = Window.partitionBy("topic")
+    observed = micros_between(F.min("first").over(topic), F.max("last").over(topic))
+    start, end = F.col("gap_start"), F.col("gap_end")
+    return (
+        slices.select(
+            "topic",
+            F.lag("last").over(topic.orderBy("first")).alias("gap_start"),
+            F.col("first").alias("gap_end"),
+            F.try_divide(F.sum("messages").over(topic), observed).alias("mean_rate"),
+        )
+        .where(micros_between(start, end) > in_micros(longer_than))
+        .withColumn("gap_seconds", whole_units_between(start, end, _SECOND))
+        .withColumn("expected_messages", F.col("mean_rate") * micros_between(start, end))
+        .drop("mean_rate")
+    )
+
+
 def fields_sent(messages: DataFrame) -> DataFrame:
     """Every top-level field and JSON type seen on each topic, how often and when.
 
     Producers use few layouts, so messages are counted per layout before those are taken apart.
     """
-    layout = F.transform(
-        members(F.col("payload")),
-        lambda pair: F.struct(pair.key.alias("key"), F.substring(pair.value, 1, 1).alias("initial")),
-    )
-    layouts = messages.groupBy("topic", layout.alias("layout")).agg(
+
+    def shape(pair: Column) -> Column:
+        return F.struct(pair.key.alias("key"), F.substring(pair.value, 1, 1).alias("initial"))
+
+    opened = with_computed_once(messages, "layout", F.transform(members(F.col("payload")), shape))
+    layouts = opened.groupBy("topic", "layout").agg(
         F.count("*").alias("messages"),
         F.min("received_at").alias("first"),
         F.max("received_at").alias("last"),
@@ -76,6 +187,21 @@ def late_arrival_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     return arrival_lags(on_topics(read_messages(spark, tables_dir)))
 
 
+def message_fate_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What becomes of a snapshot's live messages on their way to the daily traffic report."""
+    return message_fates(on_topics(read_messages(spark, tables_dir)))
+
+
+def redelivery_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How long after their first delivery the live topics' events come again, in a snapshot."""
+    return redeliveries(on_topics(read_messages(spark, tables_dir)))
+
+
+def arrival_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """When nothing arrived on one of a snapshot's topics for over half an hour."""
+    return silences(read_table(spark, tables_dir, "ui_messages"))
+
+
 def message_schema_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The JSON fields and types in a snapshot's messages, also those that the ingest drops."""
     return fields_sent(read_messages(spark, tables_dir))

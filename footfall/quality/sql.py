@@ -3,15 +3,21 @@
 from __future__ import annotations
 
 from footfall.operators.sql import (
+    CLEAN_ROTATION,
     DECLARED_TYPES,
     EVENT_COLUMNS,
+    HAS_IDS,
     HAS_TRAFFIC_KEY,
+    IDS,
     LIVE_EVENTS,
+    LIVE_TOPIC,
     MEASURES,
     PARSED_MESSAGES,
     THIS_MONTH,
     TRAFFIC_KEY,
+    TRAFFIC_TYPES,
     countable,
+    in_utc,
     per_measure,
     traffic_rows,
 )
@@ -139,3 +145,103 @@ SELECT site, app, event_date AS traffic_date,
     END AS presence
 FROM {countable("ui_events")} WHERE event IN ('MainEntry', 'ValidateClickToGive') GROUP BY 1, 2, 3
 """
+
+MESSAGE_FATES_SQL = f"""
+WITH judged AS (
+    SELECT *, CASE WHEN reason IS NOT NULL THEN 'invalid'
+            WHEN coalesce(event, '') NOT IN {TRAFFIC_TYPES} THEN 'other_type'
+            WHEN event_date IS NULL THEN 'undated'
+            WHEN ({HAS_IDS}) IS NOT TRUE THEN 'no_key'
+            WHEN received_at::DATE > event_date + 1 THEN 'late'
+            WHEN event = 'MainEntry' OR 1 = row_number() OVER copies THEN 'counted'
+            ELSE 'replay'
+        END AS fate
+    FROM {PARSED_MESSAGES} WHERE {LIVE_TOPIC}
+    WINDOW copies AS (PARTITION BY reason, {EVENT_COLUMNS} ORDER BY received_at)
+)
+SELECT if(reason IS NULL, event_date, NULL) AS event_date, fate, count(*) AS message_count,
+    (sum(event_count) FILTER (reason IS NULL))::BIGINT AS count_sum
+FROM judged GROUP BY 1, 2
+"""
+
+REDELIVERIES_SQL = f"""
+WITH replayed AS (
+    SELECT event, count(*) - 1 AS replays,
+        (epoch_us(max(received_at)) - epoch_us(min(received_at))) // 1000000 AS span
+    FROM {LIVE_EVENTS} GROUP BY {EVENT_COLUMNS} HAVING replays > 0
+)
+SELECT event, count(*) AS replayed_events, sum(replays)::BIGINT AS replay_count,
+    count(*) FILTER (span <= 60) AS within_minute, count(*) FILTER (span <= 3600) AS within_hour,
+    count(*) FILTER (span <= 86400) AS within_day, max(span) AS longest_seconds
+FROM replayed GROUP BY ALL
+"""
+
+SILENCES_SQL = """
+WITH arrivals AS (
+    SELECT topic, epoch_us(received_at) AS this, lag(this) OVER (whole ORDER BY this) AS previous,
+        count(*) OVER whole / (max(this) OVER whole - min(this) OVER whole) AS mean_rate
+    FROM ui_messages WINDOW whole AS (PARTITION BY topic)
+)
+SELECT topic, make_timestamp(previous) AS gap_start, make_timestamp(this) AS gap_end,
+    (this - previous) // 1000000 AS gap_seconds, mean_rate * (this - previous) AS expected_messages
+FROM arrivals WHERE this - previous > 1800000000
+"""
+
+FOLDER_STATES_SQL = f"""
+WITH landed AS (
+    SELECT 'ui' AS feed, batch_id, event_date AS dated, 1 AS one FROM ui_landed
+    UNION ALL SELECT 'orders', batch_id, {in_utc("created_at")}::DATE, 1 FROM orders_landed
+), judged AS (
+    SELECT feed, batch_id, {in_utc("landed_at")} AS landed_at,
+        CASE WHEN has_marker THEN 'ready'
+            WHEN EXISTS (
+                FROM landing_folders later
+                WHERE later.feed = this.feed AND later.has_marker
+                    AND later.landed_at > this.landed_at
+            ) THEN 'abandoned'
+            ELSE 'writing'
+        END AS state
+    FROM landing_folders this
+)
+SELECT feed, batch_id, landed_at, state, count(one) AS row_count,
+    count(*) FILTER (landed_at::DATE - dated > 1) AS late_rows
+FROM judged LEFT JOIN landed USING (feed, batch_id) GROUP BY 1, 2, 3, 4
+"""
+
+MISSING_DAYS_SQL = f"""
+WITH reported AS (SELECT DISTINCT {TRAFFIC_KEY} FROM daily_traffic WHERE {HAS_TRAFFIC_KEY}),
+gaps AS (
+    SELECT application_id, site_id,
+        1 + lag(traffic_date) OVER (PARTITION BY application_id, site_id ORDER BY traffic_date)
+            AS first_missing,
+        traffic_date - 1 AS last_missing
+    FROM reported QUALIFY first_missing <= last_missing
+), events AS (
+    SELECT {IDS}, event_date FROM ui_events WHERE event IN {TRAFFIC_TYPES} AND {HAS_IDS}
+)
+SELECT application_id, site_id, first_missing, last_missing,
+    (last_missing - first_missing + 1)::INT AS missing_days,
+    count(*) FILTER (event_date BETWEEN first_missing AND last_missing) AS stored_events
+FROM gaps LEFT JOIN events USING (application_id, site_id) GROUP BY 1, 2, 3, 4
+"""
+
+AD_REPORT_DIFFERENCES_SQL = f"""
+WITH placements AS (
+    SELECT {TRAFFIC_KEY}, content_ad_placement_id AS placement_id,
+        max(impression_count) AS impressions, max(click_count) AS clicks
+    FROM daily_ad_traffic WHERE {HAS_TRAFFIC_KEY} AND placement_id IS NOT NULL GROUP BY ALL
+), ads AS (
+    SELECT {TRAFFIC_KEY}, placement_id,
+        sum(impression_count) AS impressions, sum(click_count) AS clicks
+    FROM {CLEAN_ROTATION} GROUP BY ALL
+)
+SELECT traffic_date, application_id, site_id, placement_id,
+    coalesce(placements.impressions, 0)::BIGINT AS placement_impressions,
+    coalesce(ads.impressions, 0)::BIGINT AS ad_impressions,
+    coalesce(placements.clicks, 0)::BIGINT AS placement_clicks,
+    coalesce(ads.clicks, 0)::BIGINT AS ad_clicks
+FROM placements FULL JOIN ads USING ({TRAFFIC_KEY}, placement_id)
+WHERE (placement_impressions <> ad_impressions OR placement_clicks <> ad_clicks)
+    AND traffic_date IN (SELECT traffic_date FROM daily_ad_traffic)
+    AND traffic_date IN (SELECT traffic_date FROM daily_ad_rotation)
+"""

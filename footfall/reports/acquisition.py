@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.functions.logic import rate, total
-from footfall.functions.text import ascii_lower, empty_to_null
+from footfall.functions.text import ascii_lower, campaign_of, empty_to_null
 from footfall.functions.urls import url_host, without_query
 from footfall.operators.measures import countable_events, measure_sums
 from footfall.operators.ranking import top_k, with_share
@@ -15,11 +15,10 @@ from footfall.sources.snapshot import read_table
 
 
 def campaign_totals(events: DataFrame) -> DataFrame:
-    """The measures, sites and dates of each campaign, which is a code trimmed and lowered."""
-    campaign = empty_to_null(ascii_lower(F.trim("code"))).alias("campaign")
+    """The measures, sites and dates of each campaign."""
     per_site = (
         countable_events(events, DAILY_TRAFFIC.event_types)
-        .groupBy(campaign, "site")
+        .groupBy(campaign_of(F.col("code")).alias("campaign"), "site")
         .agg(F.min("event_date").alias("first"), F.max("event_date").alias("last"), *measure_sums())
     )
     return (
@@ -62,7 +61,7 @@ def donation_referrers(events: DataFrame, k: int = 5) -> DataFrame:
 
 
 def entry_pages(events: DataFrame, k: int = 10) -> DataFrame:
-    """The `k` paths on which each site's sessions most often begin, and on how many days they do."""
+    """The `k` paths on which each site's sessions most often begin, and on how many days."""
     pages = (
         events.where((F.col("event") == SESSION) & F.col("site").isNotNull())
         .withColumn("entry_path", without_query(F.col("path")))

@@ -1,19 +1,17 @@
-"""What the traffic earns: ads, shop orders, and all reports side by side."""
+"""Ads: how they share a placement, and their figures beside those of the other reports."""
 
 from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from footfall.functions.logic import none_null, rate, total
-from footfall.functions.times import utc_date
-from footfall.operators.arrivals import ready_rows
+from footfall.functions.logic import none_null, rate
 from footfall.operators.joins import stack
 from footfall.operators.measures import one_row_per_key
 from footfall.operators.ranking import with_share
-from footfall.schemas import DAILY_AD_ROTATION, DAILY_TRAFFIC, ORDERS_FEED, REPORTS, SESSION
+from footfall.schemas import DAILY_AD_ROTATION, DAILY_TRAFFIC, REPORTS
 from footfall.sources.snapshot import read_table
 
 # The measures that the overview takes from each report, with the names they get there.
@@ -57,7 +55,7 @@ def day_overview(reports: Mapping[str, DataFrame]) -> DataFrame:
         parts.append(merged.select(*keys, *measures.values()))
     parts.append(reports["daily_ad_rotation"].select(*keys, "ad_id").distinct())
 
-    def sums(*names: str) -> list:
+    def sums(*names: str) -> list[Column]:
         return [F.sum(name).alias(name) for name in names]
 
     return (
@@ -72,33 +70,6 @@ def day_overview(reports: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
-def orders_beside_sessions(orders: DataFrame, events: DataFrame) -> DataFrame:
-    """Each site's daily sessions, orders and revenue.
-
-    An order that landed more than once counts once, with the amount that `landed_at` shows to be
-    its latest correction.
-    """
-    keys = ["site", "traffic_date"]
-    corrected = (
-        orders.where(none_null(["order_id", "site", "created_at"]))
-        .groupBy("site", utc_date(F.col("created_at")).alias("traffic_date"), "order_id")
-        .agg(F.max(F.struct("landed_at", "amount")).amount.alias("amount"))
-    )
-    sessions = events.where((F.col("event") == SESSION) & none_null(["site", "event_date"])).select(
-        "site", F.col("event_date").alias("traffic_date"), "event_count"
-    )
-    return (
-        stack([sessions, corrected])
-        .groupBy(*keys)
-        .agg(
-            total("event_count").alias("session_count"),
-            F.count("order_id").alias("order_count"),
-            total("amount").alias("revenue"),
-        )
-        .withColumn("order_rate", rate(F.col("order_count"), F.col("session_count")))
-    )
-
-
 def ad_rotation_share(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How each placement's impressions are shared among its ads, in a snapshot."""
     return rotation_shares(read_table(spark, tables_dir, "daily_ad_rotation"))
@@ -107,13 +78,3 @@ def ad_rotation_share(spark: SparkSession, tables_dir: str) -> DataFrame:
 def site_day_overview(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A snapshot's five reports combined into one row per application, site and day."""
     return day_overview({name: read_table(spark, tables_dir, name) for name in REPORTS})
-
-
-def orders_per_session(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Each site's daily orders and revenue beside its sessions, from a snapshot's two feeds."""
-    orders = ready_rows(
-        read_table(spark, tables_dir, "orders_landed"),
-        read_table(spark, tables_dir, "landing_folders"),
-        ORDERS_FEED,
-    )
-    return orders_beside_sessions(orders, read_table(spark, tables_dir, "ui_events"))

@@ -13,7 +13,7 @@ from footfall.operators.sql import (
     MEASURE_TOTALS,
     MEASURES,
     REFERER_HOST,
-    STORED_AND_READY_EVENTS,
+    TOUCHED_TRAFFIC,
     TRAFFIC_KEY,
     TRAFFIC_TYPES,
     countable,
@@ -39,10 +39,7 @@ LEFT JOIN (SELECT {TRAFFIC_KEY}, count(*) AS held FROM daily_traffic GROUP BY AL
 USING ({TRAFFIC_KEY})
 """
 
-TOUCHED_TRAFFIC_SQL = f"""
-SELECT * FROM {traffic_rows(STORED_AND_READY_EVENTS)}
-SEMI JOIN {traffic_rows(ready("ui_landed", "ui"))} USING ({TRAFFIC_KEY})
-"""
+TOUCHED_TRAFFIC_SQL = f"SELECT * FROM {TOUCHED_TRAFFIC}"
 
 WEEKLY_FUNNEL_SQL = f"""
 SELECT *, if(session_count > 0, donation_count / session_count, NULL) AS donation_rate,
@@ -112,7 +109,8 @@ SELECT *, if(session_count > 0, donation_count / session_count, NULL) AS donatio
 """
 
 SOURCE_MIX_SQL = f"""
-SELECT *, count_sum / nullif(greatest(sum(count_sum) OVER (PARTITION BY site, event), 0), 0) AS share
+SELECT *,
+    count_sum / nullif(greatest(sum(count_sum) OVER (PARTITION BY site, event), 0), 0) AS share
 FROM (
     SELECT site, event, nullif({lowered("source")}, '') AS channel,
         coalesce(sum(event_count), 0)::BIGINT AS count_sum
@@ -186,22 +184,47 @@ FULL JOIN
 WHERE {HAS_TRAFFIC_KEY}
 """
 
+_ORDERS = f"""(
+    SELECT *, {in_utc("created_at")}::DATE AS order_date,
+        count(*) OVER one_order AS deliveries,
+        first_value(amount) OVER (one_order ORDER BY landed_at, amount NULLS FIRST) AS first_amount
+    FROM {ready("orders_landed", "orders")}
+    WHERE order_id IS NOT NULL AND site IS NOT NULL AND created_at IS NOT NULL
+    WINDOW one_order AS (PARTITION BY site, {in_utc("created_at")}::DATE, order_id)
+    QUALIFY row_number() OVER (one_order ORDER BY landed_at DESC, amount DESC, code DESC) = 1
+)"""
+_SESSIONS = """(
+    SELECT * FROM ui_events
+    WHERE event = 'MainEntry' AND site IS NOT NULL AND event_date IS NOT NULL
+)"""
+_ORDER_FIGURES = """coalesce(sessions, 0)::BIGINT AS session_count,
+    coalesce(orders, 0) AS order_count, coalesce(amount, 0)::DECIMAL(22, 2) AS revenue,
+    if(session_count > 0, order_count / session_count, NULL) AS order_rate"""
+
 ORDERS_BESIDE_SESSIONS_SQL = f"""
-WITH corrected AS (
-    SELECT site, {in_utc("created_at")}::DATE AS traffic_date, amount
-    FROM {ready("orders_landed", "orders")} WHERE order_id IS NOT NULL
-    QUALIFY row_number() OVER (
-        PARTITION BY site, traffic_date, order_id ORDER BY landed_at DESC, amount DESC NULLS LAST
-    ) = 1
-), sold AS (
-    SELECT site, traffic_date, count(*) AS orders, sum(amount) AS amount FROM corrected GROUP BY ALL
+WITH sold AS (
+    SELECT site, order_date AS traffic_date, count(*) AS orders, sum(amount) AS amount
+    FROM {_ORDERS} GROUP BY ALL
 ), visited AS (
     SELECT site, event_date AS traffic_date, sum(event_count) AS sessions
-    FROM ui_events WHERE event = 'MainEntry' GROUP BY ALL
+    FROM {_SESSIONS} GROUP BY ALL
 )
-SELECT site, traffic_date, coalesce(sessions, 0)::BIGINT AS session_count,
-    coalesce(orders, 0) AS order_count, coalesce(amount, 0)::DECIMAL(22, 2) AS revenue,
-    if(session_count > 0, order_count / session_count, NULL) AS order_rate
-FROM visited FULL JOIN sold USING (site, traffic_date)
-WHERE site IS NOT NULL AND traffic_date IS NOT NULL
+SELECT site, traffic_date, {_ORDER_FIGURES} FROM visited FULL JOIN sold USING (site, traffic_date)
+"""
+
+_NAMED = f"""coalesce({lowered("trim(code, ' ')")}, '') AS named"""
+
+ORDERS_BY_CAMPAIGN_SQL = f"""
+WITH sold AS (
+    SELECT {_NAMED}, count(*) AS orders, sum(amount) AS amount FROM {_ORDERS} GROUP BY ALL
+), visited AS (SELECT {_NAMED}, sum(event_count) AS sessions FROM {_SESSIONS} GROUP BY ALL)
+SELECT nullif(named, '') AS campaign, {_ORDER_FIGURES},
+    if(session_count > 0, revenue::DOUBLE / session_count, NULL) AS revenue_per_session
+FROM visited FULL JOIN sold USING (named)
+"""
+
+CORRECTED_ORDERS_SQL = f"""
+SELECT site, order_date, order_id, deliveries, first_amount, amount AS last_amount,
+    {in_utc("landed_at")} AS corrected_at
+FROM {_ORDERS} WHERE first_amount IS DISTINCT FROM amount
 """

@@ -7,13 +7,18 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from footfall.functions.logic import none_null, rate
+from footfall.functions.logic import rate
 from footfall.functions.times import summary_dates
 from footfall.operators.arrivals import ready_rows
-from footfall.operators.joins import prefilter
-from footfall.operators.measures import key_fault, report_keys, report_rows, sum_measures
+from footfall.operators.measures import (
+    key_fault,
+    report_keys,
+    report_rows,
+    sum_measures,
+    touched_rows,
+)
 from footfall.operators.upsert import change_set
-from footfall.schemas import DAILY_TRAFFIC, EVENT_COLUMNS, UI_FEED
+from footfall.schemas import DAILY_TRAFFIC, UI_FEED
 from footfall.sources.snapshot import SNAPSHOT_DATE, read_table
 
 
@@ -26,28 +31,15 @@ def recent_traffic(events: DataFrame, as_of: dt.date | None = None) -> DataFrame
     return sum_measures(recent, ["site", "app", F.col("event_date").alias("traffic_date")])
 
 
-def planned_changes(events: DataFrame, stored: DataFrame, as_of: dt.date | None = None) -> DataFrame:
+def planned_changes(
+    events: DataFrame, stored: DataFrame, as_of: dt.date | None = None
+) -> DataFrame:
     """What a summary run would do: each computed row as an insert or an update."""
     dates = summary_dates(as_of)
     computed = report_rows(events.where(F.col("event_date").between(*dates)), DAILY_TRAFFIC)
     return change_set(stored.where(F.col("traffic_date").between(*dates)), computed, DAILY_TRAFFIC)
 
 
-def touched_traffic(stored_events: DataFrame, new_events: DataFrame) -> DataFrame:
-    """The report rows that new events touch, however late, computed from all their events."""
-    keys = DAILY_TRAFFIC.keys
-    touched = (
-        new_events.where(F.col("event").isin(DAILY_TRAFFIC.event_types))
-        .withColumns(report_keys(DAILY_TRAFFIC))
-        .where(none_null(keys))
-        .select(*keys)
-        .distinct()
-    )
-    candidates = prefilter(stored_events.withColumns(report_keys(DAILY_TRAFFIC)), touched, keys)
-    events = candidates.select(*EVENT_COLUMNS).unionByName(new_events.select(*EVENT_COLUMNS))
-    return report_rows(events, DAILY_TRAFFIC).join(touched, keys, "left_semi")
-
-
 def weekly_funnel(events: DataFrame) -> DataFrame:
     """Each site and application's measures per week from Monday, and the rates between them."""
     keyed = events.where(key_fault(DAILY_TRAFFIC).isNull() & F.col("event_date").isNotNull())
@@ -89,7 +81,7 @@ def refresh_touched_traffic(spark: SparkSession, tables_dir: str) -> DataFrame:
         read_table(spark, tables_dir, "landing_folders"),
         UI_FEED,
     )
-    return touched_traffic(read_table(spark, tables_dir, "ui_events"), landed)
+    return touched_rows(read_table(spark, tables_dir, "ui_events"), landed, DAILY_TRAFFIC)
 
 
 def site_conversion_funnel(spark: SparkSession, tables_dir: str) -> DataFrame:

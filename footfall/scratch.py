@@ -8,21 +8,42 @@ import uuid
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+# All that this process writes to scratch space lies in one folder of its own making.
+_RUN_FOLDER = f"footfall-{uuid.uuid4().hex}"
+
+
+def _configured_root(spark: SparkSession) -> str | None:
+    return spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+
 
 def _shared_root(spark: SparkSession) -> str:
-    context = spark.sparkContext
-    configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if configured:
+    if configured := _configured_root(spark):
         return configured
+    context = spark.sparkContext
     if not context.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="footfall-"))
     return context.getCheckpointDir()
 
 
+def _scratch_path(spark: SparkSession, name: str) -> str:
+    return f"{_shared_root(spark).rstrip('/')}/{_RUN_FOLDER}/{name}"
+
+
+def _discard(spark: SparkSession, name: str) -> None:
+    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(_scratch_path(spark, name))
+    path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """A path that nothing uses yet, below the folder that `spark.checkpoint.dir` names."""
-    return f"{_shared_root(spark).rstrip('/')}/footfall/{label}-{uuid.uuid4().hex}"
+    return _scratch_path(spark, f"{label}-{uuid.uuid4().hex}")
+
+
+def clear_scratch(spark: SparkSession) -> None:
+    """Remove this process's scratch folder. Frames that read from it can't be used afterwards."""
+    if _configured_root(spark):
+        _discard(spark, "")
 
 
 def write_observed(frame: DataFrame, path: str, **metrics: Column) -> tuple[DataFrame, dict]:
@@ -58,15 +79,14 @@ class Iterates:
 
     def __init__(self, spark: SparkSession):
         self._spark = spark
-        self._folder = scratch_folder(spark, "iterates")
+        self._name = f"iterates-{uuid.uuid4().hex}"
         self._written = 0
 
     def advance(self, state: DataFrame, **metrics: Column) -> tuple[DataFrame, dict]:
         """Materialize the next state, with global aggregates of it, and remove the one before."""
-        result = write_observed(state, f"{self._folder}/{self._written}", **metrics)
+        path = _scratch_path(self._spark, f"{self._name}/{self._written}")
+        result = write_observed(state, path, **metrics)
         if self._written:
-            path = getattr(self._spark._jvm, "org.apache.hadoop.fs.Path")
-            previous = path(f"{self._folder}/{self._written - 1}")
-            previous.getFileSystem(self._spark._jsc.hadoopConfiguration()).delete(previous, True)
+            _discard(self._spark, f"{self._name}/{self._written - 1}")
         self._written += 1
         return result

@@ -47,7 +47,8 @@ def write_page_sketches(
     if dates is not None:
         served = served.where(F.col("event_date").isin(list(dates)))
     sketches = served.groupBy("site", "event_date").agg(_sketch("path").alias("paths"))
-    page_sketches(warehouse).overwrite(sketches, None if dates is None else [[day] for day in dates])
+    partitions = None if dates is None else [[date] for date in dates]
+    page_sketches(warehouse).overwrite(sketches, partitions)
 
 
 def rolling_page_estimates(sketches: DataFrame) -> DataFrame:

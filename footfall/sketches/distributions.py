@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import math
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from footfall.functions.times import utc_date, whole_units_between
@@ -13,6 +13,7 @@ from footfall.operators.joins import join_null_safe
 from footfall.operators.parsing import valid_events
 from footfall.operators.ranking import top_k
 from footfall.schemas import EVENT_COLUMNS
+from footfall.scratch import materialize
 from footfall.sources.snapshot import read_messages, read_table
 
 _QUANTILES = {"p50_ms": 0.5, "p95_ms": 0.95, "p99_ms": 0.99}
@@ -51,6 +52,7 @@ def heavy_referers(events: DataFrame, share: float = 0.005, tolerance: float = 0
     tracked = math.ceil(0.75 * 3.5 / error)
     most_that_qualify = math.ceil(1 / (share - tolerance))
     merge_group = F.pmod(F.spark_partition_id(), F.lit(_MERGE_GROUPS))
+    leaders = F.expr(f"approx_top_k_estimate(sketch, {most_that_qualify})")
     return (
         events.where(F.col("referer") != "")
         .select("referer", merge_group.alias("merge_group"))
@@ -65,7 +67,7 @@ def heavy_referers(events: DataFrame, share: float = 0.005, tolerance: float = 0
             F.expr(f"approx_top_k_combine(sketch, {tracked})").alias("sketch"),
             F.sum("rows").alias("total_rows"),
         )
-        .select(F.inline(F.expr(f"approx_top_k_estimate(sketch, {most_that_qualify})")), "total_rows")
+        .select(F.inline(leaders), "total_rows")
         .toDF("referer", "estimated_rows", "total_rows")
         .where(F.col("estimated_rows") >= (share - error) * F.col("total_rows"))
     )
@@ -75,14 +77,27 @@ def sample_by_type(events: DataFrame, size: int = 200, seed: int = 42) -> DataFr
     """Up to `size` different events of each type, and how many different ones the type has.
 
     The events with the least seeded hashes are drawn, so the sample is uniform and depends on
-    neither the order of the rows nor their repeats.
+    neither the order of the rows nor their repeats. Events are first counted by the magnitude of
+    their hash, which tells exactly which few have to be sorted.
     """
-    different = events.select(*EVENT_COLUMNS).distinct()
     # Hashing skips nulls, so it is told where they are.
     nulls = [F.col(name).isNull() for name in EVENT_COLUMNS]
-    drawn = top_k(different, ["event"], [F.xxhash64(F.lit(seed), *EVENT_COLUMNS, *nulls)], size)
-    sizes = different.groupBy("event").agg(F.count("*").alias("type_events"))
-    return join_null_safe(drawn, sizes, ["event"], "inner").drop("position")
+    draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), *EVENT_COLUMNS, *nulls), 1)
+    magnitude = F.floor(F.log2(draw + 1.0)).alias("magnitude")
+
+    rows, of_type = events.select(*EVENT_COLUMNS), Window.partitionBy("event")
+    events_below = F.sum("count").over(of_type.orderBy("magnitude")) - F.col("count")
+    needed = materialize(
+        rows.distinct()
+        .groupBy("event", magnitude)
+        .count()
+        .withColumns({"type_events": F.sum("count").over(of_type), "below": events_below})
+        .where(F.col("below") < size)
+        .select("event", "magnitude", "type_events")
+    )
+    candidates = join_null_safe(rows.select("*", magnitude), needed, ["event", "magnitude"])
+    drawn = top_k(candidates.distinct(), ["event"], [draw], size)
+    return drawn.select(*EVENT_COLUMNS, "type_events")
 
 
 def approx_delay_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:

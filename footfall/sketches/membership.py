@@ -62,7 +62,7 @@ def screen_uuids(landed: DataFrame, stored_filter: DataFrame) -> DataFrame:
 
 
 def approx_replay_screen(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """A snapshot's landed uuids screened against its store, so only suspects need an exact check."""
+    """A snapshot's landed uuids screened against its store, so only suspects need checking."""
     warehouse = open_sandbox(spark)
     write_uuid_filter(warehouse, read_table(spark, tables_dir, "ui_events"))
     return screen_uuids(read_table(spark, tables_dir, "ui_landed"), uuid_filter(warehouse).read())

@@ -8,9 +8,10 @@ entirely or not at all. The report needs no unique constraint for this.
 
 from __future__ import annotations
 
+import datetime as dt
 import sqlite3
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator
 from contextlib import closing
 from typing import Protocol
 from urllib.parse import urlparse
@@ -196,6 +197,15 @@ class DatabaseReport:
 
     def upsert(self, computed: DataFrame) -> int:
         """Update the rows whose key was computed and insert the rest. Returns the computed rows."""
+        return self._write(computed, self._update_from)
+
+    def replace_dates(self, computed: DataFrame, first: dt.date, last: dt.date) -> None:
+        """Put the computed rows in the place of all rows from `first` to `last`."""
+        within = f"traffic_date BETWEEN '{first.isoformat()}' AND '{last.isoformat()}'"
+        self._write(computed, lambda staging: f"DELETE FROM {self.table} WHERE {within}")
+
+    def _write(self, computed: DataFrame, change_stored: Callable[[str], str]) -> int:
+        """Stage the rows; then, in one transaction, change the stored ones and add the missing."""
         self._create_if_missing()
         staging = f"{self.table}_{uuid.uuid4().hex[:12]}"
         # Counting first computes the rows on all executors, not in the few tasks that load them.
@@ -204,7 +214,7 @@ class DatabaseReport:
             self._create(staging, rows.schema)
             try:
                 self.database.load(rows, staging)
-                self.database.execute(self._update_from(staging), self._insert_from(staging))
+                self.database.execute(change_stored(staging), self._insert_from(staging))
             finally:
                 self.database.execute(f"DROP TABLE {staging}")
         return row_count

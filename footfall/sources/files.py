@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
-from posixpath import dirname
+import datetime as dt
+from collections import defaultdict
+from collections.abc import Iterable, Iterator
+from concurrent.futures import ThreadPoolExecutor
+from posixpath import basename, dirname
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,6 +14,9 @@ from pyspark.sql.types import StructType
 
 from footfall.session import settings
 
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+_MOVING_THREADS = 8
+
 
 class Files:
     """The file system that holds `anchor`. Only names pass through here, never data."""
@@ -25,14 +32,19 @@ class Files:
         """The bytes in a file, or in all files below a folder."""
         return self._system.getContentSummary(self._path(path)).getLength()
 
+    def modified_at(self, path: str) -> dt.datetime:
+        millis = self._system.getFileStatus(self._path(path)).getModificationTime()
+        return dt.datetime.fromtimestamp(millis / 1000, dt.UTC)
+
     def is_folder(self, path: str) -> bool:
         return self._system.isDirectory(self._path(path))
 
     def names(self, folder: str) -> list[str]:
         """The entries of a folder, if it exists, without those that Spark treats as hidden."""
-        if not self.exists(folder):
+        path = self._path(folder)
+        if not self._system.exists(path):
             return []
-        names = (entry.getPath().getName() for entry in self._system.listStatus(self._path(folder)))
+        names = (entry.getPath().getName() for entry in self._system.listStatus(path))
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
     def subfolders(self, folder: str) -> list[str]:
@@ -41,23 +53,45 @@ class Files:
     def make_folder(self, folder: str) -> None:
         self._system.mkdirs(self._path(folder))
 
+    def rename(self, source: str, target: str) -> None:
+        """Move into an existing folder. A move that has happened is fine; none overwrites."""
+        new_path = self._path(target)
+        if not self._system.exists(new_path):
+            if not self._system.rename(self._path(source), new_path):
+                raise OSError(f"can't move {source} to {target}")
+        elif self.exists(source):
+            raise FileExistsError(f"can't move {source}: {target} exists")
+
     def move(self, source: str, target: str) -> None:
-        """Rename a file or folder. A move that already happened is fine; nothing is overwritten."""
-        if self.exists(target):
-            if self.exists(source):
-                raise FileExistsError(f"can't move {source}: {target} exists")
-            return
+        """Rename a file or folder, making the folders on the way to its new place."""
         self.make_folder(dirname(target))
-        if not self._system.rename(self._path(source), self._path(target)):
-            raise OSError(f"can't move {source} to {target}")
+        self.rename(source, target)
+
+    def move_below(self, source: str, target: str, paths: Iterable[str]) -> None:
+        """Move many `paths`, relative to `source`, to the same places below `target`."""
+        names_by_folder = defaultdict(list)
+        for path in paths:
+            names_by_folder[dirname(path)].append(basename(path))
+
+        def move_out_of(folder: str) -> None:
+            self.make_folder(f"{target}/{folder}")
+            for name in names_by_folder[folder]:
+                self.rename(f"{source}/{folder}/{name}", f"{target}/{folder}/{name}")
+
+        with ThreadPoolExecutor(_MOVING_THREADS) as pool:
+            list(pool.map(move_out_of, names_by_folder))
+
+    def merge(self, source: str, target: str) -> None:
+        """Move what is in `source` into `target`, merging the folders that both have."""
+
+        def unshared(folder: str) -> Iterator[str]:
+            for name in self.names(f"{source}/{folder}"):
+                if self.is_folder(f"{target}/{folder}{name}"):
+                    yield from unshared(f"{folder}{name}/")
+                else:
+                    yield folder + name
 
-    def move_contents(self, source: str, target: str) -> None:
-        """Move what is in `source` into `target`, merging folders that both have."""
-        for name in self.names(source):
-            if self.is_folder(f"{target}/{name}"):
-                self.move_contents(f"{source}/{name}", f"{target}/{name}")
-            else:
-                self.move(f"{source}/{name}", f"{target}/{name}")
+        self.move_below(source, target, unshared(""))
 
     def read_text(self, path: str) -> str:
         stream = self._system.open(self._path(path))
@@ -91,6 +125,5 @@ def read_parquet(
     if not paths:
         return reader.parquet()
     # By default Spark starts a task for each folder it lists, which costs more than the listing.
-    listing_tasks = spark.sparkContext.defaultParallelism
-    with settings(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": listing_tasks}):
+    with settings(spark, {_LISTING_TASKS: spark.sparkContext.defaultParallelism}):
         return reader.options(**options).parquet(*paths)

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import uuid
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from footfall.sources.files import Files, read_parquet
@@ -13,6 +15,11 @@ from footfall.sources.files import Files, read_parquet
 MARKER = "_SUCCESS"
 
 
+def folder_of_row() -> Column:
+    """The name of the folder that a row was read from."""
+    return F.element_at(F.split("_metadata.file_path", "/"), -2)
+
+
 class LandingArea:
     """One Parquet folder per batch. A folder is ready once it holds the completion marker.
 
@@ -30,8 +37,7 @@ class LandingArea:
 
     def has_seen(self, name: str) -> bool:
         """Whether a batch has landed, be it still waiting or archived since."""
-        places = (f"{self.path}/{name}/{MARKER}", f"{self.archive_path}/{name}")
-        return any(map(self.files.exists, places))
+        return self._is_marked(name) or self.files.exists(f"{self.archive_path}/{name}")
 
     def prepare(self, rows: DataFrame) -> str:
         """Write a marked folder out of sight and return its path, for renaming into the area."""
@@ -46,8 +52,14 @@ class LandingArea:
 
     def ready(self) -> list[str]:
         """The names of the marked folders; none if the area doesn't exist."""
-        names = self.files.subfolders(self.path)
-        return [name for name in names if self.files.exists(f"{self.path}/{name}/{MARKER}")]
+        return list(filter(self._is_marked, self.files.subfolders(self.path)))
+
+    def listing(self) -> list[tuple[str, dt.datetime, bool]]:
+        """Each folder's name, when it was last written to, and whether it is marked."""
+        return [
+            (name, self.files.modified_at(f"{self.path}/{name}"), self._is_marked(name))
+            for name in self.files.subfolders(self.path)
+        ]
 
     def holding_files(self, names: Sequence[str]) -> list[str]:
         """Those of the named folders that hold more than a marker."""
@@ -64,3 +76,6 @@ class LandingArea:
             if self.files.exists(target):
                 raise FileExistsError(f"{source} has the name of a folder that is already archived")
         return moves
+
+    def _is_marked(self, name: str) -> bool:
+        return self.files.exists(f"{self.path}/{name}/{MARKER}")

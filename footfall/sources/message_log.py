@@ -1,11 +1,12 @@
-"""The raw message log as a stream of (message_id, topic, received_at, payload)."""
+"""The raw message log, in Kafka or in a folder that Parquet files arrive in."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from footfall.profiles import SourceSettings
 from footfall.schemas import MESSAGE_SCHEMA
@@ -16,12 +17,23 @@ _PARTITION_BITS = 12
 
 
 def open_message_log(spark: SparkSession, source: SourceSettings) -> DataFrame:
-    """Stream the messages of a Kafka cluster, or of a folder that Parquet files arrive in."""
+    """The log as a stream of (message_id, topic, received_at, payload)."""
+    return _messages(spark, spark.readStream, source)
+
+
+def read_message_log(spark: SparkSession, source: SourceSettings) -> DataFrame:
+    """The messages that the log holds now, as a table."""
+    return _messages(spark, spark.read, source)
+
+
+def _messages(
+    spark: SparkSession, reader: DataFrameReader | DataStreamReader, source: SourceSettings
+) -> DataFrame:
     if source.kind == "kafka":
-        records = spark.readStream.format("kafka").options(**kafka_options(source)).load()
+        records = reader.format("kafka").options(**kafka_options(source)).load()
         return kafka_messages(records, source.topics)
     Files(spark, source.address).make_folder(source.address)
-    return spark.readStream.schema(MESSAGE_SCHEMA).options(**source.options).parquet(source.address)
+    return reader.schema(MESSAGE_SCHEMA).options(**source.options).parquet(source.address)
 
 
 def kafka_options(source: SourceSettings) -> dict[str, str]:

@@ -3,11 +3,11 @@
 Spark's own append doubles rows when a job is repeated, and its partition overwrite loses the old
 rows if it is stopped while committing. So a change here takes three steps:
 
-1. Spark writes the new rows to `_pending/<change>/rows`, where readers don't look.
+1. Spark writes the new rows below `_pending/<change>`, where readers don't look.
 2. A manifest names the files to retire and any folders to move along. This is the commit point.
 3. The files are renamed into place, and the change's folder goes to `_history`.
 
-Step 3 can be repeated, and the next writer finishes it if it was cut short. Nothing is deleted:
+Step 3 can be repeated, and the job's next run finishes it if it was cut short. Nothing is deleted:
 retired files stay in `_history` until the operator's retention policy expires them. The file system
 must rename atomically. One job may append to a table while another one rewrites it.
 """
@@ -18,7 +18,7 @@ import json
 import re
 import uuid
 from collections.abc import Iterable, Mapping, Sequence
-from concurrent.futures import ThreadPoolExecutor
+from posixpath import dirname
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -30,7 +30,7 @@ from footfall.sources.files import Files, read_parquet
 
 DEFAULT_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
-_MANIFEST = "manifest.json"
+_REWRITE = "rewrite"
 # The characters that Spark percent-encodes in the names of partition folders.
 _ESCAPED = re.compile(r"""[\x01-\x1f\x7f"#%'*/:=?\\{\[\]^]""")
 
@@ -70,22 +70,18 @@ class PartitionedTable:
         """The whole table, or the given partitions, of which the missing ones have no rows.
 
         Naming partitions spares listing the others' files. The frame is fixed to the files that
-        exist now.
+        exist now. Reading fails rather than show half of a rewrite.
         """
-        for change_id in self._committed_changes():
-            if self._manifest(change_id)["retire"]:
-                raise RuntimeError(
-                    f"{self.path} is being rewritten by change {change_id}; if that job has "
-                    "stopped, run it again or call finish_pending()"
-                )
         if partitions is None:
-            folders = self._partition_folders()
-        else:
-            wanted = dict.fromkeys(self._folder_of(values) for values in partitions)
-            folders = [folder for folder in wanted if self._files.exists(folder)]
-        schema = self._schema if folders else self._schema or self.partition_by
-        rows = read_parquet(self.spark, folders, schema, basePath=self.path)
-        return rows if schema is None else rows.select(*schema.names)
+            return self._read_below(self._files.names(self.path))
+        columns = self.partition_by.names
+        wanted = {"/".join(map(_folder_name, columns, values)) for values in partitions}
+        found = [folder for folder in wanted if self._files.exists(f"{self.path}/{folder}")]
+        return self._read_below(found)
+
+    def read_partitions_of(self, files: Iterable[str]) -> DataFrame:
+        """The partitions that hold the given files, as `inputFiles()` names them."""
+        return self._read_below({dirname(self._relative(file)) for file in files})
 
     def append(
         self,
@@ -100,9 +96,9 @@ class PartitionedTable:
         `cluster` is to shuffle each partition's rows together, for few files; adaptive execution
         splits the partitions that are too large for one task.
         """
-        self.finish_pending()
+        self.finish_appends()
         change_id = change_id or new_change_id("append")
-        if not self._files.exists(f"{self.path}/_history/{change_id}"):
+        if not self._files.exists(self._finished(change_id)):
             self._change(change_id, rows, [], then_move, cluster)
         return change_id
 
@@ -114,10 +110,9 @@ class PartitionedTable:
         cluster: bool = True,
         **write_options: object,
     ) -> None:
-        """Put `rows` in the place of files, as `inputFiles()` names them; the rows may read them."""
-        depth = len(self.partition_by) + 1
-        retire = [unquote("/".join(uri.split("/")[-depth:])) for uri in old_files]
-        self._change(new_change_id("replace"), rows, retire, then_move, cluster, **write_options)
+        """Put `rows`, which may read them, in the place of files as `inputFiles()` names them."""
+        retire = [self._relative(file) for file in old_files]
+        self._change(new_change_id(_REWRITE), rows, retire, then_move, cluster, **write_options)
 
     def overwrite(
         self, rows: DataFrame, partitions: Iterable[Sequence[object]] | None = None
@@ -126,33 +121,54 @@ class PartitionedTable:
 
         A partition that gets no new rows ends up empty.
         """
-        self.finish_pending()
+        self.finish_rewrites()
         self.replace(self.read(partitions).inputFiles(), rows)
 
-    def finish_pending(self) -> None:
-        """Complete the changes that an earlier run committed but didn't see through."""
-        for change_id in self._committed_changes():
+    def finish_appends(self) -> None:
+        """Complete the appends that an earlier run committed but didn't see through."""
+        for change_id in filter(self._is_committed, self._begun(rewrites=False)):
+            self._publish(change_id)
+
+    def finish_rewrites(self) -> None:
+        """Complete the rewrites that an earlier run committed but didn't see through."""
+        for change_id in filter(self._is_committed, self._begun(rewrites=True)):
             self._publish(change_id)
 
     def with_partition_columns(self, rows: DataFrame) -> DataFrame:
         """The rows as they are written. Tables with derived partition columns add them here."""
         return rows
 
-    def _folder_of(self, values: Sequence[object]) -> str:
-        return "/".join([self.path, *map(_folder_name, self.partition_by.names, values)])
+    def _read_below(self, names: Iterable[str]) -> DataFrame:
+        paths = [f"{self.path}/{name}" for name in sorted(names)]
+        schema = self._schema if paths else self._schema or self.partition_by
+        begun_before = self._begun(rewrites=True)
+        rows = read_parquet(self.spark, paths, schema, basePath=self.path)
+        for change_id in {*begun_before, *self._begun(rewrites=True)}:
+            if self._is_committed(change_id) or self._files.exists(self._finished(change_id)):
+                raise RuntimeError(
+                    f"{self.path} is being changed by {change_id}; read it again afterwards, "
+                    "and if that job has stopped, run it again or call finish_rewrites()"
+                )
+        return rows if schema is None else rows.select(*schema.names)
 
-    def _partition_folders(self) -> list[str]:
-        return [f"{self.path}/{name}" for name in self._files.names(self.path)]
+    def _relative(self, file_uri: str) -> str:
+        return unquote("/".join(file_uri.split("/")[-len(self.partition_by) - 1 :]))
 
     def _pending(self, change_id: str) -> str:
         return f"{self.path}/_pending/{change_id}"
 
-    def _committed_changes(self) -> list[str]:
-        started = self._files.names(f"{self.path}/_pending")
-        return [each for each in started if self._files.exists(f"{self._pending(each)}/{_MANIFEST}")]
+    def _finished(self, change_id: str) -> str:
+        return f"{self.path}/_history/{change_id}"
+
+    def _manifest(self, change_id: str) -> str:
+        return f"{self._pending(change_id)}/manifest.json"
+
+    def _begun(self, rewrites: bool) -> list[str]:
+        pending = self._files.names(f"{self.path}/_pending")
+        return [each for each in pending if each.startswith(_REWRITE) == rewrites]
 
-    def _manifest(self, change_id: str) -> dict:
-        return json.loads(self._files.read_text(f"{self._pending(change_id)}/{_MANIFEST}"))
+    def _is_committed(self, change_id: str) -> bool:
+        return self._files.exists(self._manifest(change_id))
 
     def _change(
         self,
@@ -177,17 +193,14 @@ class PartitionedTable:
             .parquet(f"{self._pending(change_id)}/{attempt}")
         )
         manifest = {"rows": attempt, "retire": list(retire), "then_move": dict(then_move or {})}
-        self._files.write_text(f"{self._pending(change_id)}/{_MANIFEST}", json.dumps(manifest))
+        self._files.write_text(self._manifest(change_id), json.dumps(manifest))
         self._publish(change_id)
 
     def _publish(self, change_id: str) -> None:
-        folder, manifest = self._pending(change_id), self._manifest(change_id)
-        retired = {f"{self.path}/{name}": f"{folder}/retired/{name}" for name in manifest["retire"]}
-        self._move_all(retired)
-        self._files.move_contents(f"{folder}/{manifest['rows']}", self.path)
-        self._move_all(manifest["then_move"])
-        self._files.move(folder, f"{self.path}/_history/{change_id}")
-
-    def _move_all(self, moves: Mapping[str, str]) -> None:
-        with ThreadPoolExecutor(max_workers=8) as pool:
-            list(pool.map(self._files.move, moves, moves.values()))
+        folder = self._pending(change_id)
+        manifest = json.loads(self._files.read_text(self._manifest(change_id)))
+        self._files.move_below(self.path, f"{folder}/retired", manifest["retire"])
+        self._files.merge(f"{folder}/{manifest['rows']}", self.path)
+        for source, target in manifest["then_move"].items():
+            self._files.move(source, target)
+        self._files.move(folder, self._finished(change_id))

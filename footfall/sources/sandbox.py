@@ -15,11 +15,14 @@ from pyspark.sql import functions as F
 
 from footfall.profiles import load_profile
 from footfall.schemas import ORDERS_FEED, UI_FEED, Report
-from footfall.sources.landing import MARKER
 from footfall.scratch import scratch_folder
+from footfall.sources.landing import MARKER
 from footfall.sources.snapshot import read_messages, read_table
 from footfall.sources.warehouse import Warehouse
 
+# Small row groups let a stream split even a few inbox files evenly over its tasks.
+_INBOX_OPTIONS = {"parquet.block.size": 4 << 20}
+
 
 def open_sandbox(spark: SparkSession) -> Warehouse:
     """An empty warehouse, with streaming state sized to the executors at hand."""
@@ -43,11 +46,11 @@ def restore_landing(warehouse: Warehouse, tables_dir: str, feed: str) -> None:
     spark, landing = warehouse.spark, warehouse.landing(feed)
     listing = read_table(spark, tables_dir, "landing_folders").where(F.col("feed") == feed)
     table = {UI_FEED: "ui_landed", ORDERS_FEED: "orders_landed"}[feed]
-    rows = spark.read.parquet(f"{tables_dir}/{table}.parquet").join(listing, "batch_id", "left_semi")
+    landed = spark.read.parquet(f"{tables_dir}/{table}.parquet")
+    rows = landed.join(listing, "batch_id", "left_semi").withColumn("folder", F.col("batch_id"))
 
     by_folder = warehouse.path("restore", feed)
-    rows = rows.withColumn("folder", F.col("batch_id")).hint("rebalance", "folder")
-    rows.write.partitionBy("folder").parquet(by_folder)
+    rows.hint("rebalance", "folder").write.partitionBy("folder").parquet(by_folder)
     for batch_id, has_marker in listing.select("batch_id", "has_marker").collect():
         written, folder = f"{by_folder}/folder={batch_id}", f"{landing.path}/{batch_id}"
         landing.files.make_folder(written)
@@ -62,11 +65,11 @@ def deliver_messages(warehouse: Warehouse, tables_dir: str, parts: int = 2) -> I
     Yields after each part, so that the caller can run its jobs, let them stop, and resume them on
     the next one.
     """
-    messages = read_messages(warehouse.spark, tables_dir)
-    arrival = F.unix_seconds("received_at")
-    arrivals = read_table(warehouse.spark, tables_dir, "ui_messages").select(arrival.alias("second"))
+    spark, inbox = warehouse.spark, warehouse.profile.source.address
+    messages, arrival = read_messages(spark, tables_dir), F.unix_seconds("received_at")
+    arrivals = read_table(spark, tables_dir, "ui_messages").select(arrival.alias("second"))
     cuts = arrivals.approxQuantile("second", [part / parts for part in range(1, parts)], 0.01)
     for part, (after, until) in enumerate(pairwise([float("-inf"), *cuts, float("inf")])):
         due = messages.where((arrival > after) & (arrival <= until))
-        due.write.mode("append").parquet(warehouse.profile.source.address)
+        due.write.options(**_INBOX_OPTIONS).mode("append").parquet(inbox)
         yield part

@@ -10,9 +10,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from footfall.functions.times import utc_date
+from footfall.functions.times import date_range, utc_date
 from footfall.operators.upsert import upserted
-from footfall.schemas import DATE, EVENT_COLUMNS, EVENT_SCHEMA, TEXT, Report, struct_of
+from footfall.schemas import (
+    DATE,
+    EVENT_COLUMNS,
+    EVENT_SCHEMA,
+    SUMMARY_RECORD_TYPE,
+    TEXT,
+    Report,
+    struct_of,
+)
 from footfall.session import cached
 from footfall.sources.partitioned import DEFAULT_PARTITION, PartitionedTable
 
@@ -62,10 +70,15 @@ class ReportTable(PartitionedTable):
 
     def upsert(self, computed: DataFrame) -> int:
         """Update the rows whose key was computed and insert the rest. Returns the computed rows."""
-        self.finish_pending()
+        self.finish_rewrites()
         with cached(computed):
             rows_by_date = dict(computed.groupBy("traffic_date").count().collect())
             if rows_by_date:
                 stored = self.read([date] for date in rows_by_date)
                 self.replace(stored.inputFiles(), upserted(stored, computed, self.report))
         return sum(rows_by_date.values())
+
+    def replace_dates(self, computed: DataFrame, first: dt.date, last: dt.date) -> None:
+        """Put the computed rows in the place of all rows from `first` to `last`."""
+        rows = computed.withColumn("record_type_id", F.lit(SUMMARY_RECORD_TYPE))
+        self.overwrite(rows, [[date] for date in date_range(first, last)])

@@ -76,6 +76,9 @@ class Warehouse:
         table = settings.tables.get(report.name, report.name)
         return DatabaseReport(connect(self.spark, settings), table, report)
 
+    def report_target(self, report: Report, in_database: bool) -> ReportTable | DatabaseReport:
+        return self.database_report(report) if in_database else self.report(report)
+
     def rejected_messages(self, job: str = "ingest") -> PartitionedTable:
         """The quarantine of the messages that a job couldn't use, with their raw payloads."""
         return self.table(f"quarantine/messages/{job}", REJECT_SCHEMA, reason=TEXT)

@@ -32,9 +32,8 @@ class ConfirmationMatch(StreamJob):
 
     @property
     def seen(self) -> PartitionedTable:
-        schema = struct_of(
-            message_id=LONG, event=TEXT, **dict.fromkeys(CAMPAIGN, TEXT), event_time=INSTANT, batch=LONG
-        )
+        campaign = dict.fromkeys(CAMPAIGN, TEXT)
+        schema = struct_of(message_id=LONG, event=TEXT, **campaign, event_time=INSTANT, batch=LONG)
         return self.warehouse.table(f"live/{self.name}/seen", schema, day=DATE)
 
     @property

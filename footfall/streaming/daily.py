@@ -121,7 +121,7 @@ class FinalDailyTraffic(StreamJob):
 
 
 def with_baseline(sessions: DataFrame, daily_traffic: DataFrame) -> DataFrame:
-    """Add each key's `baseline`, its mean stored sessions over the 28 days before, and the ratio."""
+    """Add each key's `baseline`, its mean stored sessions of the 28 days before, and the ratio."""
     keys = DAILY_TRAFFIC.keys
     stored = daily_traffic.select(*keys, F.col("session_count").alias("stored"))
     days_before = (

@@ -22,7 +22,8 @@ class Ingest(StreamJob):
 
     def plan(self, messages: DataFrame) -> DataFrame:
         evidence = F.when(~F.col("valid"), F.col("payload")).alias("payload")
-        return parse_messages(messages).select(*LANDED_EVENT_SCHEMA.names, "topic", "valid", evidence)
+        parsed = parse_messages(messages)
+        return parsed.select(*LANDED_EVENT_SCHEMA.names, "topic", "valid", evidence)
 
     def write(self, rows: DataFrame, batch: Batch) -> None:
         events, rejects = rows.where("valid"), rows.where(~F.col("valid"))

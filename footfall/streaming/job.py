@@ -14,6 +14,7 @@ from typing import ClassVar
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.listener import StreamingQueryProgress
 from pyspark.sql.types import StructType
 
 from footfall.functions.times import as_duration
@@ -40,7 +41,7 @@ log = logging.getLogger(__name__)
 
 @contextmanager
 def _adaptive(stream_session: SparkSession) -> Iterator[None]:
-    """Let a sink's batch queries split hot partitions, which a stateful stream's session doesn't."""
+    """Let a sink's queries split hot partitions, which a stateful stream's session doesn't."""
     key = "spark.sql.adaptive.enabled"
     previous = stream_session.conf.get(key)
     stream_session.conf.set(key, True)
@@ -118,16 +119,22 @@ class StreamJob(ABC):
         with settings(self.spark, self._session_settings()):
             return writer.start()
 
-    def drain(self) -> None:
-        """Process the messages that have arrived, then stop."""
-        query = self.start(until_drained=True)
+    def run(self, until_drained: bool = False) -> None:
+        """Run the job in the foreground, with a warning for each batch that drops late rows."""
+        query, checked_batch, finished = self.start(until_drained), -1, False
         try:
-            query.awaitTermination()
+            while not finished:
+                finished = query.awaitTermination(self.settings.batch_seconds)
+                for progress in query.recentProgress:
+                    if progress.numInputRows and progress.batchId > checked_batch:
+                        checked_batch = progress.batchId
+                        self._warn_of_drops(progress)
         finally:
             query.stop()
-        states = [state for progress in query.recentProgress for state in progress.stateOperators]
-        if dropped := sum(state.numRowsDroppedByWatermark for state in states):
-            log.warning("%s dropped %d rows that it read behind its watermark", self.name, dropped)
+
+    def drain(self) -> None:
+        """Process the messages that have arrived, then stop."""
+        self.run(until_drained=True)
 
     def replay(self, tables_dir: str, parts: int = 2) -> DataFrame:
         """The result for a snapshot's messages, with a stop and restart between the parts."""
@@ -135,6 +142,10 @@ class StreamJob(ABC):
             self.drain()
         return self.result()
 
+    def _warn_of_drops(self, progress: StreamingQueryProgress) -> None:
+        if dropped := sum(state.numRowsDroppedByWatermark for state in progress.stateOperators):
+            log.warning("%s dropped %d rows that it read behind its watermark", self.name, dropped)
+
     def _stream_id(self, checkpoint: str) -> str:
         files, path = Files(self.spark, checkpoint), f"{checkpoint}/stream-id"
         if not files.exists(path):
@@ -151,7 +162,7 @@ class StreamJob(ABC):
 class RunningTotals(StreamJob):
     """A streaming aggregation whose changed rows are appended to a log, partitioned by day.
 
-    A batch costs only as much as it changes. The current value of a key is its last row in the log.
+    A batch costs only as much as it changes. A key's current value is its last row in the log.
     """
 
     output_mode = "update"
@@ -173,9 +184,20 @@ class RunningTotals(StreamJob):
 
     def result(self, days: Iterable[dt.date] | None = None) -> DataFrame:
         """The current row of each key, of all days or the given ones."""
-        changes = self.changes.read(None if days is None else [[day] for day in days])
-        current = [F.max_by(name, "batch").alias(name) for name in self.figures.names]
-        return changes.groupBy(*self.keys.names).agg(*current)
+        return self._current(self._changes_of(days)).drop("day", "batch")
+
+    def fold(self, days: Iterable[dt.date] | None = None) -> None:
+        """Shrink the log of all or the given days to its current rows. The job may keep running."""
+        self.changes.finish_rewrites()
+        logged = self._changes_of(days)
+        self.changes.replace(logged.inputFiles(), self._current(logged))
+
+    def _changes_of(self, days: Iterable[dt.date] | None) -> DataFrame:
+        return self.changes.read(None if days is None else [[day] for day in days])
+
+    def _current(self, changes: DataFrame) -> DataFrame:
+        latest = [F.max_by(name, "batch").alias(name) for name in [*self.figures.names, "batch"]]
+        return changes.groupBy("day", *self.keys.names).agg(*latest)
 
 
 def watermark_behind_arrivals(
@@ -184,8 +206,8 @@ def watermark_behind_arrivals(
     """Watermark `column`, but never let the watermark pass the newest arrival less the delay.
 
     Producers' clocks can be a year ahead, and one such event would expire all state and turn every
-    later event into a late one. Spark takes the least of a query's watermarks, so this adds a branch
-    that watches the arrival times and lets no row through.
+    later event into a late one. Spark takes the least of a query's watermarks, so this adds a
+    branch that watches the arrival times, parses nothing and lets no row through.
     """
     arrivals = messages.select(F.col("received_at").alias(column))
     clock = arrivals.withWatermark(column, as_duration(delay)).where(F.col(column).isNull())

@@ -80,7 +80,8 @@ class BatchHeads(StreamJob):
             rows.orderBy("received_at", "message_id").show(HEAD_SIZE, truncate=False)
 
     def result(self) -> DataFrame:
-        return _heads(self.candidates.read()).select("batch_start", "position", "message_id", "payload")
+        heads = _heads(self.candidates.read())
+        return heads.select("batch_start", "position", "message_id", "payload")
 
 
 def stream_ingest_health(spark: SparkSession, tables_dir: str) -> DataFrame:

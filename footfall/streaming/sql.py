@@ -27,11 +27,15 @@ CLOSED_DAYS_SQL = f"""
 WITH events AS (SELECT * FROM {TIMELY_EVENTS} WHERE event IN {TRAFFIC_TYPES} AND {HAS_IDS})
 SELECT * FROM {traffic_rows("events")}
 WHERE traffic_date + 2 <= (SELECT max(event_date) FROM events)
-    AND traffic_date + 2 <= (SELECT max({in_utc("received_at")}) FROM ui_messages WHERE {LIVE_TOPIC})
+    AND traffic_date + 2 <= (
+        SELECT max({in_utc("received_at")}) FROM ui_messages WHERE {LIVE_TOPIC}
+    )
 """
 
 SESSIONS_AND_BASELINE_SQL = f"""
-WITH stored AS (SELECT {TRAFFIC_KEY}, max(session_count) AS sessions FROM daily_traffic GROUP BY ALL),
+WITH stored AS (
+    SELECT {TRAFFIC_KEY}, max(session_count) AS sessions FROM daily_traffic GROUP BY ALL
+),
 sessions AS (SELECT * FROM {TIMELY_EVENTS} WHERE event = 'MainEntry'),
 compared AS (
     SELECT {TRAFFIC_KEY}, coalesce(session_count, 0) AS session_count, (
@@ -83,7 +87,8 @@ FROM {PARSED_MESSAGES} GROUP BY ALL
 
 BATCH_HEADS_SQL = f"""
 SELECT time_bucket(INTERVAL 5 MINUTE, {in_utc("received_at")}) AS batch_start,
-    (row_number() OVER (PARTITION BY batch_start ORDER BY received_at, message_id))::INT AS position,
+    (row_number() OVER (PARTITION BY batch_start ORDER BY received_at, message_id))::INT
+        AS position,
     message_id, payload
 FROM ui_messages WHERE {LIVE_TOPIC} QUALIFY position <= 10
 """

@@ -61,7 +61,9 @@ class SlidingDonations(_EventTimeWindows):
             .select(*EVENT_COLUMNS, "event_time")
             .dropDuplicates()
             .groupBy("site", F.window("event_time", "1 hour", "5 minutes"))
-            .agg(F.count("*").alias("donation_events"), F.sum("event_count").alias("donation_count"))
+            .agg(
+                F.count("*").alias("donation_events"), F.sum("event_count").alias("donation_count")
+            )
             .withColumn("window_start", F.col("window.start"))
         )
 

@@ -22,9 +22,10 @@ TYPES = [None, "", " ", "a/b=c", "%41", "*?[x]{y}", "é" * 30, "x" * 500, "a\0b"
 TYPES += ["__HIVE_DEFAULT_PARTITION__", "007", "7", "a+b c", "MAINENTRY"]
 IDS = [None, "", "007", "7.0", " 7", "7\n", "+7", "-7", "٧", "999999999", "1234567890", "0"]
 CODES = [None, "", " ", " Ab ", "\tab", "ÄB", "äb", "İ", "it's", "a;b-c", "\U0001f600", "\uffee"]
-DATES = [None, dt.date(1, 1, 1), dt.date(1582, 10, 10), dt.date(1969, 12, 31), dt.date(9999, 12, 31)]
+DATES = [None, dt.date.min, dt.date(1582, 10, 10), dt.date(1969, 12, 31), dt.date.max]
 REFERERS = [None, "", "://", "x://A.TEST:80/", "HTTP://a.test/p", "http://a.test/p?q#r", "a.test/p"]
-REFERERS += ["https://http://a.test/", "http://\U0001f600.test", "http://\uffee.test", "http://a.test\n"]
+REFERERS += ["https://http://a.test/", "http://\U0001f600.test", "http://\uffee.test"]
+REFERERS += ["http://a.test\n"]
 
 PAYLOADS = [
     None,
@@ -36,7 +37,7 @@ PAYLOADS = [
     "{} {}",
     "{},{}",
     "{}]",
-    '{}]}',
+    "{}]}",
     '{}],"value":[{}',
     '{"a":1,}',
     "{'a':1}",
@@ -86,19 +87,22 @@ def awkward_tables() -> dict[str, list[dict]]:
         ad = {"ad_id": 1, "placement_id": 2}
         events += [event(kind, site=each, **ad) for each in IDS]
         events += [event(kind, app=each, **ad) for each in IDS]
-        events += [event(kind, event_count=each, site="900", **ad) for each in (INT_MAX, INT_MAX, -1)]
+        events += [event(kind, event_count=n, site="900", **ad) for n in (INT_MAX, INT_MAX, -1)]
         events += [event(kind, event_count=None, site="901", **ad)] * 3
     for kind in (DONATION, LINK_FOLLOWED, THIRD_PARTY_CLICK):
         events += [event(kind, code=each, source=each, uuid="shared") for each in CODES]
-        events += [event(kind, referer=each, host="a.test", path="/", site="902") for each in REFERERS]
+        home = {"host": "a.test", "path": "/", "site": "902"}
+        events += [event(kind, referer=each, **home) for each in REFERERS]
     events += [event(event_date=each, path="/") for each in DATES]
-    events += [event(host="a.test", path=each, referer="http://a.test/") for each in ("/p", "?", "")]
+    for path in ("/p", "?", ""):
+        events.append(event(host="a.test", path=path, referer="http://a.test/"))
     events += [event(host="a.test/", path="p"), event(host="A.test"), event(AD_IMPRESSION, ad_id=1)]
 
     messages = [message(text, topic=topic) for text in PAYLOADS for topic in ("ui.web", "UI.WEB/x")]
     messages += [message(payload(each)) for each in TYPES]
     messages += [message(payload(DONATION, site=each)) for each in IDS]
-    for written in ("0001-01-01", "9999-12-31", "2025-01-30T00:00:00Z", "2024-01-25T23:30:00-08:00"):
+    far_off = ("0001-01-01", "9999-12-31", "2025-01-30T00:00:00Z")
+    for written in (*far_off, "2024-01-25T23:30:00-08:00"):
         text = payload(DONATION, timestamp=written)
         arrivals = ("2024-01-24T00:00:00", "2024-01-26T23:59:59.999", "2024-01-27", "2024-01-30")
         messages += [message(text, received) for received in arrivals]
@@ -113,8 +117,9 @@ def awkward_tables() -> dict[str, list[dict]]:
         text = payload(kind, site=903, code="c", timestamp=written)
         messages.append(message(text, "2024-01-29T10:00:00"))
 
+    midnight = instant("2024-01-30")
     folders = [
-        {"batch_id": batch_id, "feed": feed, "has_marker": marked, "landed_at": instant("2024-01-30")}
+        {"batch_id": batch_id, "feed": feed, "has_marker": marked, "landed_at": midnight}
         for batch_id, feed, marked in [
             (-1, "ui", True),
             (1, "ui", True),

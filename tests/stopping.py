@@ -15,14 +15,14 @@ class Stopped(Exception):
 
 def stopped_at_move(number: int, job: Callable[[], object]) -> bool:
     """Run `job`, failing every rename from the given one on. False if the job finished before."""
-    moves, real_move = count(), Files.move
+    moves, real_rename = count(), Files.rename
 
-    def move(files: Files, source: str, target: str) -> None:
+    def rename(files: Files, source: str, target: str) -> None:
         if next(moves) >= number:
             raise Stopped
-        real_move(files, source, target)
+        real_rename(files, source, target)
 
-    with patch.object(Files, "move", move):
+    with patch.object(Files, "rename", rename):
         try:
             job()
         except Stopped:

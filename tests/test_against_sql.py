@@ -8,9 +8,9 @@ from footfall.models import sites
 from footfall.models import sql as models_sql
 from footfall.plans import cycle, quarantine, regroup, report_upkeep, store_upkeep, summarise
 from footfall.plans import sql as plans_sql
-from footfall.quality import duplicates, figures, messages, store
+from footfall.quality import duplicates, figures, landing, messages, store
 from footfall.quality import sql as quality_sql
-from footfall.reports import acquisition, revenue, traffic, trends
+from footfall.reports import acquisition, advertising, orders, traffic, trends
 from footfall.reports import sql as reports_sql
 from footfall.streaming import confirmations, daily, ingest, monitoring, replays, windows
 from footfall.streaming import sql as streaming_sql
@@ -31,6 +31,8 @@ STATED = {
     summarise.report_links_followed: plans_sql.SUMMARISED_LINKS_FOLLOWED_SQL,
     summarise.report_third_party_clicks: plans_sql.SUMMARISED_THIRD_PARTY_CLICKS_SQL,
     summarise.backfill_daily_traffic: plans_sql.BACKFILLED_TRAFFIC_SQL,
+    summarise.upsert_touched_traffic: plans_sql.REFRESHED_TRAFFIC_SQL,
+    summarise.quarantine_unreportable_events: plans_sql.UNREPORTABLE_EVENTS_SQL,
     report_upkeep.repair_report_keys: plans_sql.REPAIRED_TRAFFIC_SQL,
     quarantine.quarantine_bad_messages: plans_sql.QUARANTINED_MESSAGES_SQL,
     quarantine.recover_quarantined_messages: plans_sql.RECOVERED_MESSAGES_SQL,
@@ -48,18 +50,26 @@ STATED = {
     acquisition.traffic_source_mix: reports_sql.SOURCE_MIX_SQL,
     acquisition.top_donation_referrers: reports_sql.DONATION_REFERRERS_SQL,
     acquisition.top_entry_pages: reports_sql.ENTRY_PAGES_SQL,
-    revenue.ad_rotation_share: reports_sql.ROTATION_SHARES_SQL,
-    revenue.site_day_overview: reports_sql.DAY_OVERVIEW_SQL,
-    revenue.orders_per_session: reports_sql.ORDERS_BESIDE_SESSIONS_SQL,
+    advertising.ad_rotation_share: reports_sql.ROTATION_SHARES_SQL,
+    advertising.site_day_overview: reports_sql.DAY_OVERVIEW_SQL,
+    orders.orders_per_session: reports_sql.ORDERS_BESIDE_SESSIONS_SQL,
+    orders.campaign_revenue: reports_sql.ORDERS_BY_CAMPAIGN_SQL,
+    orders.order_corrections: reports_sql.CORRECTED_ORDERS_SQL,
     store.partition_coverage: quality_sql.PARTITION_COVERAGE_SQL,
     store.unreported_events_audit: quality_sql.REPORTABILITY_SQL,
     store.field_completeness: quality_sql.FIELD_PROFILE_SQL,
     duplicates.replay_inflation: quality_sql.REPLAY_INFLATION_SQL,
     duplicates.uuid_conflicts: quality_sql.CONFLICTING_UUIDS_SQL,
     duplicates.already_stored_batches: quality_sql.STORED_BATCHES_SQL,
+    landing.landing_backlog: quality_sql.FOLDER_STATES_SQL,
     messages.late_arrival_profile: quality_sql.ARRIVAL_LAGS_SQL,
+    messages.message_fate_audit: quality_sql.MESSAGE_FATES_SQL,
+    messages.redelivery_spans: quality_sql.REDELIVERIES_SQL,
+    messages.arrival_gaps: quality_sql.SILENCES_SQL,
     messages.message_schema_drift: quality_sql.FIELDS_SENT_SQL,
     figures.reconcile_daily_traffic: quality_sql.REPORT_DIFFERENCES_SQL,
+    figures.report_gaps: quality_sql.MISSING_DAYS_SQL,
+    figures.reconcile_ad_reports: quality_sql.AD_REPORT_DIFFERENCES_SQL,
     figures.match_sessions_to_donations: quality_sql.SESSIONS_BESIDE_DONATIONS_SQL,
     monitoring.preview_batch_heads: streaming_sql.BATCH_HEADS_SQL,
     monitoring.stream_ingest_health: streaming_sql.INGEST_HEALTH_SQL,

@@ -6,12 +6,16 @@ from urllib.parse import urlparse
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from footfall.graph.algorithms import component_roots, nearest_origins, page_rank
 from footfall.graph.referrals import donation_chances
+from footfall.graph.routing import links_at
 from footfall.schemas import DONATION, LONG, THIRD_PARTY_CLICK, struct_of
 from footfall.scratch import Iterates
+from footfall.session import settings
 from tests.building import bag, event, frame
+from tests.planning import operators_above
 
 
 def nodes_of(spark, ids):
@@ -28,9 +32,10 @@ def test_page_rank_equals_matrix_iteration_with_a_hub_and_dead_ends(spark):
     adjacency = np.zeros((size, size))
     adjacency[tuple(zip(*pairs))] = 1
     adjacency[adjacency.sum(axis=1) == 0] = 1
+    steps = adjacency / adjacency.sum(axis=1, keepdims=True)
     expected = np.full(size, 1 / size)
     for _ in range(7):
-        expected = 0.15 / size + 0.85 * expected @ (adjacency / adjacency.sum(axis=1, keepdims=True))
+        expected = 0.15 / size + 0.85 * expected @ steps
 
     ranks = page_rank(nodes_of(spark, range(size)), links_of(spark, pairs), 7, 0.85)
     assert [score for _, score in sorted(bag(ranks, "id", "score"))] == pytest.approx(expected)
@@ -84,3 +89,16 @@ def test_only_the_latest_state_of_an_iteration_takes_up_space(spark):
     assert bag(state) == {3: 1}
     latest = Path(urlparse(state.inputFiles()[0]).path).parent
     assert list(latest.parent.iterdir()) == [latest]
+
+
+def test_a_hubs_links_are_spread_over_partitions_and_shuffled_only_once(spark):
+    pairs = [(0, target) for target in range(1, 901)] + [(1, 2), (2, 0), (3, 0)]
+    no_broadcasts = {"spark.sql.autoBroadcastJoinThreshold": -1}
+    with links_at(links_of(spark, pairs), "source", links_per_part=10) as links_from:
+        with settings(spark, no_broadcasts | {"spark.sql.adaptive.enabled": False}):
+            followed = links_from(nodes_of(spark, [0, 1, 2, 4]))
+            assert bag(followed, "source", "target") == dict.fromkeys(pairs[:-1], 1)
+            assert max(bag(followed.select(F.spark_partition_id())).values()) < 250
+            after_cache = operators_above(followed, "InMemoryTableScan")
+            assert "SortMergeJoin" in after_cache
+            assert not {"Exchange", "Sort"} & set(after_cache)

@@ -77,9 +77,10 @@ def test_each_event_is_either_reported_or_has_a_reason(spark):
 def test_one_aggregation_equals_a_chain_of_full_outer_joins(spark, data_dir):
     keys = ["site", "app", "event_date"]
     events = read_table(spark, str(data_dir / "sf0.01"), "ui_events").dropna(subset=keys)
+    recent = events.where(F.col("event_date").isin(TODAY, YESTERDAY))
 
     def measure(name, event_type):
-        rows = events.where(F.col("event_date").isin(TODAY, YESTERDAY) & (events.event == event_type))
+        rows = recent.where(F.col("event") == event_type)
         rows = rows if event_type == SESSION else rows.distinct()
         return rows.groupBy(*keys).agg(F.sum("event_count").alias(name))
 

@@ -24,7 +24,8 @@ def snapshot(data_dir):
 
 def rotation(spark, *rows):
     names = ("site_id", "placement_id", "ad_id", "impression_count", "click_count", "traffic_date")
-    return frame(spark, [report_row(**dict(zip(names, row))) for row in rows], DAILY_AD_ROTATION.schema)
+    named = [report_row(**dict(zip(names, row))) for row in rows]
+    return frame(spark, named, DAILY_AD_ROTATION.schema)
 
 
 def test_the_forecast_beats_the_training_mean_on_held_out_days(spark, snapshot):
@@ -53,8 +54,8 @@ def test_the_forecast_keeps_the_rhythm_despite_a_spike_and_ignores_later_rows(sp
     later = [report_row(site_id=site, traffic_date=day(1), session_count=999) for site in (7, 9)]
 
     def predicted(table):
-        found = forecast.session_forecast(frame(spark, table, DAILY_TRAFFIC.schema), TODAY).collect()
-        return {(row.site_id, row.traffic_date): row.forecast for row in found}
+        found = forecast.session_forecast(frame(spark, table, DAILY_TRAFFIC.schema), TODAY)
+        return {(row.site_id, row.traffic_date): row.forecast for row in found.collect()}
 
     week = [day(n) for n in range(1, 8)]
     expected = {(7, date): usual(date) for date in week} | {(8, date): 0 for date in week}
@@ -105,7 +106,8 @@ def test_recommendations_equal_scoring_every_ad_for_every_slot(spark):
     scored = model.predict(rotation(spark, *unseen)).collect()
     expected = set()
     for slot in slots:
-        offers = [(-r.predicted_rate, r.ad_id) for r in scored if (r.site_id, r.placement_id) == slot]
+        in_slot = [row for row in scored if (row.site_id, row.placement_id) == slot]
+        offers = [(-row.predicted_rate, row.ad_id) for row in in_slot]
         expected |= {(*slot, place, ad) for place, (_, ad) in enumerate(sorted(offers)[:3], 1)}
 
     found = bag(ads.ad_recommendations(history), "site_id", "placement_id", "position", "ad_id")
@@ -156,7 +158,10 @@ def test_segments_are_settled_and_explain_most_of_the_spread(spark, snapshot):
 
 def test_segments_of_fewer_different_sites_than_segments(spark):
     mixes = {1: (9, 1), 2: (90, 10), 3: (1, 9), 4: (0, None), None: (1, 1)}
-    rows = [report_row(site_id=site, session_count=s, donation_count=d) for site, (s, d) in mixes.items()]
+    rows = [
+        report_row(site_id=site, session_count=sessions, donation_count=donations)
+        for site, (sessions, donations) in mixes.items()
+    ]
     found = sites.site_segments(frame(spark, rows, DAILY_TRAFFIC.schema))
     segment = dict(bag(found, "site_id", "segment").keys())
     assert set(segment) == {1, 2, 3}
@@ -171,8 +176,8 @@ def test_a_script_stands_out_but_a_busy_channel_and_replays_do_not(spark):
         sent = (start + dt.timedelta(seconds=second)).strftime("%Y-%m-%dT%H:%M:%S")
         return message(payload(DONATION, timestamp=f"{sent}Z", **fields), sent)
 
-    three_days = 3 * 86_400
-    clicks = [click(chance.randrange(three_days), referer="https://busy.test/") for _ in range(6_000)]
+    three_days, busy = 3 * 86_400, "https://busy.test/"
+    clicks = [click(chance.randrange(three_days), referer=busy) for _ in range(6_000)]
     clicks += [click(chance.randrange(three_days), site=8, code=n % 9) for n in range(60)]
     clicks += [click(50_000, site=8, referer="https://replayed.test/")] * 30
     clicks += [click(90_200 + 15 * n, site=8, referer="http://script.test/") for n in range(12)]

@@ -83,7 +83,19 @@ def test_readers_see_a_stopped_rewrite_whole_or_not_at_all(spark, warehouse):
             assert bag(table.read()) == old
             outcomes.append("not begun")
         except RuntimeError:
-            table.finish_pending()
+            table.finish_rewrites()
             assert bag(table.read()) == new
             outcomes.append("finished later")
     assert set(outcomes) == {"not begun", "finished later"}
+
+
+def test_an_append_leaves_another_jobs_rewrite_alone(spark, warehouse):
+    table = warehouse.table("table", SCHEMA, part=TEXT)
+    table.append(rows(spark, ("a", 1)))
+    assert stopped_at_move(2, partial(table.overwrite, rows(spark, ("a", 2))))
+    table.append(rows(spark, ("a", 3)))
+    with pytest.raises(RuntimeError, match="is being changed"):
+        table.read()
+
+    table.finish_rewrites()
+    assert bag(table.read()) == {("a", 2): 1, ("a", 3): 1}

@@ -1,16 +1,14 @@
-"""Profiles, the Kafka source and the command line. Addresses and passwords here are made up."""
+"""Profiles and the Kafka source. Addresses and passwords here are made up."""
 
 import datetime as dt
 
 import pytest
 from pyspark.sql.types import BinaryType
 
-from footfall import cli
 from footfall.profiles import load_profile
-from footfall.schemas import DAILY_TRAFFIC, INSTANT, INT, LONG, SESSION, TEXT, struct_of
+from footfall.schemas import INSTANT, INT, LONG, TEXT, struct_of
 from footfall.sources.message_log import kafka_messages, kafka_options
-from footfall.sources.warehouse import Warehouse
-from tests.building import bag, deliver, frame, instant, message, payload
+from tests.building import bag, frame, instant
 
 
 def test_a_profile_names_source_group_topics_and_database(monkeypatch):
@@ -41,7 +39,9 @@ def test_a_missing_profile_or_variable_is_named(monkeypatch):
 
 
 def test_kafka_records_become_messages_with_ids_of_their_own(spark):
-    schema = struct_of(topic=TEXT, partition=INT, offset=LONG, timestamp=INSTANT, value=BinaryType())
+    schema = struct_of(
+        topic=TEXT, partition=INT, offset=LONG, timestamp=INSTANT, value=BinaryType()
+    )
     arrival = instant("2024-01-30T10:00")
     records = [
         dict(zip(schema.names, (topic, partition, offset, arrival, "é".encode())))
@@ -52,32 +52,3 @@ def test_kafka_records_become_messages_with_ids_of_their_own(spark):
     messages = kafka_messages(frame(spark, records, schema), ["a", "b"])
     assert len(bag(messages, "message_id")) == len(records)
     assert set(bag(messages, "received_at", "payload")) == {(arrival, "é")}
-
-
-def test_the_command_line_runs_the_jobs_of_a_named_profile(spark, tmp_path, monkeypatch, capsys):
-    (tmp_path / "staging.toml").write_text(
-        f"""
-        root = "{tmp_path}/data"
-        source = {{ kind = "files", address = "{tmp_path}/in", group = "g", topics = "a, b" }}
-        """
-    )
-    monkeypatch.setattr(cli, "build_session", lambda name: spark)
-    warehouse = Warehouse.open(spark, "staging", str(tmp_path))
-
-    def run(job, *options):
-        cli.main([job, "staging", *options, "--profiles", str(tmp_path)])
-        return capsys.readouterr().out
-
-    texts = [payload(), payload(count="2"), payload(timestamp="2024-01-05")]
-    deliver(warehouse, [message(text, topic=topic) for text in texts for topic in ("b", "c")])
-    assert texts[1] in run("preview", "--drain")
-    assert run("cycle", "--as-of", "2024-01-30") == "daily_traffic: 1 rows\n"
-    assert run("recover") == "recovered 1 messages\n"
-    assert run("regroup") == "orders: 0 folders\nui: 1 folders\n"
-    assert run("compact") == "replaced 2 files\n"
-    run("backfill", "2024-01-01", "2024-01-30")
-    run("publish-types")
-    assert bag(warehouse.report(DAILY_TRAFFIC).read(), "session_count") == {3: 1, 1: 1}
-    assert warehouse.typed_events(SESSION).read().count() == 3
-    with pytest.raises(ValueError, match="names no database"):
-        run("summarise", "--database")

@@ -30,13 +30,15 @@ def test_distinct_uuids_are_close_and_ignore_repeats_nulls_and_empties(spark):
 
 def test_rolling_pages_merge_seven_calendar_days(spark, warehouse):
     chance = random.Random(5)
-    paths = {day(-back): {f"/{chance.randrange(9_000)}" for _ in range(3_000)} for back in (0, 1, 6, 7, 20)}
-    events = [event(event_date=date, path=path) for date, served in paths.items() for path in served]
+    dates = [day(-back) for back in (0, 1, 6, 7, 20)]
+    paths = {date: {f"/{chance.randrange(9_000)}" for _ in range(3_000)} for date in dates}
+    events = [event(event_date=date, path=path) for date in dates for path in paths[date]]
     unusable = [event(path=""), event(site=None, path="/"), event(event_date=None, path="/")]
     cardinality.write_page_sketches(warehouse, frame(spark, events + unusable))
     cardinality.write_page_sketches(warehouse, frame(spark, events * 2), [TODAY])
 
-    estimates = cardinality.rolling_page_estimates(cardinality.page_sketches(warehouse).read()).collect()
+    stored = cardinality.page_sketches(warehouse).read()
+    estimates = cardinality.rolling_page_estimates(stored).collect()
     assert len(estimates) == len(paths)
     for row in estimates:
         week = [served for date, served in paths.items() if 0 <= (row.event_date - date).days <= 6]
@@ -97,15 +99,16 @@ def test_the_uuid_filter_misses_nothing_errs_rarely_and_is_small(spark, warehous
         return spark.range(first, last).select(F.md5(F.col("id").cast("string")).alias("uuid"))
 
     stored_filter = membership.uuid_filter(warehouse)
-    assert bag(membership.screen_uuids(uuids(0, 1), stored_filter.read()), "maybe_stored") == {False: 1}
+    without_filter = membership.screen_uuids(uuids(0, 1), stored_filter.read())
+    assert bag(without_filter, "maybe_stored") == {False: 1}
 
     membership.write_uuid_filter(warehouse, uuids(0, 100_000).union(uuids(0, 100_000)))
     present = membership.screen_uuids(uuids(0, 100_000), stored_filter.read())
     absent = membership.screen_uuids(uuids(100_000, 200_000), stored_filter.read())
     assert bag(present, "maybe_stored") == {True: 100_000}
     assert bag(absent, "maybe_stored")[True] < 300
-    sizes = [(Path(stored_filter.path) / file).stat().st_size for file in data_files(stored_filter.path)]
-    assert sum(sizes) < 3 * 100_000
+    files = [Path(stored_filter.path) / file for file in data_files(stored_filter.path)]
+    assert sum(file.stat().st_size for file in files) < 3 * 100_000
 
     odd = frame(spark, [event(uuid=each) for each in (None, "", "twice", "twice")])
     assert bag(membership.screen_uuids(odd, stored_filter.read())) == {("twice", 2, False): 1}

@@ -52,7 +52,9 @@ def at(time_text, event_type=DONATION, **fields):
     ],
     ids=lambda value: getattr(value, "name", ""),
 )
-def test_other_cuts_and_a_batch_written_twice_change_nothing(warehouse, data_dir, job_type, expected):
+def test_other_cuts_and_a_batch_written_twice_change_nothing(
+    warehouse, data_dir, job_type, expected
+):
     class FailingOnce(job_type):
         failures = 0
 
@@ -96,8 +98,8 @@ def test_a_batch_that_was_archived_meanwhile_does_not_land_again(spark, warehous
 
 
 def test_only_batches_with_valid_messages_get_a_folder(warehouse):
-    unsubscribed = message(payload(), topic="ui.staging")
-    feed(Ingest(warehouse), [message(payload())], [message("junk"), unsubscribed], [message(payload())])
+    unusable = [message("junk"), message(payload(), topic="ui.staging")]
+    feed(Ingest(warehouse), [message(payload())], unusable, [message(payload())])
     assert len(warehouse.landing(UI_FEED).ready()) == 2
 
 
@@ -117,15 +119,17 @@ def test_replay_state_ends_with_the_day_but_holds_events_dated_ahead(warehouse,
     job = DropReplays(warehouse)
     old = payload(DONATION, uuid="old", timestamp="2024-01-01")
     ahead = payload(DONATION, uuid="ahead", timestamp="2025-01-01")
+    undated = payload(uuid="undated", timestamp=None)
     feed(
         job,
         [message(old, "2024-01-01"), message(ahead, "2024-01-01")],
         [message(old, "2024-01-02T23:59:59"), at("2024-01-20T10:00", uuid="recent")],
-        [message(old, "2024-01-20T11:00"), message(payload(uuid="undated", timestamp=None), "2024-01-20T11:00")],
+        [message(old, "2024-01-20T11:00"), message(undated, "2024-01-20T11:00")],
         [message(ahead, "2024-01-20T12:00")],
     )
     assert bag(job.result(), "uuid") == {"old": 1, "ahead": 1, "recent": 1}
-    assert set(bag(job.unchecked.read(), "uuid", "reason")) == {("old", "late"), ("undated", "undated")}
+    unchecked = bag(job.unchecked.read(), "uuid", "reason")
+    assert set(unchecked) == {("old", "late"), ("undated", "undated")}
 
     # Spark's state reader can't open a path with a space in it.
     (tmp_path / "checkpoint").symlink_to(warehouse.path("checkpoints", job.name))
@@ -190,3 +194,21 @@ def test_the_baseline_is_the_mean_of_the_28_days_before(spark, warehouse):
     feed(job, [message(payload(count=4))], [message(payload(count=6)), message(payload(site=8))])
     found = bag(job.result(), "site_id", "session_count", "baseline", "baseline_ratio")
     assert found == {(7, 10, 20.0, 0.5): 1, (8, 1, None, None): 1}
+
+
+def test_folding_the_log_keeps_the_result_and_later_batches_still_win(warehouse):
+    job = FiveMinuteTraffic(warehouse)
+    feed(job, [at("2024-01-30T10:00"), at("2024-01-29T10:00")], [at("2024-01-30T10:01")])
+    before = bag(job.result())
+    job.fold([TODAY])
+    assert bag(job.result()) == before
+    assert job.changes.read().count() == 2
+
+    feed(job, [at("2024-01-30T10:02")])
+    assert bag(job.result([TODAY]), "message_count") == {3: 1}
+
+
+def test_a_message_read_far_out_of_order_is_not_dropped_in_silence(warehouse, caplog):
+    job = IngestHealth(warehouse)
+    feed(job, [at("2024-01-30T10:00")], [at("2024-01-30T10:01")], [at("2024-01-20T10:00")])
+    assert "ingest_health dropped 1 rows" in caplog.text

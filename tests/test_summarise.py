@@ -9,7 +9,7 @@ import pytest
 
 from footfall.functions.times import today
 from footfall.plans.report_upkeep import write_repaired_report
-from footfall.plans.summarise import backfill, summarise
+from footfall.plans.summarise import backfill, refresh, summarise
 from footfall.profiles import DatabaseSettings
 from footfall.schemas import (
     AD_IMPRESSION,
@@ -18,6 +18,7 @@ from footfall.schemas import (
     DAILY_TRAFFIC,
     DONATION,
     LINK_FOLLOWED,
+    UI_FEED,
 )
 from footfall.sources.warehouse import Warehouse
 from tests.building import TODAY, YESTERDAY, bag, data_files, day, event, frame, report_row
@@ -88,8 +89,10 @@ def test_clicks_from_other_systems_are_kept(warehouse):
     store(warehouse, *[event(AD_IMPRESSION, placement_id=each) for each in (2, 3)])
     summarise(warehouse, DAILY_AD_TRAFFIC, TODAY)
     assert set(bag(report.read(), "impression_count", "click_count")) == {(1, 4), (1, None)}
-    with pytest.raises(ValueError, match="click_count"):
-        backfill(warehouse, TODAY, TODAY, DAILY_AD_TRAFFIC)
+
+    store(warehouse, event(AD_IMPRESSION, placement_id=2))
+    backfill(warehouse, day(-5), TODAY, DAILY_AD_TRAFFIC)
+    assert set(bag(report.read(), "impression_count", "click_count")) == {(2, 4), (1, None)}
 
 
 def test_a_rerun_after_a_stop_at_any_point_gives_the_same_report(spark, tmp_path):
@@ -105,9 +108,8 @@ def test_a_rerun_after_a_stop_at_any_point_gives_the_same_report(spark, tmp_path
 
 
 def test_a_backfill_takes_late_events_and_drops_unsupported_keys(warehouse):
-    report = prefill(
-        warehouse, *[report_row(traffic_date=date, session_count=9) for date in (None, day(-9), day(-4))]
-    )
+    dates = (None, day(-9), day(-4))
+    report = prefill(warehouse, *[report_row(traffic_date=date, session_count=9) for date in dates])
     store(warehouse, event(event_date=day(-5)), event(event_date=day(-9)))
     for _ in range(2):
         backfill(warehouse, day(-5), YESTERDAY)
@@ -115,6 +117,19 @@ def test_a_backfill_takes_late_events_and_drops_unsupported_keys(warehouse):
         assert found == {(None, 9): 1, (day(-9), 9): 1, (day(-5), 1): 1}
 
 
+def test_a_refresh_recomputes_only_the_keys_that_waiting_events_touch(spark, warehouse):
+    def click(code):
+        return event(LINK_FOLLOWED, code=code, event_date=day(-20))
+
+    replayed = click(None)
+    store(warehouse, replayed, click("untouched"))
+    warehouse.landing(UI_FEED).land("late", frame(spark, [replayed, click(None), event()]))
+
+    assert refresh(warehouse, DAILY_LINKS_FOLLOWED) == 1
+    stored = warehouse.report(DAILY_LINKS_FOLLOWED).read()
+    assert bag(stored, "origin_code", "traffic_date", "click_count") == {(None, day(-20), 2): 1}
+
+
 def test_repair_accounts_for_every_row(warehouse):
     report = prefill(
         warehouse,
@@ -140,6 +155,17 @@ def test_database_keys_are_updated_or_inserted_and_never_doubled(with_database):
     assert set(bag(stored, "traffic_date")) == {TODAY}
 
 
+def test_a_database_backfill_replaces_only_its_own_dates(spark, with_database):
+    target = with_database.database_report(DAILY_TRAFFIC)
+    rows = [report_row(traffic_date=day(back), session_count=9) for back in (-6, -5, -1, 0)]
+    target.upsert(frame(spark, rows, DAILY_TRAFFIC.schema))
+    store(with_database, event(event_date=day(-5)), event(event_date=day(-6)))
+
+    backfill(with_database, day(-5), YESTERDAY, to_database=True)
+    found = bag(target.read(), "traffic_date", "session_count")
+    assert found == {(day(-6), 9): 1, (day(-5), 1): 1, (TODAY, 9): 1}
+
+
 def test_a_retried_database_load_adds_no_second_row(spark, with_database, monkeypatch):
     target = with_database.database_report(DAILY_TRAFFIC)
     load = target.database.load

@@ -57,7 +57,8 @@ def test_compaction_can_be_limited_to_some_partitions(spark, warehouse):
 
 def test_compaction_survives_a_stop_at_any_point(spark, tmp_path):
     for move in count():
-        store = Warehouse.open(spark, "sandbox", FOOTFALL_ROOT=str(tmp_path / str(move))).event_store
+        warehouse = Warehouse.open(spark, "sandbox", FOOTFALL_ROOT=str(tmp_path / str(move)))
+        store = warehouse.event_store
         for _ in range(2):
             store.append(frame(spark, [event(uuid="same")]))
         if not stopped_at_move(move, partial(compact, store)):
@@ -103,7 +104,10 @@ def test_typed_tables_have_their_own_columns_even_when_empty(spark, warehouse):
 
 def test_dumps_load_around_bad_lines_and_only_once(warehouse, tmp_path):
     repeated = payload(uuid="repeated")
-    dumps = {"one": [repeated, "", "junk", repeated], "two": [f"[{repeated}]", " ", payload(uuid="b")]}
+    dumps = {
+        "one": [repeated, "", "junk", repeated],
+        "two": [f"[{repeated}]", " ", payload(uuid="b")],
+    }
     for name, lines in dumps.items():
         (tmp_path / name).mkdir()
         (tmp_path / name / "dump.jsonl").write_text("\n".join(lines))
