@@ -10,7 +10,7 @@ from collections.abc import Callable, Sequence
 from footfall.analyses import ANALYSES
 from footfall.functions.times import date_range, today
 from footfall.plans.cycle import run_cycle
-from footfall.plans.dumps import import_dumps
+from footfall.plans.dumps import import_dumps, import_parquet
 from footfall.plans.quarantine import recover
 from footfall.plans.regroup import regroup_feeds
 from footfall.plans.report_upkeep import write_repaired_report
@@ -132,7 +132,8 @@ def _cycle(warehouse: Warehouse, options: argparse.Namespace) -> None:
 def _backfill(warehouse: Warehouse, options: argparse.Namespace) -> None:
     """Rebuild a range of a report's dates from the event store."""
     for report in _reports(options):
-        backfill(warehouse, options.first, options.last, report, options.database)
+        rows = backfill(warehouse, options.first, options.last, report, options.database)
+        print(f"{report.name}: {rows} rows")
 
 
 def _repair(warehouse: Warehouse, options: argparse.Namespace) -> None:
@@ -152,6 +153,11 @@ def _import_dumps(warehouse: Warehouse, options: argparse.Namespace) -> None:
     import_dumps(warehouse, options.folders)
 
 
+def _import_parquet(warehouse: Warehouse, options: argparse.Namespace) -> None:
+    """Load Parquet events whose columns are named as the JSON fields into the event store."""
+    import_parquet(warehouse, options.folders)
+
+
 def _compact(warehouse: Warehouse, options: argparse.Namespace) -> None:
     """Merge the small files of the event store."""
     print(f"replaced {compact(warehouse.event_store)} files")
@@ -205,6 +211,7 @@ def _parser() -> argparse.ArgumentParser:
     add("repair", _repair, "--report", "--database")
     add("recover", _recover)
     add("import-dumps", _import_dumps, "folders")
+    add("import-parquet", _import_parquet, "folders")
     add("compact", _compact)
     add("deduplicate", _deduplicate)
     add("publish-types", _publish_types)

@@ -6,7 +6,8 @@ counts once. Sessions are the exception: every delivery of one counts.
 
 from __future__ import annotations
 
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Collection, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,6 +16,7 @@ from footfall.functions.logic import first_label, none_null
 from footfall.functions.text import as_id
 from footfall.operators.joins import join_null_safe, prefilter
 from footfall.schemas import DAILY_TRAFFIC, EVENT_COLUMNS, SESSION, Report
+from footfall.session import cached
 
 
 def count_copies(events: DataFrame) -> DataFrame:
@@ -68,6 +70,11 @@ def report_keys(report: Report) -> dict[str, Column]:
     }
 
 
+def named_keys(report: Report) -> list[Column]:
+    """The key columns of a report under their names, for selecting or grouping events."""
+    return [key.alias(name) for name, key in report_keys(report).items()]
+
+
 def key_fault(report: Report) -> Column:
     """Why a report has no key for a dated event; null if it has one."""
     required = [each.event_column for each in report.dimensions if not each.nullable]
@@ -83,8 +90,7 @@ def key_fault(report: Report) -> Column:
 def report_rows(events: DataFrame, report: Report) -> DataFrame:
     """The keys and computed measures of a report, from the events that it has a key for."""
     keyed = events.where(key_fault(report).isNull() & F.col("event_date").isNotNull())
-    keys = [key.alias(name) for name, key in report_keys(report).items()]
-    return sum_measures(keyed, keys, report.measures)
+    return sum_measures(keyed, named_keys(report), report.measures)
 
 
 def touched_rows(stored_events: DataFrame, new_events: DataFrame, report: Report) -> DataFrame:
@@ -101,13 +107,23 @@ def touched_rows(stored_events: DataFrame, new_events: DataFrame, report: Report
     return join_null_safe(report_rows(events, report), touched, report.keys, "left_semi")
 
 
-def unreportable_events(events: DataFrame, report: Report) -> DataFrame:
-    """The events of a report's types that it has no key for, each with the `reason`."""
-    return (
-        events.where(F.col("event").isin(report.event_types))
-        .select(*EVENT_COLUMNS, key_fault(report).alias("reason"))
-        .where(F.col("reason").isNotNull())
-    )
+@contextmanager
+def rows_and_rejects(events: DataFrame, report: Report) -> Iterator[tuple[DataFrame, DataFrame]]:
+    """A report's rows, and the dated events that it has no key for, from one scan.
+
+    Each such event is a group of its own in the aggregation. It comes with its `reason` and with
+    the `missed_count` that it would have added to the report.
+    """
+    fault = key_fault(report)
+    reject = F.when(fault.isNotNull(), F.struct(*EVENT_COLUMNS, fault.alias("reason")))
+    dated = events.where(F.col("event_date").isNotNull())
+    groups = [*named_keys(report), reject.alias("reject")]
+    with cached(sum_measures(dated, groups, report.measures)) as sums:
+        is_row, missed = F.col("reject").isNull(), F.coalesce(*report.measures)
+        yield (
+            sums.where(is_row).drop("reject"),
+            sums.where(~is_row).select("reject.*", missed.alias("missed_count")),
+        )
 
 
 def one_row_per_key(stored: DataFrame, report: Report) -> DataFrame:

@@ -1,14 +1,18 @@
-"""Loading JSON-lines dumps of the message log straight into the event store."""
+"""Loading dumps of the message log, or events that were stored elsewhere, into the event store.
+
+An import is named after its files, so repeating it stores nothing twice.
+"""
 
 from __future__ import annotations
 
 import hashlib
 from collections.abc import Sequence
 
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from footfall.operators.parsing import explain_rejects, is_blank, parse_messages
-from footfall.schemas import EVENT_COLUMNS, TEXT, struct_of
+from footfall.schemas import EVENT_COLUMNS, PAYLOAD_FIELDS, TEXT, struct_of
 from footfall.session import cached
 from footfall.sources.partitioned import PartitionedTable
 from footfall.sources.warehouse import Warehouse
@@ -21,15 +25,18 @@ def rejected_lines(warehouse: Warehouse) -> PartitionedTable:
     return warehouse.table("quarantine/lines", _REJECTED_LINE_SCHEMA, reason=TEXT)
 
 
+def _import_id(rows: DataFrame) -> str:
+    listing = "\n".join(sorted(rows.inputFiles()))
+    return f"import-{hashlib.sha256(listing.encode()).hexdigest()}"
+
+
 def import_dumps(warehouse: Warehouse, folders: Sequence[str]) -> None:
     """Store each valid line of the files in `folders`, and quarantine the invalid ones.
 
-    Lines are judged as the ingest judges payloads; blank ones are skipped. An import is named after
-    its files, so repeating it stores nothing twice.
+    Lines are judged as the ingest judges payloads; blank ones are skipped.
     """
     lines = warehouse.spark.read.text(list(folders))
-    listing = "\n".join(sorted(lines.inputFiles()))
-    change_id = f"import-{hashlib.sha256(listing.encode()).hexdigest()}"
+    change_id = _import_id(lines)
     messages = lines.select(
         F.col("_metadata.file_path").alias("file"), F.col("value").alias("payload")
     ).where(~is_blank(F.col("payload")))
@@ -39,3 +46,10 @@ def import_dumps(warehouse: Warehouse, folders: Sequence[str]) -> None:
     with cached(parse_messages(messages).select(*EVENT_COLUMNS, "valid", *evidence)) as parsed:
         warehouse.event_store.append(parsed.where("valid"), change_id)
         rejected_lines(warehouse).append(explain_rejects(parsed.where(invalid)), change_id)
+
+
+def import_parquet(warehouse: Warehouse, folders: Sequence[str]) -> None:
+    """Store the events of all Parquet files below `folders`, whose columns have the JSON names."""
+    stored = warehouse.spark.read.option("recursiveFileLookup", True).parquet(*folders)
+    events = stored.select(*[F.col(field).alias(name) for name, field in PAYLOAD_FIELDS.items()])
+    warehouse.event_store.append(events, _import_id(stored))

@@ -17,6 +17,7 @@ from footfall.operators.sql import (
     TOUCHED_TRAFFIC,
     TRAFFIC_KEY,
     TRAFFIC_MEASURES,
+    TRAFFIC_TYPES,
     TYPED_FIELDS,
     countable,
     in_utc,
@@ -78,18 +79,12 @@ SUMMARISED_TRAFFIC_SQL = _upserted(
 REFRESHED_TRAFFIC_SQL = _upserted("daily_traffic", TOUCHED_TRAFFIC, [], list(TRAFFIC_MEASURES))
 
 UNREPORTABLE_EVENTS_SQL = f"""
-WITH filling(report, event) AS (
-    SELECT 'daily_traffic', unnest({list(TRAFFIC_MEASURES.values())})
-    UNION ALL VALUES ('daily_ad_traffic', 'AdImpression'), ('daily_ad_rotation', 'AdImpression'),
-        ('daily_links_followed', 'LinkFollowed'), ('daily_third_party_clicks', 'ThirdPartyClick')
-)
-SELECT report, {EVENT_COLUMNS},
-    CASE WHEN NOT regexp_full_match(coalesce(site, ''), '[0-9]{{1,9}}') THEN 'bad_site'
-        WHEN NOT regexp_full_match(coalesce(app, ''), '[0-9]{{1,9}}') THEN 'bad_app'
-        WHEN event = 'AdImpression' AND placement_id IS NULL THEN 'no_placement_id'
-        WHEN report = 'daily_ad_rotation' AND ad_id IS NULL THEN 'no_ad_id'
-    END AS reason
-FROM ui_events JOIN filling USING (event) WHERE event_date {LAST_TWO_DAYS} AND reason IS NOT NULL
+SELECT {EVENT_COLUMNS},
+    if(regexp_full_match(site, '[0-9]{{1,9}}'), 'bad_app', 'bad_site') AS reason,
+    sum(event_count)::BIGINT AS missed_count
+FROM {countable("ui_events")}
+WHERE event IN {TRAFFIC_TYPES} AND event_date {LAST_TWO_DAYS} AND ({HAS_IDS}) IS NOT TRUE
+GROUP BY ALL
 """
 
 DATABASE_TRAFFIC_SQL = f"""

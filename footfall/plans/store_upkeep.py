@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from footfall.functions.text import empty_to_null
 from footfall.operators.joins import stack
 from footfall.operators.measures import count_copies
-from footfall.schemas import EVENT_COLUMNS, EVENT_SCHEMA, EVENT_TYPES, LONG, SESSION, struct_of
+from footfall.schemas import EVENT_COLUMNS, EVENT_TYPES, SESSION
 from footfall.scratch import materialize
 from footfall.session import side_by_side
 from footfall.sources.partitioned import PartitionedTable
@@ -105,8 +105,7 @@ def without_replays(events: DataFrame) -> DataFrame:
 
 def write_deduplicated_store(warehouse: Warehouse, events: DataFrame) -> EventStore:
     """Write a store without replays beside the event store, whose layout and figures it has."""
-    path = warehouse.path("store", "ui_deduplicated")
-    cleaned = EventStore(warehouse.spark, path, struct_of(EVENT_SCHEMA, copies=LONG))
+    cleaned = warehouse.deduplicated_store
     cleaned.overwrite(without_replays(events))
     return cleaned
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,8 +17,7 @@ from pyspark.sql import functions as F
 
 from footfall.functions.times import date_range, summary_dates
 from footfall.operators.arrivals import ready_rows
-from footfall.operators.joins import stack
-from footfall.operators.measures import report_rows, touched_rows, unreportable_events
+from footfall.operators.measures import rows_and_rejects, touched_rows
 from footfall.schemas import (
     DAILY_AD_ROTATION,
     DAILY_AD_TRAFFIC,
@@ -26,7 +25,6 @@ from footfall.schemas import (
     DAILY_THIRD_PARTY_CLICKS,
     DAILY_TRAFFIC,
     EVENT_COLUMNS,
-    REPORTS,
     UI_FEED,
     Report,
 )
@@ -43,19 +41,23 @@ from footfall.sources.warehouse import Warehouse
 log = logging.getLogger(__name__)
 
 
-def _events_on(
-    warehouse: Warehouse, report: Report, dates: Sequence[dt.date], events: DataFrame | None
-) -> DataFrame:
+def _recompute(
+    warehouse: Warehouse,
+    report: Report,
+    dates: Sequence[dt.date],
+    events: DataFrame | None,
+    write: Callable[[DataFrame], int],
+) -> int:
+    """Compute a report's rows for consecutive dates, `write` them, and renew the quarantine."""
     if events is None:
-        return warehouse.event_store.events(report.event_types, dates)
-    return events.where(F.col("event_date").between(dates[0], dates[-1]))
-
-
-def _quarantine(
-    warehouse: Warehouse, report: Report, dates: Sequence[dt.date], events: DataFrame
-) -> None:
-    rejects = unreportable_events(events, report)
-    warehouse.rejected_events(report).overwrite(rejects, [[date] for date in dates])
+        events = warehouse.event_store.events(report.event_types, dates)
+    covered = events.where(F.col("event_date").between(dates[0], dates[-1]))
+    quarantine = warehouse.rejected_events(report)
+    with rows_and_rejects(covered, report) as (rows, rejects):
+        set_aside = partial(quarantine.overwrite, rejects, [[date] for date in dates])
+        computed_rows, _ = side_by_side(warehouse.spark, [partial(write, rows), set_aside])
+    log.info("computed %d rows of %s, %s to %s", computed_rows, report.name, dates[0], dates[-1])
+    return computed_rows
 
 
 def summarise(
@@ -70,18 +72,8 @@ def summarise(
     Only the store's partitions of those dates and the report's types are read, unless `events` are
     given instead. Events that the report has no key for go to its quarantine.
     """
-    dates = summary_dates(as_of)
-    events = _events_on(warehouse, report, dates, events)
     target = warehouse.report_target(report, to_database)
-    computed_rows, _ = side_by_side(
-        warehouse.spark,
-        [
-            partial(target.upsert, report_rows(events, report)),
-            partial(_quarantine, warehouse, report, dates, events),
-        ],
-    )
-    log.info("computed %d rows of %s up to %s", computed_rows, report.name, dates[-1])
-    return computed_rows
+    return _recompute(warehouse, report, summary_dates(as_of), events, target.upsert)
 
 
 def refresh(warehouse: Warehouse, report: Report = DAILY_TRAFFIC, to_database: bool = False) -> int:
@@ -107,21 +99,17 @@ def backfill(
     report: Report = DAILY_TRAFFIC,
     to_database: bool = False,
     events: DataFrame | None = None,
-) -> None:
-    """Replace all of a report's rows from `first` to `last` with figures from the event store.
+) -> int:
+    """Rebuild a report's rows from `first` to `last` from the event store; return how many.
 
     Unlike a summary run, this also removes stored keys that no event supports. Reports that other
     systems write to as well are upserted instead, which keeps their figures. Other dates aren't
     touched.
     """
-    dates = date_range(first, last)
-    events = _events_on(warehouse, report, dates, events)
-    target, rows = warehouse.report_target(report, to_database), report_rows(events, report)
-    if report.external_measures:
-        write = partial(target.upsert, rows)
-    else:
-        write = partial(target.replace_dates, rows, first, last)
-    side_by_side(warehouse.spark, [write, partial(_quarantine, warehouse, report, dates, events)])
+    target = warehouse.report_target(report, to_database)
+    replace = partial(target.replace_dates, first=first, last=last)
+    write = target.upsert if report.external_measures else replace
+    return _recompute(warehouse, report, date_range(first, last), events, write)
 
 
 def summarise_daily_traffic(
@@ -194,16 +182,10 @@ def report_third_party_clicks(
 def quarantine_unreportable_events(
     spark: SparkSession, tables_dir: str, as_of: dt.date = SNAPSHOT_DATE
 ) -> DataFrame:
-    """The events of a snapshot that each `report`'s summary run sets aside, with the `reason`."""
-    warehouse, dates = open_sandbox(spark), summary_dates(as_of)
-    events = read_table(spark, tables_dir, "ui_events")
-
-    def set_aside(report: Report) -> DataFrame:
-        _quarantine(warehouse, report, dates, _events_on(warehouse, report, dates, events))
-        quarantined = warehouse.rejected_events(report).read()
-        return quarantined.select(F.lit(report.name).alias("report"), "*")
-
-    return stack(side_by_side(spark, [partial(set_aside, report) for report in REPORTS.values()]))
+    """The events of a snapshot that a summary run sets aside: why, and what the report misses."""
+    warehouse = open_sandbox(spark)
+    summarise(warehouse, DAILY_TRAFFIC, as_of, events=read_table(spark, tables_dir, "ui_events"))
+    return warehouse.rejected_events(DAILY_TRAFFIC).read()
 
 
 def upsert_touched_traffic(spark: SparkSession, tables_dir: str) -> DataFrame:

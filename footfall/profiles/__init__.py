@@ -69,6 +69,16 @@ class DatabaseSettings:
     tables: Mapping[str, str] = field(default_factory=dict)
 
 
+@dataclass(frozen=True)
+class Layout:
+    """What other systems have to agree on: folders below the root, and the orders' time column."""
+
+    landing: str = "landing"
+    archive: str = "archive"
+    store: str = "store"
+    order_time_column: str = "created_at"
+
+
 @dataclass(frozen=True)
 class Profile:
     """One deployment. All its folders lie below `root`."""
@@ -77,6 +87,7 @@ class Profile:
     root: str
     source: SourceSettings
     streaming: StreamSettings = StreamSettings()
+    layout: Layout = Layout()
     database: DatabaseSettings | None = None
 
 
@@ -93,6 +104,7 @@ def _profile_from(name: str, values: dict) -> Profile:
         root=values["root"].rstrip("/"),
         source=SourceSettings(**values["source"] | {"topics": topics}),
         streaming=StreamSettings(**values.get("streaming", {})),
+        layout=Layout(**values.get("layout", {})),
         database=DatabaseSettings(**values["database"]) if "database" in values else None,
     )
 

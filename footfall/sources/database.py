@@ -196,13 +196,13 @@ class DatabaseReport:
         return self.database.read(self.table, self.report.schema)
 
     def upsert(self, computed: DataFrame) -> int:
-        """Update the rows whose key was computed and insert the rest. Returns the computed rows."""
+        """Update the rows whose key was computed and insert the rest; return how many keys."""
         return self._write(computed, self._update_from)
 
-    def replace_dates(self, computed: DataFrame, first: dt.date, last: dt.date) -> None:
-        """Put the computed rows in the place of all rows from `first` to `last`."""
+    def replace_dates(self, computed: DataFrame, first: dt.date, last: dt.date) -> int:
+        """Put the computed rows in the place of all from `first` to `last`; return how many."""
         within = f"traffic_date BETWEEN '{first.isoformat()}' AND '{last.isoformat()}'"
-        self._write(computed, lambda staging: f"DELETE FROM {self.table} WHERE {within}")
+        return self._write(computed, lambda staging: f"DELETE FROM {self.table} WHERE {within}")
 
     def _write(self, computed: DataFrame, change_stored: Callable[[str], str]) -> int:
         """Stage the rows; then, in one transaction, change the stored ones and add the missing."""

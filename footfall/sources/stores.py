@@ -16,6 +16,7 @@ from footfall.schemas import (
     DATE,
     EVENT_COLUMNS,
     EVENT_SCHEMA,
+    INSTANT,
     SUMMARY_RECORD_TYPE,
     TEXT,
     Report,
@@ -52,13 +53,20 @@ class EventStore(PartitionedTable):
 
 
 class OrderStore(PartitionedTable):
-    """Orders with whatever columns the shop sends, in folders by the UTC date of `created_at`."""
+    """Orders with whatever columns the shop sends, in folders by the date of `time_column`.
 
-    def __init__(self, spark: SparkSession, path: str):
+    An instant goes by its UTC date; a date, a text or a time without a zone by the date as written.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, time_column: str):
         super().__init__(spark, path, struct_of(orderDate=DATE), schema=None)
+        self._time_column = time_column
 
     def with_partition_columns(self, rows: DataFrame) -> DataFrame:
-        return rows.withColumn("orderDate", utc_date(F.col("created_at")))
+        created = F.col(self._time_column)
+        if rows.schema[self._time_column].dataType == INSTANT:
+            return rows.withColumn("orderDate", utc_date(created))
+        return rows.withColumn("orderDate", created.try_cast("date"))
 
 
 class ReportTable(PartitionedTable):
@@ -69,7 +77,7 @@ class ReportTable(PartitionedTable):
         self.report = report
 
     def upsert(self, computed: DataFrame) -> int:
-        """Update the rows whose key was computed and insert the rest. Returns the computed rows."""
+        """Update the rows whose key was computed and insert the rest; return how many keys."""
         self.finish_rewrites()
         with cached(computed):
             rows_by_date = dict(computed.groupBy("traffic_date").count().collect())
@@ -78,7 +86,8 @@ class ReportTable(PartitionedTable):
                 self.replace(stored.inputFiles(), upserted(stored, computed, self.report))
         return sum(rows_by_date.values())
 
-    def replace_dates(self, computed: DataFrame, first: dt.date, last: dt.date) -> None:
-        """Put the computed rows in the place of all rows from `first` to `last`."""
-        rows = computed.withColumn("record_type_id", F.lit(SUMMARY_RECORD_TYPE))
-        self.overwrite(rows, [[date] for date in date_range(first, last)])
+    def replace_dates(self, computed: DataFrame, first: dt.date, last: dt.date) -> int:
+        """Put the computed rows in the place of all from `first` to `last`; return how many."""
+        with cached(computed.withColumn("record_type_id", F.lit(SUMMARY_RECORD_TYPE))) as rows:
+            self.overwrite(rows, [[date] for date in date_range(first, last)])
+            return rows.count()

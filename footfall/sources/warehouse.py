@@ -12,6 +12,7 @@ from footfall.schemas import (
     DATE,
     EVENT_SCHEMA,
     LANDED_EVENT_SCHEMA,
+    LONG,
     ORDERS_FEED,
     REJECT_SCHEMA,
     TEXT,
@@ -48,16 +49,25 @@ class Warehouse:
 
     def landing(self, feed: str) -> LandingArea:
         schema = {UI_FEED: LANDED_EVENT_SCHEMA, ORDERS_FEED: None}[feed]
-        waiting, archive = self.path("landing", feed), self.path("archive", feed)
+        layout = self.profile.layout
+        waiting, archive = self.path(layout.landing, feed), self.path(layout.archive, feed)
         return LandingArea(self.spark, waiting, archive, schema)
 
     @property
     def event_store(self) -> EventStore:
-        return EventStore(self.spark, self.path("store", UI_FEED))
+        return EventStore(self.spark, self.path(self.profile.layout.store, UI_FEED))
+
+    @property
+    def deduplicated_store(self) -> EventStore:
+        """A copy of the event store in which replays are folded into `copies`."""
+        path = self.path(self.profile.layout.store, f"{UI_FEED}_deduplicated")
+        return EventStore(self.spark, path, struct_of(EVENT_SCHEMA, copies=LONG))
 
     @property
     def order_store(self) -> OrderStore:
-        return OrderStore(self.spark, self.path("store", ORDERS_FEED))
+        layout = self.profile.layout
+        path = self.path(layout.store, ORDERS_FEED)
+        return OrderStore(self.spark, path, layout.order_time_column)
 
     def store(self, feed: str) -> PartitionedTable:
         return {UI_FEED: self.event_store, ORDERS_FEED: self.order_store}[feed]
@@ -85,7 +95,7 @@ class Warehouse:
 
     def rejected_events(self, report: Report) -> PartitionedTable:
         """The quarantine of the events that a report has no key for."""
-        schema = struct_of(EVENT_SCHEMA, reason=TEXT)
+        schema = struct_of(EVENT_SCHEMA, reason=TEXT, missed_count=LONG)
         return self.table(f"quarantine/events/{report.name}", schema, event_date=DATE)
 
     def rejected_rows(self, report: Report) -> PartitionedTable:

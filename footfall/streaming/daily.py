@@ -11,7 +11,7 @@ from footfall.functions.logic import rate, total
 from footfall.functions.times import utc_midnight
 from footfall.operators.arrivals import arrived_in_time, day_closes_at
 from footfall.operators.joins import stack
-from footfall.operators.measures import key_fault, measure_sums, report_keys
+from footfall.operators.measures import key_fault, measure_sums, named_keys
 from footfall.operators.parsing import explain_rejects, parse_messages, valid_events
 from footfall.schemas import (
     DAILY_TRAFFIC,
@@ -35,10 +35,6 @@ BASELINE_DAYS = 28
 _KEY_SCHEMA = struct_of(application_id=INT, site_id=INT, traffic_date=DATE)
 
 
-def _keys() -> list[Column]:
-    return [key.alias(name) for name, key in report_keys(DAILY_TRAFFIC).items()]
-
-
 def _is_timely_traffic() -> Column:
     return F.col("event").isin(DAILY_TRAFFIC.event_types) & arrived_in_time()
 
@@ -66,7 +62,8 @@ class LiveDailyTraffic(StreamJob):
             events, F.col("reject").isNotNull(), messages, self.settings.max_disorder
         )
         # Each reject is a group of its own, so one pass over the payloads feeds both outputs.
-        return counted.groupBy(*_keys(), "closes_at", "reject").agg(*measure_sums())
+        groups = counted.groupBy(*named_keys(DAILY_TRAFFIC), "closes_at", "reject")
+        return groups.agg(*measure_sums())
 
     def write(self, rows: DataFrame, batch: Batch) -> None:
         rejects = explain_rejects(rows.where(F.col("reject").isNotNull()).select("reject.*"))
@@ -111,7 +108,7 @@ class FinalDailyTraffic(StreamJob):
             .drop("event_time")
         )
         counted = first_deliveries(by_day, "day", also_keep=F.lit(False))
-        return counted.groupBy(*_keys(), "day").agg(*measure_sums())
+        return counted.groupBy(*named_keys(DAILY_TRAFFIC), "day").agg(*measure_sums())
 
     def write(self, rows: DataFrame, batch: Batch) -> None:
         self.closed_days.append(rows, batch.name, cluster=False)
@@ -162,7 +159,7 @@ class SessionsVsBaseline(RunningTotals):
             valid_events(messages)
             .where((F.col("event") == SESSION) & arrived_in_time())
             .where(key_fault(DAILY_TRAFFIC).isNull())
-            .select(*_keys(), "event_count", day_closes_at().alias("closes_at"))
+            .select(*named_keys(DAILY_TRAFFIC), "event_count", day_closes_at().alias("closes_at"))
         )
         return (
             watermark_behind_arrivals(sessions, "closes_at", self.settings.max_disorder, messages)

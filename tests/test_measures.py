@@ -4,7 +4,7 @@ from functools import reduce
 
 from pyspark.sql import functions as F
 
-from footfall.operators.measures import countable_events, report_rows, unreportable_events
+from footfall.operators.measures import countable_events, report_rows, rows_and_rejects
 from footfall.reports.traffic import recent_traffic
 from footfall.schemas import (
     AD_IMPRESSION,
@@ -66,12 +66,10 @@ def test_each_event_is_either_reported_or_has_a_reason(spark):
     changes = [{}, {"site": "abc"}, {"app": None}, {"placement_id": None}, {"ad_id": None}]
     events = frame(spark, [event(AD_IMPRESSION, **ad | change) for change in changes])
     assert bag(report_rows(events, DAILY_AD_ROTATION), "impression_count") == {1: 1}
-    assert sorted(bag(unreportable_events(events, DAILY_AD_ROTATION), "reason").elements()) == [
-        "bad_app",
-        "bad_site",
-        "no_ad_id",
-        "no_placement_id",
-    ]
+    with rows_and_rejects(events.union(events), DAILY_AD_ROTATION) as (rows, rejects):
+        assert bag(rows) == bag(report_rows(events, DAILY_AD_ROTATION))
+        reasons = ["bad_app", "bad_site", "no_ad_id", "no_placement_id"]
+        assert bag(rejects, "reason", "missed_count") == {(reason, 1): 1 for reason in reasons}
 
 
 def test_one_aggregation_equals_a_chain_of_full_outer_joins(spark, data_dir):

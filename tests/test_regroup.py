@@ -1,5 +1,6 @@
 """Regrouping landed folders into the stores."""
 
+from dataclasses import replace
 from functools import partial
 from itertools import count
 from pathlib import Path
@@ -8,6 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from footfall.plans.regroup import folder_inventory, regroup, regroup_feeds
+from footfall.profiles import Layout
 from footfall.schemas import (
     DONATION,
     EVENT_COLUMNS,
@@ -101,3 +103,15 @@ def test_orders_keep_whatever_columns_they_have_and_go_by_utc_date(warehouse):
         (TODAY, None): 1,
         (None, "c"): 1,
     }
+
+
+def test_a_profile_can_name_the_folders_and_the_orders_time_column(warehouse):
+    layout = Layout("waiting", "done", "kept", order_time_column="placedOn")
+    warehouse = replace(warehouse, profile=replace(warehouse.profile, layout=layout))
+    orders = [{"placedOn": "2024-01-30T23:00:00Z"}, {"placedOn": "no date"}]
+    land(warehouse, "1", orders, ORDERS_FEED, struct_of(placedOn=TEXT))
+    regroup(warehouse, ORDERS_FEED)
+
+    assert bag(warehouse.order_store.read(), "orderDate") == {TODAY: 1, None: 1}
+    folders = {each.name for each in Path(warehouse.profile.root).iterdir()}
+    assert folders == {"waiting", "done", "kept"}

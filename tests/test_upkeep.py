@@ -7,7 +7,7 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 
-from footfall.plans.dumps import import_dumps, rejected_lines
+from footfall.plans.dumps import import_dumps, import_parquet, rejected_lines
 from footfall.plans.quarantine import quarantine_invalid, recover
 from footfall.plans.store_upkeep import (
     compact,
@@ -20,6 +20,7 @@ from footfall.schemas import (
     AD_IMPRESSION,
     DONATION,
     MESSAGE_SCHEMA,
+    PAYLOAD_FIELDS,
     SESSION,
     TYPED_SCHEMAS,
     UI_FEED,
@@ -121,6 +122,15 @@ def test_dumps_load_around_bad_lines_and_only_once(warehouse, tmp_path):
         }
 
 
+def test_a_parquet_store_with_the_json_names_is_taken_over_once(spark, warehouse, tmp_path):
+    events = frame(spark, [event(AD_IMPRESSION, ad_id=1, placement_id=2), event(), {}])
+    elsewhere = events.withColumn("kind", events.event).withColumnsRenamed(PAYLOAD_FIELDS)
+    elsewhere.write.partitionBy("kind").parquet(str(tmp_path / "elsewhere"))
+    for _ in range(2):
+        import_parquet(warehouse, [str(tmp_path / "elsewhere")])
+        assert bag(warehouse.event_store.read(), *events.columns) == bag(events)
+
+
 def test_recovery_lands_each_message_once_wherever_it_is_stopped(spark, tmp_path):
     hopeless = [payload(count="x"), "junk"]
     rejects = frame(spark, map(message, [payload(count="4"), *hopeless]), MESSAGE_SCHEMA)
