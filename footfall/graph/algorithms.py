@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from footfall.functions.logic import total
 from footfall.graph.routing import links_at
-from footfall.operators.joins import stack
+from footfall.operators.joins import join_totals, stack
 from footfall.schemas import INT, LONG, struct_of
 from footfall.scratch import Iterates, materialize, scratch_folder, write_observed
 from footfall.sources.files import read_parquet
@@ -99,19 +99,20 @@ def component_roots(links: DataFrame) -> DataFrame:
     """
     high, low, least, moved = F.col("high"), F.col("low"), F.col("least"), F.col("moved")
 
-    def least_neighbours(edges: DataFrame, end: str) -> DataFrame:
-        return edges.groupBy(high.alias("node")).agg(F.min(low).alias("least")).toDF(end, "least")
+    def with_least_neighbour(edges: DataFrame, end: str, how: str) -> DataFrame:
+        lowest = edges.groupBy(high.alias("node")).agg(F.min(low)).toDF(end, "least")
+        return join_totals(edges, lowest, [end], how)
 
     def large_star(edges: DataFrame) -> DataFrame:
         return (
-            edges.join(least_neighbours(edges, "low"), "low", "left")
+            with_least_neighbour(edges, "low", "left")
             .groupBy(high, F.coalesce(least, low).alias("low"))
             .agg(F.some(least.isNotNull()).alias("moved"))
         )
 
     def small_star(edges: DataFrame) -> DataFrame:
         return (
-            edges.join(least_neighbours(edges, "high"), "high")
+            with_least_neighbour(edges, "high", "inner")
             .groupBy(F.when(low == least, high).otherwise(low).alias("high"), least.alias("low"))
             .agg(F.some(moved | (low != least)).alias("moved"))
         )

@@ -19,6 +19,7 @@ from footfall.graph.algorithms import (
     number_nodes,
     page_rank,
 )
+from footfall.operators.joins import join_totals
 from footfall.schemas import DONATION, EVENT_COLUMNS, THIRD_PARTY_CLICK
 from footfall.scratch import materialize
 from footfall.sources.snapshot import read_table
@@ -83,12 +84,9 @@ def host_families(events: DataFrame) -> DataFrame:
     roots = component_roots(_links(events, url_host(F.col("referer")), own_host, hosts, "host"))
     others = roots.groupBy("root").agg(F.count("*").alias("others"))
     groups = hosts.toDF("group_host", "root").join(others, "root", "left").fillna(0, ["others"])
-    return (
-        hosts.join(roots, "id", "left")
-        .select("host", F.coalesce("root", "id").alias("root"))
-        .join(groups, "root")
-        .select("host", "group_host", (F.col("others") + 1).alias("group_size"))
-    )
+    members = hosts.join(roots, "id", "left").select("host", F.coalesce("root", "id").alias("root"))
+    group_size = (F.col("others") + 1).alias("group_size")
+    return join_totals(members, groups, ["root"]).select("host", "group_host", group_size)
 
 
 def donation_chances(events: DataFrame, moves: int = 10) -> DataFrame:

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from footfall.functions.text import empty_to_null
 from footfall.functions.urls import url_host
 from footfall.operators.arrivals import has_credible_time, on_topics
+from footfall.operators.joins import join_totals
 from footfall.operators.parsing import valid_events
 from footfall.schemas import DONATION, EVENT_COLUMNS
 from footfall.scratch import materialize
@@ -113,7 +114,7 @@ def scored_bursts(messages: DataFrame, min_clicks: int = 2) -> DataFrame:
         - _log_chance(clicks, expected)
     )
     return (
-        bursts.join(sites, "site")
+        join_totals(bursts, sites, ["site"])
         .select(*_CHANNEL, "burst_start", "burst_end", "clicks", normal.alias("expected_clicks"))
         .withColumn("scripted_probability", 1 / (1 + F.exp(-log_odds)))
     )

@@ -12,13 +12,15 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from footfall.functions.text import ascii_lower, empty_to_null
+from footfall.functions.text import ascii_lower, campaign_of, empty_to_null
 from footfall.functions.urls import url_host
+from footfall.operators.joins import join_null_safe, join_totals
 from footfall.operators.ranking import top_k
 from footfall.schemas import EVENT_COLUMNS
 from footfall.scratch import materialize
 from footfall.sources.snapshot import SNAPSHOT_DATE, read_table
 
+_CASE = ["host", "code"]
 # The standard deviations by which a source must lead the next one to make a rule.
 _MIN_LEAD = 2.0
 
@@ -29,14 +31,14 @@ def _host_shape(host: Column) -> Column:
     return F.regexp_replace(F.regexp_replace(host, f"[a-z]++{in_own_name}", "a"), "[0-9]+", "9")
 
 
-def _with_clues(pairs: DataFrame) -> DataFrame:
-    """Each row once per clue, as its `level`, 0 being the most specific, and its hash."""
-    described = pairs.withColumns(
+def _with_clues(cases: DataFrame) -> DataFrame:
+    """Each `host` and `code` once per clue: its `level`, 0 being the most specific, and hash."""
+    described = cases.withColumns(
         {
-            "host": F.coalesce(url_host(F.col("referer")), F.lit("/")),
-            "code_kind": F.regexp_replace(ascii_lower(F.trim("code")), "[0-9]+", "9"),
+            "host_shape": _host_shape(F.col("host")),
+            "code_kind": F.regexp_replace(campaign_of(F.col("code")), "[0-9]+", "9"),
         }
-    ).withColumn("host_shape", _host_shape(F.col("host")))
+    )
     clues = [
         ("host", "code"),
         ("host", "code_kind"),
@@ -46,11 +48,11 @@ def _with_clues(pairs: DataFrame) -> DataFrame:
         ("code_kind",),
     ]
     hashes = F.array(*[F.xxhash64(*clue) for clue in clues])
-    return described.select(*pairs.columns, F.posexplode(hashes).alias("level", "clue"))
+    return described.select(*cases.columns, F.posexplode(hashes).alias("level", "clue"))
 
 
 def learn_rules(examples: DataFrame) -> DataFrame:
-    """The rules that follow from counts of `events` per `code`, `referer` and `label`."""
+    """The rules that follow from counts of `events` per `host`, `code` and `label`."""
     clue = ["level", "clue"]
     votes = _with_clues(examples).groupBy(*clue, "label").agg(F.sum("events").alias("votes"))
     lead = 2 * F.max("votes") - F.sum("votes")
@@ -74,25 +76,29 @@ def inferred_sources(events: DataFrame, trained_before: dt.date) -> DataFrame:
     """
     source = empty_to_null(ascii_lower(F.col("source")))
     label = F.when(F.col("event_date") < trained_before, source).alias("label")
+    # No host holds a slash, so this tells a missing referer from one that names no host.
+    host = F.coalesce(url_host(F.col("referer")), F.lit("/"))
     counts = materialize(
         events.select(*EVENT_COLUMNS)
         .distinct()
         .groupBy("code", "referer", label)
         .agg(F.count("*").alias("events"), F.count_if(source.isNull()).alias("unlabelled"))
+        .withColumn("host", host)
     )
-    examples = counts.where(F.col("label").isNotNull())
-    by_label = examples.groupBy("label").agg(F.sum("events").alias("votes"))
-    commonest = by_label.orderBy(F.desc("votes"), "label").first()
+    labelled, summed = counts.where(F.col("label").isNotNull()), F.sum("events").alias("events")
+    rules = learn_rules(labelled.groupBy(*_CASE, "label").agg(summed))
+    commonest = labelled.groupBy("label").agg(summed).orderBy(F.desc("events"), "label").first()
     fallback = F.lit(commonest and commonest.label).cast("string")
 
-    pairs = counts.groupBy("code", "referer").agg(F.sum("unlabelled").alias("unlabelled_events"))
     ruled_level = F.when(F.col("ruled_source").isNotNull(), F.col("level"))
-    return (
-        _with_clues(pairs)
-        .join(learn_rules(examples), ["level", "clue"], "left")
-        .groupBy(*pairs.columns)
+    clues = _with_clues(counts.select(*_CASE).distinct())
+    predictions = (
+        join_totals(clues, rules, ["level", "clue"], "left")
+        .groupBy(*_CASE)
         .agg(F.coalesce(F.min_by("ruled_source", ruled_level), fallback).alias("predicted_source"))
     )
+    pairs = counts.groupBy(*_CASE, "referer").agg(F.sum("unlabelled").alias("unlabelled_events"))
+    return join_null_safe(pairs, predictions, _CASE).drop("host")
 
 
 def infer_traffic_source(

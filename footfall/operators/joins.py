@@ -1,4 +1,4 @@
-"""Joins that treat null as a key value, and a size-checked way to thin out a large side."""
+"""Joins for null keys and for hot keys, and a size-checked way to thin out a large side."""
 
 from __future__ import annotations
 
@@ -24,6 +24,17 @@ def join_null_safe(
     return left.join(right.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
 
 
+def join_totals(
+    rows: DataFrame, totals: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """An inner or left join of rows to an aggregate by `keys`, in which a hot key can be split.
+
+    Adaptive execution splits a join only if both sides come straight from a shuffle. An aggregate
+    is partitioned by its keys already and would get none, so it is spread out first.
+    """
+    return rows.join(totals.hint("rebalance"), list(keys), how)
+
+
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames, with null in the columns that a frame lacks.
 

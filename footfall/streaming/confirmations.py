@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from footfall.functions.times import utc_date, whole_units_between
 from footfall.operators.arrivals import timed_events
 from footfall.operators.asof import with_latest_earlier
+from footfall.operators.joins import join_totals
 from footfall.schemas import CONFIRMATION, DATE, INSTANT, LONG, REGISTRATION, TEXT, struct_of
 from footfall.sources.partitioned import PartitionedTable
 from footfall.sources.sandbox import open_sandbox
@@ -56,14 +57,14 @@ class ConfirmationMatch(StreamJob):
 
         is_new = F.col("batch") == batch.number
         registrations = nearby.where(F.col("event") == REGISTRATION)
-        new_registrations = registrations.where(is_new).groupBy(*CAMPAIGN)
-        confirmations = (
-            nearby.where(F.col("event") == CONFIRMATION)
-            .join(new_registrations.agg(F.min("event_time").alias("since")), CAMPAIGN, "left")
-            .where(is_new | (F.col("event_time") >= F.col("since")))
+        confirmations = nearby.where(F.col("event") == CONFIRMATION)
+        since = F.min("event_time").alias("since")
+        first_new = registrations.where(is_new).groupBy(*CAMPAIGN).agg(since)
+        due = join_totals(confirmations, first_new, CAMPAIGN, "left").where(
+            is_new | (F.col("event_time") >= F.col("since"))
         )
         matched = with_latest_earlier(
-            confirmations, registrations, CAMPAIGN, "event_time", "registered_at", MAX_WAIT
+            due, registrations, CAMPAIGN, "event_time", "registered_at", MAX_WAIT
         )
         changed = matched.where(is_new | (F.col("registered_at") >= F.col("since")))
         self.matches.append(changed.withColumnRenamed("event_time", "confirmed_at"), batch.name)

@@ -9,6 +9,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from footfall.session import SESSION_SETTINGS
 from footfall.sources.warehouse import Warehouse
 
 
@@ -17,6 +18,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     scratch = tmp_path_factory.mktemp("spark")
     session = (
         SparkSession.builder.master("local[*]")
+        .config(map=SESSION_SETTINGS)
         .config("spark.sql.shuffle.partitions", "8")
         # A zone far from UTC shows up any dependence on the session's zone.
         .config("spark.sql.session.timeZone", "Pacific/Auckland")

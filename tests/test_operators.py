@@ -8,9 +8,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from footfall.operators.asof import with_latest_earlier
-from footfall.operators.joins import join_null_safe, prefilter
+from footfall.operators.joins import join_null_safe, join_totals, prefilter
 from footfall.operators.ranking import ranked_in_bands, top_k, with_share
 from footfall.schemas import INSTANT, INT, TEXT, struct_of
+from footfall.session import settings
 from tests.building import bag, frame, instant
 
 PAIRS = struct_of(key=TEXT, value=INT)
@@ -26,6 +27,25 @@ def test_null_keys_match_each_other(spark):
     assert set(bag(join_null_safe(left, right, ["key"], "left"))) == {(None, 1, 3), ("a", 2, None)}
 
 
+@pytest.mark.parametrize("join", [join_totals, join_null_safe])
+def test_a_key_with_a_third_of_the_rows_meets_its_total_in_many_tasks(spark, join):
+    size = 60_000
+    rows = spark.range(0, size, 1, 8).selectExpr("id", "nullif(if(id % 3 = 0, 0, id), -1) AS key")
+    scaled_down = {
+        "spark.sql.autoBroadcastJoinThreshold": -1,
+        "spark.sql.shuffle.partitions": 64,
+        "spark.sql.adaptive.coalescePartitions.enabled": False,
+        "spark.sql.adaptive.forceOptimizeSkewedJoin": False,
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "8k",
+    }
+    with settings(spark, scaled_down):
+        joined = join(rows, rows.groupBy("key").count(), ["key"])
+        found = joined.withColumn("task", F.spark_partition_id()).collect()
+    assert Counter(row["count"] for row in found) == {size // 3: size // 3, 1: 2 * size // 3}
+    assert max(Counter(row.task for row in found).values()) < size / 10
+
+
 @pytest.mark.parametrize(("max_keys", "kept"), [(2, {"a", None}), (1, {"a", "b", None})])
 def test_prefilter_broadcasts_only_few_enough_keys_and_never_loses_a_match(spark, max_keys, kept):
     large = pairs(spark, ("a", 1), ("b", 2), (None, 3))
