@@ -37,8 +37,8 @@ def _clicks_per_slot(messages: DataFrame) -> DataFrame:
     """Each channel's donation clicks, without replays, in five-minute slots."""
     clicked_at = F.when(has_credible_time(), F.col("event_time")).otherwise(F.col("received_at"))
     return (
-        valid_events(messages)
-        .where((F.col("event") == DONATION) & F.col("site").isNotNull())
+        valid_events(messages, [DONATION])
+        .where(F.col("site").isNotNull())
         .groupBy(*EVENT_COLUMNS)
         .agg(F.min(clicked_at).alias("at"))
         .groupBy(

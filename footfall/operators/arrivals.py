@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -37,9 +37,9 @@ def has_credible_time() -> Column:
     return gap <= in_micros(MAX_CLOCK_GAP)
 
 
-def timed_events(messages: DataFrame) -> DataFrame:
-    """The valid events that have a credible `event_time`."""
-    return valid_events(messages).where(has_credible_time())
+def timed_events(messages: DataFrame, types: Collection[str] | None = None) -> DataFrame:
+    """The valid events, of all or the given `types`, that have a credible `event_time`."""
+    return valid_events(messages, types).where(has_credible_time())
 
 
 def ready_rows(landed: DataFrame, folders: DataFrame, feed: str) -> DataFrame:

@@ -8,13 +8,13 @@ Everything here works row by row, on batch and streaming frames alike.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from footfall.functions.logic import all_of, first_label, let
+from footfall.functions.logic import all_of, any_of, first_label, let
 from footfall.functions.strict_json import (
     member,
     members,
@@ -101,9 +101,16 @@ def parse_messages(messages: DataFrame) -> DataFrame:
     return parsed.withColumns(sent | derived).drop("_sent")
 
 
-def valid_events(messages: DataFrame) -> DataFrame:
-    """The valid messages, parsed, without their payloads."""
-    return parse_messages(messages).where("valid").drop("valid", "payload")
+def valid_events(messages: DataFrame, types: Collection[str] | None = None) -> DataFrame:
+    """The valid messages, parsed, without their payloads; all, or those of the given `types`.
+
+    A payload of a type spells its name out, unless it uses an escape. Looking for either costs
+    far less than parsing, so the payloads that have neither are never parsed.
+    """
+    if types is None:
+        return parse_messages(messages).where("valid").drop("valid", "payload")
+    may_match = any_of(F.col("payload").contains(text) for text in [*types, "\\"])
+    return valid_events(messages.where(may_match)).where(F.col("event").isin(*types))
 
 
 def _with_tokens(messages: DataFrame) -> tuple[DataFrame, dict[str, Column]]:

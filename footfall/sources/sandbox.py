@@ -65,11 +65,14 @@ def deliver_messages(warehouse: Warehouse, tables_dir: str, parts: int = 2) -> I
     Yields after each part, so that the caller can run its jobs, let them stop, and resume them on
     the next one.
     """
-    spark, inbox = warehouse.spark, warehouse.profile.source.address
-    messages, arrival = read_messages(spark, tables_dir), F.unix_seconds("received_at")
-    arrivals = read_table(spark, tables_dir, "ui_messages").select(arrival.alias("second"))
-    cuts = arrivals.approxQuantile("second", [part / parts for part in range(1, parts)], 0.01)
-    for part, (after, until) in enumerate(pairwise([float("-inf"), *cuts, float("inf")])):
-        due = messages.where((arrival > after) & (arrival <= until))
-        due.write.options(**_INBOX_OPTIONS).mode("append").parquet(inbox)
+    spark, source = warehouse.spark, warehouse.profile.source
+    if source.kind != "files":
+        raise ValueError(f"profile {warehouse.profile.name} has no inbox to deliver messages to")
+    arrival = F.col("received_at")
+    seconds = read_table(spark, tables_dir, "ui_messages").select(F.unix_seconds(arrival))
+    cuts = seconds.approxQuantile(seconds.columns[0], [n / parts for n in range(1, parts)], 0.01)
+    arrived_by = [F.lit(False), *[arrival <= F.timestamp_seconds(F.lit(cut)) for cut in cuts]]
+    for part, (earlier, by_now) in enumerate(pairwise([*arrived_by, F.lit(True)])):
+        due = read_messages(spark, tables_dir).where(by_now & ~earlier)
+        due.write.options(**_INBOX_OPTIONS).mode("append").parquet(source.address)
         yield part

@@ -1,6 +1,6 @@
 """Structured Streaming jobs over the message log.
 
 Each job is a class that runs against a `Warehouse`. Beside it stands a function of
-`(spark, tables_dir)` that replays a snapshot's messages through the job, with a stop and a restart
+`(spark, tables_dir)` that feeds a snapshot's messages through the job, with a stop and a restart
 on the way, and returns what the job has written.
 """

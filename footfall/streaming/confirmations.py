@@ -44,14 +44,13 @@ class ConfirmationMatch(StreamJob):
 
     def plan(self, messages: DataFrame) -> DataFrame:
         return (
-            timed_events(messages)
-            .where(F.col("event").isin(REGISTRATION, CONFIRMATION))
+            timed_events(messages, [REGISTRATION, CONFIRMATION])
             .select("message_id", "event", *CAMPAIGN, "event_time")
             .withColumn("day", utc_date(F.col("event_time")))
         )
 
     def write(self, rows: DataFrame, batch: Batch) -> None:
-        self.seen.append(rows.withColumn("batch", F.lit(batch.number)), batch.name, cluster=False)
+        self.seen.append(rows.withColumn("batch", F.lit(batch.number)), batch.name)
         days = [day for (day,) in rows.select("day").distinct().collect()]
         nearby = self.seen.read([day + shift * MAX_WAIT] for day in days for shift in (-1, 0, 1))
 
@@ -84,4 +83,4 @@ class ConfirmationMatch(StreamJob):
 
 def stream_confirmation_match(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every confirmation in a snapshot's messages, with its registration and the wait, if any."""
-    return ConfirmationMatch(open_sandbox(spark)).replay(tables_dir)
+    return ConfirmationMatch(open_sandbox(spark)).run_on_snapshot(tables_dir)

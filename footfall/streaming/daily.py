@@ -35,10 +35,6 @@ BASELINE_DAYS = 28
 _KEY_SCHEMA = struct_of(application_id=INT, site_id=INT, traffic_date=DATE)
 
 
-def _is_timely_traffic() -> Column:
-    return F.col("event").isin(DAILY_TRAFFIC.event_types) & arrived_in_time()
-
-
 class LiveDailyTraffic(StreamJob):
     """Keeps the daily traffic report current, taking events until the end of the day after theirs.
 
@@ -53,9 +49,10 @@ class LiveDailyTraffic(StreamJob):
         fault = key_fault(DAILY_TRAFFIC)
         evidence = F.struct("message_id", "topic", "payload", "valid", fault.alias("key_fault"))
         reject = F.when(~F.col("valid") | fault.isNotNull(), evidence)
+        timely_traffic = F.col("event").isin(DAILY_TRAFFIC.event_types) & arrived_in_time()
         events = (
             parse_messages(messages)
-            .where(~F.col("valid") | _is_timely_traffic())
+            .where(~F.col("valid") | timely_traffic)
             .select("message_id", "received_at", *EVENT_COLUMNS, reject.alias("reject"))
         )
         counted = first_deliveries_until_closed(
@@ -69,7 +66,7 @@ class LiveDailyTraffic(StreamJob):
         rejects = explain_rejects(rows.where(F.col("reject").isNotNull()).select("reject.*"))
         reason = F.when(F.col("valid"), F.col("key_fault")).otherwise(F.col("reason"))
         quarantine = self.warehouse.rejected_messages(self.name)
-        quarantine.append(rejects.withColumn("reason", reason), batch.name, cluster=False)
+        quarantine.append(rejects.withColumn("reason", reason), batch.name)
         totals = rows.where(F.col("reject").isNull()).drop("closes_at", "reject")
         self.warehouse.report(DAILY_TRAFFIC).upsert(totals)
 
@@ -98,8 +95,8 @@ class FinalDailyTraffic(StreamJob):
         day_end = F.timestamp_micros(F.unix_micros(utc_midnight(F.date_add("event_date", 1))) - 1)
         within_day = F.least(F.greatest("event_time", day_start), day_end)
         events = (
-            valid_events(messages)
-            .where(_is_timely_traffic() & key_fault(DAILY_TRAFFIC).isNull())
+            valid_events(messages, DAILY_TRAFFIC.event_types)
+            .where(arrived_in_time() & key_fault(DAILY_TRAFFIC).isNull())
             .select("message_id", *EVENT_COLUMNS, within_day.alias("event_time"))
         )
         by_day = (
@@ -111,7 +108,7 @@ class FinalDailyTraffic(StreamJob):
         return counted.groupBy(*named_keys(DAILY_TRAFFIC), "day").agg(*measure_sums())
 
     def write(self, rows: DataFrame, batch: Batch) -> None:
-        self.closed_days.append(rows, batch.name, cluster=False)
+        self.closed_days.append(rows, batch.name)
 
     def result(self) -> DataFrame:
         return self.closed_days.read()
@@ -156,9 +153,8 @@ class SessionsVsBaseline(RunningTotals):
 
     def plan(self, messages: DataFrame) -> DataFrame:
         sessions = (
-            valid_events(messages)
-            .where((F.col("event") == SESSION) & arrived_in_time())
-            .where(key_fault(DAILY_TRAFFIC).isNull())
+            valid_events(messages, [SESSION])
+            .where(arrived_in_time() & key_fault(DAILY_TRAFFIC).isNull())
             .select(*named_keys(DAILY_TRAFFIC), "event_count", day_closes_at().alias("closes_at"))
         )
         return (
@@ -178,15 +174,15 @@ class SessionsVsBaseline(RunningTotals):
 
 def stream_daily_traffic(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The daily traffic report that a snapshot's messages build up, starting empty."""
-    return LiveDailyTraffic(open_sandbox(spark)).replay(tables_dir)
+    return LiveDailyTraffic(open_sandbox(spark)).run_on_snapshot(tables_dir)
 
 
 def stream_daily_traffic_watermarked(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The final traffic measures of the days that have closed by a snapshot's last message."""
-    return FinalDailyTraffic(open_sandbox(spark)).replay(tables_dir)
+    return FinalDailyTraffic(open_sandbox(spark)).run_on_snapshot(tables_dir)
 
 
 def stream_sessions_vs_baseline(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The daily sessions in a snapshot's messages, beside the usual level in its report."""
     stored = read_table(spark, tables_dir, DAILY_TRAFFIC.name)
-    return SessionsVsBaseline(open_sandbox(spark), stored).replay(tables_dir)
+    return SessionsVsBaseline(open_sandbox(spark), stored).run_on_snapshot(tables_dir)

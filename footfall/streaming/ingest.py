@@ -28,8 +28,7 @@ class Ingest(StreamJob):
     def write(self, rows: DataFrame, batch: Batch) -> None:
         events, rejects = rows.where("valid"), rows.where(~F.col("valid"))
         if not rejects.isEmpty():
-            quarantine = self.warehouse.rejected_messages()
-            quarantine.append(explain_rejects(rejects), batch.name, cluster=False)
+            self.warehouse.rejected_messages().append(explain_rejects(rejects), batch.name)
         if not events.isEmpty():
             landing = self.warehouse.landing(UI_FEED)
             landing.land(batch.name, events.select(*LANDED_EVENT_SCHEMA.names))
@@ -42,4 +41,4 @@ class Ingest(StreamJob):
 
 def ingest_ui_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What lands from a snapshot's messages: the id and event of each valid, subscribed one."""
-    return Ingest(open_sandbox(spark)).replay(tables_dir)
+    return Ingest(open_sandbox(spark)).run_on_snapshot(tables_dir)

@@ -136,7 +136,7 @@ class StreamJob(ABC):
         """Process the messages that have arrived, then stop."""
         self.run(until_drained=True)
 
-    def replay(self, tables_dir: str, parts: int = 2) -> DataFrame:
+    def run_on_snapshot(self, tables_dir: str, parts: int = 2) -> DataFrame:
         """The result for a snapshot's messages, with a stop and restart between the parts."""
         for _ in deliver_messages(self.warehouse, tables_dir, parts):
             self.drain()
@@ -180,7 +180,7 @@ class RunningTotals(StreamJob):
 
     def write(self, rows: DataFrame, batch: Batch) -> None:
         changed = rows.withColumns({"batch": F.lit(batch.number), "day": self.day()})
-        self.changes.append(changed, batch.name, cluster=False)
+        self.changes.append(changed, batch.name)
 
     def result(self, days: Iterable[dt.date] | None = None) -> DataFrame:
         """The current row of each key, of all days or the given ones."""

@@ -75,7 +75,7 @@ class BatchHeads(StreamJob):
         return messages.withColumn("batch_start", interval_start(F.col("received_at"), INTERVAL))
 
     def write(self, rows: DataFrame, batch: Batch) -> None:
-        self.candidates.append(_heads(rows), batch.name, cluster=False)
+        self.candidates.append(_heads(rows), batch.name)
         if self._echo:
             rows.orderBy("received_at", "message_id").show(HEAD_SIZE, truncate=False)
 
@@ -86,9 +86,9 @@ class BatchHeads(StreamJob):
 
 def stream_ingest_health(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Volume and invalid share of a snapshot's messages, per topic and five minutes of arrivals."""
-    return IngestHealth(open_sandbox(spark)).replay(tables_dir)
+    return IngestHealth(open_sandbox(spark)).run_on_snapshot(tables_dir)
 
 
 def preview_batch_heads(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The first ten subscribed messages of every five minutes of a snapshot's log."""
-    return BatchHeads(open_sandbox(spark)).replay(tables_dir)
+    return BatchHeads(open_sandbox(spark)).run_on_snapshot(tables_dir)

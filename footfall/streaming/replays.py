@@ -76,8 +76,9 @@ class DropReplays(StreamJob):
         )
 
     def write(self, rows: DataFrame, batch: Batch) -> None:
+        # The passed events are nearly the whole batch, so they are spared a second shuffle.
         self.passed.append(rows.where(F.col("reason").isNull()), batch.name, cluster=False)
-        self.unchecked.append(rows.where(F.col("reason").isNotNull()), batch.name, cluster=False)
+        self.unchecked.append(rows.where(F.col("reason").isNotNull()), batch.name)
 
     def result(self) -> DataFrame:
         return self.passed.read()
@@ -85,4 +86,4 @@ class DropReplays(StreamJob):
 
 def stream_drop_replays(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The events that are passed on from a snapshot's messages, each once except for sessions."""
-    return DropReplays(open_sandbox(spark)).replay(tables_dir)
+    return DropReplays(open_sandbox(spark)).run_on_snapshot(tables_dir)

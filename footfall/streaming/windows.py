@@ -8,7 +8,7 @@ bounds the state without dropping any of those events.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Iterable
+from collections.abc import Collection, Iterable
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -26,9 +26,9 @@ class _EventTimeWindows(RunningTotals):
     def day(self) -> Column:
         return utc_date(F.col("window_start"))
 
-    def events(self, messages: DataFrame) -> DataFrame:
+    def events(self, messages: DataFrame, types: Collection[str] | None = None) -> DataFrame:
         delay = 2 * MAX_CLOCK_GAP + self.settings.max_disorder
-        return timed_events(messages).withWatermark("event_time", as_duration(delay))
+        return timed_events(messages, types).withWatermark("event_time", as_duration(delay))
 
 
 class FiveMinuteTraffic(_EventTimeWindows):
@@ -56,8 +56,8 @@ class SlidingDonations(_EventTimeWindows):
 
     def plan(self, messages: DataFrame) -> DataFrame:
         return (
-            self.events(messages)
-            .where((F.col("event") == DONATION) & F.col("site").isNotNull())
+            self.events(messages, [DONATION])
+            .where(F.col("site").isNotNull())
             .select(*EVENT_COLUMNS, "event_time")
             .dropDuplicates()
             .groupBy("site", F.window("event_time", "1 hour", "5 minutes"))
@@ -117,14 +117,14 @@ class ActivitySpells(_EventTimeWindows):
 
 def stream_five_minute_traffic(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A snapshot's messages per five-minute window of event time, site and event type."""
-    return FiveMinuteTraffic(open_sandbox(spark)).replay(tables_dir)
+    return FiveMinuteTraffic(open_sandbox(spark)).run_on_snapshot(tables_dir)
 
 
 def stream_sliding_donations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each site's donations per sliding hour, from a snapshot's messages."""
-    return SlidingDonations(open_sandbox(spark)).replay(tables_dir)
+    return SlidingDonations(open_sandbox(spark)).run_on_snapshot(tables_dir)
 
 
 def stream_site_activity_spells(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each site's spells of activity, from a snapshot's messages."""
-    return ActivitySpells(open_sandbox(spark)).replay(tables_dir)
+    return ActivitySpells(open_sandbox(spark)).run_on_snapshot(tables_dir)

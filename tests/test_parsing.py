@@ -94,6 +94,13 @@ def test_the_date_is_as_written_and_the_time_needs_a_zone(spark, written, event_
     assert bag(events, "event_date", "event_time") == {(TODAY, event_time): 1}
 
 
+def test_asking_for_a_type_finds_it_however_it_is_spelled_and_only_as_the_type(spark):
+    escaped = payload(uuid="escaped").replace("MainEntry", "M\\u0061inEntry")
+    texts = [payload(uuid="plain"), escaped, payload("Other", path="/MainEntry"), None]
+    found = valid_events(messages_of(spark, texts), ["MainEntry"])
+    assert bag(found, "uuid") == {"plain": 1, "escaped": 1}
+
+
 def test_repair_forgives_only_quoted_digits_and_epoch_milliseconds(spark):
     late_evening = int(instant("2024-01-30T23:59:59").timestamp() * 1000)
     repairable = [payload(count="007"), payload(count="3", timestamp=late_evening)]

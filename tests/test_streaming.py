@@ -72,7 +72,7 @@ def test_other_cuts_and_a_batch_written_twice_change_nothing(
                 super().drain()
 
     job, tables_dir = FailingOnce(warehouse), str(data_dir / "sf0.001")
-    assert_matches_sql(job.replay(tables_dir, parts=3), expected, tables_dir)
+    assert_matches_sql(job.run_on_snapshot(tables_dir, parts=3), expected, tables_dir)
     assert job.failures == 1
 
 
