@@ -19,6 +19,7 @@ from footfall.graph.algorithms import (
     number_nodes,
     page_rank,
 )
+from footfall.operators.columns import with_computed_once
 from footfall.operators.joins import join_totals
 from footfall.schemas import DONATION, EVENT_COLUMNS, THIRD_PARTY_CLICK
 from footfall.scratch import materialize
@@ -51,9 +52,9 @@ def _with_ids(named: DataFrame, nodes: DataFrame, name: str, targets: str = "inn
 def _links(
     events: DataFrame, source: Column, target: Column, nodes: DataFrame, name: str
 ) -> DataFrame:
-    named = events.select(source.alias("source_name"), target.alias("target_name"))
-    different = named.where(F.col("source_name") != F.col("target_name")).distinct()
-    return materialize(_with_ids(different, nodes, name))
+    referred = with_computed_once(events.where(F.col("referer") != ""), "source_name", source)
+    named = referred.select("source_name", target.alias("target_name")).distinct()
+    return materialize(_with_ids(named, nodes, name).where(F.col("source") != F.col("target")))
 
 
 def _page_links(events: DataFrame, pages: DataFrame) -> DataFrame:
@@ -98,14 +99,10 @@ def donation_chances(events: DataFrame, moves: int = 10) -> DataFrame:
     pages = _pages(events)
     donates = F.col("event").eqNullSafe(DONATION)
     goes_on = ~donates & ~F.col("event").eqNullSafe(THIRD_PARTY_CLICK)
+    referred = events.where(F.col("referer") != "").select(*EVENT_COLUMNS).distinct()
     named = (
-        events.where(F.col("referer") != "")
-        .select(*EVENT_COLUMNS)
-        .distinct()
-        .groupBy(
-            referring_page(F.col("referer")).alias("source_name"),
-            F.when(goes_on, _own_page()).alias("target_name"),
-        )
+        with_computed_once(referred, "source_name", referring_page(F.col("referer")))
+        .groupBy("source_name", F.when(goes_on, _own_page()).alias("target_name"))
         .agg(F.count("*").alias("moves"), F.count_if(donates).alias("donations"))
     )
     observed = materialize(_with_ids(named, pages, "page_url", targets="left"))

@@ -19,6 +19,11 @@ from footfall.schemas import DAILY_TRAFFIC, EVENT_COLUMNS, SESSION, Report
 from footfall.session import cached
 
 
+def event_digest() -> Column:
+    """The SHA-256 of an event's 17 columns: a narrow stand-in that only its replays share."""
+    return F.unhex(F.sha2(F.to_json(F.struct(*EVENT_COLUMNS)), 256))
+
+
 def count_copies(events: DataFrame) -> DataFrame:
     """One row per different event, with the number of its `copies`."""
     return events.groupBy(*EVENT_COLUMNS).agg(F.count("*").alias("copies"))

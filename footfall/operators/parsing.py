@@ -24,6 +24,7 @@ from footfall.functions.strict_json import (
 )
 from footfall.functions.text import as_id
 from footfall.functions.times import utc_date
+from footfall.operators.columns import with_computed_once
 from footfall.schemas import EVENT_COLUMNS, EVENT_SCHEMA, INT, PAYLOAD_FIELDS, TEXT
 
 _TEXT_COLUMNS = [field.name for field in EVENT_SCHEMA if field.dataType == TEXT]
@@ -36,15 +37,6 @@ _BLANK = r"\A[ \t\r\n]*+\z"
 _LAST_MILLISECOND_OF_9999 = 253_402_300_799_999
 
 
-def with_computed_once(frame: DataFrame, name: str, value: Column) -> DataFrame:
-    """Add a costly column such that filters on it don't compute it again.
-
-    Catalyst copies a projected expression into each filter that it pushes down, but it leaves the
-    output of a generator alone.
-    """
-    return frame.select("*", F.explode_outer(F.array(value)).alias(name))
-
-
 def is_blank(payload: Column) -> Column:
     """Whether a payload is null or holds only spaces, tabs and line breaks."""
     return payload.isNull() | payload.rlike(_BLANK)

@@ -6,8 +6,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.functions.logic import first_label, total
-from footfall.operators.joins import join_null_safe, prefilter
-from footfall.operators.measures import count_copies
+from footfall.operators.columns import with_computed_once
+from footfall.operators.joins import prefilter
+from footfall.operators.measures import count_copies, event_digest
 from footfall.schemas import EVENT_COLUMNS
 from footfall.scratch import materialize
 from footfall.sources.snapshot import read_table
@@ -60,21 +61,23 @@ def conflicting_uuids(events: DataFrame) -> DataFrame:
 def stored_share_of_batches(landed: DataFrame, stored: DataFrame) -> DataFrame:
     """For each landed batch, how many of its rows the store already has in all 17 columns.
 
-    Both sides are reduced to different rows first, so a much replayed event is no hot key.
+    Both sides are reduced to different digests first, so the store is shuffled once and narrowly,
+    and a much replayed event is no hot key.
     """
     candidates = prefilter(stored, landed, ["uuid", "event", "event_date"])
-    held = candidates.select(*EVENT_COLUMNS).distinct().withColumn("held", F.lit(True))
-    waiting = landed.groupBy("batch_id", *EVENT_COLUMNS).agg(F.count("*").alias("copies"))
+    digests = with_computed_once(candidates, "digest", event_digest())
+    held = digests.select("digest").distinct().withColumn("held", F.lit(True))
+    waiting = landed.groupBy("batch_id", event_digest().alias("digest")).count()
     stored_rows = F.col("stored_rows")
     status = first_label(
         {"all": stored_rows == F.col("row_count"), "none": stored_rows == 0, "some": F.lit(True)}
     )
     return (
-        join_null_safe(waiting, held, EVENT_COLUMNS, "left")
+        waiting.join(held, "digest", "left")
         .groupBy("batch_id")
         .agg(
-            F.sum("copies").alias("row_count"),
-            total(F.when(F.col("held"), F.col("copies"))).alias("stored_rows"),
+            F.sum("count").alias("row_count"),
+            total(F.when(F.col("held"), F.col("count"))).alias("stored_rows"),
         )
         .withColumn("status", status)
     )

@@ -17,8 +17,9 @@ from footfall.functions.times import (
     whole_units_between,
 )
 from footfall.operators.arrivals import arrived_in_time, on_topics
+from footfall.operators.columns import with_computed_once
 from footfall.operators.measures import key_fault
-from footfall.operators.parsing import parse_messages, valid_events, with_computed_once
+from footfall.operators.parsing import parse_messages, valid_events
 from footfall.schemas import DAILY_TRAFFIC, EVENT_COLUMNS, PAYLOAD_FIELDS, SESSION
 from footfall.sources.snapshot import read_messages, read_table
 

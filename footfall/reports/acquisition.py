@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from footfall.functions.logic import rate, total
 from footfall.functions.text import ascii_lower, campaign_of, empty_to_null
 from footfall.functions.urls import url_host, without_query
+from footfall.operators.columns import with_computed_once
 from footfall.operators.measures import countable_events, measure_sums
 from footfall.operators.ranking import top_k, with_share
 from footfall.schemas import DAILY_TRAFFIC, DONATION, SESSION
@@ -49,9 +50,9 @@ def donation_referrers(events: DataFrame, k: int = 5) -> DataFrame:
     """The `k` hosts, other than the page's own, that send each site the most donation clicks."""
     referer_host = F.col("referer_host")
     referred = events.where(F.col("site").isNotNull() & F.col("referer").contains("://"))
+    donations = countable_events(referred, [DONATION])
     hosts = (
-        countable_events(referred, [DONATION])
-        .withColumn("referer_host", url_host(F.col("referer")))
+        with_computed_once(donations, "referer_host", url_host(F.col("referer")))
         .where((referer_host != "") & ~referer_host.eqNullSafe(ascii_lower(F.col("host"))))
         .groupBy("site", "referer_host")
         .agg(total("event_count").alias("donation_count"))

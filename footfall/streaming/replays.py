@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.operators.arrivals import arrived_in_time, day_closes_at
+from footfall.operators.measures import event_digest
 from footfall.operators.parsing import valid_events
 from footfall.schemas import (
     DATE,
@@ -27,15 +28,16 @@ from footfall.streaming.job import Batch, StreamJob, watermark_behind_arrivals
 def first_deliveries(events: DataFrame, expiry: str, also_keep: Column) -> DataFrame:
     """A stream's events without replays, remembered until the watermark passes `expiry`.
 
+    An event is remembered by its digest, which takes a quarter of the space of its columns.
     Sessions, whose repeats all count, and the rows to `also_keep` are told apart by their message
-    id, so they pass without the payloads being parsed in a second branch.
+    id instead, so they pass without the payloads being parsed in a second branch.
     """
     kept = F.col("event").eqNullSafe(SESSION) | also_keep
-    return (
-        events.withColumn("_delivery", F.when(kept, F.col("message_id")))
-        .dropDuplicates([*EVENT_COLUMNS, expiry, "_delivery"])
-        .drop("_delivery")
-    )
+    identity = {
+        "_delivery": F.when(kept, F.col("message_id")),
+        "_digest": F.when(~kept, event_digest()),
+    }
+    return events.withColumns(identity).dropDuplicates([*identity, expiry]).drop(*identity)
 
 
 def first_deliveries_until_closed(

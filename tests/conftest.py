@@ -11,6 +11,8 @@ from pyspark.sql import SparkSession
 
 from footfall.session import SESSION_SETTINGS
 from footfall.sources.warehouse import Warehouse
+from tests.awkward import awkward_tables
+from tests.building import write_snapshot
 
 
 @pytest.fixture(scope="session")
@@ -41,6 +43,19 @@ def data_dir() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
 
 
+@pytest.fixture(scope="session")
+def awkward_snapshot(tmp_path_factory: pytest.TempPathFactory, data_dir: Path) -> str:
+    """The smallest snapshot, with further rows at the edge of every rule."""
+    folder = tmp_path_factory.mktemp("awkward")
+    return write_snapshot(folder, data_dir / "sf0.001", **awkward_tables())
+
+
+@pytest.fixture(scope="session")
+def empty_snapshot(tmp_path_factory: pytest.TempPathFactory) -> str:
+    """A snapshot whose tables have no rows."""
+    return write_snapshot(tmp_path_factory.mktemp("empty"))
+
+
 @pytest.fixture
 def warehouse(spark: SparkSession, tmp_path: Path) -> Warehouse:
     """An empty warehouse, in a folder whose name needs escaping in a URI."""

@@ -14,8 +14,6 @@ from footfall.reports import acquisition, advertising, orders, traffic, trends
 from footfall.reports import sql as reports_sql
 from footfall.streaming import confirmations, daily, ingest, monitoring, replays, windows
 from footfall.streaming import sql as streaming_sql
-from tests.awkward import awkward_tables
-from tests.building import write_snapshot
 from tests.comparing import assert_matches_sql
 
 STATED = {
@@ -91,17 +89,6 @@ STATED = {
 every_query = pytest.mark.parametrize("query", STATED, ids=lambda query: query.__name__)
 
 
-@pytest.fixture(scope="module")
-def awkward_snapshot(tmp_path_factory, data_dir):
-    folder = tmp_path_factory.mktemp("awkward")
-    return write_snapshot(folder, data_dir / "sf0.001", **awkward_tables())
-
-
-@pytest.fixture(scope="module")
-def empty_snapshot(tmp_path_factory):
-    return write_snapshot(tmp_path_factory.mktemp("empty"))
-
-
 @every_query
 def test_on_awkward_tables(spark, awkward_snapshot, query):
     assert_matches_sql(query(spark, awkward_snapshot), STATED[query], awkward_snapshot)

@@ -4,7 +4,12 @@ from functools import reduce
 
 from pyspark.sql import functions as F
 
-from footfall.operators.measures import countable_events, report_rows, rows_and_rejects
+from footfall.operators.measures import (
+    countable_events,
+    event_digest,
+    report_rows,
+    rows_and_rejects,
+)
 from footfall.reports.traffic import recent_traffic
 from footfall.schemas import (
     AD_IMPRESSION,
@@ -15,6 +20,7 @@ from footfall.schemas import (
     SESSION,
 )
 from footfall.sources.snapshot import read_table
+from tests.awkward import awkward_tables
 from tests.building import TODAY, YESTERDAY, bag, day, event, frame
 
 
@@ -37,6 +43,13 @@ def test_the_same_uuid_with_another_field_is_no_replay(spark):
     assert traffic(spark, events, "donation_count") == {3: 1}
 
 
+def test_only_replays_share_a_digest(spark):
+    lookalikes = [{}, {"host": ""}, {"host": "null"}, {"host": "x"}, {"path": "x"}, {"page": 0}]
+    lookalikes += [{"host": "x", "path": "y"}, {"host": 'x","path":"y'}, {"host": "xy"}]
+    events = frame(spark, lookalikes * 2 + awkward_tables()["ui_events"])
+    assert sorted(bag(events.select(event_digest())).values()) == sorted(bag(events).values())
+
+
 def test_a_key_with_one_type_keeps_its_ids_and_has_null_for_the_rest(spark):
     expected = ("7", "3", TODAY, None, None, None, 1, None)
     assert traffic(spark, [event(REGISTRATION), event(AD_IMPRESSION, site="8")]) == {expected: 1}

@@ -134,7 +134,8 @@ def test_replay_state_ends_with_the_day_but_holds_events_dated_ahead(warehouse,
     # Spark's state reader can't open a path with a space in it.
     (tmp_path / "checkpoint").symlink_to(warehouse.path("checkpoints", job.name))
     state = job.spark.read.format("statestore").load(str(tmp_path / "checkpoint"))
-    assert set(bag(state.where("key._delivery IS NULL"), "key.uuid")) == {"ahead", "recent"}
+    remembered_until = bag(state.where("key._delivery IS NULL"), "key.closes_at")
+    assert remembered_until == {instant("2025-01-03"): 1, instant("2024-01-22"): 1}
 
 
 def test_the_live_report_is_current_after_each_batch_and_sets_rejects_aside(warehouse):
