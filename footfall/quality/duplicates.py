@@ -17,7 +17,8 @@ from footfall.sources.snapshot import read_table
 def inflation_by_day(events: DataFrame) -> DataFrame:
     """Rows and counts of each type and date, with and without replays, and the counts' ratio."""
     return (
-        count_copies(events)
+        events.groupBy("event", "event_date", "event_count", event_digest())
+        .agg(F.count("*").alias("copies"))
         .groupBy("event", "event_date")
         .agg(
             F.sum("copies").alias("row_count"),

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from footfall.functions.times import utc_date, whole_units_between
 from footfall.operators.joins import join_null_safe
+from footfall.operators.measures import event_digest
 from footfall.operators.parsing import valid_events
 from footfall.operators.ranking import top_k
 from footfall.schemas import EVENT_COLUMNS
@@ -88,8 +89,9 @@ def sample_by_type(events: DataFrame, size: int = 200, seed: int = 42) -> DataFr
     rows, of_type = events.select(*EVENT_COLUMNS), Window.partitionBy("event")
     events_below = F.sum("count").over(of_type.orderBy("magnitude")) - F.col("count")
     needed = materialize(
-        rows.distinct()
-        .groupBy("event", magnitude)
+        rows.select("event", magnitude, event_digest())
+        .distinct()
+        .groupBy("event", "magnitude")
         .count()
         .withColumns({"type_events": F.sum("count").over(of_type), "below": events_below})
         .where(F.col("below") < size)
