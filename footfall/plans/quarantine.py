@@ -53,9 +53,10 @@ def quarantine_bad_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def recover_quarantined_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The events that a recovery run lands from a snapshot's invalid messages."""
+    """The events that two recovery runs land, once each, from a snapshot's invalid messages."""
     warehouse = open_sandbox(spark)
     quarantine_invalid(warehouse, read_messages(spark, tables_dir))
     recover(warehouse)
+    recover(warehouse)
     landing = warehouse.landing(UI_FEED)
     return landing.read(landing.ready())

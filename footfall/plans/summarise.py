@@ -3,6 +3,8 @@
 A regular run recomputes today and yesterday in full, so events that arrive up to a day late correct
 the stored figures, and running it again changes nothing. Later ones need a refresh while they wait
 in the landing area, or a backfill once they are stored.
+
+`footfall summarise <profile> [--as-of DATE]` runs it and prints how many rows it computed.
 """
 
 from __future__ import annotations

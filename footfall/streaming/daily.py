@@ -79,6 +79,7 @@ class FinalDailyTraffic(StreamJob):
 
     Events that arrive after that time are dropped, wherever the batches happen to be cut, and days
     that are still open have no rows yet. An event dated ahead waits for its day and closes none.
+    Unlike the other live jobs, this one doesn't wait for a lagging partition of the log.
     """
 
     name = "final_daily_traffic"

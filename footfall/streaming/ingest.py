@@ -1,4 +1,8 @@
-"""Ingest: parse the subscribed topics and land each batch for the regroup stage."""
+"""Ingest: parse the subscribed topics and land each batch for the regroup stage.
+
+`footfall ingest <profile>` runs it with the profile's source, consumer group and topics, in batches
+of five minutes unless the profile says otherwise.
+"""
 
 from __future__ import annotations
 
