@@ -1,12 +1,14 @@
 """Standard-conforming JSON parsing on top of `from_json`.
 
 On its own, `from_json` ignores whatever follows the first value, accepts single quotes and NaN,
-and reads the string "3" and the number 3 into the same text. These expressions close those gaps
-without leaving the JVM.
+reads the string "3" and the number 3 into the same text, and turns 1.10 into "1.1". These
+expressions close those gaps without leaving the JVM.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -19,6 +21,12 @@ _STRICT = {
 }
 _STRING_LITERAL = r'(?s)"((?:[^"\\]++|\\.)*+"?)'
 _STRING_TAG = "s"
+_NUMBER = r"-?[0-9][-+.0-9eE]*+"
+_UP_TO_NEXT_NUMBER = rf'(?s)\G((?:[^"0-9-]++|"(?:[^"\\]++|\\.)*+")*+)({_NUMBER})'
+# A value with a fraction or an exponent, or a negative zero. The colons of a time of day don't count.
+_RESPELLED_NUMBER = r"[:,\[](?<![0-9]:)\s*+(?:-0|-?[0-9]++[.eE])"
+# Unicode reserves this character for a program's own use.
+_NUMBER_TAG = "\ufdd0"
 _TYPE_BY_FIRST_CHARACTER = {
     _STRING_TAG: "string",
     "{": "object",
@@ -49,6 +57,32 @@ def single_value(text: Column, value_type: str) -> Column:
     return let(_parse_between("[", text, "]", f"array<{value_type}>"), checked)
 
 
+def with_numbers_as_written(parsed: Column, text: Column, fields: Sequence[str]) -> Column:
+    """The object `parsed` from `text`, with the numbers in its text `fields` spelled as in `text`.
+
+    The few texts with a number that the parser may have respelled are read again with all numbers
+    in quotes. A field that then differs held a number, at its top or further in.
+    """
+    quoted = F.regexp_replace(text, _UP_TO_NEXT_NUMBER, f'$1"{_NUMBER_TAG}$2"')
+    reread = F.from_json(quoted, ", ".join(f"`{name}` string" for name in fields), _STRICT)
+    tagged = rf'\A{_NUMBER_TAG}|"{_NUMBER_TAG}({_NUMBER})"'
+
+    def restored(plain: Column, exact: Column) -> Column:
+        result = plain
+        for name in fields:
+            written = F.when(exact[name] != plain[name], F.regexp_replace(exact[name], tagged, "$1"))
+            result = result.withField(name, written.otherwise(plain[name]))
+        return result
+
+    return let(
+        parsed,
+        lambda plain: F.when(
+            plain.isNotNull() & text.rlike(_RESPELLED_NUMBER),
+            let(reread, lambda exact: restored(plain, exact)),
+        ).otherwise(plain),
+    )
+
+
 def members(text: Column) -> Column:
     """The top-level (key, value) pairs of a JSON object, in order; null for any other text.
 

@@ -21,6 +21,7 @@ from footfall.functions.strict_json import (
     single_value,
     token_integer,
     token_string,
+    with_numbers_as_written,
 )
 from footfall.functions.text import as_id
 from footfall.functions.times import utc_date
@@ -72,7 +73,8 @@ def _declared_fields() -> Column:
             sound.append(value.isNull() | F.is_variant_null(value) | integer.isNotNull())
         return F.when(all_of(sound), converted)
 
-    return F.coalesce(parsed("int"), let(parsed("variant"), with_integers))
+    fields = F.coalesce(parsed("int"), let(parsed("variant"), with_integers))
+    return with_numbers_as_written(fields, F.col("payload"), _TEXT_COLUMNS)
 
 
 def parse_messages(messages: DataFrame) -> DataFrame:
@@ -140,7 +142,8 @@ def repair_rejects(rejects: DataFrame) -> DataFrame:
     Adds the 17 event columns and `repaired`, which is true where no other fault is left.
     """
     opened, tokens = _with_tokens(rejects)
-    texts = _payload_object(dict.fromkeys(_TEXT_COLUMNS, "string"))
+    plain_texts = _payload_object(dict.fromkeys(_TEXT_COLUMNS, "string"))
+    texts = with_numbers_as_written(plain_texts, F.col("payload"), _TEXT_COLUMNS)
 
     columns = {name: F.col(f"_texts.{name}") for name in _TEXT_COLUMNS}
     for name in _INTEGER_COLUMNS:

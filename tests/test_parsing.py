@@ -111,3 +111,16 @@ def test_repair_forgives_only_quoted_digits_and_epoch_milliseconds(spark):
         (3, TODAY): 1,
     }
     assert set(bag(judged.where(~F.col("repaired")), "payload")) == set(hopeless)
+
+
+def test_numbers_in_text_fields_stay_as_they_were_written(spark):
+    literals = ["1.10", "1e3", "-0", "12345678.5", "1e999", "7", '[1.0,"2.50",{"a":-0}]']
+    sent = {literal: literal for literal in literals} | {'"a:1.10\\" 5"': 'a:1.10" 5'}
+
+    def messages(count):
+        texts = [f'{{"site" : {text}, "x": 0.50, "count": {count}, "code":{text}}}' for text in sent]
+        return frame(spark, map(message, texts), MESSAGE_SCHEMA)
+
+    expected = {(text, text, 2): 1 for text in sent.values()}
+    assert bag(valid_events(messages("2")), "site", "code", "event_count") == expected
+    assert bag(repair_rejects(messages('"2"')), "site", "code", "event_count") == expected
