@@ -1,15 +1,19 @@
 """Finding scripted bursts of donation clicks.
 
-A channel is a site with a referring host and a campaign code. Its normal clicking is learned from
-its own clicks at other times, backed by the site's other channels where it has few, and follows the
-network's rhythm through the day. A burst is then weighed under two explanations: normal clicking,
-or a script on top of it.
+A channel is a site with a referring host and a campaign code. A script may change its code or its
+host with every click, so a site's clicks are also taken by host alone and by code alone. In each of
+these series, a burst is a run of busy time slots, however long. Normal clicking is learned from the
+series' clicks outside the burst, backed by the site's other series, and follows the network's rhythm
+through the day. The burst is then weighed under two explanations: normal clicking, or a script.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 import math
+import sys
+from itertools import accumulate
+from operator import mul
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -24,9 +28,13 @@ from footfall.scratch import materialize
 from footfall.sources.snapshot import read_messages
 
 _CHANNEL = ["site", "referer_host", "code"]
+_SCOPES = {"channel": _CHANNEL, "host": ["site", "referer_host"], "code": ["site", "code"]}
+_SERIES = ["scope", *_CHANNEL]
 _SLOT = dt.timedelta(minutes=5)
 _SLOTS_PER_HOUR = dt.timedelta(hours=1) // _SLOT
-_SLOTS_PER_BURST = 3
+_SLOTS_PER_DAY = 24 * _SLOTS_PER_HOUR
+# A burst goes on over this many quiet slots.
+_MAX_PAUSE = 1
 # What is assumed of scripts: how many bursts are theirs, and how many clicks such a burst has.
 _SCRIPTED_SHARE = 0.003
 _SCRIPTED_CLICKS = 20
@@ -51,20 +59,54 @@ def _clicks_per_slot(messages: DataFrame) -> DataFrame:
     )
 
 
-def _share_of_slot(slots: DataFrame) -> Column:
-    """The share of a channel's clicks that a slot gets by its hour of the day.
+def _in_series(slots: DataFrame) -> DataFrame:
+    """The slots of each series, with the least and the greatest hash of the channels in them."""
+    scopes = [
+        F.struct(
+            F.lit(scope).alias("scope"),
+            *[F.when(F.lit(name in keys), F.col(name)).alias(name) for name in _CHANNEL],
+        )
+        for scope, keys in _SCOPES.items()
+    ]
+    channel = F.xxhash64(F.to_json(F.struct(*_CHANNEL)))
+    figures = ["slot", "n", "first", "last", channel.alias("low"), channel.alias("high")]
+    return slots.select(F.inline(F.array(*scopes)), *figures).groupBy(*_SERIES, "slot").agg(*_sums())
+
+
+def _sums() -> list[Column]:
+    merges = {"n": F.sum, "first": F.min, "last": F.max, "low": F.min, "high": F.max}
+    return [merge(name).alias(name) for name, merge in merges.items()]
+
 
-    It is learned from how many channels are active, which a script hardly changes.
+def _rhythm(slots: DataFrame) -> tuple[list[float], int]:
+    """The share of all clicks that a day has had before each of its slots, and the slots observed.
+
+    It is learned from how many sites are active at each hour, which a script hardly changes.
     """
     hour = F.floor(F.col("slot") / _SLOTS_PER_HOUR)
-    hour_of_day = F.pmod(hour, F.lit(24)).cast("int")
-    seen = slots.groupBy(hour_of_day).agg(F.count("*"), F.count_distinct(hour)).collect()
-    activity = [1] * 24
-    for place, active_channels, _ in seen:
-        activity[place] += active_channels
-    days = max((days_seen for _, _, days_seen in seen), default=1)
-    shares = [each / sum(activity) / days / _SLOTS_PER_HOUR for each in activity]
-    return F.get(F.lit(shares), hour_of_day)
+    active = slots.select("site", "slot").distinct().groupBy(F.pmod(hour, F.lit(24)))
+    activity, hours = [1] * 24, [0] * 24
+    for place, active_sites, days in active.agg(F.count("*"), F.count_distinct(hour)).collect():
+        activity[place], hours[place] = active_sites / days + 1, days
+    whole = sum(map(mul, activity, hours)) * _SLOTS_PER_HOUR or 1
+    shares = (each / whole for each in activity for _ in range(_SLOTS_PER_HOUR))
+    return list(accumulate(shares, initial=0.0)), sum(hours) * _SLOTS_PER_HOUR
+
+
+def _bursts(series: DataFrame, slots_observed: int) -> DataFrame:
+    """The runs of slots in which a series has more than its median clicks, which are mostly none."""
+    whole = Window.partitionBy(*_SERIES)
+    by_clicks = whole.orderBy(F.desc("n")).rowsBetween(-sys.maxsize, sys.maxsize)
+    median = F.zeroifnull(F.nth_value("n", slots_observed // 2 + 1).over(by_clicks))
+    pause = F.col("slot") - F.lag("slot").over(whole.orderBy("slot")) - 1
+    return (
+        series.withColumns({"median": median, "series_clicks": F.sum("n").over(whole)})
+        .where(F.col("n") > F.col("median"))
+        .withColumn("opens", pause > _MAX_PAUSE)
+        .withColumn("burst", F.count_if("opens").over(whole.orderBy("slot")))
+        .groupBy(*_SERIES, "series_clicks", "burst")
+        .agg(*_sums(), F.min("slot").alias("first_slot"), F.max("slot").alias("last_slot"))
+    )
 
 
 def _log_chance(clicks: Column, mean: Column) -> Column:
@@ -75,38 +117,32 @@ def _log_chance(clicks: Column, mean: Column) -> Column:
 def scored_bursts(messages: DataFrame, min_clicks: int = 2) -> DataFrame:
     """Every burst of at least `min_clicks`, its `expected_clicks` and its `scripted_probability`.
 
-    A burst is the quarter of an hour around a slot in which a channel's clicks peak. Windows run
-    over a channel's slots, of which there are at most 288 a day however busy it is.
+    Its `scope` is the kind of its series. One by host or by code alone is listed only if it spans
+    several channels. Windows run over a series' slots, at most 288 a day however busy it is.
     """
     slots = materialize(_clicks_per_slot(messages))
+    series = materialize(_in_series(slots))
+    shares, slots_observed = _rhythm(slots)
     sites = (
-        slots.groupBy(*_CHANNEL)
+        series.groupBy(*_SERIES)
         .agg(F.sum("n").alias("n"))
-        .groupBy("site")
-        .agg(F.sum("n").alias("site_clicks"), F.count("*").alias("site_channels"))
+        .groupBy("scope", "site")
+        .agg(F.sum("n").alias("site_clicks"), F.count("*").alias("site_series"))
     )
-    channel = Window.partitionBy(*_CHANNEL)
-    burst = channel.orderBy("slot").rangeBetween(-1, 1)
-
-    def clicks_in(first_slot: int, last_slot: int) -> Column:
-        within = channel.orderBy("slot").rangeBetween(first_slot, last_slot)
-        return F.coalesce(F.sum("n").over(within), F.lit(0))
-
-    bursts = slots.withColumns(
-        {
-            "is_peak": (F.col("n") > clicks_in(-1, -1)) & (F.col("n") >= clicks_in(1, 1)),
-            "clicks": clicks_in(-1, 1),
-            "burst_start": F.min("first").over(burst),
-            "burst_end": F.max("last").over(burst),
-            "clicks_around": clicks_in(-_SLOTS_PER_HOUR, _SLOTS_PER_HOUR),
-            "channel_clicks": F.sum("n").over(channel),
-        }
-    ).where(F.col("is_peak") & (F.col("clicks") >= min_clicks))
-
-    # The hours around a burst are left out of its baseline, lest a script vouch for itself.
-    own = F.col("channel_clicks") - F.col("clicks_around")
-    other_channels = (F.col("site_clicks") - F.col("channel_clicks") + 1) / F.col("site_channels")
-    normal = (own + other_channels / (1 + own)) * _share_of_slot(slots) * _SLOTS_PER_BURST
+    is_new = (F.col("scope") == "channel") | (F.col("low") != F.col("high"))
+    bursts = _bursts(series, slots_observed).where(is_new & (F.col("n") >= min_clicks))
+    bursts = bursts.withColumnsRenamed({"n": "clicks", "first": "burst_start", "last": "burst_end"})
+
+    def share_before(slot: Column) -> Column:
+        in_day = F.get(F.lit(shares), F.pmod(slot, _SLOTS_PER_DAY).cast("int"))
+        return F.floor(slot / _SLOTS_PER_DAY) * shares[-1] + in_day
+
+    # The whole burst is left out of its baseline, lest a script vouch for itself. The site's other
+    # series give the prior, which weighs as much as one click.
+    inside = share_before(F.col("last_slot") + 2) - share_before(F.col("first_slot") - 1)
+    usual = (F.col("site_clicks") - F.col("series_clicks") + 1) / F.col("site_series")
+    outside = F.greatest(1 - inside, F.lit(0)) + 1 / usual
+    normal = (F.col("series_clicks") - F.col("clicks") + 1) / outside * inside
     clicks, expected = F.col("clicks"), F.col("expected_clicks")
     log_odds = (
         math.log(_SCRIPTED_SHARE / (1 - _SCRIPTED_SHARE))
@@ -114,8 +150,8 @@ def scored_bursts(messages: DataFrame, min_clicks: int = 2) -> DataFrame:
         - _log_chance(clicks, expected)
     )
     return (
-        join_totals(bursts, sites, ["site"])
-        .select(*_CHANNEL, "burst_start", "burst_end", "clicks", normal.alias("expected_clicks"))
+        join_totals(bursts, sites, ["scope", "site"])
+        .select(*_SERIES, "burst_start", "burst_end", "clicks", normal.alias("expected_clicks"))
         .withColumn("scripted_probability", 1 / (1 + F.exp(-log_odds)))
     )
 

@@ -169,22 +169,37 @@ def test_segments_of_fewer_different_sites_than_segments(spark):
     assert sites.site_segments(frame(spark, [], DAILY_TRAFFIC.schema)).dtypes == found.dtypes
 
 
-def test_a_script_stands_out_but_a_busy_channel_and_replays_do_not(spark):
-    chance, start = random.Random(7), instant("2024-01-27")
+def click(second, **fields):
+    sent = (instant("2024-01-27") + dt.timedelta(seconds=second)).strftime("%Y-%m-%dT%H:%M:%S")
+    return message(payload(DONATION, timestamp=f"{sent}Z", **fields), sent)
 
-    def click(second, **fields):
-        sent = (start + dt.timedelta(seconds=second)).strftime("%Y-%m-%dT%H:%M:%S")
-        return message(payload(DONATION, timestamp=f"{sent}Z", **fields), sent)
 
-    three_days, busy = 3 * 86_400, "https://busy.test/"
+def bursts_among_honest_clicks(spark, scripted):
+    chance, three_days, busy = random.Random(7), 3 * 86_400, "https://busy.test/"
     clicks = [click(chance.randrange(three_days), referer=busy) for _ in range(6_000)]
     clicks += [click(chance.randrange(three_days), site=8, code=n % 9) for n in range(60)]
     clicks += [click(50_000, site=8, referer="https://replayed.test/")] * 30
-    clicks += [click(90_200 + 15 * n, site=8, referer="http://script.test/") for n in range(12)]
     clicks += [message(None), click(0, site=None), message(payload(DONATION, timestamp=None))]
+    return abuse.scored_bursts(frame(spark, clicks + scripted, MESSAGE_SCHEMA)).collect()
+
 
-    bursts = abuse.scored_bursts(frame(spark, clicks, MESSAGE_SCHEMA)).collect()
+def test_a_script_stands_out_but_a_busy_channel_and_replays_do_not(spark):
+    script = [click(90_200 + 15 * n, site=8, referer="http://script.test/") for n in range(12)]
+    bursts = bursts_among_honest_clicks(spark, script)
     (flagged,) = [row for row in bursts if row.scripted_probability > 0.5]
     assert (flagged.referer_host, flagged.clicks) == ("script.test", 12)
     assert flagged.burst_end - flagged.burst_start == dt.timedelta(seconds=165)
     assert max(row.clicks for row in bursts) > 2 * flagged.clicks
+
+
+def test_long_scripts_and_those_that_change_code_or_host_are_caught_whole(spark):
+    long = [click(90_000 + 15 * n, referer="http://long.test/", code="l") for n in range(2_880)]
+    codes = [click(200_100 + n, referer="http://codes.test/", code=n) for n in range(300)]
+    hosts = [click(20_000 + n, site=8, referer=f"http://{n}.test/", code="h") for n in range(100)]
+    bursts = bursts_among_honest_clicks(spark, long + codes + hosts)
+    flagged = [row for row in bursts if row.scripted_probability > 0.5]
+    assert {(row.scope, row.referer_host, row.code, row.clicks) for row in flagged} == {
+        ("channel", "long.test", "l", 2_880),
+        ("host", "codes.test", None, 300),
+        ("code", None, "h", 100),
+    }
