@@ -15,12 +15,9 @@ from pyspark.sql import functions as F
 from footfall.functions.logic import total
 from footfall.graph.routing import links_at
 from footfall.operators.joins import join_totals, stack
-from footfall.schemas import INT, LONG, struct_of
-from footfall.scratch import Iterates, materialize, scratch_folder, write_observed
-from footfall.sources.files import read_parquet
+from footfall.scratch import Iterates, materialize
 
 _MOVES_PER_STATE = 5
-_REACHED_SCHEMA = struct_of(id=LONG, origin=LONG, depth=INT)
 
 
 def number_nodes(nodes: DataFrame, name: str) -> DataFrame:
@@ -71,24 +68,25 @@ def page_rank(nodes: DataFrame, links: DataFrame, iterations: int, damping: floa
 def nearest_origins(origins: DataFrame, links: DataFrame) -> DataFrame:
     """Every node that links lead to from any origin: its `depth` and its nearest `origin`.
 
-    Among equally near origins the least id wins. Each level of the search is written once.
+    Among equally near origins the least id wins. The search takes several hops from its frontier in
+    one plan, and then merges what they found into the nodes reached before.
     """
-    spark = origins.sparkSession
-    levels = scratch_folder(spark, "levels")
-    frontier = origins.select("id", F.col("id").alias("origin"))
+    states = Iterates(origins.sparkSession)
+    reached = origins.select("id", F.col("id").alias("origin"), F.lit(0).alias("depth"))
+    nearest = F.min(F.struct("depth", "origin")).alias("nearest")
     with links_at(links, "source") as links_from:
-        for depth in count():
-            level, found = write_observed(frontier, f"{levels}/depth={depth}", nodes=F.count("*"))
-            reached = read_parquet(spark, [levels], _REACHED_SCHEMA)
-            if not found["nodes"]:
-                break
-            frontier = (
-                links_from(level)
-                .groupBy(F.col("target").alias("id"))
-                .agg(F.min("origin").alias("origin"))
-                .join(reached, "id", "left_anti")
+        for start in count(0, _MOVES_PER_STATE):
+            level, levels = reached.where(F.col("depth") == start), [reached]
+            for depth in range(start + 1, start + _MOVES_PER_STATE + 1):
+                onward = links_from(level.drop("depth")).groupBy(F.col("target").alias("id"))
+                level = onward.agg(F.min("origin").alias("origin"), F.lit(depth).alias("depth"))
+                levels.append(level)
+            merged = stack(levels).groupBy("id").agg(nearest)
+            reached, found = states.advance(
+                merged.select("id", "nearest.origin", "nearest.depth"), deepest=F.max("depth")
             )
-    return reached
+            if found["deepest"] != depth:
+                return reached
 
 
 def component_roots(links: DataFrame) -> DataFrame:

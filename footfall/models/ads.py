@@ -104,8 +104,10 @@ def _best_unseen(seen: DataFrame, group: list[str], offers: DataFrame, k: int) -
     those ranks rather than to every offer.
     """
     offered_by = [key for key in group if key in offers.columns]
-    band = F.floor(-1_000 * F.log("predicted_rate"))
-    ranked = ranked_in_bands(offers, offered_by, band, [F.desc("predicted_rate"), "ad_id"])
+    # All ads without evidence share one rate, so equal rates are split by ranges of ids.
+    nearly_equal = F.floor(-1_000 * F.log("predicted_rate"))
+    equal = F.struct(-F.col("predicted_rate"), F.shiftright("ad_id", 12))
+    ranked = ranked_in_bands(offers, offered_by, [nearly_equal, equal], ["ad_id"])
     needed = (
         seen.groupBy(*group)
         .count()

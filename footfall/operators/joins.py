@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from footfall.functions.logic import all_of
 from footfall.scratch import materialize_counted
+from footfall.session import SPLIT_HOT_KEYS
 
 # At eight bytes each, this many keys make a hash table of some tens of megabytes.
 MAX_BROADCAST_KEYS = 2_000_000
@@ -30,8 +31,12 @@ def join_totals(
     """An inner or left join of rows to an aggregate by `keys`, in which a hot key can be split.
 
     Adaptive execution splits a join only if both sides come straight from a shuffle. An aggregate
-    is partitioned by its keys already and would get none, so it is spread out first.
+    is partitioned by its keys already and would get none, so it is spread out first. Unless the
+    session says otherwise, it is also told to split hot keys where that costs a further shuffle.
     """
+    conf = rows.sparkSession.conf
+    if conf.get(SPLIT_HOT_KEYS, None) is None:
+        conf.set(SPLIT_HOT_KEYS, "true")
     return rows.join(totals.hint("rebalance"), list(keys), how)
 
 

@@ -37,21 +37,21 @@ def with_share(
 
 
 def ranked_in_bands(
-    frame: DataFrame, group: Sequence[str], band: Column, order: Sequence[Column | str]
+    frame: DataFrame, group: Sequence[str], bands: Sequence[Column], order: Sequence[Column | str]
 ) -> DataFrame:
-    """Number all rows of each group from 1 in `rank`, by `band` and then by `order`.
+    """Number all rows of each group from 1 in `rank`, by ever finer `bands` and then by `order`.
 
-    Each band is sorted on its own and offset by the sizes of those before it, so a group is spread
-    over as many tasks as it has bands. Their number should be bounded.
+    Each finest band is sorted on its own and offset by the sizes of those before it, so a group is
+    spread over many tasks. The number of bands within any one should be bounded.
     """
-    banded, keys = frame.withColumn("_band", band), [*group, "_band"]
-    up_to_band = Window.partitionBy(*group).orderBy("_band")
-    offsets = banded.groupBy(*keys).agg(
-        (F.sum(F.count("*")).over(up_to_band) - F.count("*")).alias("_offset")
-    )
-    in_band = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
-    return (
-        join_null_safe(banded.withColumn("rank", in_band), offsets, keys)
-        .withColumn("rank", F.col("_offset") + F.col("rank"))
-        .drop("_band", "_offset")
-    )
+    names = [f"_band_{level}" for level in range(len(bands))]
+    banded = frame.withColumns(dict(zip(names, bands)))
+    in_band = F.row_number().over(Window.partitionBy(*group, *names).orderBy(*order))
+    ranked, keys = banded.withColumn("rank", in_band), list(group)
+    for name in names:
+        up_to_band = F.sum(F.count("*")).over(Window.partitionBy(*keys).orderBy(name))
+        keys.append(name)
+        offsets = banded.groupBy(*keys).agg((up_to_band - F.count("*")).alias("_offset"))
+        ranked = join_null_safe(ranked, offsets, keys)
+        ranked = ranked.withColumn("rank", F.col("_offset") + F.col("rank")).drop("_offset")
+    return ranked.drop(*names)

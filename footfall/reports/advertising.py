@@ -12,6 +12,7 @@ from footfall.operators.joins import stack
 from footfall.operators.measures import one_row_per_key
 from footfall.operators.ranking import with_share
 from footfall.schemas import DAILY_AD_ROTATION, DAILY_TRAFFIC, REPORTS
+from footfall.scratch import materialize
 from footfall.sources.snapshot import read_table
 
 # The measures that the overview takes from each report, with the names they get there.
@@ -40,7 +41,7 @@ def rotation_shares(daily_ad_rotation: DataFrame) -> DataFrame:
             rate(F.sum("click_count"), F.sum(measured_impressions)).alias("click_rate"),
         )
     )
-    return with_share(ads, placement, "impressions", "impression_share").select(
+    return with_share(materialize(ads), placement, "impressions", "impression_share").select(
         *placement, "ad_id", "impressions", "impression_share", "click_total", "click_rate"
     )
 

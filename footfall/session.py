@@ -13,10 +13,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 Result = TypeVar("Result")
 
+SPLIT_HOT_KEYS = "spark.sql.adaptive.forceOptimizeSkewedJoin"
+
 SESSION_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    SPLIT_HOT_KEYS: "true",
     # These two let successive batches and iterations reuse the code that Spark has compiled.
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "2000",
