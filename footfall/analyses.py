@@ -22,10 +22,14 @@ ANALYSES: dict[str, Callable[[Period], DataFrame]] = {
         data.events, data.traffic, data.last
     ),
     "site_conversion_funnel": lambda data: traffic.weekly_funnel(data.events),
-    "monthly_traffic_totals": lambda data: trends.monthly_totals(data.traffic),
-    "traffic_weekly_trend": lambda data: trends.weekly_trend(data.traffic),
+    "monthly_traffic_totals": lambda data: trends.monthly_totals(data.in_whole_months().traffic),
+    "traffic_weekly_trend": lambda data: data.looking_back(
+        trends.LOOK_BACK_DAYS, lambda longer: trends.weekly_trend(longer.traffic)
+    ),
     "top_sites_by_donations": lambda data: trends.leading_sites(data.traffic),
-    "traffic_anomalies": lambda data: trends.anomalous_days(data.traffic),
+    "traffic_anomalies": lambda data: data.looking_back(
+        trends.LOOK_BACK_DAYS, lambda longer: trends.anomalous_days(longer.traffic)
+    ),
     "campaign_code_performance": lambda data: acquisition.campaign_totals(data.events),
     "traffic_source_mix": lambda data: acquisition.source_mix(data.events),
     "top_donation_referrers": lambda data: acquisition.donation_referrers(data.events),
@@ -41,7 +45,7 @@ ANALYSES: dict[str, Callable[[Period], DataFrame]] = {
     "order_corrections": lambda data: orders.corrected_orders(data.order_deliveries),
     # Audits
     "partition_coverage": lambda data: store.coverage(
-        data.warehouse.event_store, data.first, data.last
+        data.warehouse.event_store, data.first or data.last - store.COVERAGE_SPAN, data.last
     ),
     "unreported_events_audit": lambda data: store.reportability(data.all_events, data.last),
     "field_completeness": lambda data: store.field_profile(data.events),
@@ -56,12 +60,14 @@ ANALYSES: dict[str, Callable[[Period], DataFrame]] = {
     "late_arrival_profile": lambda data: messages.arrival_lags(data.messages),
     "message_fate_audit": lambda data: messages.message_fates(data.messages),
     "redelivery_spans": lambda data: messages.redeliveries(data.messages),
-    "arrival_gaps": lambda data: messages.silences(data.messages),
-    "message_schema_drift": lambda data: messages.fields_sent(data.messages),
+    "arrival_gaps": lambda data: messages.silences(data.log),
+    "message_schema_drift": lambda data: messages.fields_sent(data.log),
     "reconcile_daily_traffic": lambda data: figures.report_differences(
-        data.events, data.traffic, data.first, data.last
+        data.events, data.traffic, data.first or data.last.replace(day=1), data.last
+    ),
+    "report_gaps": lambda data: figures.missing_days(
+        data.traffic, data.events, data.first, data.last
     ),
-    "report_gaps": lambda data: figures.missing_days(data.traffic, data.events),
     "reconcile_ad_reports": lambda data: figures.ad_report_differences(
         data.report(DAILY_AD_TRAFFIC), data.rotation
     ),
@@ -76,7 +82,7 @@ ANALYSES: dict[str, Callable[[Period], DataFrame]] = {
     "approx_rolling_pages": lambda data: cardinality.rolling_page_estimates(
         cardinality.page_sketches(data.warehouse).read()
     ),
-    "approx_delay_quantiles": lambda data: distributions.delay_quantiles(data.messages),
+    "approx_delay_quantiles": lambda data: distributions.delay_quantiles(data.log),
     "approx_heavy_referers": lambda data: distributions.heavy_referers(data.events),
     "sample_events_by_type": lambda data: distributions.sample_by_type(data.events),
     "approx_replay_screen": lambda data: membership.screen_uuids(

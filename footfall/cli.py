@@ -8,9 +8,11 @@ import logging
 from collections.abc import Callable, Sequence
 
 from footfall.analyses import ANALYSES
-from footfall.functions.times import date_range, today
+from footfall.functions.times import today
+from footfall.plans.corrections import restore_lost_events, retract
 from footfall.plans.cycle import run_cycle
 from footfall.plans.dumps import import_dumps, import_parquet
+from footfall.plans.order_table import upsert_orders
 from footfall.plans.quarantine import recover
 from footfall.plans.regroup import regroup_feeds
 from footfall.plans.report_upkeep import write_repaired_report
@@ -27,7 +29,6 @@ from footfall.sources.warehouse import Warehouse
 from footfall.streaming.confirmations import ConfirmationMatch
 from footfall.streaming.daily import FinalDailyTraffic, LiveDailyTraffic, SessionsVsBaseline
 from footfall.streaming.ingest import Ingest
-from footfall.streaming.job import RunningTotals
 from footfall.streaming.monitoring import BatchHeads, IngestHealth
 from footfall.streaming.replays import DropReplays
 from footfall.streaming.windows import ActivitySpells, FiveMinuteTraffic, SlidingDonations
@@ -46,7 +47,6 @@ _LIVE_JOBS = {
         IngestHealth,
     )
 }
-_RUNNING_TOTALS = [name for name, job in _LIVE_JOBS.items() if issubclass(job, RunningTotals)]
 
 _ARGUMENTS = {
     "profile": {"help": "the name of the deployment's profile"},
@@ -64,10 +64,10 @@ _ARGUMENTS = {
         "help": "one of %(choices)s; default: %(default)s",
     },
     "--database": {"action": "store_true", "help": "use the database's report, not Parquet"},
-    "--days": {"type": int, "default": 60, "help": "days to cover up to today; default: 60"},
+    "--days": {"type": int, "help": "days to cover up to today; default: everything"},
     "--output": {"metavar": "FOLDER", "help": "a new Parquet folder for the whole result"},
     "job": {"choices": _LIVE_JOBS},
-    "totals": {"choices": _RUNNING_TOTALS},
+    "namespace": {"help": "the namespace whose events should never have counted"},
     "analysis": {"choices": ANALYSES, "metavar": "analysis", "help": "one of %(choices)s"},
     "first": {"type": dt.date.fromisoformat, "help": "the first date"},
     "last": {"type": dt.date.fromisoformat, "help": "the last date"},
@@ -81,7 +81,8 @@ def _reports(options: argparse.Namespace) -> list[Report]:
 
 def _period(warehouse: Warehouse, options: argparse.Namespace) -> Period:
     last = options.as_of or today()
-    return Period(warehouse, last - dt.timedelta(days=options.days - 1), last)
+    first = None if options.days is None else last - dt.timedelta(days=options.days - 1)
+    return Period(warehouse, first, last)
 
 
 def _ingest(warehouse: Warehouse, options: argparse.Namespace) -> None:
@@ -100,9 +101,8 @@ def _live(warehouse: Warehouse, options: argparse.Namespace) -> None:
 
 
 def _fold(warehouse: Warehouse, options: argparse.Namespace) -> None:
-    """Shrink a live aggregation's log of changes to its current rows."""
-    period = _period(warehouse, options)
-    _LIVE_JOBS[options.totals](warehouse).fold(date_range(period.first, period.last))
+    """Merge what the batches of a live job have added to its tables."""
+    _LIVE_JOBS[options.job](warehouse).fold(_period(warehouse, options).dates)
 
 
 def _regroup(warehouse: Warehouse, options: argparse.Namespace) -> None:
@@ -163,6 +163,27 @@ def _compact(warehouse: Warehouse, options: argparse.Namespace) -> None:
     print(f"replaced {compact(warehouse.event_store)} files")
 
 
+def _restore(warehouse: Warehouse, options: argparse.Namespace) -> None:
+    """Put back from the archive the events that the store has lost."""
+    restore_lost_events(warehouse)
+
+
+def _retract(warehouse: Warehouse, options: argparse.Namespace) -> None:
+    """Take a namespace's events out of the store, and correct the daily traffic report."""
+    print(f"rewrote {retract(warehouse, options.namespace)} partitions")
+
+
+def _upsert_orders(warehouse: Warehouse, options: argparse.Namespace) -> None:
+    """Write each archived order's latest delivery to the database."""
+    print(f"orders: {upsert_orders(warehouse, _period(warehouse, options).landed_orders)} rows")
+
+
+def _retired(warehouse: Warehouse, options: argparse.Namespace) -> None:
+    """List the folders of replaced files, which a retention policy may remove at any time."""
+    for folder in warehouse.retired_folders():
+        print(folder)
+
+
 def _deduplicate(warehouse: Warehouse, options: argparse.Namespace) -> None:
     """Write a copy of the event store without replays."""
     print(write_deduplicated_store(warehouse, warehouse.event_store.read()).path)
@@ -170,13 +191,13 @@ def _deduplicate(warehouse: Warehouse, options: argparse.Namespace) -> None:
 
 def _publish_types(warehouse: Warehouse, options: argparse.Namespace) -> None:
     """Write a narrow table for each declared event type."""
-    publish_typed_tables(warehouse, warehouse.event_store.read())
+    publish_typed_tables(warehouse, dates=_period(warehouse, options).dates)
 
 
 def _sketch(warehouse: Warehouse, options: argparse.Namespace) -> None:
     """Store the daily sketches of the pages served, and the filter of all stored uuids."""
     period = _period(warehouse, options)
-    write_page_sketches(warehouse, period.events, date_range(period.first, period.last))
+    write_page_sketches(warehouse, period.events, period.dates)
     write_uuid_filter(warehouse, period.all_events)
 
 
@@ -205,7 +226,7 @@ def _parser() -> argparse.ArgumentParser:
     add("cycle", _cycle, "--as-of", "--database")
     add("preview", _preview, "--drain")
     add("live", _live, "job", "--drain")
-    add("fold", _fold, "totals", "--as-of", "--days")
+    add("fold", _fold, "job", "--as-of", "--days")
     add("refresh", _refresh, "--report", "--database")
     add("backfill", _backfill, "first", "last", "--report", "--database")
     add("repair", _repair, "--report", "--database")
@@ -213,8 +234,12 @@ def _parser() -> argparse.ArgumentParser:
     add("import-dumps", _import_dumps, "folders")
     add("import-parquet", _import_parquet, "folders")
     add("compact", _compact)
+    add("restore", _restore)
+    add("retract", _retract, "namespace")
+    add("upsert-orders", _upsert_orders, "--as-of", "--days")
+    add("retired", _retired)
     add("deduplicate", _deduplicate)
-    add("publish-types", _publish_types)
+    add("publish-types", _publish_types, "--as-of", "--days")
     add("sketch", _sketch, "--as-of", "--days")
     add("analyse", _analyse, "analysis", "--as-of", "--days", "--output")
     return parser

@@ -18,10 +18,12 @@ from footfall.operators.joins import join_null_safe, prefilter
 from footfall.schemas import DAILY_TRAFFIC, EVENT_COLUMNS, SESSION, Report
 from footfall.session import cached
 
+_EXACT_TIMES = {"timeZone": "UTC", "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
 
-def event_digest() -> Column:
-    """The SHA-256 of an event's 17 columns: a narrow stand-in that only its replays share."""
-    return F.unhex(F.sha2(F.to_json(F.struct(*EVENT_COLUMNS)), 256))
+
+def event_digest(columns: Sequence[str] = EVENT_COLUMNS) -> Column:
+    """The SHA-256 of an event's columns: a narrow stand-in that only its replays share."""
+    return F.unhex(F.sha2(F.to_json(F.struct(*columns), _EXACT_TIMES), 256))
 
 
 def count_copies(events: DataFrame) -> DataFrame:
@@ -98,18 +100,28 @@ def report_rows(events: DataFrame, report: Report) -> DataFrame:
     return sum_measures(keyed, named_keys(report), report.measures)
 
 
-def touched_rows(stored_events: DataFrame, new_events: DataFrame, report: Report) -> DataFrame:
-    """The rows of a report that new events touch, however late, computed from all their events."""
-    touched = (
-        new_events.where(F.col("event").isin(report.event_types))
+def touched_keys(events: DataFrame, report: Report) -> DataFrame:
+    """The keys of a report that the events feed."""
+    return (
+        events.where(F.col("event").isin(report.event_types))
         .withColumns(report_keys(report))
         .where(none_null(report.required_keys))
         .select(*report.keys)
         .distinct()
     )
-    candidates = prefilter(stored_events.withColumns(report_keys(report)), touched, report.keys)
-    events = candidates.select(*EVENT_COLUMNS).unionByName(new_events.select(*EVENT_COLUMNS))
-    return join_null_safe(report_rows(events, report), touched, report.keys, "left_semi")
+
+
+def recomputed_rows(events: DataFrame, keys: DataFrame, report: Report) -> DataFrame:
+    """The rows of those of the given keys that have events."""
+    candidates = prefilter(events.withColumns(report_keys(report)), keys, report.keys)
+    rows = report_rows(candidates.select(*EVENT_COLUMNS), report)
+    return join_null_safe(rows, keys, report.keys, "left_semi")
+
+
+def touched_rows(stored_events: DataFrame, new_events: DataFrame, report: Report) -> DataFrame:
+    """The rows of a report that new events touch, however late, computed from all their events."""
+    events = stored_events.select(*EVENT_COLUMNS).union(new_events.select(*EVENT_COLUMNS))
+    return recomputed_rows(events, touched_keys(new_events, report), report)
 
 
 @contextmanager

@@ -1,20 +1,25 @@
 """Loading dumps of the message log, or events that were stored elsewhere, into the event store.
 
-An import is named after its files, so repeating it stores nothing twice.
+A table lists the files that it has taken, in the same change that adds their rows. So an import can
+be stopped, repeated, or run on a folder that has grown, and takes each file once.
 """
 
 from __future__ import annotations
 
-import hashlib
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from contextlib import ExitStack
+from functools import cache
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from footfall.operators.parsing import explain_rejects, is_blank, parse_messages
-from footfall.schemas import EVENT_COLUMNS, PAYLOAD_FIELDS, TEXT, struct_of
+from footfall.schemas import EVENT_COLUMNS, EVENT_SCHEMA, TEXT, struct_of
 from footfall.session import cached
-from footfall.sources.partitioned import PartitionedTable
+from footfall.sources.event_files import read_events
+from footfall.sources.files import Files, without_wildcards
+from footfall.sources.partitioned import PartitionedTable, new_change_id
 from footfall.sources.warehouse import Warehouse
 
 _REJECTED_LINE_SCHEMA = struct_of(file=TEXT, reason=TEXT, bad_field=TEXT, payload=TEXT)
@@ -25,9 +30,20 @@ def rejected_lines(warehouse: Warehouse) -> PartitionedTable:
     return warehouse.table("quarantine/lines", _REJECTED_LINE_SCHEMA, reason=TEXT)
 
 
-def _import_id(rows: DataFrame) -> str:
-    listing = "\n".join(sorted(rows.inputFiles()))
-    return f"import-{hashlib.sha256(listing.encode()).hexdigest()}"
+def _append_new(
+    table: PartitionedTable, offered: Sequence[str], read: Callable[..., DataFrame]
+) -> None:
+    """Append what `read` makes of those of the offered files that the table hasn't taken yet."""
+    files, lists = Files(table.spark, table.path), f"{table.path}/_imported"
+    table.finish_appends()
+    new = set(offered)
+    for name in files.names(lists):
+        new -= set(files.read_text(f"{lists}/{name}").splitlines())
+    if new:
+        change_id = new_change_id("import")
+        files.write_text(f"{lists}/_{change_id}", "\n".join(sorted(new)))
+        rows = read(*(without_wildcards(unquote(file)) for file in sorted(new)))
+        table.append(rows, change_id, {f"{lists}/_{change_id}": f"{lists}/{change_id}"})
 
 
 def import_dumps(warehouse: Warehouse, folders: Sequence[str]) -> None:
@@ -35,21 +51,29 @@ def import_dumps(warehouse: Warehouse, folders: Sequence[str]) -> None:
 
     Lines are judged as the ingest judges payloads; blank ones are skipped.
     """
-    lines = warehouse.spark.read.text(list(folders))
-    change_id = _import_id(lines)
-    messages = lines.select(
-        F.col("_metadata.file_path").alias("file"), F.col("value").alias("payload")
-    ).where(~is_blank(F.col("payload")))
-
+    offered = warehouse.spark.read.text(list(folders)).inputFiles()
     invalid = ~F.col("valid")
     evidence = [F.when(invalid, F.col(name)).alias(name) for name in ("file", "payload")]
-    with cached(parse_messages(messages).select(*EVENT_COLUMNS, "valid", *evidence)) as parsed:
-        warehouse.event_store.append(parsed.where("valid"), change_id)
-        rejected_lines(warehouse).append(explain_rejects(parsed.where(invalid)), change_id)
+
+    with ExitStack() as held:
+
+        @cache
+        def parsed(*files: str) -> DataFrame:
+            lines = warehouse.spark.read.text(list(files)).where(~is_blank(F.col("value")))
+            events = parse_messages(lines.selectExpr("_metadata.file_path file", "value payload"))
+            return held.enter_context(cached(events.select(*EVENT_COLUMNS, "valid", *evidence)))
+
+        def rejects(*files: str) -> DataFrame:
+            return explain_rejects(parsed(*files).where(invalid))
+
+        _append_new(warehouse.event_store, offered, lambda *files: parsed(*files).where("valid"))
+        _append_new(rejected_lines(warehouse), offered, rejects)
 
 
 def import_parquet(warehouse: Warehouse, folders: Sequence[str]) -> None:
-    """Store the events of all Parquet files below `folders`, whose columns have the JSON names."""
-    stored = warehouse.spark.read.option("recursiveFileLookup", True).parquet(*folders)
-    events = stored.select(*[F.col(field).alias(name) for name, field in PAYLOAD_FIELDS.items()])
-    warehouse.event_store.append(events, _import_id(stored))
+    """Store the events of all Parquet files below `folders`, under either set of column names."""
+
+    def read(*paths: str) -> DataFrame:
+        return read_events(warehouse.spark, list(paths), EVENT_SCHEMA, recursiveFileLookup="true")
+
+    _append_new(warehouse.event_store, read(*folders).inputFiles(), read)

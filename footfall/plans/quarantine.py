@@ -33,14 +33,15 @@ def recover(warehouse: Warehouse) -> int:
     lost or landed twice, however often this is stopped or run.
     """
     quarantine, landing = warehouse.rejected_messages(), warehouse.landing(UI_FEED)
-    quarantine.finish_rewrites()
+    version = quarantine.finish_rewrites()
     candidates = quarantine.read([reason] for reason in _REPAIRABLE_REASONS)
     with cached(repair_rejects(candidates)) as judged:
         recovered = judged.where("repaired").select(*LANDED_EVENT_SCHEMA.names)
         recovered_rows = recovered.count()
         if recovered_rows:
             batch = {landing.prepare(recovered): f"{landing.path}/{new_change_id('recovered')}"}
-            quarantine.replace(candidates.inputFiles(), judged.where(~F.col("repaired")), batch)
+            hopeless = judged.where(~F.col("repaired"))
+            quarantine.replace(candidates.inputFiles(), hopeless, version, batch)
     log.info("recovered %d messages", recovered_rows)
     return recovered_rows
 

@@ -63,6 +63,16 @@ def folder_inventory(warehouse: Warehouse) -> DataFrame:
     return stack(parts).groupBy("feed", "folder", "location").agg(F.sum("rows").alias("row_count"))
 
 
+def store_contents(warehouse: Warehouse, first_change: str) -> DataFrame:
+    """The event store by type and date, with the rows that came with any but `first_change`."""
+    stored = warehouse.event_store.read().withColumn("added", ~written_by(first_change))
+    return stored.groupBy("event", "event_date").agg(
+        F.count("*").alias("row_count"),
+        F.count_if("added").alias("added_rows"),
+        F.sum("event_count").alias("count_sum"),
+    )
+
+
 def regroup_ui_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Regroup a snapshot's UI folders; show the store by type and date, with the rows added."""
     warehouse = open_sandbox(spark)
@@ -74,12 +84,7 @@ def regroup_ui_events(spark: SparkSession, tables_dir: str) -> DataFrame:
         ],
     )
     regroup(warehouse, UI_FEED)
-    stored = warehouse.event_store.read().withColumn("added", ~written_by(restored))
-    return stored.groupBy("event", "event_date").agg(
-        F.count("*").alias("row_count"),
-        F.count_if("added").alias("added_rows"),
-        F.sum("event_count").alias("count_sum"),
-    )
+    return store_contents(warehouse, restored)
 
 
 def regroup_orders(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -188,3 +188,44 @@ SELECT uuid, event, namespace, site, app,
     if(event <> 'MainEntry', source, NULL) AS source
 FROM ui_events WHERE event IN {DECLARED_TYPES}
 """
+
+_FITS = " AND ".join(
+    f"coalesce({name}, 0) BETWEEN -2147483648 AND 2147483647" for name in TRAFFIC_MEASURES
+)
+_RECENT_TRAFFIC = traffic_rows("ui_events", LAST_TWO_DAYS)
+_FITTING_TRAFFIC = f"(FROM {_RECENT_TRAFFIC} WHERE {_FITS})"
+
+NARROW_TABLE_TRAFFIC_SQL = f"""
+{_upserted("daily_traffic", _FITTING_TRAFFIC, [], list(TRAFFIC_MEASURES))}
+UNION ALL BY NAME SELECT *, 'out_of_range' AS reason FROM {_RECENT_TRAFFIC} WHERE NOT ({_FITS})
+"""
+
+LATEST_ORDERS_SQL = f"""
+SELECT order_id, batch_id, site, app, code, amount, {in_utc("created_at")} AS created_at,
+    1 AS record_type_id
+FROM {ready("orders_landed", "orders")} deliveries WHERE order_id IS NOT NULL
+QUALIFY row_number() OVER (
+    PARTITION BY order_id ORDER BY landed_at DESC, amount DESC, deliveries.created_at DESC,
+        batch_id DESC, site DESC, app DESC, code DESC
+) = 1
+"""
+
+RESTORED_STORE_SQL = f"""
+WITH lacking AS (
+    SELECT {EVENT_COLUMNS} FROM {ready("ui_landed", "ui")}
+    EXCEPT ALL SELECT {EVENT_COLUMNS} FROM ui_events
+)
+SELECT event, event_date, count(*) AS row_count, count(restored) AS restored_rows,
+    sum(event_count)::BIGINT AS count_sum
+FROM (FROM ui_events UNION ALL BY NAME SELECT *, true AS restored FROM lacking) GROUP BY ALL
+"""
+
+_RETRACTED = traffic_rows("(FROM ui_events WHERE namespace = 'beta')")
+_REMAINING = traffic_rows("(FROM ui_events WHERE namespace IS DISTINCT FROM 'beta')")
+
+RESTATED_TRAFFIC_SQL = f"""
+WITH recomputed AS (FROM {_REMAINING} SEMI JOIN {_RETRACTED} USING ({TRAFFIC_KEY})),
+gone AS (FROM {_RETRACTED} ANTI JOIN recomputed USING ({TRAFFIC_KEY})),
+staying AS (FROM daily_traffic ANTI JOIN gone USING ({TRAFFIC_KEY}))
+{_upserted("staying", "recomputed", [], list(TRAFFIC_MEASURES))}
+"""

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import logging
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -22,10 +23,16 @@ from footfall.sources.stores import EventStore
 from footfall.sources.warehouse import Warehouse
 
 MAX_ROWS_PER_FILE = 1_000_000
+PARTITIONS_AT_ONCE = 256
 
 log = logging.getLogger(__name__)
 
 
+def groups_of(folders: Sequence[str], size: int = PARTITIONS_AT_ONCE) -> Iterator[Sequence[str]]:
+    """Partitions in groups that are small enough for one rewrite."""
+    return (folders[start : start + size] for start in range(0, len(folders), size))
+
+
 def _with_places(rows: DataFrame) -> DataFrame:
     file, row = F.col("_metadata.file_path"), F.col("_metadata.row_index")
     return rows.withColumns({"_file": file, "_row": row})
@@ -43,38 +50,47 @@ def _fragments(rows: DataFrame, partition_by: Sequence[str], max_rows: int) -> D
         .agg(F.count("*").alias("_rows"))
         .withColumns({"_untidy": scattered | oversized, "_rows_before": rows_before})
         .where("_untidy")
-        .select("_file", "_rows_before")
+        .select("_file", "_rows_before", *partition_by)
     )
 
 
+def _compact_folders(table: PartitionedTable, folders: Sequence[str], max_rows: int) -> int:
+    version, keys = table.finish_rewrites(), table.partition_by.names
+    rows = _with_places(table.read_folders(folders))
+    fragments = materialize(_fragments(rows, keys, max_rows))
+    untidy = fragments.select("_file", *keys).collect()
+    if untidy:
+        new_file = F.floor((F.col("_rows_before") + F.col("_row")) / max_rows)
+        dealt = (
+            _with_places(table.read(fragment[1:] for fragment in untidy))
+            .join(fragments.drop(*keys), "_file")
+            .repartition(*keys, new_file)
+            .drop("_file", "_row", "_rows_before")
+        )
+        old_files = [fragment[0] for fragment in untidy]
+        table.replace(old_files, dealt, version, cluster=False, maxRecordsPerFile=max_rows)
+    return len(untidy)
+
+
 def compact(
     table: PartitionedTable,
     partitions: Iterable[Sequence[object]] | None = None,
     max_rows: int = MAX_ROWS_PER_FILE,
+    at_once: int = PARTITIONS_AT_ONCE,
 ) -> int:
     """Rewrite partitions into the fewest files of at most `max_rows`; return the files replaced.
 
     A row's place in its partition follows from its place in its file and the sizes of the files
     before, so rows are dealt out to full files without a partition passing through one task.
     Of partitions that are compact already, only the row counts are read. Files that are appended
-    meanwhile stay as they are.
+    meanwhile stay as they are. Partitions are listed and committed `at_once` at a time, and readers
+    of all others are undisturbed.
     """
     table.finish_rewrites()
-    keys = table.partition_by.names
-    fragments = materialize(_fragments(_with_places(table.read(partitions)), keys, max_rows))
-    old_files = [file for (file,) in fragments.select("_file").collect()]
-    if old_files:
-        rows = _with_places(table.read_partitions_of(old_files))
-        new_file = F.floor((F.col("_rows_before") + F.col("_row")) / max_rows)
-        dealt = rows.join(fragments, "_file").repartition(*keys, new_file)
-        table.replace(
-            old_files,
-            dealt.drop("_file", "_row", "_rows_before"),
-            cluster=False,
-            maxRecordsPerFile=max_rows,
-        )
-    log.info("compacted %d files of %s", len(old_files), table.path)
-    return len(old_files)
+    folders = table.folders() if partitions is None else table.folders_of(partitions)
+    replaced = sum(_compact_folders(table, group, max_rows) for group in groups_of(folders, at_once))
+    log.info("compacted %d files of %s", replaced, table.path)
+    return replaced
 
 
 def partition_sizes(store: EventStore) -> DataFrame:
@@ -110,11 +126,20 @@ def write_deduplicated_store(warehouse: Warehouse, events: DataFrame) -> EventSt
     return cleaned
 
 
-def publish_typed_tables(warehouse: Warehouse, events: DataFrame) -> None:
-    """Replace the narrow table of each declared type with that type's events."""
+def publish_typed_tables(
+    warehouse: Warehouse, events: DataFrame | None = None, dates: Sequence[dt.date] | None = None
+) -> None:
+    """Replace all or the given dates of each declared type's narrow table, without a shuffle.
+
+    Each table reads only its type's folders of the store, unless `events` are given instead.
+    """
+    days = None if dates is None else [[date] for date in dates]
+    on_dates = F.lit(True) if dates is None else F.col("event_date").isin(*dates)
 
     def publish(event_type: str) -> None:
-        warehouse.typed_events(event_type).overwrite(events.where(F.col("event") == event_type))
+        source = warehouse.event_store.events([event_type], dates) if events is None else events
+        rows = source.where((F.col("event") == event_type) & on_dates)
+        warehouse.typed_events(event_type).overwrite(rows, days, cluster=False)
 
     side_by_side(warehouse.spark, [partial(publish, event_type) for event_type in EVENT_TYPES])
 

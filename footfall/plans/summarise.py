@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from footfall.functions.times import date_range, summary_dates
 from footfall.operators.arrivals import ready_rows
+from footfall.operators.joins import stack
 from footfall.operators.measures import rows_and_rejects, touched_rows
 from footfall.schemas import (
     DAILY_AD_ROTATION,
@@ -33,6 +34,7 @@ from footfall.schemas import (
 from footfall.session import side_by_side
 from footfall.sources.sandbox import (
     open_sandbox,
+    restore_database_report,
     restore_event_store,
     restore_landing,
     restore_report,
@@ -146,6 +148,18 @@ def summarise_into_database(
     return warehouse.database_report(DAILY_TRAFFIC).read()
 
 
+def summarise_into_existing_table(
+    spark: SparkSession, tables_dir: str, as_of: dt.date = SNAPSHOT_DATE
+) -> DataFrame:
+    """A snapshot's 32-bit database table after a summary run, and the sums that didn't fit it."""
+    warehouse = open_sandbox(spark)
+    restore_database_report(warehouse, tables_dir, DAILY_TRAFFIC)
+    events = read_table(spark, tables_dir, "ui_events")
+    summarise(warehouse, DAILY_TRAFFIC, as_of, to_database=True, events=events)
+    target = warehouse.database_report(DAILY_TRAFFIC)
+    return stack([target.read(), target.oversized.read()])
+
+
 def _summarised(spark: SparkSession, tables_dir: str, report: Report, as_of: dt.date) -> DataFrame:
     warehouse = open_sandbox(spark)
     restore_report(warehouse, tables_dir, report)

@@ -37,26 +37,14 @@ class SourceSettings:
 
 @dataclass(frozen=True)
 class StreamSettings:
-    """How the streaming jobs run.
-
-    `max_disorder_hours` is how much older than the newest arrival read so far a message may be,
-    as when one log partition lags. Stateful jobs keep their state that much longer.
-    `state_partitions` is fixed at a job's first start and defaults to the session's shuffle
-    partitions.
-    """
+    """How the streaming jobs run."""
 
     batch_seconds: int = 300
-    max_disorder_hours: float = 12
-    state_partitions: int | None = None
 
     @property
     def batch_interval(self) -> dt.timedelta:
         return dt.timedelta(seconds=self.batch_seconds)
 
-    @property
-    def max_disorder(self) -> dt.timedelta:
-        return dt.timedelta(hours=self.max_disorder_hours)
-
 
 @dataclass(frozen=True)
 class DatabaseSettings:

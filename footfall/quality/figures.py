@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from footfall.functions.logic import first_label, none_null, total
+from footfall.functions.logic import all_of, first_label, none_null, total
 from footfall.operators.joins import stack
 from footfall.operators.measures import (
     countable_events,
@@ -17,7 +17,6 @@ from footfall.operators.measures import (
     report_rows,
 )
 from footfall.schemas import DAILY_AD_ROTATION, DAILY_AD_TRAFFIC, DAILY_TRAFFIC, DONATION, SESSION
-from footfall.scratch import materialize
 from footfall.sources.snapshot import SNAPSHOT_DATE, read_table
 
 
@@ -51,62 +50,66 @@ def report_differences(
     )
 
 
-def missing_days(daily_traffic: DataFrame, events: DataFrame) -> DataFrame:
-    """The runs of dates that the report lacks between two rows of an application and site.
+def missing_days(
+    daily_traffic: DataFrame, events: DataFrame, first: dt.date | None, last: dt.date
+) -> DataFrame:
+    """The runs of dates from `first` to `last` for which the report lacks an application and site.
 
-    `stored_events` counts the traffic events that the store has for a run. A backfill would fill
-    the runs that have any; on the other days the site really was silent.
+    Without `first`, the period starts with the report. Every pair that has a row or an event in the
+    period is checked for all of it. `stored_events` counts the traffic events that the store has for
+    a run. A backfill would fill the runs that have any; on the other days the site was silent.
     """
-    keys, date = DAILY_TRAFFIC.keys, F.col("traffic_date")
+    keys, pair, date = DAILY_TRAFFIC.keys, ["application_id", "site_id"], F.col("traffic_date")
+    first = first or daily_traffic.select(F.min(date)).first()[0] or last
     traffic = events.where(F.col("event").isin(DAILY_TRAFFIC.event_types))
     stored = traffic.withColumns(report_keys(DAILY_TRAFFIC)).select(*keys, "event")
     days = (
-        stack([daily_traffic.select(*keys, F.lit(True).alias("reported")), stored])
-        .where(none_null(keys))
+        stack([daily_traffic.select(*keys, date.alias("reported")), stored])
+        .where(none_null(keys) & date.between(first, last))
         .groupBy(*keys)
-        .agg(F.some("reported").alias("reported"), F.count("event").alias("events"))
+        .agg(F.max("reported").alias("reported"), F.count("event").alias("events"))
     )
-    series = Window.partitionBy("application_id", "site_id").orderBy(date)
-    previous_date, so_far = F.lag(date).over(series), F.col("events_so_far")
+    # A run begins with the period and after each reported day, and ends before the next one does.
+    series = Window.partitionBy(*pair).orderBy(date)
+    begin = F.coalesce(F.date_add(F.max("reported").over(series), 1), F.lit(first))
+    runs = F.array_distinct(F.array(F.lit(first), begin))
+    is_missed = F.isnull("reported") & (F.col("first_missing") == F.array_max("runs"))
+    next_begin = F.lead("first_missing").over(Window.partitionBy(*pair).orderBy("first_missing"))
     return (
-        days.withColumn("events_so_far", F.sum("events").over(series))
-        .where("reported")
-        .select(
-            "application_id",
-            "site_id",
-            F.date_add(previous_date, 1).alias("first_missing"),
-            F.date_sub(date, 1).alias("last_missing"),
-            (F.date_diff(date, previous_date) - 1).alias("missing_days"),
-            (so_far - F.col("events") - F.lag(so_far).over(series)).alias("stored_events"),
-        )
+        days.withColumn("runs", runs)
+        .withColumn("first_missing", F.explode("runs"))
+        .groupBy(*pair, "first_missing")
+        .agg(total(F.when(is_missed, F.col("events"))).alias("stored_events"))
+        .withColumn("last_missing", F.coalesce(F.date_sub(next_begin, 2), F.lit(last)))
+        .withColumn("missing_days", F.date_diff("last_missing", "first_missing") + 1)
         .where(F.col("missing_days") > 0)
+        .select(*pair, "first_missing", "last_missing", "missing_days", "stored_events")
     )
 
 
 def ad_report_differences(daily_ad_traffic: DataFrame, daily_ad_rotation: DataFrame) -> DataFrame:
     """The placements and days whose figures differ from the sums over their ads.
 
-    The two reports are kept for different spans, so only the dates that both have are compared.
-    A missing key or figure counts as 0.
+    The two reports are kept for different spans, so they are compared where those overlap. A
+    missing day, key or figure counts as 0.
     """
 
     def named(rows: DataFrame, level: str) -> DataFrame:
         figures = {"impression_count": f"{level}_impressions", "click_count": f"{level}_clicks"}
         return rows.withColumnsRenamed({"content_ad_placement_id": "placement_id", **figures})
 
-    def dates_of(rows: DataFrame) -> DataFrame:
-        return rows.select("traffic_date").distinct()
-
+    reports = (daily_ad_traffic, daily_ad_rotation)
+    spans = [each.select(F.min("traffic_date"), F.max("traffic_date")).first() for each in reports]
+    in_both_spans = all_of(F.col("traffic_date").between(*span) for span in spans)
     placements = named(one_row_per_key(daily_ad_traffic, DAILY_AD_TRAFFIC), "placement")
     ads = named(one_row_per_key(daily_ad_rotation, DAILY_AD_ROTATION), "ad")
-    shared_dates = materialize(dates_of(daily_ad_traffic).intersect(dates_of(daily_ad_rotation)))
     figures = ["placement_impressions", "ad_impressions", "placement_clicks", "ad_clicks"]
     return (
         stack([placements, ads])
+        .where(in_both_spans)
         .groupBy("traffic_date", "application_id", "site_id", "placement_id")
         .agg(*[total(name).alias(name) for name in figures])
         .where("placement_impressions <> ad_impressions OR placement_clicks <> ad_clicks")
-        .join(shared_dates, "traffic_date", "left_semi")
     )
 
 
@@ -138,10 +141,10 @@ def reconcile_daily_traffic(
     return report_differences(events, read_table(spark, tables_dir, "daily_traffic"), first, last)
 
 
-def report_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+def report_gaps(spark: SparkSession, tables_dir: str, as_of: dt.date = SNAPSHOT_DATE) -> DataFrame:
     """The days missing from a snapshot's traffic report, and whether its store could fill them."""
     events = read_table(spark, tables_dir, "ui_events")
-    return missing_days(read_table(spark, tables_dir, "daily_traffic"), events)
+    return missing_days(read_table(spark, tables_dir, "daily_traffic"), events, None, as_of)
 
 
 def reconcile_ad_reports(spark: SparkSession, tables_dir: str) -> DataFrame:

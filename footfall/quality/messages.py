@@ -21,6 +21,7 @@ from footfall.operators.columns import with_computed_once
 from footfall.operators.measures import key_fault
 from footfall.operators.parsing import parse_messages, valid_events
 from footfall.schemas import DAILY_TRAFFIC, EVENT_COLUMNS, PAYLOAD_FIELDS, SESSION
+from footfall.scratch import materialize_observed
 from footfall.sources.snapshot import read_messages, read_table
 
 _SECOND = dt.timedelta(seconds=1)
@@ -124,24 +125,36 @@ def silences(
 ) -> DataFrame:
     """The long gaps between a topic's arrivals, with the messages that its mean rate expects there.
 
-    Many expected messages mark an outage, few a quiet topic. Arrivals are first reduced to slices
-    too short to hold such a gap, so a topic's window is bounded by the calendar.
+    Many expected messages mark an outage, few a quiet topic. A topic is also silent from the log's
+    oldest arrival to its own first, and from its last to the log's newest; that gap is `still_open`.
+    Arrivals are first reduced to slices too short to hold a gap, so a topic's window is bounded by
+    the calendar.
     """
-    slices = messages.groupBy("topic", interval_start(F.col("received_at"), longer_than)).agg(
-        F.min("received_at").alias("first"),
-        F.max("received_at").alias("last"),
-        F.count("*").alias("messages"),
+    slices, log_span = materialize_observed(
+        messages.groupBy("topic", interval_start(F.col("received_at"), longer_than).alias("slice")).agg(
+            F.min("received_at").alias("first"),
+            F.max("received_at").alias("last"),
+            F.count("*").alias("messages"),
+        ),
+        oldest=F.unix_micros(F.min("first")),
+        newest=F.unix_micros(F.max("last")),
     )
+    oldest, newest = (F.timestamp_micros(F.lit(log_span[end] or 0)) for end in ("oldest", "newest"))
+
+    def gap(since: Column, until: Column, still_open: bool) -> Column:
+        ends = since.alias("gap_start"), until.alias("gap_end")
+        return F.struct(*ends, F.lit(still_open).alias("still_open"))
+
     topic = Window.partitionBy("topic")
+    in_order = topic.orderBy("first")
+    before = gap(F.coalesce(F.lag("last").over(in_order), oldest), F.col("first"), False)
+    after = gap(F.col("last"), F.when(F.lead("first").over(in_order).isNull(), newest), True)
     observed = micros_between(F.min("first").over(topic), F.max("last").over(topic))
+    mean_rate = F.try_divide(F.sum("messages").over(topic), observed)
     start, end = F.col("gap_start"), F.col("gap_end")
     return (
-        slices.select(
-            "topic",
-            F.lag("last").over(topic.orderBy("first")).alias("gap_start"),
-            F.col("first").alias("gap_end"),
-            F.try_divide(F.sum("messages").over(topic), observed).alias("mean_rate"),
-        )
+        slices.withColumns({"gaps": F.array(before, after), "mean_rate": mean_rate})
+        .select("topic", F.inline("gaps"), "mean_rate")
         .where(micros_between(start, end) > in_micros(longer_than))
         .withColumn("gap_seconds", whole_units_between(start, end, _SECOND))
         .withColumn("expected_messages", F.col("mean_rate") * micros_between(start, end))

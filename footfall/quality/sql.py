@@ -178,13 +178,18 @@ FROM replayed GROUP BY ALL
 
 SILENCES_SQL = """
 WITH arrivals AS (
-    SELECT topic, epoch_us(received_at) AS this, lag(this) OVER (whole ORDER BY this) AS previous,
-        count(*) OVER whole / (max(this) OVER whole - min(this) OVER whole) AS mean_rate
+    SELECT topic, epoch_us(received_at) AS this,
+        coalesce(lag(this) OVER (whole ORDER BY this), min(this) OVER ()) AS previous,
+        count(*) OVER whole / nullif(max(this) OVER whole - min(this) OVER whole, 0) AS mean_rate
     FROM ui_messages WINDOW whole AS (PARTITION BY topic)
+), gaps AS (
+    SELECT *, false AS still_open FROM arrivals
+    UNION ALL
+    SELECT topic, max(max(this)) OVER (), max(this), max(mean_rate), true FROM arrivals GROUP BY topic
 )
-SELECT topic, make_timestamp(previous) AS gap_start, make_timestamp(this) AS gap_end,
+SELECT topic, make_timestamp(previous) AS gap_start, make_timestamp(this) AS gap_end, still_open,
     (this - previous) // 1000000 AS gap_seconds, mean_rate * (this - previous) AS expected_messages
-FROM arrivals WHERE this - previous > 1800000000
+FROM gaps WHERE this - previous > 1800000000
 """
 
 FOLDER_STATES_SQL = f"""
@@ -210,19 +215,26 @@ FROM judged LEFT JOIN landed USING (feed, batch_id) GROUP BY 1, 2, 3, 4
 
 MISSING_DAYS_SQL = f"""
 WITH reported AS (SELECT DISTINCT {TRAFFIC_KEY} FROM daily_traffic WHERE {HAS_TRAFFIC_KEY}),
-gaps AS (
-    SELECT application_id, site_id,
-        1 + lag(traffic_date) OVER (PARTITION BY application_id, site_id ORDER BY traffic_date)
-            AS first_missing,
-        traffic_date - 1 AS last_missing
-    FROM reported QUALIFY first_missing <= last_missing
-), events AS (
-    SELECT {IDS}, event_date FROM ui_events WHERE event IN {TRAFFIC_TYPES} AND {HAS_IDS}
+stored AS (
+    SELECT {IDS}, event_date AS traffic_date, count(*) AS events
+    FROM ui_events WHERE event IN {TRAFFIC_TYPES} AND {HAS_IDS} GROUP BY ALL
+), period AS (
+    SELECT unnest(generate_series(
+        coalesce(min(traffic_date), DATE '2024-01-30'), DATE '2024-01-30', INTERVAL 1 DAY
+    ))::DATE AS traffic_date FROM daily_traffic
+), pairs AS (
+    SELECT DISTINCT application_id, site_id
+    FROM (FROM reported UNION ALL BY NAME FROM stored) JOIN period USING (traffic_date)
+), missing AS (
+    SELECT *, traffic_date - row_number() OVER (
+        PARTITION BY application_id, site_id ORDER BY traffic_date
+    )::INT AS run
+    FROM (FROM pairs, period EXCEPT FROM reported) LEFT JOIN stored USING ({TRAFFIC_KEY})
 )
-SELECT application_id, site_id, first_missing, last_missing,
-    (last_missing - first_missing + 1)::INT AS missing_days,
-    count(*) FILTER (event_date BETWEEN first_missing AND last_missing) AS stored_events
-FROM gaps LEFT JOIN events USING (application_id, site_id) GROUP BY 1, 2, 3, 4
+SELECT application_id, site_id, min(traffic_date) AS first_missing,
+    max(traffic_date) AS last_missing, count(*)::INT AS missing_days,
+    coalesce(sum(events), 0)::BIGINT AS stored_events
+FROM missing GROUP BY application_id, site_id, run
 """
 
 AD_REPORT_DIFFERENCES_SQL = f"""
@@ -234,6 +246,9 @@ WITH placements AS (
     SELECT {TRAFFIC_KEY}, placement_id,
         sum(impression_count) AS impressions, sum(click_count) AS clicks
     FROM {CLEAN_ROTATION} GROUP BY ALL
+), spans AS (
+    SELECT min(traffic_date) AS first_date, max(traffic_date) AS last_date FROM daily_ad_traffic
+    UNION ALL SELECT min(traffic_date), max(traffic_date) FROM daily_ad_rotation
 )
 SELECT traffic_date, application_id, site_id, placement_id,
     coalesce(placements.impressions, 0)::BIGINT AS placement_impressions,
@@ -242,6 +257,6 @@ SELECT traffic_date, application_id, site_id, placement_id,
     coalesce(ads.clicks, 0)::BIGINT AS ad_clicks
 FROM placements FULL JOIN ads USING ({TRAFFIC_KEY}, placement_id)
 WHERE (placement_impressions <> ad_impressions OR placement_clicks <> ad_clicks)
-    AND traffic_date IN (SELECT traffic_date FROM daily_ad_traffic)
-    AND traffic_date IN (SELECT traffic_date FROM daily_ad_rotation)
+    AND traffic_date >= ALL (SELECT first_date FROM spans)
+    AND traffic_date <= ALL (SELECT last_date FROM spans)
 """

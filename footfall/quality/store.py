@@ -16,6 +16,9 @@ from footfall.sources.sandbox import open_sandbox, restore_event_store
 from footfall.sources.snapshot import SNAPSHOT_DATE, read_table
 from footfall.sources.stores import EventStore
 
+# How far back partitions are asked for, unless dates are named.
+COVERAGE_SPAN = dt.timedelta(days=31)
+
 
 def coverage(
     store: EventStore, first: dt.date, last: dt.date, types: Sequence[str] = EVENT_TYPES
@@ -82,7 +85,7 @@ def field_profile(events: DataFrame) -> DataFrame:
 def partition_coverage(
     spark: SparkSession,
     tables_dir: str,
-    first: dt.date = SNAPSHOT_DATE - dt.timedelta(days=31),
+    first: dt.date = SNAPSHOT_DATE - COVERAGE_SPAN,
     last: dt.date = SNAPSHOT_DATE,
 ) -> DataFrame:
     """Which partitions of the declared types a snapshot's store has, by default for a month."""

@@ -20,7 +20,7 @@ from footfall.sources.snapshot import read_table
 
 def _by_order(deliveries: DataFrame) -> GroupedData:
     """Order ids aren't unique across sites and days, so an order is known by all three."""
-    identified = deliveries.where(none_null(["order_id", "site", "created_at"]))
+    identified = deliveries.where(F.isnotnull("order_id"))
     return identified.groupBy("site", utc_date(F.col("created_at")).alias("order_date"), "order_id")
 
 
@@ -37,7 +37,7 @@ def _sessions_and_orders(
         .agg(F.max(_version()).alias("last"))
         .selectExpr("site", "last.code", "order_date AS traffic_date", "order_id", "last.amount")
     )
-    sessions = events.where((F.col("event") == SESSION) & none_null(["site", "event_date"])).select(
+    sessions = events.where(F.col("event") == SESSION).select(
         "site", "code", F.col("event_date").alias("traffic_date"), "event_count"
     )
     return (
@@ -54,7 +54,8 @@ def _sessions_and_orders(
 
 def orders_beside_sessions(deliveries: DataFrame, events: DataFrame) -> DataFrame:
     """Each site's daily sessions, orders and revenue."""
-    return _sessions_and_orders(deliveries, events, "site", "traffic_date")
+    keys = ["site", "traffic_date"]
+    return _sessions_and_orders(deliveries, events, *keys).where(none_null(keys))
 
 
 def orders_by_campaign(deliveries: DataFrame, events: DataFrame) -> DataFrame:
@@ -65,21 +66,31 @@ def orders_by_campaign(deliveries: DataFrame, events: DataFrame) -> DataFrame:
 
 
 def corrected_orders(deliveries: DataFrame) -> DataFrame:
-    """The orders whose last amount differs from their first, and when the last one landed."""
+    """The orders that landed with different `amounts`, null being one, and when the last landed.
+
+    Deliveries of one folder have no order. Where the first or the last folder has several amounts,
+    the order is `tied`: its first amount is then the least there, and its last the greatest.
+    """
     first, last = F.min(_version()), F.max(_version())
+    backwards = F.struct(-F.unix_micros("landed_at"), "amount")
+    clear = first.amount.eqNullSafe(F.max(backwards).amount)
+    clear &= last.amount.eqNullSafe(F.min(backwards).amount)
     return (
         _by_order(deliveries)
         .agg(
             F.count("*").alias("deliveries"),
+            F.count_distinct(F.struct("amount")).alias("amounts"),
             first.amount.alias("first_amount"),
             last.amount.alias("last_amount"),
             last.landed_at.alias("corrected_at"),
+            (~clear).alias("tied"),
         )
-        .where(~F.col("first_amount").eqNullSafe(F.col("last_amount")))
+        .where(F.col("amounts") > 1)
     )
 
 
-def _ready_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
+def ready_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The deliveries in a snapshot's marked folders."""
     landed = read_table(spark, tables_dir, "orders_landed")
     return ready_rows(landed, read_table(spark, tables_dir, "landing_folders"), ORDERS_FEED)
 
@@ -87,15 +98,15 @@ def _ready_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
 def orders_per_session(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each site's daily orders and revenue beside its sessions, from a snapshot's two feeds."""
     events = read_table(spark, tables_dir, "ui_events")
-    return orders_beside_sessions(_ready_orders(spark, tables_dir), events)
+    return orders_beside_sessions(ready_orders(spark, tables_dir), events)
 
 
 def campaign_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What each campaign code earned in the shop, beside its sessions, in a snapshot."""
     events = read_table(spark, tables_dir, "ui_events")
-    return orders_by_campaign(_ready_orders(spark, tables_dir), events)
+    return orders_by_campaign(ready_orders(spark, tables_dir), events)
 
 
 def order_corrections(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A snapshot's orders that landed again with another amount, which changes past revenue."""
-    return corrected_orders(_ready_orders(spark, tables_dir))
+    return corrected_orders(ready_orders(spark, tables_dir))

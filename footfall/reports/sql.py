@@ -184,19 +184,16 @@ FULL JOIN
 WHERE {HAS_TRAFFIC_KEY}
 """
 
-_ORDERS = f"""(
-    SELECT *, {in_utc("created_at")}::DATE AS order_date,
-        count(*) OVER one_order AS deliveries,
-        first_value(amount) OVER (one_order ORDER BY landed_at, amount NULLS FIRST) AS first_amount
-    FROM {ready("orders_landed", "orders")}
-    WHERE order_id IS NOT NULL AND site IS NOT NULL AND created_at IS NOT NULL
-    WINDOW one_order AS (PARTITION BY site, {in_utc("created_at")}::DATE, order_id)
-    QUALIFY row_number() OVER (one_order ORDER BY landed_at DESC, amount DESC, code DESC) = 1
+_DELIVERIES = f"""(
+    SELECT *, {in_utc("created_at")}::DATE AS order_date
+    FROM {ready("orders_landed", "orders")} WHERE order_id IS NOT NULL
 )"""
-_SESSIONS = """(
-    SELECT * FROM ui_events
-    WHERE event = 'MainEntry' AND site IS NOT NULL AND event_date IS NOT NULL
+_ORDERS = f"""(
+    FROM {_DELIVERIES} QUALIFY row_number() OVER (
+        PARTITION BY site, order_date, order_id ORDER BY landed_at DESC, amount DESC, code DESC
+    ) = 1
 )"""
+_SESSIONS = "(FROM ui_events WHERE event = 'MainEntry')"
 _ORDER_FIGURES = """coalesce(sessions, 0)::BIGINT AS session_count,
     coalesce(orders, 0) AS order_count, coalesce(amount, 0)::DECIMAL(22, 2) AS revenue,
     if(session_count > 0, order_count / session_count, NULL) AS order_rate"""
@@ -210,6 +207,7 @@ WITH sold AS (
     FROM {_SESSIONS} GROUP BY ALL
 )
 SELECT site, traffic_date, {_ORDER_FIGURES} FROM visited FULL JOIN sold USING (site, traffic_date)
+WHERE site IS NOT NULL AND traffic_date IS NOT NULL
 """
 
 _NAMED = f"""coalesce({lowered("trim(code, ' ')")}, '') AS named"""
@@ -224,7 +222,17 @@ FROM visited FULL JOIN sold USING (named)
 """
 
 CORRECTED_ORDERS_SQL = f"""
-SELECT site, order_date, order_id, deliveries, first_amount, amount AS last_amount,
-    {in_utc("landed_at")} AS corrected_at
-FROM {_ORDERS} WHERE first_amount IS DISTINCT FROM amount
+WITH folders AS (
+    SELECT site, order_date, order_id, landed_at, list(amount ORDER BY amount NULLS FIRST) AS sent,
+        count(DISTINCT [amount]) > 1 AS mixed
+    FROM {_DELIVERIES} GROUP BY ALL
+), orders AS (
+    SELECT site, order_date, order_id, flatten(list(sent ORDER BY landed_at)) AS sent,
+        max(landed_at) AS landed_at, arg_min(mixed, landed_at) OR arg_max(mixed, landed_at) AS tied
+    FROM folders GROUP BY ALL
+)
+SELECT site, order_date, order_id, len(sent) AS deliveries,
+    list_unique([[amount] FOR amount IN sent])::BIGINT AS amounts, sent[1] AS first_amount,
+    sent[-1] AS last_amount, {in_utc("landed_at")} AS corrected_at, tied
+FROM orders WHERE amounts > 1
 """

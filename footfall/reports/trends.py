@@ -14,6 +14,9 @@ from footfall.operators.ranking import top_k, with_share
 from footfall.schemas import DAILY_TRAFFIC
 from footfall.sources.snapshot import read_table
 
+# No figure of a day depends on a day further back than this.
+LOOK_BACK_DAYS = 30
+
 
 def monthly_totals(daily_traffic: DataFrame) -> DataFrame:
     """The measures per month, by application and site, by each alone, by neither, and in total."""

@@ -1,52 +1,71 @@
-"""Daily reports in a relational database.
-
-Executors load the computed rows into a staging table, in parallel and with bound parameters. One
-transaction then updates the keys that the report holds and inserts the others. A retried task can
-only repeat rows in the staging table, where they are harmless, and readers of the report see a run
-entirely or not at all. The report needs no unique constraint for this.
-"""
+"""Relational databases that executors load and read: any with a JDBC jar, and SQLite files."""
 
 from __future__ import annotations
 
-import datetime as dt
 import sqlite3
-import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator, Mapping
 from contextlib import closing
-from typing import Protocol
+from typing import NamedTuple, Protocol
 from urllib.parse import urlparse
 
 import pyarrow as pa
 from py4j.protocol import Py4JJavaError
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DataType, DecimalType, ShortType, StructType
 
 from footfall.profiles import DatabaseSettings
-from footfall.schemas import DATE, INT, LONG, SUMMARY_RECORD_TYPE, TEXT, Report, struct_of
-from footfall.session import cached
+from footfall.schemas import DATE, DOUBLE, INSTANT, INT, LONG, TEXT, struct_of
 from footfall.sources.files import Files
 
-_SQL_TYPES = {INT: "INTEGER", LONG: "BIGINT", DATE: "DATE", TEXT: "VARCHAR(32672)"}
+_SQL_TYPES = {INT: "INTEGER", DOUBLE: "DOUBLE PRECISION", TEXT: "VARCHAR(32672)"}
+_INTEGER_BITS = {ShortType(): 16, INT: 32, LONG: 64}
+_DECLARED_INTEGER_BITS = {"SMALLINT": 16, "INT": 32, "INTEGER": 32, "BIGINT": 64}
 _BATCH_ROWS = 10_000
 _LOCK_WAIT_SECONDS = 600
 
 
+class Merge(NamedTuple):
+    """An upsert of `source`, which is called `fresh`, into `table`, which is called `held`.
+
+    `same_key` is the condition that matches their rows. `updates` and `inserts` map columns of the
+    table to their new values.
+    """
+
+    table: str
+    source: str
+    same_key: str
+    updates: Mapping[str, str]
+    inserts: Mapping[str, str]
+
+    def assignments(self) -> str:
+        return ", ".join(f"{column} = {value}" for column, value in self.updates.items())
+
+
 class Database(Protocol):
     """What an upsert needs of a database."""
 
     def has_table(self, table: str) -> bool:
         """Whether the table exists."""
 
+    def column_type(self, kind: DataType) -> str:
+        """How to declare a column that holds a Spark type."""
+
+    def integer_bits(self, table: str) -> dict[str, int]:
+        """The width of each of a table's integer columns, by its name in lower case."""
+
+    def merging(self, merge: Merge) -> list[str]:
+        """The statements that carry out a merge."""
+
     def execute(self, *statements: str) -> None:
         """Run statements in one transaction."""
 
     def load(self, rows: DataFrame, table: str) -> None:
         """Insert rows from the executors, at least once each."""
 
-    def read(self, table: str, schema: StructType) -> DataFrame:
-        """Read a report table on the executors."""
+    def read(self, table: str, schema: StructType, split_by: str | None) -> DataFrame:
+        """Read a table on the executors, if need be in ranges of the integer column `split_by`."""
 
 
 class JdbcDatabase:
@@ -71,6 +90,20 @@ class JdbcDatabase:
             raise
         return True
 
+    def column_type(self, kind: DataType) -> str:
+        return _standard_type(kind)
+
+    def integer_bits(self, table: str) -> dict[str, int]:
+        types = {each.name.lower(): each.dataType for each in self._reader().load(dbtable=table).schema}
+        return {name: _INTEGER_BITS[kind] for name, kind in types.items() if kind in _INTEGER_BITS}
+
+    def merging(self, merge: Merge) -> list[str]:
+        return [
+            f"MERGE INTO {merge.table} held USING {merge.source} fresh ON {merge.same_key} "
+            f"WHEN MATCHED THEN UPDATE SET {merge.assignments()} WHEN NOT MATCHED THEN "
+            f"INSERT ({', '.join(merge.inserts)}) VALUES ({', '.join(merge.inserts.values())})"
+        ]
+
     def execute(self, *statements: str) -> None:
         manager, settings = self._spark._jvm.java.sql.DriverManager, self._settings
         opened = manager.getConnection(settings.url, settings.user or None, settings.password)
@@ -88,12 +121,14 @@ class JdbcDatabase:
         writer.options(numPartitions=self._settings.connections, batchsize=_BATCH_ROWS)
         writer.mode("append").save()
 
-    def read(self, table: str, schema: StructType) -> DataFrame:
-        span = f"SELECT MIN(site_id) AS low, MAX(site_id) AS high FROM {table}"
+    def read(self, table: str, schema: StructType, split_by: str | None) -> DataFrame:
+        if split_by is None:
+            return _cast_to(self._reader().load(dbtable=table), schema)
+        span = f"SELECT MIN({split_by}) AS low, MAX({split_by}) AS high FROM {table}"
         low, high = self._reader().option("query", span).load().first()
         rows = self._reader().load(
             dbtable=table,
-            partitionColumn="site_id",
+            partitionColumn=split_by,
             lowerBound=low or 0,
             upperBound=high or 0,
             numPartitions=self._settings.connections,
@@ -123,6 +158,26 @@ class SqliteDatabase:
     def has_table(self, table: str) -> bool:
         return self._ask("SELECT COUNT(*) FROM sqlite_master WHERE name = ?", table) > 0
 
+    def column_type(self, kind: DataType) -> str:
+        return _standard_type(TEXT if isinstance(kind, DecimalType) else kind)
+
+    def integer_bits(self, table: str) -> dict[str, int]:
+        """The declared widths. SQLite would take any value, but the table's readers may not."""
+        with self._connect() as connection:
+            question = "SELECT lower(name), upper(type) FROM pragma_table_info(?)"
+            declared = connection.execute(question, [table]).fetchall()
+        widths = ((name, _DECLARED_INTEGER_BITS.get(kind)) for name, kind in declared)
+        return {name: bits for name, bits in widths if bits}
+
+    def merging(self, merge: Merge) -> list[str]:
+        return [
+            f"UPDATE {merge.table} AS held SET {merge.assignments()} "
+            f"FROM {merge.source} fresh WHERE {merge.same_key}",
+            f"INSERT INTO {merge.table} ({', '.join(merge.inserts)}) "
+            f"SELECT {', '.join(merge.inserts.values())} FROM {merge.source} fresh "
+            f"LEFT JOIN {merge.table} held ON {merge.same_key} WHERE held.rowid IS NULL",
+        ]
+
     def execute(self, *statements: str) -> None:
         with self._connect() as connection, connection:
             for statement in ("BEGIN IMMEDIATE", *statements):
@@ -139,11 +194,13 @@ class SqliteDatabase:
                         connection.executemany(statement, zip(*batch.to_pydict().values()))
             return iter(())
 
-        stored = _cast_to(rows, _dates_as_text(rows.schema)).coalesce(self._connections)
+        instants = [field.name for field in rows.schema if field.dataType == INSTANT]
+        spelled = rows.withColumns({name: _in_utc(F.col(name)) for name in instants})
+        stored = _cast_to(spelled, _as_sqlite_holds(rows.schema)).coalesce(self._connections)
         stored.mapInArrow(insert, stored.schema).write.format("noop").mode("append").save()
 
-    def read(self, table: str, schema: StructType) -> DataFrame:
-        file, stored = self._file, _dates_as_text(schema)
+    def read(self, table: str, schema: StructType, split_by: str | None) -> DataFrame:
+        file, stored = self._file, _as_sqlite_holds(schema)
         arrow_schema = to_arrow_schema(stored)
         statement = f"SELECT {', '.join(schema.names)} FROM {table} WHERE rowid > ? AND rowid <= ?"
 
@@ -160,9 +217,23 @@ class SqliteDatabase:
         return _cast_to(starts.mapInArrow(fetch, stored), schema)
 
 
-def _dates_as_text(schema: StructType) -> StructType:
-    types = {field.name: field.dataType for field in schema}
-    return struct_of(**{name: TEXT if kind == DATE else kind for name, kind in types.items()})
+def _standard_type(kind: DataType) -> str:
+    return _SQL_TYPES.get(kind, kind.simpleString().upper())
+
+
+def _as_sqlite_holds(schema: StructType) -> StructType:
+    """Dates, instants and decimals become text, since SQLite has no exact type for them."""
+
+    def held(kind: DataType) -> DataType:
+        return TEXT if kind in (DATE, INSTANT) or isinstance(kind, DecimalType) else kind
+
+    return struct_of(**{field.name: held(field.dataType) for field in schema})
+
+
+def _in_utc(instant: Column) -> Column:
+    epoch = F.lit("1970-01-01").cast("timestamp_ntz")
+    wall_clock = F.timestamp_add("MICROSECOND", F.unix_micros(instant), epoch)
+    return F.concat(wall_clock.cast("string"), F.lit("Z"))
 
 
 def _cast_to(rows: DataFrame, schema: StructType) -> DataFrame:
@@ -176,88 +247,3 @@ def connect(spark: SparkSession, settings: DatabaseSettings) -> Database:
     if settings.url.startswith("sqlite:"):
         return SqliteDatabase(spark, settings)
     raise ValueError("a database address must start with jdbc: or sqlite:")
-
-
-class DatabaseReport:
-    """A report's table in a database. It is created if it is missing.
-
-    A key that may be null is staged as a text and a flag, so that all keys are matched by plain
-    equality, which every database can serve from an index or a hash join.
-    """
-
-    def __init__(self, database: Database, table: str, report: Report):
-        self.database = database
-        self.table = table
-        self.report = report
-        self._nullable_keys = [key for key in report.keys if key not in report.required_keys]
-
-    def read(self) -> DataFrame:
-        self._create_if_missing()
-        return self.database.read(self.table, self.report.schema)
-
-    def upsert(self, computed: DataFrame) -> int:
-        """Update the rows whose key was computed and insert the rest; return how many keys."""
-        return self._write(computed, self._update_from)
-
-    def replace_dates(self, computed: DataFrame, first: dt.date, last: dt.date) -> int:
-        """Put the computed rows in the place of all from `first` to `last`; return how many."""
-        within = f"traffic_date BETWEEN '{first.isoformat()}' AND '{last.isoformat()}'"
-        return self._write(computed, lambda staging: f"DELETE FROM {self.table} WHERE {within}")
-
-    def _write(self, computed: DataFrame, change_stored: Callable[[str], str]) -> int:
-        """Stage the rows; then, in one transaction, change the stored ones and add the missing."""
-        self._create_if_missing()
-        staging = f"{self.table}_{uuid.uuid4().hex[:12]}"
-        # Counting first computes the rows on all executors, not in the few tasks that load them.
-        with cached(self._staged(computed)) as rows:
-            row_count = rows.count()
-            self._create(staging, rows.schema)
-            try:
-                self.database.load(rows, staging)
-                self.database.execute(change_stored(staging), self._insert_from(staging))
-            finally:
-                self.database.execute(f"DROP TABLE {staging}")
-        return row_count
-
-    def _staged(self, computed: DataFrame) -> DataFrame:
-        flags = [F.isnull(key).cast("int").alias(f"no_{key}") for key in self._nullable_keys]
-        return computed.select(*self.report.keys, *self.report.measures, *flags).fillna("")
-
-    def _create_if_missing(self) -> None:
-        if not self.database.has_table(self.table):
-            self._create(self.table, self.report.schema)
-
-    def _create(self, table: str, schema: StructType) -> None:
-        columns = ", ".join(f"{field.name} {_SQL_TYPES[field.dataType]}" for field in schema)
-        index = f"{table.rpartition('.')[2]}_key"
-        self.database.execute(
-            f"CREATE TABLE {table} ({columns})",
-            f"CREATE INDEX {index} ON {table} ({', '.join(self.report.keys)})",
-        )
-
-    def _same_key(self) -> str:
-        stored = {key: f"{self.table}.{key}" for key in self.report.keys}
-        for key in self._nullable_keys:
-            stored[f"no_{key}"] = f"CASE WHEN {stored[key]} IS NULL THEN 1 ELSE 0 END"
-            stored[key] = f"COALESCE({stored[key]}, '')"
-        return " AND ".join(f"fresh.{column} = {value}" for column, value in stored.items())
-
-    def _update_from(self, staging: str) -> str:
-        matching = f"FROM {staging} fresh WHERE {self._same_key()}"
-        figures = "".join(
-            f"{name} = (SELECT MAX(fresh.{name}) {matching}), " for name in self.report.measures
-        )
-        return (
-            f"UPDATE {self.table} SET {figures}record_type_id = {SUMMARY_RECORD_TYPE} "
-            f"WHERE EXISTS (SELECT 1 {matching})"
-        )
-
-    def _insert_from(self, staging: str) -> str:
-        values = {name: name for name in [*self.report.keys, *self.report.measures]}
-        values |= {key: f"CASE WHEN no_{key} = 0 THEN {key} END" for key in self._nullable_keys}
-        values["record_type_id"] = str(SUMMARY_RECORD_TYPE)
-        return (
-            f"INSERT INTO {self.table} ({', '.join(values)}) "
-            f"SELECT DISTINCT {', '.join(values.values())} FROM {staging} fresh "
-            f"WHERE NOT EXISTS (SELECT 1 FROM {self.table} WHERE {self._same_key()})"
-        )

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
@@ -16,12 +17,19 @@ from footfall.session import settings
 
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 _MOVING_THREADS = 8
+_GLOB_CHARACTER = re.compile(r"[\\*?\[\]{}]")
+
+
+def without_wildcards(path: str) -> str:
+    """A glob that matches just this path. Spark's readers take every path for a glob."""
+    return _GLOB_CHARACTER.sub(r"\\\g<0>", path)
 
 
 class Files:
     """The file system that holds `anchor`. Only names pass through here, never data."""
 
     def __init__(self, spark: SparkSession, anchor: str):
+        self._jvm = spark._jvm
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._system = self._path(anchor).getFileSystem(spark._jsc.hadoopConfiguration())
 
@@ -44,9 +52,24 @@ class Files:
         path = self._path(folder)
         if not self._system.exists(path):
             return []
-        names = (entry.getPath().getName() for entry in self._system.listStatus(path))
+        names = map(basename, self._paths_of(self._system.listStatus(path)))
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
+    def matching(self, folder: str, pattern: str) -> list[str]:
+        """The paths below a folder that match a glob, relative to it and not in a hidden entry."""
+        glob = self._path(f"{without_wildcards(folder)}/{pattern}")
+        found = self._paths_of(self._system.globStatus(glob))
+        paths = ("/".join(path.split("/")[-pattern.count("/") - 1 :]) for path in found)
+        return sorted(path for path in paths if not path.startswith(("_", ".")))
+
+    def _paths_of(self, statuses) -> list[str]:
+        """The paths of a listing, fetched from the JVM all at once."""
+        if not statuses:
+            return []
+        paths = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(statuses)
+        listed = getattr(self._jvm, "scala.Predef").genericWrapArray(paths)
+        return listed.mkString("\0").split("\0")
+
     def subfolders(self, folder: str) -> list[str]:
         return [name for name in self.names(folder) if self.is_folder(f"{folder}/{name}")]
 
@@ -57,11 +80,25 @@ class Files:
         """Move into an existing folder. A move that has happened is fine; none overwrites."""
         new_path = self._path(target)
         if not self._system.exists(new_path):
-            if not self._system.rename(self._path(source), new_path):
+            moved = self._system.rename(self._path(source), new_path)
+            if not moved and (self.exists(source) or not self.exists(target)):
                 raise OSError(f"can't move {source} to {target}")
         elif self.exists(source):
             raise FileExistsError(f"can't move {source}: {target} exists")
 
+    def claim(self, folder: str, target: str) -> bool:
+        """Move a folder unless `target` is taken. Of several that try at once, one succeeds."""
+        try:
+            self.move(folder, target)
+        except FileExistsError:
+            return False
+        # A target that appears at the last moment takes the folder in, so it is fetched back.
+        swallowed = f"{target}/{basename(folder)}"
+        if self.exists(swallowed):
+            self.rename(swallowed, folder)
+            return False
+        return True
+
     def move(self, source: str, target: str) -> None:
         """Rename a file or folder, making the folders on the way to its new place."""
         self.make_folder(dirname(target))

@@ -5,11 +5,13 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 from collections.abc import Mapping, Sequence
+from posixpath import dirname
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from footfall.sources.event_files import read_events
 from footfall.sources.files import Files, read_parquet
 
 MARKER = "_SUCCESS"
@@ -23,7 +25,7 @@ def folder_of_row() -> Column:
 class LandingArea:
     """One Parquet folder per batch. A folder is ready once it holds the completion marker.
 
-    Without a `schema`, the folders are read with whatever columns they have.
+    With a `schema`, the folders hold events. Without, they are read with whatever columns they have.
     """
 
     def __init__(
@@ -52,7 +54,7 @@ class LandingArea:
 
     def ready(self) -> list[str]:
         """The names of the marked folders; none if the area doesn't exist."""
-        return list(filter(self._is_marked, self.files.subfolders(self.path)))
+        return sorted(map(dirname, self.files.matching(self.path, f"*/{MARKER}")))
 
     def listing(self) -> list[tuple[str, dt.datetime, bool]]:
         """Each folder's name, when it was last written to, and whether it is marked."""
@@ -67,7 +69,11 @@ class LandingArea:
 
     def read(self, names: Sequence[str]) -> DataFrame:
         """The rows of the named folders."""
-        return read_parquet(self.spark, [f"{self.path}/{name}" for name in names], self.schema)
+        return self._read(self.path, names)
+
+    def read_archive(self) -> DataFrame:
+        """The rows of all archived folders."""
+        return self._read(self.archive_path, self.files.names(self.archive_path))
 
     def archive_moves(self, names: Sequence[str]) -> Mapping[str, str]:
         """The renames that archive the named folders. Fails if one would not be possible."""
@@ -77,5 +83,9 @@ class LandingArea:
                 raise FileExistsError(f"{source} has the name of a folder that is already archived")
         return moves
 
+    def _read(self, parent: str, names: Sequence[str]) -> DataFrame:
+        read = read_parquet if self.schema is None else read_events
+        return read(self.spark, [f"{parent}/{name}" for name in names], self.schema)
+
     def _is_marked(self, name: str) -> bool:
         return self.files.exists(f"{self.path}/{name}/{MARKER}")

@@ -4,12 +4,15 @@ Spark's own append doubles rows when a job is repeated, and its partition overwr
 rows if it is stopped while committing. So a change here takes three steps:
 
 1. Spark writes the new rows below `_pending/<change>`, where readers don't look.
-2. A manifest names the files to retire and any folders to move along. This is the commit point.
-3. The files are renamed into place, and the change's folder goes to `_history`.
+2. A manifest names the files to retire and any folders to move along. That commits an append. A
+   rewrite commits by renaming its folder to the next number in `_rewrites`, which only one job can
+   do. The loser takes the number after it, or fails if the winner changed the same partitions.
+3. The files are renamed into place.
 
 Step 3 can be repeated, and the job's next run finishes it if it was cut short. Nothing is deleted:
-retired files stay in `_history` until the operator's retention policy expires them. The file system
-must rename atomically. One job may append to a table while another one rewrites it.
+replaced files go to `_retired`, where nothing reads them again, while `_history` and `_rewrites`
+keep the small records of what was done. The file system must rename atomically. One job may append
+to a table while others rewrite it.
 """
 
 from __future__ import annotations
@@ -17,7 +20,7 @@ from __future__ import annotations
 import json
 import re
 import uuid
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Collection, Iterable, Iterator, Mapping, Sequence
 from posixpath import dirname
 from urllib.parse import unquote
 
@@ -31,8 +34,13 @@ from footfall.sources.files import Files, read_parquet
 DEFAULT_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 _REWRITE = "rewrite"
+_MANIFEST, _DONE = "manifest.json", "done"
 # The characters that Spark percent-encodes in the names of partition folders.
-_ESCAPED = re.compile(r"""[\x01-\x1f\x7f"#%'*/:=?\\{\[\]^]""")
+ESCAPED = re.compile(r"""[\x01-\x1f\x7f"#%'*/:=?\\{\[\]^]""")
+
+
+class RewriteConflict(RuntimeError):
+    """Another job changed partitions after this one read them. Nothing was written."""
 
 
 def new_change_id(label: str) -> str:
@@ -45,10 +53,19 @@ def written_by(change_id: str) -> Column:
     return F.col("_metadata.file_name").startswith(f"{change_id}-")
 
 
-def _folder_name(column: str, value: object) -> str:
+def folder_name(column: str, value: object) -> str:
+    """What Spark calls the folder of one value of a partition column."""
     if value is None or value == "":
         return f"{column}={DEFAULT_PARTITION}"
-    return f"{column}=" + _ESCAPED.sub(lambda match: f"%{ord(match[0]):02X}", str(value))
+    return f"{column}=" + ESCAPED.sub(lambda match: f"%{ord(match[0]):02X}", str(value))
+
+
+def retired_folders(files: Files, root: str, tables: str) -> Iterator[str]:
+    """The folders of replaced files that no job needs any more, in the tables that match a glob."""
+    for path in files.matching(root, f"{tables}/_retired/*"):
+        table, _, version = path.rsplit("/", 2)
+        if files.exists(f"{root}/{table}/_rewrites/{version}/{_DONE}"):
+            yield f"{root}/{path}"
 
 
 class PartitionedTable:
@@ -69,19 +86,34 @@ class PartitionedTable:
     def read(self, partitions: Iterable[Sequence[object]] | None = None) -> DataFrame:
         """The whole table, or the given partitions, of which the missing ones have no rows.
 
-        Naming partitions spares listing the others' files. The frame is fixed to the files that
-        exist now. Reading fails rather than show half of a rewrite.
+        Naming partitions, or just their first values, spares listing the others' files. The frame
+        is fixed to the files that exist now. Reading fails rather than show half of a rewrite of
+        the same partitions.
         """
-        if partitions is None:
-            return self._read_below(self._files.names(self.path))
-        columns = self.partition_by.names
-        wanted = {"/".join(map(_folder_name, columns, values)) for values in partitions}
-        found = [folder for folder in wanted if self._files.exists(f"{self.path}/{folder}")]
-        return self._read_below(found)
+        return self.read_folders(None if partitions is None else self.folders_of(partitions))
+
+    def read_folders(self, folders: Collection[str] | None) -> DataFrame:
+        """As `read`, with the partitions given as paths below the table."""
+        version = self._version()
+        settled = version if self._is_done(version) else version - 1
+        names = self._files.names(self.path) if folders is None else sorted(folders)
+        paths = [path for name in names if self._files.exists(path := f"{self.path}/{name}")]
+        rows = self.scan(paths, self._schema if paths else self._schema or self.partition_by)
+        for unsettled in range(settled + 1, self._version() + 1):
+            if self._touches(unsettled, folders):
+                raise RuntimeError(
+                    f"{self.path} is being changed by rewrite {unsettled}; read it again "
+                    "afterwards, and if that job has stopped, run it again or call finish_rewrites()"
+                )
+        return rows
+
+    def folders(self) -> list[str]:
+        """The paths of all partitions below the table."""
+        return self._partitions_in(self.path)
 
-    def read_partitions_of(self, files: Iterable[str]) -> DataFrame:
-        """The partitions that hold the given files, as `inputFiles()` names them."""
-        return self._read_below({dirname(self._relative(file)) for file in files})
+    def folders_of(self, partitions: Iterable[Sequence[object]]) -> list[str]:
+        columns = self.partition_by.names
+        return sorted({"/".join(map(folder_name, columns, values)) for values in partitions})
 
     def append(
         self,
@@ -98,79 +130,110 @@ class PartitionedTable:
         """
         self.finish_appends()
         change_id = change_id or new_change_id("append")
-        if not self._files.exists(self._finished(change_id)):
-            self._change(change_id, rows, [], then_move, cluster)
+        if not self._files.exists(f"{self.path}/_history/{change_id}"):
+            self._prepare(change_id, rows, [], then_move, cluster)
+            self._finish_append(change_id)
         return change_id
 
     def replace(
         self,
         old_files: Sequence[str],
         rows: DataFrame,
+        since: int,
         then_move: Mapping[str, str] | None = None,
         cluster: bool = True,
         **write_options: object,
     ) -> None:
-        """Put `rows`, which may read them, in the place of files as `inputFiles()` names them."""
-        retire = [self._relative(file) for file in old_files]
-        self._change(new_change_id(_REWRITE), rows, retire, then_move, cluster, **write_options)
+        """Put `rows`, which may read them, in the place of files as `inputFiles()` names them.
+
+        `since` is what `finish_rewrites` returned before the files were read. If a later rewrite
+        has changed one of the same partitions, this raises a RewriteConflict and changes nothing.
+        """
+        change_id, retire = new_change_id(_REWRITE), [self._relative(file) for file in old_files]
+        partitions = self._prepare(change_id, rows, retire, then_move, cluster, **write_options)
+        if not all(self._files.exists(f"{self.path}/{file}") for file in retire):
+            raise RewriteConflict(f"files of {self.path} were replaced after they were read")
+        version = since + 1
+        while not self._files.claim(self._pending(change_id), self._rewrite(version)):
+            if self._touches(version, partitions):
+                raise RewriteConflict(f"rewrite {version} changed the same part of {self.path}")
+            self._finish_rewrite(version)
+            version += 1
+        self._finish_rewrite(version)
 
     def overwrite(
-        self, rows: DataFrame, partitions: Iterable[Sequence[object]] | None = None
+        self,
+        rows: DataFrame,
+        partitions: Iterable[Sequence[object]] | None = None,
+        cluster: bool = True,
     ) -> None:
         """Put `rows` in the place of the given partitions, or of everything.
 
         A partition that gets no new rows ends up empty.
         """
-        self.finish_rewrites()
-        self.replace(self.read(partitions).inputFiles(), rows)
+        version = self.finish_rewrites()
+        self.replace(self.read(partitions).inputFiles(), rows, version, cluster=cluster)
 
     def finish_appends(self) -> None:
         """Complete the appends that an earlier run committed but didn't see through."""
-        for change_id in filter(self._is_committed, self._begun(rewrites=False)):
-            self._publish(change_id)
+        for change_id in self._files.names(f"{self.path}/_pending"):
+            committed = self._files.exists(f"{self._pending(change_id)}/{_MANIFEST}")
+            if committed and not change_id.startswith(_REWRITE):
+                self._finish_append(change_id)
 
-    def finish_rewrites(self) -> None:
-        """Complete the rewrites that an earlier run committed but didn't see through."""
-        for change_id in filter(self._is_committed, self._begun(rewrites=True)):
-            self._publish(change_id)
+    def finish_rewrites(self) -> int:
+        """Complete the last rewrite, if its run didn't see it through, and return its number."""
+        version = self._version()
+        self._finish_rewrite(version)
+        return version
 
     def with_partition_columns(self, rows: DataFrame) -> DataFrame:
         """The rows as they are written. Tables with derived partition columns add them here."""
         return rows
 
-    def _read_below(self, names: Iterable[str]) -> DataFrame:
-        paths = [f"{self.path}/{name}" for name in sorted(names)]
-        schema = self._schema if paths else self._schema or self.partition_by
-        begun_before = self._begun(rewrites=True)
+    def scan(self, paths: list[str], schema: StructType | None) -> DataFrame:
+        """The rows below `paths`. Tables whose files may have other columns map them here."""
         rows = read_parquet(self.spark, paths, schema, basePath=self.path)
-        for change_id in {*begun_before, *self._begun(rewrites=True)}:
-            if self._is_committed(change_id) or self._files.exists(self._finished(change_id)):
-                raise RuntimeError(
-                    f"{self.path} is being changed by {change_id}; read it again afterwards, "
-                    "and if that job has stopped, run it again or call finish_rewrites()"
-                )
         return rows if schema is None else rows.select(*schema.names)
 
     def _relative(self, file_uri: str) -> str:
         return unquote("/".join(file_uri.split("/")[-len(self.partition_by) - 1 :]))
 
+    def _partitions_in(self, folder: str) -> list[str]:
+        pattern = "/".join(f"{column}=*" for column in self.partition_by.names)
+        return self._files.matching(folder, pattern) if pattern else [""]
+
     def _pending(self, change_id: str) -> str:
         return f"{self.path}/_pending/{change_id}"
 
-    def _finished(self, change_id: str) -> str:
-        return f"{self.path}/_history/{change_id}"
+    def _rewrite(self, version: int) -> str:
+        return f"{self.path}/_rewrites/{version:010d}"
 
-    def _manifest(self, change_id: str) -> str:
-        return f"{self._pending(change_id)}/manifest.json"
+    def _retired(self, version: int) -> str:
+        return f"{self.path}/_retired/{version:010d}"
 
-    def _begun(self, rewrites: bool) -> list[str]:
-        pending = self._files.names(f"{self.path}/_pending")
-        return [each for each in pending if each.startswith(_REWRITE) == rewrites]
+    def _manifest(self, folder: str) -> dict:
+        return json.loads(self._files.read_text(f"{folder}/{_MANIFEST}"))
 
-    def _is_committed(self, change_id: str) -> bool:
-        return self._files.exists(self._manifest(change_id))
+    def _version(self) -> int:
+        """The number of the last committed rewrite. Numbers have no gaps, so none are listed."""
+        version, step = 0, 1
+        while step:
+            if self._files.exists(self._rewrite(version + step)):
+                version, step = version + step, 2 * step
+            else:
+                step //= 2
+        return version
 
-    def _change(
+    def _is_done(self, version: int) -> bool:
+        return not version or self._files.exists(f"{self._rewrite(version)}/{_DONE}")
+
+    def _touches(self, version: int, folders: Collection[str] | None) -> bool:
+        within = ("",) if folders is None else tuple(f"{folder}/" for folder in folders)
+        changed = self._manifest(self._rewrite(version))["partitions"]
+        return any(f"{partition}/".startswith(within) for partition in changed)
+
+    def _prepare(
         self,
         change_id: str,
         rows: DataFrame,
@@ -178,29 +241,41 @@ class PartitionedTable:
         then_move: Mapping[str, str] | None,
         cluster: bool,
         **write_options: object,
-    ) -> None:
+    ) -> list[str]:
+        """Write a change's rows and its manifest, and return the partitions that it touches."""
         rows = self.with_partition_columns(rows)
         if self._schema is not None:
             rows = rows.to(self._schema)
         if cluster:
             rows = rows.hint("rebalance", *self.partition_by.names)
         # Each attempt has its own folder, so what a failed one left behind is never published.
-        attempt = new_change_id("rows")
+        folder, attempt = self._pending(change_id), new_change_id("rows")
         (
             rows.write.options(**write_options)
             .option("mapreduce.output.basename", change_id)
             .partitionBy(*self.partition_by.names)
-            .parquet(f"{self._pending(change_id)}/{attempt}")
+            .parquet(f"{folder}/{attempt}")
         )
-        manifest = {"rows": attempt, "retire": list(retire), "then_move": dict(then_move or {})}
-        self._files.write_text(self._manifest(change_id), json.dumps(manifest))
-        self._publish(change_id)
+        partitions = sorted({*map(dirname, retire), *self._partitions_in(f"{folder}/{attempt}")})
+        manifest = {"rows": attempt, "retire": retire, "partitions": partitions}
+        manifest["then_move"] = dict(then_move or {})
+        self._files.write_text(f"{folder}/{_MANIFEST}", json.dumps(manifest))
+        return partitions
 
-    def _publish(self, change_id: str) -> None:
-        folder = self._pending(change_id)
-        manifest = json.loads(self._files.read_text(self._manifest(change_id)))
-        self._files.move_below(self.path, f"{folder}/retired", manifest["retire"])
+    def _bring_in(self, folder: str, manifest: dict) -> None:
         self._files.merge(f"{folder}/{manifest['rows']}", self.path)
         for source, target in manifest["then_move"].items():
             self._files.move(source, target)
-        self._files.move(folder, self._finished(change_id))
+
+    def _finish_append(self, change_id: str) -> None:
+        folder = self._pending(change_id)
+        self._bring_in(folder, self._manifest(folder))
+        self._files.move(folder, f"{self.path}/_history/{change_id}")
+
+    def _finish_rewrite(self, version: int) -> None:
+        if not self._is_done(version):
+            folder = self._rewrite(version)
+            manifest = self._manifest(folder)
+            self._files.move_below(self.path, self._retired(version), manifest["retire"])
+            self._bring_in(folder, manifest)
+            self._files.make_folder(f"{folder}/{_DONE}")

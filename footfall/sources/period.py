@@ -1,14 +1,15 @@
-"""A deployment's data for a range of dates, as the inputs that the analyses take."""
+"""A deployment's data, whole or for a range of dates, as the inputs that the analyses take."""
 
 from __future__ import annotations
 
 import datetime as dt
-from dataclasses import dataclass
+from collections.abc import Callable
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from footfall.functions.times import utc_midnight
+from footfall.functions.times import date_range, utc_midnight
 from footfall.operators.arrivals import on_topics
 from footfall.schemas import (
     BOOLEAN,
@@ -25,6 +26,7 @@ from footfall.schemas import (
     Report,
     struct_of,
 )
+from footfall.sources.event_files import read_events
 from footfall.sources.files import read_parquet
 from footfall.sources.landing import folder_of_row
 from footfall.sources.message_log import read_message_log
@@ -35,16 +37,34 @@ _LISTING_SCHEMA = struct_of(feed=TEXT, batch_id=TEXT, landed_at=INSTANT, has_mar
 
 @dataclass(frozen=True)
 class Period:
-    """What a warehouse holds from `first` to `last`, and whatever waits in its landing areas."""
+    """What a warehouse holds, and whatever waits in its landing areas; `last` counts as today.
+
+    With a `first` date, it is only what is dated from then to `last`. Without, it is everything,
+    also what is undated or dated ahead.
+    """
 
     warehouse: Warehouse
-    first: dt.date
+    first: dt.date | None
     last: dt.date
 
+    @property
+    def dates(self) -> list[dt.date] | None:
+        return self.first and date_range(self.first, self.last)
+
     @property
     def last_week_start(self) -> dt.date:
         return self.last - dt.timedelta(days=6)
 
+    def looking_back(
+        self, days: int, analysis: Callable[[Period], DataFrame], date: str = "traffic_date"
+    ) -> DataFrame:
+        """The period's rows of an analysis that needs so many earlier days for them."""
+        longer = replace(self, first=self.first and self.first - dt.timedelta(days))
+        return self._dated(analysis(longer), F.col(date))
+
+    def in_whole_months(self) -> Period:
+        return replace(self, first=self.first and self.first.replace(day=1))
+
     @property
     def all_events(self) -> DataFrame:
         """The whole event store, for the audits that look for undated and misdated events."""
@@ -52,19 +72,20 @@ class Period:
 
     @property
     def events(self) -> DataFrame:
-        within = F.col("eventDate").between(self.first, self.last)
-        return self.all_events.where(within).select(*EVENT_COLUMNS)
+        return self.warehouse.event_store.events(dates=self.dates)
 
     @property
-    def messages(self) -> DataFrame:
-        """The subscribed messages that arrived in the period and that the log still has."""
-        source = self.warehouse.profile.source
-        messages = on_topics(read_message_log(self.warehouse.spark, source), source.topics)
+    def log(self) -> DataFrame:
+        """The messages of any topic that arrived in the period and that the log still has."""
+        messages = read_message_log(self.warehouse.spark, self.warehouse.profile.source)
         return messages.where(self._covers(F.col("received_at")))
 
+    @property
+    def messages(self) -> DataFrame:
+        return on_topics(self.log, self.warehouse.profile.source.topics)
+
     def report(self, report: Report) -> DataFrame:
-        rows = self.warehouse.report(report).read()
-        return rows.where(F.col("traffic_date").between(self.first, self.last))
+        return self.warehouse.report(report).read(self.dates and zip(self.dates))
 
     @property
     def traffic(self) -> DataFrame:
@@ -76,11 +97,13 @@ class Period:
 
     @property
     def order_deliveries(self) -> DataFrame:
-        """The orders as archived, since only their files still tell when each one `landed_at`."""
-        landing = self.warehouse.landing(ORDERS_FEED)
-        orders = self._in_subfolders(ORDERS_FEED, landing.archive_path)
-        timed = orders.withColumn("landed_at", F.col("_metadata.file_modification_time"))
-        return timed.where(self._covers(F.col("created_at")))
+        """The deliveries of the orders that were created in the period."""
+        return self._archived_orders().where(self._covers(F.col("created_at")))
+
+    @property
+    def landed_orders(self) -> DataFrame:
+        """The deliveries that landed in the period."""
+        return self._archived_orders().where(self._covers(F.col("landed_at")))
 
     @property
     def landing_folders(self) -> DataFrame:
@@ -92,11 +115,23 @@ class Period:
         rows = self._in_subfolders(feed, self.warehouse.landing(feed).path)
         return rows.withColumn("batch_id", folder_of_row())
 
+    def _archived_orders(self) -> DataFrame:
+        """Only the archive's files still tell when each order `landed_at`."""
+        orders = self._in_subfolders(ORDERS_FEED, self.warehouse.landing(ORDERS_FEED).archive_path)
+        return orders.withColumn("landed_at", F.col("_metadata.file_modification_time"))
+
     def _in_subfolders(self, feed: str, path: str) -> DataFrame:
         names = self.warehouse.landing(feed).files.subfolders(path)
-        schema = {UI_FEED: EVENT_SCHEMA, ORDERS_FEED: ORDER_SCHEMA}[feed]
-        return read_parquet(self.warehouse.spark, [f"{path}/{name}" for name in names], schema)
+        paths = [f"{path}/{name}" for name in names]
+        if feed == UI_FEED:
+            return read_events(self.warehouse.spark, paths, EVENT_SCHEMA)
+        return read_parquet(self.warehouse.spark, paths, ORDER_SCHEMA)
+
+    def _dated(self, rows: DataFrame, date: Column) -> DataFrame:
+        return rows.where(date.between(self.first, self.last)) if self.first else rows
 
     def _covers(self, instant: Column) -> Column:
+        if self.first is None:
+            return F.lit(True)
         start, end = utc_midnight(F.lit(self.first)), utc_midnight(F.date_add(F.lit(self.last), 1))
         return (instant >= start) & (instant < end)

@@ -7,16 +7,15 @@ a snapshot's rows out as the jobs expect them; it changes none.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import replace
-from itertools import pairwise
 
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
-from footfall.profiles import load_profile
 from footfall.schemas import ORDERS_FEED, UI_FEED, Report
 from footfall.scratch import scratch_folder
+from footfall.sources.files import Files
 from footfall.sources.landing import MARKER
+from footfall.sources.partitioned import new_change_id
 from footfall.sources.snapshot import read_messages, read_table
 from footfall.sources.warehouse import Warehouse
 
@@ -25,10 +24,8 @@ _INBOX_OPTIONS = {"parquet.block.size": 4 << 20}
 
 
 def open_sandbox(spark: SparkSession) -> Warehouse:
-    """An empty warehouse, with streaming state sized to the executors at hand."""
-    profile = load_profile("sandbox", FOOTFALL_ROOT=scratch_folder(spark, "sandbox"))
-    streaming = replace(profile.streaming, state_partitions=spark.sparkContext.defaultParallelism)
-    return Warehouse(spark, replace(profile, streaming=streaming))
+    """An empty warehouse."""
+    return Warehouse.open(spark, "sandbox", FOOTFALL_ROOT=scratch_folder(spark, "sandbox"))
 
 
 def restore_event_store(warehouse: Warehouse, tables_dir: str) -> str:
@@ -41,15 +38,26 @@ def restore_report(warehouse: Warehouse, tables_dir: str, report: Report) -> Non
     warehouse.report(report).append(read_table(warehouse.spark, tables_dir, report.name))
 
 
+def restore_database_report(warehouse: Warehouse, tables_dir: str, report: Report) -> None:
+    """Recreate a report's database table from a snapshot, with the column types that it has there."""
+    rows = warehouse.spark.read.parquet(f"{tables_dir}/{report.name}.parquet")
+    table = warehouse.database_table(report.name, rows.schema, report.keys)
+    table.create_if_missing()
+    table.database.load(rows, table.table)
+
+
 def restore_landing(warehouse: Warehouse, tables_dir: str, feed: str) -> None:
-    """Recreate a feed's landing folders from a snapshot, named by batch and marked as listed."""
-    spark, landing = warehouse.spark, warehouse.landing(feed)
-    listing = read_table(spark, tables_dir, "landing_folders").where(F.col("feed") == feed)
-    table = {UI_FEED: "ui_landed", ORDERS_FEED: "orders_landed"}[feed]
+    """Recreate a feed's landing folders from a snapshot."""
+    spark, table = warehouse.spark, {UI_FEED: "ui_landed", ORDERS_FEED: "orders_landed"}[feed]
     landed = spark.read.parquet(f"{tables_dir}/{table}.parquet")
-    rows = landed.join(listing, "batch_id", "left_semi").withColumn("folder", F.col("batch_id"))
+    land_as_listed(warehouse, feed, landed, read_table(spark, tables_dir, "landing_folders"))
+
 
-    by_folder = warehouse.path("restore", feed)
+def land_as_listed(warehouse: Warehouse, feed: str, landed: DataFrame, folders: DataFrame) -> None:
+    """Put landed rows into the feed's listed folders, named by batch and marked as listed."""
+    landing, listing = warehouse.landing(feed), folders.where(F.col("feed") == feed)
+    rows = landed.join(listing, "batch_id", "left_semi").withColumn("folder", F.col("batch_id"))
+    by_folder = warehouse.path("restore", new_change_id(feed))
     rows.hint("rebalance", "folder").write.partitionBy("folder").parquet(by_folder)
     for batch_id, has_marker in listing.select("batch_id", "has_marker").collect():
         written, folder = f"{by_folder}/folder={batch_id}", f"{landing.path}/{batch_id}"
@@ -59,6 +67,13 @@ def restore_landing(warehouse: Warehouse, tables_dir: str, feed: str) -> None:
             landing.files.write_text(f"{folder}/{MARKER}", "")
 
 
+def restore_archive(warehouse: Warehouse, tables_dir: str, feed: str) -> None:
+    """Recreate a feed's folders from a snapshot, with the marked ones in the archive."""
+    restore_landing(warehouse, tables_dir, feed)
+    landing = warehouse.landing(feed)
+    landing.files.move_below(landing.path, landing.archive_path, landing.ready())
+
+
 def deliver_messages(warehouse: Warehouse, tables_dir: str, parts: int = 2) -> Iterator[int]:
     """Put a snapshot's messages into the sandbox's inbox in order of arrival, a part at a time.
 
@@ -68,11 +83,16 @@ def deliver_messages(warehouse: Warehouse, tables_dir: str, parts: int = 2) -> I
     spark, source = warehouse.spark, warehouse.profile.source
     if source.kind != "files":
         raise ValueError(f"profile {warehouse.profile.name} has no inbox to deliver messages to")
-    arrival = F.col("received_at")
-    seconds = read_table(spark, tables_dir, "ui_messages").select(F.unix_seconds(arrival))
-    cuts = seconds.approxQuantile(seconds.columns[0], [n / parts for n in range(1, parts)], 0.01)
-    arrived_by = [F.lit(False), *[arrival <= F.timestamp_seconds(F.lit(cut)) for cut in cuts]]
-    for part, (earlier, by_now) in enumerate(pairwise([*arrived_by, F.lit(True)])):
-        due = read_messages(spark, tables_dir).where(by_now & ~earlier)
-        due.write.options(**_INBOX_OPTIONS).mode("append").parquet(source.address)
+    second = F.unix_seconds("received_at")
+    seconds = read_table(spark, tables_dir, "ui_messages").select(second.alias("second"))
+    cuts = seconds.approxQuantile("second", [n / parts for n in range(1, parts)], 0.01)
+    part_of = sum(((second > cut).cast("int") for cut in cuts), F.lit(0))
+
+    by_part = warehouse.path("restore", new_change_id("messages"))
+    writer = read_messages(spark, tables_dir).withColumn("part", part_of).write
+    writer.options(**_INBOX_OPTIONS).partitionBy("part").parquet(by_part)
+    files = Files(spark, by_part)
+    for part in range(parts):
+        for name in files.names(f"{by_part}/part={part}"):
+            files.move(f"{by_part}/part={part}/{name}", f"{source.address}/{part}-{name}")
         yield part

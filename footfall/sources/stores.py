@@ -6,11 +6,13 @@ import datetime as dt
 from collections.abc import Iterable
 from itertools import product
 
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from footfall.functions.times import date_range, utc_date
+from footfall.operators.joins import join_null_safe
 from footfall.operators.upsert import upserted
 from footfall.schemas import (
     DATE,
@@ -23,10 +25,18 @@ from footfall.schemas import (
     struct_of,
 )
 from footfall.session import cached
-from footfall.sources.partitioned import DEFAULT_PARTITION, PartitionedTable
+from footfall.sources.event_files import read_events
+from footfall.sources.partitioned import DEFAULT_PARTITION, ESCAPED, PartitionedTable, folder_name
 
-# Folder names hold 255 bytes, and percent-encoding can triple a type's length.
-_MAX_TYPE_BYTES = 80
+_MAX_FOLDER_NAME_BYTES = 255
+
+
+def _filed_under(event: Column) -> Column:
+    """The `eventType` of an event: its type, or its SHA-256 if no folder can be named after it."""
+    escapes = F.regexp_count(event, F.lit(ESCAPED.pattern))
+    name_bytes = len("eventType=") + F.octet_length(event) + 2 * escapes
+    unfit = (name_bytes > _MAX_FOLDER_NAME_BYTES) | event.contains("\0")
+    return F.when(unfit | (event == DEFAULT_PARTITION), F.sha2(event, 256)).when(event != "", event)
 
 
 class EventStore(PartitionedTable):
@@ -34,22 +44,35 @@ class EventStore(PartitionedTable):
 
     The partition columns are copies, so rows keep their exact type even where a folder name can't:
     null and empty types share the default partition, and a type that is no possible folder name is
-    filed under its SHA-256.
+    filed under its SHA-256. Files that name their columns as the JSON fields are read like all
+    others, so a store of such files can be taken over where it lies.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType = EVENT_SCHEMA):
         super().__init__(spark, path, struct_of(eventType=TEXT, eventDate=DATE), schema)
 
     def with_partition_columns(self, rows: DataFrame) -> DataFrame:
-        event = F.col("event")
-        too_long = F.octet_length(event) > _MAX_TYPE_BYTES
-        unfit = too_long | event.contains("\0") | (event == DEFAULT_PARTITION)
-        event_type = F.when(unfit, F.sha2(event, 256)).when(event != "", event)
+        event_type = _filed_under(F.col("event"))
         return rows.withColumns({"eventType": event_type, "eventDate": F.col("event_date")})
 
-    def events(self, types: Iterable[str], dates: Iterable[dt.date]) -> DataFrame:
-        """The events in the partitions of the given types and dates."""
-        return self.read(product(types, dates)).select(*EVENT_COLUMNS)
+    def scan(self, paths: list[str], schema: StructType) -> DataFrame:
+        return read_events(self.spark, paths, schema, basePath=self.path)
+
+    def events(
+        self,
+        types: Iterable[str] | None = None,
+        dates: Iterable[dt.date | None] | None = None,
+    ) -> DataFrame:
+        """The events in the partitions of the given types and dates, by default of all."""
+        if types is None:
+            folders = self._files.names(self.path)
+        else:
+            named = self.spark.createDataFrame(pa.table({"event": pa.array(types, pa.string())}))
+            folders = self.folders_of(named.select(_filed_under(F.col("event"))).collect())
+        if dates is not None:
+            days = {folder_name("eventDate", date) for date in dates}
+            folders = list(map("/".join, product(folders, days)))
+        return self.read_folders(folders).select(*EVENT_COLUMNS)
 
 
 class OrderStore(PartitionedTable):
@@ -78,14 +101,22 @@ class ReportTable(PartitionedTable):
 
     def upsert(self, computed: DataFrame) -> int:
         """Update the rows whose key was computed and insert the rest; return how many keys."""
-        self.finish_rewrites()
+        version = self.finish_rewrites()
         with cached(computed):
             rows_by_date = dict(computed.groupBy("traffic_date").count().collect())
             if rows_by_date:
                 stored = self.read([date] for date in rows_by_date)
-                self.replace(stored.inputFiles(), upserted(stored, computed, self.report))
+                self.replace(stored.inputFiles(), upserted(stored, computed, self.report), version)
         return sum(rows_by_date.values())
 
+    def restate(self, keys: DataFrame, computed: DataFrame, dates: Iterable[dt.date]) -> None:
+        """Upsert the computed rows and remove the rest of `keys`, which all lie on `dates`."""
+        version, stored = self.finish_rewrites(), self.read([date] for date in dates)
+        with cached(computed):
+            gone = join_null_safe(keys, computed, self.report.keys, "left_anti")
+            staying = join_null_safe(stored, gone, self.report.keys, "left_anti")
+            self.replace(stored.inputFiles(), upserted(staying, computed, self.report), version)
+
     def replace_dates(self, computed: DataFrame, first: dt.date, last: dt.date) -> int:
         """Put the computed rows in the place of all from `first` to `last`; return how many."""
         with cached(computed.withColumn("record_type_id", F.lit(SUMMARY_RECORD_TYPE))) as rows:

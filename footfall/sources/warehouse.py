@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
@@ -21,11 +22,19 @@ from footfall.schemas import (
     Report,
     struct_of,
 )
-from footfall.sources.database import DatabaseReport, connect
+from footfall.sources.database import Database, connect
+from footfall.sources.files import Files
+from footfall.sources.keyed import DatabaseReport, KeyedTable
 from footfall.sources.landing import LandingArea
-from footfall.sources.partitioned import PartitionedTable
+from footfall.sources.partitioned import PartitionedTable, retired_folders
 from footfall.sources.stores import EventStore, OrderStore, ReportTable
 
+# The folders below the root that hold tables, beside the stores, and the tables' paths in them.
+_TABLE_FOLDERS = [
+    *[(area, "*") for area in ("reports", "typed", "summaries", "live")],
+    *[(area, "*/[a-z]*") for area in ("quarantine", "live")],
+]
+
 
 @dataclass(frozen=True)
 class Warehouse:
@@ -74,17 +83,20 @@ class Warehouse:
 
     def typed_events(self, event_type: str) -> PartitionedTable:
         """The narrow table of one declared event type."""
-        return self.table(f"typed/{event_type}", TYPED_SCHEMAS[event_type])
+        return self.table(f"typed/{event_type}", TYPED_SCHEMAS[event_type], event_date=DATE)
 
     def report(self, report: Report) -> ReportTable:
         return ReportTable(self.spark, self.path("reports", report.name), report)
 
+    def database_table(self, name: str, schema: StructType, keys: Sequence[str]) -> KeyedTable:
+        """Any table of the profile's database, under the name that the profile gives it."""
+        return KeyedTable(*self._in_database(name), schema, keys)
+
     def database_report(self, report: Report) -> DatabaseReport:
-        settings = self.profile.database
-        if settings is None:
-            raise ValueError(f"profile {self.profile.name} names no database")
-        table = settings.tables.get(report.name, report.name)
-        return DatabaseReport(connect(self.spark, settings), table, report)
+        computed = StructType([report.schema[name] for name in [*report.keys, *report.measures]])
+        schema = struct_of(computed, reason=TEXT)
+        oversized = self.table(f"quarantine/figures/{report.name}", schema, traffic_date=DATE)
+        return DatabaseReport(*self._in_database(report.name), report, oversized)
 
     def report_target(self, report: Report, in_database: bool) -> ReportTable | DatabaseReport:
         return self.database_report(report) if in_database else self.report(report)
@@ -101,3 +113,15 @@ class Warehouse:
     def rejected_rows(self, report: Report) -> PartitionedTable:
         """The quarantine of a report's own rows that lacked a key."""
         return self.table(f"quarantine/rows/{report.name}", report.schema)
+
+    def retired_folders(self) -> Iterator[str]:
+        """What can be removed from all tables without changing any, or what they remember."""
+        files = Files(self.spark, self.profile.root)
+        for area, tables in [(self.profile.layout.store, "*"), *_TABLE_FOLDERS]:
+            yield from retired_folders(files, self.path(area), tables)
+
+    def _in_database(self, name: str) -> tuple[Database, str]:
+        settings = self.profile.database
+        if settings is None:
+            raise ValueError(f"profile {self.profile.name} names no database")
+        return connect(self.spark, settings), settings.tables.get(name, name)

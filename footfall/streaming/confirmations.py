@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,17 +11,36 @@ from pyspark.sql import functions as F
 from footfall.functions.times import utc_date, whole_units_between
 from footfall.operators.arrivals import timed_events
 from footfall.operators.asof import with_latest_earlier
-from footfall.operators.joins import join_totals
+from footfall.operators.joins import MAX_BROADCAST_KEYS, join_totals
+from footfall.plans.store_upkeep import compact
 from footfall.schemas import CONFIRMATION, DATE, INSTANT, LONG, REGISTRATION, TEXT, struct_of
+from footfall.session import cached
 from footfall.sources.partitioned import PartitionedTable
 from footfall.sources.sandbox import open_sandbox
-from footfall.streaming.job import Batch, StreamJob
+from footfall.streaming.job import Batch, StreamJob, day_partitions
 
 # Events name no visitor, so a confirmation can only be tied to a campaign.
 CAMPAIGN = ["site", "app", "code"]
 MAX_WAIT = dt.timedelta(days=1)
 
 
+def _new_matches(nearby: DataFrame, batch: Batch) -> DataFrame:
+    """The batch's confirmations, and earlier ones that its registrations serve, with their match."""
+    is_new = F.col("batch") == batch.number
+    registrations = nearby.where(F.col("event") == REGISTRATION)
+    confirmations = nearby.where(F.col("event") == CONFIRMATION)
+    since = F.min("event_time").alias("since")
+    first_new = registrations.where(is_new).groupBy(*CAMPAIGN).agg(since)
+    due = join_totals(confirmations, first_new, CAMPAIGN, "left").where(
+        is_new | (F.col("event_time") >= F.col("since"))
+    )
+    matched = with_latest_earlier(
+        due, registrations, CAMPAIGN, "event_time", "registered_at", MAX_WAIT
+    )
+    changed = matched.where(is_new | (F.col("registered_at") >= F.col("since")))
+    return changed.withColumnRenamed("event_time", "confirmed_at")
+
+
 class ConfirmationMatch(StreamJob):
     """Ties each confirmation to its campaign's latest registration of the 24 hours before.
 
@@ -50,23 +70,27 @@ class ConfirmationMatch(StreamJob):
         )
 
     def write(self, rows: DataFrame, batch: Batch) -> None:
-        self.seen.append(rows.withColumn("batch", F.lit(batch.number)), batch.name)
-        days = [day for (day,) in rows.select("day").distinct().collect()]
-        nearby = self.seen.read([day + shift * MAX_WAIT] for day in days for shift in (-1, 0, 1))
-
-        is_new = F.col("batch") == batch.number
-        registrations = nearby.where(F.col("event") == REGISTRATION)
-        confirmations = nearby.where(F.col("event") == CONFIRMATION)
-        since = F.min("event_time").alias("since")
-        first_new = registrations.where(is_new).groupBy(*CAMPAIGN).agg(since)
-        due = join_totals(confirmations, first_new, CAMPAIGN, "left").where(
-            is_new | (F.col("event_time") >= F.col("since"))
-        )
-        matched = with_latest_earlier(
-            due, registrations, CAMPAIGN, "event_time", "registered_at", MAX_WAIT
-        )
-        changed = matched.where(is_new | (F.col("registered_at") >= F.col("since")))
-        self.matches.append(changed.withColumnRenamed("event_time", "confirmed_at"), batch.name)
+        with cached(rows):
+            self.seen.append(rows.withColumn("batch", F.lit(batch.number)), batch.name)
+            with cached(self.nearby(rows)) as nearby:
+                self.matches.append(_new_matches(nearby, batch), batch.name)
+
+    def nearby(self, rows: DataFrame) -> DataFrame:
+        """The events seen so far in the campaigns of `rows`, from the day before to the day after.
+
+        Unless there are too many campaigns to broadcast, all others' are dropped as they are read.
+        """
+        by_day = dict(rows.groupBy("day").agg(F.count_distinct(F.xxhash64(*CAMPAIGN))).collect())
+        seen = self.seen.read([day + shift * MAX_WAIT] for day in by_day for shift in (-1, 0, 1))
+        touched = rows.select(F.xxhash64(*CAMPAIGN).alias("touched")).distinct()
+        if sum(by_day.values()) <= MAX_BROADCAST_KEYS:
+            touched = F.broadcast(touched)
+        return seen.join(touched, F.xxhash64(*CAMPAIGN) == F.col("touched"), "left_semi")
+
+    def fold(self, days: Sequence[dt.date] | None = None) -> None:
+        """Merge the small files of all or the given days."""
+        for table in (self.seen, self.matches):
+            compact(table, day_partitions(days))
 
     def result(self) -> DataFrame:
         """Each confirmation with its match so far, which can only move later as more arrives."""

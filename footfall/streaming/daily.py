@@ -3,116 +3,146 @@
 from __future__ import annotations
 
 import datetime as dt
+from abc import abstractmethod
+from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from footfall.functions.logic import rate, total
-from footfall.functions.times import utc_midnight
-from footfall.operators.arrivals import arrived_in_time, day_closes_at
+from footfall.functions.logic import rate
+from footfall.functions.times import utc_date
+from footfall.operators.arrivals import arrived_in_time
 from footfall.operators.joins import stack
 from footfall.operators.measures import key_fault, measure_sums, named_keys
 from footfall.operators.parsing import explain_rejects, parse_messages, valid_events
-from footfall.schemas import (
-    DAILY_TRAFFIC,
-    DATE,
-    DOUBLE,
-    EVENT_COLUMNS,
-    INT,
-    LONG,
-    SESSION,
-    struct_of,
-)
+from footfall.plans.store_upkeep import compact
+from footfall.schemas import DAILY_TRAFFIC, DATE, EVENT_COLUMNS, INT, LONG, SESSION, TEXT, struct_of
+from footfall.session import cached, side_by_side
 from footfall.sources.partitioned import PartitionedTable
 from footfall.sources.sandbox import open_sandbox
 from footfall.sources.snapshot import read_table
 from footfall.sources.warehouse import Warehouse
-from footfall.streaming.job import Batch, RunningTotals, StreamJob, watermark_behind_arrivals
-from footfall.streaming.replays import first_deliveries, first_deliveries_until_closed
+from footfall.streaming.job import Batch, RunningTotals, day_partitions
+from footfall.streaming.replays import ReplayMemory, is_session
 
 BASELINE_DAYS = 28
 
 _KEY_SCHEMA = struct_of(application_id=INT, site_id=INT, traffic_date=DATE)
 
 
-class LiveDailyTraffic(StreamJob):
-    """Keeps the daily traffic report current, taking events until the end of the day after theirs.
+class _DailyTotals(RunningTotals):
+    """The five measures of the events that arrive by the end of the day after theirs.
 
-    Each batch upserts the running totals of the keys it changed. Invalid messages, and events whose
-    site or app is no id, go to the job's quarantine.
+    Invalid messages, and events whose site or app is no id, go to the job's quarantine. Neither
+    they nor sessions are checked for replays.
     """
 
-    name = "live_daily_traffic"
-    output_mode = "update"
+    keys = _KEY_SCHEMA
+    figures = struct_of(**dict.fromkeys(DAILY_TRAFFIC.measures, LONG))
+
+    def day(self) -> Column:
+        return F.col("traffic_date")
 
     def plan(self, messages: DataFrame) -> DataFrame:
-        fault = key_fault(DAILY_TRAFFIC)
-        evidence = F.struct("message_id", "topic", "payload", "valid", fault.alias("key_fault"))
-        reject = F.when(~F.col("valid") | fault.isNotNull(), evidence)
-        timely_traffic = F.col("event").isin(DAILY_TRAFFIC.event_types) & arrived_in_time()
-        events = (
-            parse_messages(messages)
-            .where(~F.col("valid") | timely_traffic)
-            .select("message_id", "received_at", *EVENT_COLUMNS, reject.alias("reject"))
-        )
-        counted = first_deliveries_until_closed(
-            events, F.col("reject").isNotNull(), messages, self.settings.max_disorder
+        valid, fault = F.col("valid"), key_fault(DAILY_TRAFFIC)
+        traffic = valid & F.col("event").isin(DAILY_TRAFFIC.event_types) & arrived_in_time()
+        evidence = F.struct("message_id", "topic", "payload", valid, fault.alias("key_fault"))
+        return parse_messages(messages).select(
+            "received_at",
+            F.when(traffic & fault.isNull(), F.struct(*EVENT_COLUMNS)).alias("counted"),
+            F.when(~valid | (traffic & fault.isNotNull()), evidence).alias("reject"),
         )
-        # Each reject is a group of its own, so one pass over the payloads feeds both outputs.
-        groups = counted.groupBy(*named_keys(DAILY_TRAFFIC), "closes_at", "reject")
-        return groups.agg(*measure_sums())
 
     def write(self, rows: DataFrame, batch: Batch) -> None:
+        with cached(rows):
+            steps = (self._set_aside, self._count)
+            side_by_side(self.spark, [partial(step, rows, batch) for step in steps])
+
+    @abstractmethod
+    def publish(self, rows: DataFrame, added: DataFrame, batch: Batch) -> None:
+        """Pass on what follows from a batch, whose figures were `added` to the totals."""
+
+    def fold(self, days: Sequence[dt.date] | None = None) -> None:
+        super().fold(days)
+        ReplayMemory(self).fold(days)
+
+    def _set_aside(self, rows: DataFrame, batch: Batch) -> None:
         rejects = explain_rejects(rows.where(F.col("reject").isNotNull()).select("reject.*"))
         reason = F.when(F.col("valid"), F.col("key_fault")).otherwise(F.col("reason"))
         quarantine = self.warehouse.rejected_messages(self.name)
         quarantine.append(rejects.withColumn("reason", reason), batch.name)
-        totals = rows.where(F.col("reject").isNull()).drop("closes_at", "reject")
-        self.warehouse.report(DAILY_TRAFFIC).upsert(totals)
 
-    def result(self) -> DataFrame:
-        return self.warehouse.report(DAILY_TRAFFIC).read()
+    def _count(self, rows: DataFrame, batch: Batch) -> None:
+        events = rows.where(F.col("counted").isNotNull()).select("counted.*")
+        with ReplayMemory(self).first_deliveries(events.where(~is_session()), batch) as new:
+            counted = new.unionByName(events.where(is_session()))
+            with cached(counted.groupBy(*named_keys(DAILY_TRAFFIC)).agg(*measure_sums())) as added:
+                self.parts.append(added.withColumn("day", self.day()), batch.name)
+                self.publish(rows, added, batch)
+
+
+class LiveDailyTraffic(_DailyTotals):
+    """Keeps the daily traffic report current: each batch upserts the keys that it changed."""
+
+    name = "live_daily_traffic"
+
+    def publish(self, rows: DataFrame, added: DataFrame, batch: Batch) -> None:
+        days = [day for (day,) in added.select("traffic_date").distinct().collect()]
+        changed = self.totals(days).join(added, self.keys.names, "left_semi")
+        self.warehouse.report(DAILY_TRAFFIC).upsert(changed)
+
+    def result(self, days: Sequence[dt.date] | None = None) -> DataFrame:
+        return self.warehouse.report(DAILY_TRAFFIC).read(day_partitions(days))
 
 
-class FinalDailyTraffic(StreamJob):
-    """Emits each day's measures once, when the newest event time is a day past the day's end.
+class FinalDailyTraffic(_DailyTotals):
+    """Emits each day's measures once, when the newest event is a day past the day's end.
 
     Events that arrive after that time are dropped, wherever the batches happen to be cut, and days
-    that are still open have no rows yet. An event dated ahead waits for its day and closes none.
-    Unlike the other live jobs, this one doesn't wait for a lagging partition of the log.
+    that are still open have no rows yet. Producers' clocks can be a year ahead, so the newest
+    arrival must have passed that time too. Unlike the other live jobs, this one doesn't wait for a
+    lagging partition of the log: what it reads after a day has closed is only in its `totals`.
     """
 
     name = "final_daily_traffic"
-    emits_on_watermark = True
 
     @property
     def closed_days(self) -> PartitionedTable:
-        schema = struct_of(_KEY_SCHEMA, **dict.fromkeys(DAILY_TRAFFIC.measures, LONG))
-        return self.warehouse.table(f"live/{self.name}", schema, traffic_date=DATE)
+        schema = struct_of(self.keys, self.figures)
+        return self.warehouse.table(f"live/{self.name}/closed", schema, traffic_date=DATE)
 
-    def plan(self, messages: DataFrame) -> DataFrame:
-        # Reports go by the date as written, so an instant in another zone is moved into that day.
-        day_start = utc_midnight(F.col("event_date"))
-        day_end = F.timestamp_micros(F.unix_micros(utc_midnight(F.date_add("event_date", 1))) - 1)
-        within_day = F.least(F.greatest("event_time", day_start), day_end)
-        events = (
-            valid_events(messages, DAILY_TRAFFIC.event_types)
-            .where(arrived_in_time() & key_fault(DAILY_TRAFFIC).isNull())
-            .select("message_id", *EVENT_COLUMNS, within_day.alias("event_time"))
-        )
-        by_day = (
-            watermark_behind_arrivals(events, "event_time", dt.timedelta(days=1), messages)
-            .withColumn("day", F.window("event_time", "1 day"))
-            .drop("event_time")
+    @property
+    def progress(self) -> PartitionedTable:
+        """The dates of each batch's newest event and newest arrival."""
+        schema = struct_of(batch=TEXT, event=DATE, arrival=DATE)
+        return self.warehouse.table(f"live/{self.name}/progress", schema)
+
+    def publish(self, rows: DataFrame, added: DataFrame, batch: Batch) -> None:
+        newest = rows.select(
+            F.lit(batch.name).alias("batch"),
+            F.max("counted.event_date").alias("event"),
+            utc_date(F.max("received_at")).alias("arrival"),
         )
-        counted = first_deliveries(by_day, "day", also_keep=F.lit(False))
-        return counted.groupBy(*named_keys(DAILY_TRAFFIC), "day").agg(*measure_sums())
+        self.progress.append(newest, batch.name)
 
-    def write(self, rows: DataFrame, batch: Batch) -> None:
-        self.closed_days.append(rows, batch.name)
+        def last_closed(among: Column) -> Column:
+            event, arrival = (F.max(F.when(among, F.col(name))) for name in ("event", "arrival"))
+            return F.when(event.isNotNull(), F.date_sub(F.least(event, arrival), 2))
 
-    def result(self) -> DataFrame:
-        return self.closed_days.read()
+        marks = map(last_closed, (F.col("batch") != batch.name, F.lit(True)))
+        before, now = self.progress.read().select(*marks).first()
+        if now != before:
+            closing = self.parts.read().where(F.col("day") <= now)
+            closing = closing if before is None else closing.where(F.col("day") > before)
+            self.closed_days.append(self.merged(closing), batch.name)
+
+    def result(self, days: Sequence[dt.date] | None = None) -> DataFrame:
+        return self.closed_days.read(day_partitions(days))
+
+    def fold(self, days: Sequence[dt.date] | None = None) -> None:
+        super().fold(days)
+        compact(self.progress)
 
 
 def with_baseline(sessions: DataFrame, daily_traffic: DataFrame) -> DataFrame:
@@ -138,12 +168,12 @@ class SessionsVsBaseline(RunningTotals):
     """Sets each site's running sessions of the day against its usual level.
 
     The usual level comes from `daily_traffic`, by default the warehouse's report as it stands when
-    a batch is written.
+    the result is read.
     """
 
     name = "sessions_vs_baseline"
     keys = _KEY_SCHEMA
-    figures = struct_of(session_count=LONG, baseline=DOUBLE, baseline_ratio=DOUBLE)
+    figures = struct_of(session_count=LONG)
 
     def __init__(self, warehouse: Warehouse, daily_traffic: DataFrame | None = None):
         super().__init__(warehouse)
@@ -153,24 +183,20 @@ class SessionsVsBaseline(RunningTotals):
         return F.col("traffic_date")
 
     def plan(self, messages: DataFrame) -> DataFrame:
-        sessions = (
+        return (
             valid_events(messages, [SESSION])
             .where(arrived_in_time() & key_fault(DAILY_TRAFFIC).isNull())
-            .select(*named_keys(DAILY_TRAFFIC), "event_count", day_closes_at().alias("closes_at"))
-        )
-        return (
-            watermark_behind_arrivals(sessions, "closes_at", self.settings.max_disorder, messages)
-            .groupBy(*self.keys.names, "closes_at")
-            .agg(total("event_count").alias("session_count"))
+            .select(*named_keys(DAILY_TRAFFIC), F.zeroifnull("event_count").alias("session_count"))
         )
 
-    def write(self, rows: DataFrame, batch: Batch) -> None:
-        first, last = rows.agg(F.min("traffic_date"), F.max("traffic_date")).first()
+    def result(self, days: Sequence[dt.date] | None = None) -> DataFrame:
         stored = self._daily_traffic
         if stored is None:
             stored = self.warehouse.report(DAILY_TRAFFIC).read()
-        needed = F.col("traffic_date").between(F.date_sub(F.lit(first), BASELINE_DAYS), last)
-        super().write(with_baseline(rows, stored.where(needed)), batch)
+        if days:
+            earliest = min(days) - dt.timedelta(days=BASELINE_DAYS)
+            stored = stored.where(F.col("traffic_date").between(earliest, max(days)))
+        return with_baseline(self.totals(days), stored)
 
 
 def stream_daily_traffic(spark: SparkSession, tables_dir: str) -> DataFrame:

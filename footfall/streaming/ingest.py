@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from footfall.operators.parsing import explain_rejects, parse_messages
 from footfall.schemas import LANDED_EVENT_SCHEMA, UI_FEED
+from footfall.session import cached
 from footfall.sources.sandbox import open_sandbox
 from footfall.streaming.job import Batch, StreamJob
 
@@ -30,12 +31,15 @@ class Ingest(StreamJob):
         return parsed.select(*LANDED_EVENT_SCHEMA.names, "topic", "valid", evidence)
 
     def write(self, rows: DataFrame, batch: Batch) -> None:
-        events, rejects = rows.where("valid"), rows.where(~F.col("valid"))
-        if not rejects.isEmpty():
-            self.warehouse.rejected_messages().append(explain_rejects(rejects), batch.name)
-        if not events.isEmpty():
-            landing = self.warehouse.landing(UI_FEED)
-            landing.land(batch.name, events.select(*LANDED_EVENT_SCHEMA.names))
+        valid = F.col("valid")
+        with cached(rows):
+            events, rejects = rows.select(F.count_if(valid), F.count_if(~valid)).first()
+            if rejects:
+                quarantine = self.warehouse.rejected_messages()
+                quarantine.append(explain_rejects(rows.where(~valid)), batch.name)
+            if events:
+                landing = self.warehouse.landing(UI_FEED)
+                landing.land(batch.name, rows.where(valid).select(*LANDED_EVENT_SCHEMA.names))
 
     def result(self) -> DataFrame:
         """The events that have landed and are still waiting."""

@@ -1,55 +1,33 @@
-"""What the streaming jobs share: source, checkpoint, batch names and watermarks."""
+"""What the streaming jobs share: source, checkpoint, batch names and running totals.
+
+Partitions and topics of a log can lag behind one another by any amount, and a watermark would drop
+what it reads behind the others. So the queries here are stateless, and what a job has to remember
+lies in tables by day, of which a batch reads only the days that it touches.
+"""
 
 from __future__ import annotations
 
 import datetime as dt
-import logging
 import uuid
 from abc import ABC, abstractmethod
-from collections.abc import Iterable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass
 from typing import ClassVar
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.listener import StreamingQueryProgress
 from pyspark.sql.types import StructType
 
 from footfall.functions.times import as_duration
 from footfall.operators.arrivals import on_topics
-from footfall.schemas import DATE, LONG, struct_of
-from footfall.session import cached, settings
+from footfall.schemas import DATE, struct_of
 from footfall.sources.files import Files
 from footfall.sources.message_log import open_message_log
 from footfall.sources.partitioned import PartitionedTable
 from footfall.sources.sandbox import deliver_messages
 from footfall.sources.warehouse import Warehouse
 
-# State lives off the heap, and a batch uploads only its own changes.
-_STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": True,
-    "spark.sql.streaming.multipleWatermarkPolicy": "min",
-}
-
-log = logging.getLogger(__name__)
-
-
-@contextmanager
-def _adaptive(stream_session: SparkSession) -> Iterator[None]:
-    """Let a sink's queries split hot partitions, which a stateful stream's session doesn't."""
-    key = "spark.sql.adaptive.enabled"
-    previous = stream_session.conf.get(key)
-    stream_session.conf.set(key, True)
-    try:
-        yield
-    finally:
-        stream_session.conf.set(key, previous)
-
 
 @dataclass(frozen=True)
 class Batch:
@@ -71,14 +49,11 @@ class StreamJob(ABC):
     """
 
     name: ClassVar[str]
-    output_mode: ClassVar[str] = "append"
     subscribed_topics_only: ClassVar[bool] = True
-    emits_on_watermark: ClassVar[bool] = False
 
     def __init__(self, warehouse: Warehouse):
         self.warehouse = warehouse
         self.spark = warehouse.spark
-        self.settings = warehouse.profile.streaming
 
     @abstractmethod
     def plan(self, messages: DataFrame) -> DataFrame:
@@ -86,7 +61,7 @@ class StreamJob(ABC):
 
     @abstractmethod
     def write(self, rows: DataFrame, batch: Batch) -> None:
-        """Store a batch of the query's output, which is cached and not empty."""
+        """Store a batch of the query's output, which may be empty."""
 
     @abstractmethod
     def result(self) -> DataFrame:
@@ -94,41 +69,27 @@ class StreamJob(ABC):
 
     def start(self, until_drained: bool = False) -> StreamingQuery:
         """Start or resume the job, at the profile's batch interval or for what has arrived."""
-        source = self.warehouse.profile.source
-        messages = open_message_log(self.spark, source)
+        profile = self.warehouse.profile
+        messages = open_message_log(self.spark, profile.source)
         if self.subscribed_topics_only:
-            messages = on_topics(messages, source.topics)
+            messages = on_topics(messages, profile.source.topics)
         checkpoint = self.warehouse.path("checkpoints", self.name)
         stream_id = self._stream_id(checkpoint)
-
-        def handle(rows: DataFrame, number: int) -> None:
-            # Counting runs every partition, which commits its state even if the write is skipped.
-            with _adaptive(rows.sparkSession), cached(rows):
-                if rows.count():
-                    self.write(rows, Batch(stream_id, number))
-
-        every_interval = {"processingTime": as_duration(self.settings.batch_interval)}
-        writer = (
+        every_interval = {"processingTime": as_duration(profile.streaming.batch_interval)}
+        return (
             self.plan(messages)
             .writeStream.queryName(f"{self.name}-{stream_id}")
-            .outputMode(self.output_mode)
             .option("checkpointLocation", checkpoint)
             .trigger(**({"availableNow": True} if until_drained else every_interval))
-            .foreachBatch(handle)
+            .foreachBatch(lambda rows, number: self.write(rows, Batch(stream_id, number)))
+            .start()
         )
-        with settings(self.spark, self._session_settings()):
-            return writer.start()
 
     def run(self, until_drained: bool = False) -> None:
-        """Run the job in the foreground, with a warning for each batch that drops late rows."""
-        query, checked_batch, finished = self.start(until_drained), -1, False
+        """Run the job in the foreground."""
+        query = self.start(until_drained)
         try:
-            while not finished:
-                finished = query.awaitTermination(self.settings.batch_seconds)
-                for progress in query.recentProgress:
-                    if progress.numInputRows and progress.batchId > checked_batch:
-                        checked_batch = progress.batchId
-                        self._warn_of_drops(progress)
+            query.awaitTermination()
         finally:
             query.stop()
 
@@ -142,74 +103,55 @@ class StreamJob(ABC):
             self.drain()
         return self.result()
 
-    def _warn_of_drops(self, progress: StreamingQueryProgress) -> None:
-        if dropped := sum(state.numRowsDroppedByWatermark for state in progress.stateOperators):
-            log.warning("%s dropped %d rows that it read behind its watermark", self.name, dropped)
-
     def _stream_id(self, checkpoint: str) -> str:
         files, path = Files(self.spark, checkpoint), f"{checkpoint}/stream-id"
         if not files.exists(path):
             files.write_text(path, uuid.uuid4().hex[:12])
         return files.read_text(path)
 
-    def _session_settings(self) -> dict[str, object]:
-        values = {"spark.sql.streaming.noDataMicroBatches.enabled": self.emits_on_watermark}
-        if self.settings.state_partitions:
-            values["spark.sql.shuffle.partitions"] = self.settings.state_partitions
-        return _STATE_SETTINGS | values
+
+def day_partitions(days: Iterable[dt.date] | None) -> list[list[dt.date]] | None:
+    """The given days, or all, as the partitions of a table by day."""
+    return None if days is None else [[day] for day in days]
 
 
 class RunningTotals(StreamJob):
-    """A streaming aggregation whose changed rows are appended to a log, partitioned by day.
+    """An aggregation of which each batch appends its own part to a table, partitioned by day.
 
-    A batch costs only as much as it changes. A key's current value is its last row in the log.
+    `plan` gives each message's `keys` and its share of the `figures`. Parts are merged by sums, or
+    by what `merges` names, so the result is the same in whichever order messages are read.
     """
 
-    output_mode = "update"
     keys: ClassVar[StructType]
     figures: ClassVar[StructType]
+    merges: ClassVar[Mapping[str, Callable[[str], Column]]] = {}
 
     @abstractmethod
     def day(self) -> Column:
-        """The day that an output row belongs to, as an expression over its keys."""
+        """The day that a row belongs to, as an expression over its keys."""
 
     @property
-    def changes(self) -> PartitionedTable:
-        schema = struct_of(self.keys, self.figures, batch=LONG)
-        return self.warehouse.table(f"live/{self.name}", schema, day=DATE)
+    def parts(self) -> PartitionedTable:
+        schema = struct_of(self.keys, self.figures)
+        return self.warehouse.table(f"live/{self.name}/parts", schema, day=DATE)
+
+    def merged(self, rows: DataFrame) -> DataFrame:
+        figures = [self.merges.get(name, F.sum)(name).alias(name) for name in self.figures.names]
+        return rows.groupBy(*self.keys.names).agg(*figures)
 
     def write(self, rows: DataFrame, batch: Batch) -> None:
-        changed = rows.withColumns({"batch": F.lit(batch.number), "day": self.day()})
-        self.changes.append(changed, batch.name)
+        self.parts.append(self.merged(rows).withColumn("day", self.day()), batch.name)
+
+    def totals(self, days: Iterable[dt.date] | None = None) -> DataFrame:
+        """The figures so far of each key, of all days or the given ones."""
+        return self.merged(self.parts.read(day_partitions(days)))
 
     def result(self, days: Iterable[dt.date] | None = None) -> DataFrame:
-        """The current row of each key, of all days or the given ones."""
-        return self._current(self._changes_of(days)).drop("day", "batch")
+        return self.totals(days)
 
     def fold(self, days: Iterable[dt.date] | None = None) -> None:
-        """Shrink the log of all or the given days to its current rows. The job may keep running."""
-        self.changes.finish_rewrites()
-        logged = self._changes_of(days)
-        self.changes.replace(logged.inputFiles(), self._current(logged))
-
-    def _changes_of(self, days: Iterable[dt.date] | None) -> DataFrame:
-        return self.changes.read(None if days is None else [[day] for day in days])
-
-    def _current(self, changes: DataFrame) -> DataFrame:
-        latest = [F.max_by(name, "batch").alias(name) for name in [*self.figures.names, "batch"]]
-        return changes.groupBy("day", *self.keys.names).agg(*latest)
-
-
-def watermark_behind_arrivals(
-    events: DataFrame, column: str, delay: dt.timedelta, messages: DataFrame
-) -> DataFrame:
-    """Watermark `column`, but never let the watermark pass the newest arrival less the delay.
-
-    Producers' clocks can be a year ahead, and one such event would expire all state and turn every
-    later event into a late one. Spark takes the least of a query's watermarks, so this adds a
-    branch that watches the arrival times, parses nothing and lets no row through.
-    """
-    arrivals = messages.select(F.col("received_at").alias(column))
-    clock = arrivals.withWatermark(column, as_duration(delay)).where(F.col(column).isNull())
-    watermarked = events.withWatermark(column, as_duration(delay))
-    return watermarked.unionByName(clock, allowMissingColumns=True)
+        """Merge the parts of all or the given days into one row per key."""
+        version = self.parts.finish_rewrites()
+        parts = self.parts.read(day_partitions(days))
+        folded = self.merged(parts).withColumn("day", self.day())
+        self.parts.replace(parts.inputFiles(), folded, version)

@@ -3,15 +3,15 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from footfall.functions.logic import total
-from footfall.functions.times import as_duration, interval_start, utc_date
+from footfall.functions.times import interval_start, utc_date
 from footfall.operators.parsing import parse_messages
 from footfall.operators.ranking import top_k
-from footfall.schemas import DOUBLE, INSTANT, LONG, TEXT, struct_of
+from footfall.schemas import INSTANT, LONG, TEXT, struct_of
 from footfall.sources.partitioned import PartitionedTable
 from footfall.sources.sandbox import open_sandbox
 from footfall.sources.warehouse import Warehouse
@@ -27,27 +27,25 @@ class IngestHealth(RunningTotals):
     name = "ingest_health"
     subscribed_topics_only = False
     keys = struct_of(topic=TEXT, batch_start=INSTANT)
-    figures = struct_of(
-        message_count=LONG, invalid_count=LONG, invalid_share=DOUBLE, payload_bytes=LONG
-    )
+    figures = struct_of(message_count=LONG, invalid_count=LONG, payload_bytes=LONG)
 
     def day(self) -> Column:
         return utc_date(F.col("batch_start"))
 
     def plan(self, messages: DataFrame) -> DataFrame:
-        return (
-            parse_messages(messages)
-            .withWatermark("received_at", as_duration(self.settings.max_disorder))
-            .groupBy("topic", F.window("received_at", as_duration(INTERVAL)))
-            .agg(
-                F.count("*").alias("message_count"),
-                F.count_if(~F.col("valid")).alias("invalid_count"),
-                total(F.octet_length("payload")).alias("payload_bytes"),
-            )
-            .withColumn("batch_start", F.col("window.start"))
-            .withColumn("invalid_share", F.col("invalid_count") / F.col("message_count"))
+        return parse_messages(messages).select(
+            "topic",
+            interval_start(F.col("received_at"), INTERVAL).alias("batch_start"),
+            F.lit(1).alias("message_count"),
+            (~F.col("valid")).cast("int").alias("invalid_count"),
+            F.zeroifnull(F.octet_length("payload")).alias("payload_bytes"),
         )
 
+    def result(self, days: Iterable[dt.date] | None = None) -> DataFrame:
+        share = (F.col("invalid_count") / F.col("message_count")).alias("invalid_share")
+        counts = ["message_count", "invalid_count"]
+        return self.totals(days).select(*self.keys.names, *counts, share, "payload_bytes")
+
 
 def _heads(messages: DataFrame) -> DataFrame:
     return top_k(messages, ["batch_start"], ["received_at", "message_id"], HEAD_SIZE)

@@ -1,16 +1,21 @@
-"""Dropping replays from the stream, with state that ends when an event's day closes."""
+"""Dropping replays from the stream, however far apart an event's deliveries are read."""
 
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from footfall.operators.arrivals import arrived_in_time, day_closes_at
+from footfall.operators.arrivals import arrived_in_time
+from footfall.operators.joins import MAX_BROADCAST_KEYS
 from footfall.operators.measures import event_digest
 from footfall.operators.parsing import valid_events
+from footfall.plans.store_upkeep import compact
 from footfall.schemas import (
+    BYTES,
     DATE,
     EVENT_COLUMNS,
     EVENT_SCHEMA,
@@ -20,42 +25,47 @@ from footfall.schemas import (
     TEXT,
     struct_of,
 )
+from footfall.session import cached
 from footfall.sources.partitioned import PartitionedTable
 from footfall.sources.sandbox import open_sandbox
-from footfall.streaming.job import Batch, StreamJob, watermark_behind_arrivals
+from footfall.streaming.job import Batch, StreamJob, day_partitions
 
 
-def first_deliveries(events: DataFrame, expiry: str, also_keep: Column) -> DataFrame:
-    """A stream's events without replays, remembered until the watermark passes `expiry`.
+def is_session() -> Column:
+    """Whether an event is a session, of which every delivery counts."""
+    return F.col("event").eqNullSafe(SESSION)
 
-    An event is remembered by its digest, which takes a quarter of the space of its columns.
-    Sessions, whose repeats all count, and the rows to `also_keep` are told apart by their message
-    id instead, so they pass without the payloads being parsed in a second branch.
-    """
-    kept = F.col("event").eqNullSafe(SESSION) | also_keep
-    identity = {
-        "_delivery": F.when(kept, F.col("message_id")),
-        "_digest": F.when(~kept, event_digest()),
-    }
-    return events.withColumns(identity).dropDuplicates([*identity, expiry]).drop(*identity)
 
+class ReplayMemory:
+    """The SHA-256 of each event that a job has let through, in a table by event date."""
 
-def first_deliveries_until_closed(
-    events: DataFrame, set_aside: Column, messages: DataFrame, max_disorder: dt.timedelta
-) -> DataFrame:
-    """Drop the replays of events that arrived in time; the rows to `set_aside` all pass.
+    def __init__(self, job: StreamJob):
+        schema = struct_of(digest=BYTES, batch=TEXT)
+        self.table = job.warehouse.table(f"live/{job.name}/digests", schema, event_date=DATE)
 
-    The result has a watermarked `closes_at`, after which no further copy can arrive in time.
-    """
-    closes_at = F.when(set_aside, F.col("received_at")).otherwise(day_closes_at())
-    timed = watermark_behind_arrivals(
-        events.withColumn("closes_at", closes_at), "closes_at", max_disorder, messages
-    )
-    return first_deliveries(timed, "closes_at", set_aside)
+    @contextmanager
+    def first_deliveries(self, events: DataFrame, batch: Batch) -> Iterator[DataFrame]:
+        """The different rows of `events` that no other batch has had, which are now remembered.
+
+        A repeated batch gets the same rows again. Only the digests of the batch's dates are read,
+        and unless the batch is too large to broadcast, only those that it shares are shuffled.
+        """
+        with cached(events.distinct().withColumn("digest", event_digest(events.columns))) as rows:
+            by_date = dict(rows.groupBy("event_date").count().collect())
+            known = self.table.read(day_partitions(by_date)).where(F.col("batch") != batch.name)
+            if sum(by_date.values()) <= MAX_BROADCAST_KEYS:
+                own = F.broadcast(rows.select(F.xxhash64("digest").alias("own")))
+                known = known.join(own, F.xxhash64("digest") == F.col("own"), "left_semi")
+            with cached(rows.join(known, "digest", "left_anti")) as new:
+                self.table.append(new.withColumn("batch", F.lit(batch.name)), batch.name)
+                yield new.drop("digest")
+
+    def fold(self, days: Sequence[dt.date] | None = None) -> None:
+        compact(self.table, day_partitions(days))
 
 
 class DropReplays(StreamJob):
-    """Passes each event on once. Late and undated ones can't be checked and go to a side output."""
+    """Passes each event on once. Late and undated ones aren't checked and go to a side output."""
 
     name = "drop_replays"
 
@@ -70,21 +80,27 @@ class DropReplays(StreamJob):
 
     def plan(self, messages: DataFrame) -> DataFrame:
         reason = F.when(F.col("event_date").isNull(), "undated").when(~arrived_in_time(), "late")
-        events = valid_events(messages).select(
+        return valid_events(messages).select(
             "message_id", "received_at", *EVENT_COLUMNS, reason.alias("reason")
         )
-        return first_deliveries_until_closed(
-            events, F.col("reason").isNotNull(), messages, self.settings.max_disorder
-        )
 
     def write(self, rows: DataFrame, batch: Batch) -> None:
-        # The passed events are nearly the whole batch, so they are spared a second shuffle.
-        self.passed.append(rows.where(F.col("reason").isNull()), batch.name, cluster=False)
-        self.unchecked.append(rows.where(F.col("reason").isNotNull()), batch.name)
+        with cached(rows):
+            self.unchecked.append(rows.where(F.col("reason").isNotNull()), batch.name)
+            timely = rows.where(F.col("reason").isNull()).select(*EVENT_COLUMNS)
+            with ReplayMemory(self).first_deliveries(timely.where(~is_session()), batch) as new:
+                # The passed events are nearly the whole batch, so they are spared another shuffle.
+                passing = new.unionByName(timely.where(is_session()))
+                self.passed.append(passing, batch.name, cluster=False)
 
     def result(self) -> DataFrame:
         return self.passed.read()
 
+    def fold(self, days: Sequence[dt.date] | None = None) -> None:
+        """Merge the small files of all or the given days."""
+        ReplayMemory(self).fold(days)
+        compact(self.passed, day_partitions(days))
+
 
 def stream_drop_replays(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The events that are passed on from a snapshot's messages, each once except for sessions."""

@@ -103,3 +103,13 @@ FROM events later LEFT JOIN (SELECT * FROM events WHERE event = 'Registration')
     AND earlier.event_time BETWEEN later.event_time - INTERVAL 24 HOUR AND later.event_time
 WHERE later.event = 'RegistrationConfirmed' GROUP BY 1, 2, 3
 """
+
+UNCOUNTED_MESSAGES_SQL = f"""
+SELECT message_id FROM {PARSED_MESSAGES} WHERE reason IS NOT NULL AND {LIVE_TOPIC}
+UNION ALL
+SELECT message_id FROM {TIMELY_EVENTS} WHERE event IN {TRAFFIC_TYPES} AND ({HAS_IDS}) IS NOT TRUE
+"""
+
+UNCHECKED_EVENTS_SQL = f"""
+SELECT message_id FROM {LIVE_EVENTS} EXCEPT SELECT message_id FROM {TIMELY_EVENTS}
+"""

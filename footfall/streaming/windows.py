@@ -1,35 +1,35 @@
 """Live traffic in windows of event time: five-minute counts, the last hour, spells of activity.
 
-These jobs take the events whose own time lies within a day of their arrival. The newest event time
-can thus be a day ahead of the arrivals and a late one a day behind them, so a watermark of two days
-bounds the state without dropping any of those events.
+These jobs take the events whose own time lies within a day of their arrival.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Collection, Iterable
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from footfall.functions.times import as_duration, in_micros, micros_between, utc_date
-from footfall.operators.arrivals import MAX_CLOCK_GAP, timed_events
+from footfall.functions.times import in_micros, interval_start, micros_between, utc_date
+from footfall.operators.arrivals import timed_events
 from footfall.schemas import DONATION, EVENT_COLUMNS, INSTANT, LONG, TEXT, struct_of
 from footfall.sources.sandbox import open_sandbox
-from footfall.streaming.job import RunningTotals
+from footfall.streaming.job import Batch, RunningTotals
+from footfall.streaming.replays import ReplayMemory
 
+STEP = dt.timedelta(minutes=5)
 SPELL_GAP = dt.timedelta(minutes=30)
 
 
+def _window_start(length: dt.timedelta) -> Column:
+    return interval_start(F.col("event_time"), length).alias("window_start")
+
+
 class _EventTimeWindows(RunningTotals):
     def day(self) -> Column:
         return utc_date(F.col("window_start"))
 
-    def events(self, messages: DataFrame, types: Collection[str] | None = None) -> DataFrame:
-        delay = 2 * MAX_CLOCK_GAP + self.settings.max_disorder
-        return timed_events(messages, types).withWatermark("event_time", as_duration(delay))
-
 
 class FiveMinuteTraffic(_EventTimeWindows):
     """Counts the messages of each site and event type in five-minute windows."""
@@ -39,12 +39,8 @@ class FiveMinuteTraffic(_EventTimeWindows):
     figures = struct_of(message_count=LONG, count_sum=LONG)
 
     def plan(self, messages: DataFrame) -> DataFrame:
-        return (
-            self.events(messages)
-            .groupBy(F.window("event_time", "5 minutes"), "site", "event")
-            .agg(F.count("*").alias("message_count"), F.sum("event_count").alias("count_sum"))
-            .withColumn("window_start", F.col("window.start"))
-        )
+        shares = [F.lit(1).alias("message_count"), F.col("event_count").alias("count_sum")]
+        return timed_events(messages).select(_window_start(STEP), "site", "event", *shares)
 
 
 class SlidingDonations(_EventTimeWindows):
@@ -55,17 +51,21 @@ class SlidingDonations(_EventTimeWindows):
     figures = struct_of(donation_events=LONG, donation_count=LONG)
 
     def plan(self, messages: DataFrame) -> DataFrame:
-        return (
-            self.events(messages, [DONATION])
-            .where(F.col("site").isNotNull())
-            .select(*EVENT_COLUMNS, "event_time")
-            .dropDuplicates()
-            .groupBy("site", F.window("event_time", "1 hour", "5 minutes"))
-            .agg(
+        donations = timed_events(messages, [DONATION]).where(F.col("site").isNotNull())
+        return donations.select(*EVENT_COLUMNS, "event_time")
+
+    def write(self, rows: DataFrame, batch: Batch) -> None:
+        with ReplayMemory(self).first_deliveries(rows, batch) as new:
+            # Five-minute steps are summed first, so that only those are copied to twelve windows.
+            steps = new.groupBy("site", _window_start(STEP)).agg(
                 F.count("*").alias("donation_events"), F.sum("event_count").alias("donation_count")
             )
-            .withColumn("window_start", F.col("window.start"))
-        )
+            hour = F.window("window_start", "1 hour", "5 minutes")
+            super().write(steps.withColumn("window_start", hour.start), batch)
+
+    def fold(self, days: Sequence[dt.date] | None = None) -> None:
+        super().fold(days)
+        ReplayMemory(self).fold(days)
 
 
 def join_into_spells(stretches: DataFrame, gap: dt.timedelta = SPELL_GAP) -> DataFrame:
@@ -96,23 +96,19 @@ class ActivitySpells(_EventTimeWindows):
     name = "activity_spells"
     keys = struct_of(site=TEXT, window_start=INSTANT)
     figures = struct_of(first_time=INSTANT, last_time=INSTANT, message_count=LONG)
+    merges = {"first_time": F.min, "last_time": F.max}
 
     def plan(self, messages: DataFrame) -> DataFrame:
+        times = [F.col("event_time").alias(name) for name in self.merges]
         return (
-            self.events(messages)
+            timed_events(messages)
             .where(F.col("site").isNotNull())
-            .groupBy("site", F.window("event_time", as_duration(SPELL_GAP)))
-            .agg(
-                F.min("event_time").alias("first_time"),
-                F.max("event_time").alias("last_time"),
-                F.count("*").alias("message_count"),
-            )
-            .withColumn("window_start", F.col("window.start"))
+            .select("site", _window_start(SPELL_GAP), *times, F.lit(1).alias("message_count"))
         )
 
     def result(self, days: Iterable[dt.date] | None = None) -> DataFrame:
         """The spells, open ones included, within all days or the given ones."""
-        return join_into_spells(super().result(days))
+        return join_into_spells(self.totals(days))
 
 
 def stream_five_minute_traffic(spark: SparkSession, tables_dir: str) -> DataFrame:

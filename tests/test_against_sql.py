@@ -6,7 +6,16 @@ from footfall.graph import referrals
 from footfall.graph import sql as graph_sql
 from footfall.models import sites
 from footfall.models import sql as models_sql
-from footfall.plans import cycle, quarantine, regroup, report_upkeep, store_upkeep, summarise
+from footfall.plans import (
+    corrections,
+    cycle,
+    order_table,
+    quarantine,
+    regroup,
+    report_upkeep,
+    store_upkeep,
+    summarise,
+)
 from footfall.plans import sql as plans_sql
 from footfall.quality import duplicates, figures, landing, messages, store
 from footfall.quality import sql as quality_sql
@@ -23,6 +32,10 @@ STATED = {
     regroup.regroup_and_archive_feeds: plans_sql.FOLDER_ACCOUNT_SQL,
     summarise.summarise_daily_traffic: plans_sql.SUMMARISED_TRAFFIC_SQL,
     summarise.summarise_into_database: plans_sql.DATABASE_TRAFFIC_SQL,
+    summarise.summarise_into_existing_table: plans_sql.NARROW_TABLE_TRAFFIC_SQL,
+    order_table.upsert_orders_into_database: plans_sql.LATEST_ORDERS_SQL,
+    corrections.restore_store_from_archive: plans_sql.RESTORED_STORE_SQL,
+    corrections.retract_events_and_restate: plans_sql.RESTATED_TRAFFIC_SQL,
     cycle.traffic_end_to_end: plans_sql.TRAFFIC_FROM_MESSAGES_SQL,
     summarise.report_ad_traffic: plans_sql.SUMMARISED_AD_TRAFFIC_SQL,
     summarise.report_ad_rotation: plans_sql.SUMMARISED_AD_ROTATION_SQL,

@@ -8,6 +8,8 @@ import pytest
 from footfall import cli
 from footfall.analyses import ANALYSES
 from footfall.plans.regroup import regroup
+from footfall.quality import figures, messages, store
+from footfall.reports import acquisition, trends
 from footfall.schemas import DAILY_TRAFFIC, FEEDS, ORDERS_FEED, REPORTS, SESSION
 from footfall.scratch import materialize
 from footfall.sources import sandbox
@@ -23,7 +25,6 @@ def write_profile(folder, topics):
         f"""
         root = "{folder}/data"
         source = {{ kind = "files", address = "{folder}/in", group = "g", topics = "{topics}" }}
-        streaming = {{ state_partitions = 2 }}
         """
     )
 
@@ -69,6 +70,9 @@ def test_the_jobs_run_on_a_named_profile(spark, tmp_path, run):
     assert run(tmp_path, "compact") == "replaced 2 files\n"
     assert run(tmp_path, "summarise", "--report", "all", *AS_OF).count(" rows\n") == len(REPORTS)
     run(tmp_path, "backfill", "2024-01-01", "2024-01-30")
+    run(tmp_path, "restore")
+    assert run(tmp_path, "retract", "beta") == "rewrote 0 partitions\n"
+    assert "/store/ui/_retired/" in run(tmp_path, "retired")
     run(tmp_path, "publish-types")
     run(tmp_path, "live", IngestHealth.name, "--drain")
     run(tmp_path, "fold", IngestHealth.name, *AS_OF)
@@ -90,6 +94,34 @@ def test_every_analysis_finds_its_inputs(spark, filled_deployment, tmp_path, run
     assert not spark.read.parquet(output).isEmpty()
 
 
+@pytest.mark.parametrize(
+    "query",
+    [
+        trends.monthly_traffic_totals,
+        acquisition.campaign_code_performance,
+        store.field_completeness,
+        figures.report_gaps,
+        messages.arrival_gaps,
+    ],
+)
+def test_without_days_an_analysis_covers_everything(
+    spark, filled_deployment, data_dir, tmp_path, run, query
+):
+    output = str(tmp_path / "result")
+    run(filled_deployment, "analyse", query.__name__, *AS_OF, "--output", output)
+    assert bag(spark.read.parquet(output)) == bag(query(spark, str(data_dir / "sf0.01")))
+
+
+@pytest.mark.parametrize("query", [trends.traffic_weekly_trend, trends.traffic_anomalies])
+def test_days_cut_the_output_and_not_the_look_back(
+    spark, filled_deployment, data_dir, tmp_path, run, query
+):
+    output = str(tmp_path / "result")
+    run(filled_deployment, "analyse", query.__name__, *AS_OF, "--days", "7", "--output", output)
+    expected = query(spark, str(data_dir / "sf0.01")).where("traffic_date >= '2024-01-24'")
+    assert bag(spark.read.parquet(output)) == bag(expected) != {}
+
+
 def test_a_faulty_profile_is_explained_without_a_traceback(tmp_path, run, capsys):
     (tmp_path / "staging.toml").write_text('root = "/anywhere"')
     with pytest.raises(SystemExit):

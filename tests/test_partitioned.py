@@ -8,6 +8,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from footfall.schemas import DONATION, EVENT_SCHEMA, INT, SESSION, TEXT, struct_of
+from footfall.sources.files import Files
+from footfall.sources.partitioned import RewriteConflict
 from tests.building import TODAY, YESTERDAY, bag, data_files, day, event, frame
 from tests.stopping import stopped_at_move
 
@@ -56,7 +58,7 @@ def test_overwriting_empties_partitions_without_new_rows_and_keeps_the_old_files
     table.append(rows(spark, ("a", 1), ("b", 1), ("c", 1)))
     table.overwrite(rows(spark, ("a", 2)), [["a"], ["b"]])
     assert set(bag(table.read())) == {("a", 2), ("c", 1)}
-    assert len(list(Path(table.path).glob("_history/*/retired/*/*.parquet"))) == 2
+    assert len(list(Path(table.path).glob("_retired/*/*/*.parquet"))) == 2
 
 
 def test_a_failed_write_leaves_no_trace_for_readers_or_the_retry(spark, warehouse):
@@ -99,3 +101,59 @@ def test_an_append_leaves_another_jobs_rewrite_alone(spark, warehouse):
 
     table.finish_rewrites()
     assert bag(table.read()) == {("a", 2): 1, ("a", 3): 1}
+
+
+def test_long_types_are_read_back_by_name_and_hashed_only_if_they_must_be(spark, warehouse):
+    store, types = warehouse.event_store, ["a" * 81, "b" * 245, "c" * 246, "/" * 82, "d" * 300, "e\0"]
+    store.append(frame(spark, map(event, types)))
+    for event_type in types:
+        assert bag(store.events([event_type], [TODAY]), "event") == {event_type: 1}
+    assert set(bag(store.read().where("eventType = event"), "event")) == set(types[:2])
+
+
+@pytest.mark.parametrize("stored", [[("a", 1)], []])
+def test_of_two_rewrites_of_one_partition_the_later_fails_and_changes_nothing(
+    spark, warehouse, stored
+):
+    table = warehouse.table("table", SCHEMA, part=TEXT)
+    table.append(rows(spark, *stored))
+    version, read = table.finish_rewrites(), table.read([["a"]]).inputFiles()
+    table.overwrite(rows(spark, ("a", 2)), [["a"]])
+    with pytest.raises(RewriteConflict):
+        table.replace(read, rows(spark, ("a", 3)), version)
+
+    assert bag(table.read()) == {("a", 2): 1}
+    table.overwrite(rows(spark, ("a", 4)))
+    assert bag(table.read()) == {("a", 4): 1}
+
+
+def test_rewrites_and_readers_of_other_partitions_are_not_held_up(spark, warehouse):
+    table = warehouse.table("table", SCHEMA, part=TEXT)
+    table.append(rows(spark, ("a", 1), ("ab", 1)))
+    version = table.finish_rewrites()
+    assert stopped_at_move(3, partial(table.overwrite, rows(spark, ("ab", 2)), [["ab"]]))
+    table.replace(table.read([["a"]]).inputFiles(), rows(spark, ("a", 2)), version)
+    assert bag(table.read()) == {("a", 2): 1, ("ab", 2): 1}
+
+
+def test_a_name_that_is_taken_at_the_last_moment_is_not_claimed(spark, tmp_path, monkeypatch):
+    files, (mine, name) = Files(spark, str(tmp_path)), (tmp_path / "mine", tmp_path / "name")
+    for folder in (mine, name):
+        files.write_text(f"{folder}/owner", folder.name)
+    unchecked = files._system.rename
+    monkeypatch.setattr(files, "move", lambda *both: unchecked(*map(files._path, both)))
+    assert not files.claim(str(mine), str(name))
+    assert files.names(str(name)) == files.names(str(mine)) == ["owner"]
+
+
+def test_retired_files_can_go_without_a_repeat_being_forgotten(spark, warehouse, tmp_path):
+    table = warehouse.table("live/job/parts", SCHEMA, part=TEXT)
+    table.append(rows(spark, ("a", 1)), "batch")
+    table.overwrite(rows(spark, ("a", 2)))
+    assert stopped_at_move(3, partial(table.overwrite, rows(spark, ("a", 3))))
+
+    (finished,) = warehouse.retired_folders()
+    Path(finished).rename(tmp_path / "cold storage")
+    table.finish_rewrites()
+    table.append(rows(spark, ("a", 1)), "batch")
+    assert bag(table.read()) == {("a", 3): 1}

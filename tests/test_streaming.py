@@ -3,17 +3,19 @@
 from dataclasses import replace
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from footfall.plans.regroup import regroup
-from footfall.schemas import CONFIRMATION, DAILY_TRAFFIC, DONATION, REGISTRATION, UI_FEED
+from footfall.schemas import CONFIRMATION, DAILY_TRAFFIC, DONATION, MESSAGE_SCHEMA, REGISTRATION, UI_FEED
+from footfall.sources.sandbox import restore_report
 from footfall.streaming import sql
 from footfall.streaming.confirmations import ConfirmationMatch
 from footfall.streaming.daily import FinalDailyTraffic, LiveDailyTraffic, SessionsVsBaseline
 from footfall.streaming.ingest import Ingest
 from footfall.streaming.monitoring import BatchHeads, IngestHealth
-from footfall.streaming.replays import DropReplays
+from footfall.streaming.replays import DropReplays, ReplayMemory
 from footfall.streaming.windows import ActivitySpells, FiveMinuteTraffic, SlidingDonations
 from tests.building import TODAY, bag, day, deliver, frame, instant, message, payload, report_row
 from tests.comparing import assert_matches_sql
@@ -21,7 +23,7 @@ from tests.comparing import assert_matches_sql
 
 @pytest.fixture
 def warehouse(warehouse):
-    quick = replace(warehouse.profile.streaming, state_partitions=2, batch_seconds=1)
+    quick = replace(warehouse.profile.streaming, batch_seconds=1)
     return replace(warehouse, profile=replace(warehouse.profile, streaming=quick))
 
 
@@ -115,7 +117,7 @@ def test_a_running_ingest_takes_messages_as_they_come(warehouse):
     assert bag(job.result(), "uuid") == {"first": 1, "second": 1}
 
 
-def test_replay_state_ends_with_the_day_but_holds_events_dated_ahead(warehouse, tmp_path):
+def test_replays_are_known_however_late_they_are_read_and_only_they_are_remembered(warehouse):
     job = DropReplays(warehouse)
     old = payload(DONATION, uuid="old", timestamp="2024-01-01")
     ahead = payload(DONATION, uuid="ahead", timestamp="2025-01-01")
@@ -125,17 +127,14 @@ def test_replay_state_ends_with_the_day_but_holds_events_dated_ahead(warehouse,
         [message(old, "2024-01-01"), message(ahead, "2024-01-01")],
         [message(old, "2024-01-02T23:59:59"), at("2024-01-20T10:00", uuid="recent")],
         [message(old, "2024-01-20T11:00"), message(undated, "2024-01-20T11:00")],
-        [message(ahead, "2024-01-20T12:00")],
+        [message(ahead, "2024-01-20T12:00"), *[at("2024-01-20T12:00", "MainEntry", uuid="s")] * 2],
     )
-    assert bag(job.result(), "uuid") == {"old": 1, "ahead": 1, "recent": 1}
+    job.fold()
+    feed(job, [message(old, "2024-01-01T01:00")])
+    assert bag(job.result(), "uuid") == {"old": 1, "ahead": 1, "recent": 1, "s": 2}
     unchecked = bag(job.unchecked.read(), "uuid", "reason")
     assert set(unchecked) == {("old", "late"), ("undated", "undated")}
-
-    # Spark's state reader can't open a path with a space in it.
-    (tmp_path / "checkpoint").symlink_to(warehouse.path("checkpoints", job.name))
-    state = job.spark.read.format("statestore").load(str(tmp_path / "checkpoint"))
-    remembered_until = bag(state.where("key._delivery IS NULL"), "key.closes_at")
-    assert remembered_until == {instant("2025-01-03"): 1, instant("2024-01-22"): 1}
+    assert ReplayMemory(job).table.read().count() == 3
 
 
 def test_the_live_report_is_current_after_each_batch_and_sets_rejects_aside(warehouse):
@@ -147,6 +146,7 @@ def test_the_live_report_is_current_after_each_batch_and_sets_rejects_aside(ware
     assert bag(job.result(), "session_count", "donation_count") == {(1, 2): 1}
     rejects = warehouse.rejected_messages(job.name).read()
     assert bag(rejects, "reason") == {"not_json": 2, "bad_site": 1}
+    assert ReplayMemory(job).table.read().count() == 1
 
 
 def test_a_day_is_emitted_once_when_event_time_is_a_day_past_it(warehouse):
@@ -187,6 +187,13 @@ def test_a_registration_that_arrives_later_improves_the_match(warehouse):
     assert wait_after_registration_at("2024-01-30T00:09:58.5Z") == {1: 1}
 
 
+def test_a_batch_of_confirmations_meets_only_its_own_campaigns(spark, warehouse):
+    job = ConfirmationMatch(warehouse)
+    feed(job, [at("2024-01-30T10:00", REGISTRATION, code=code) for code in range(50)])
+    batch = frame(spark, [at("2024-01-30T11:00", CONFIRMATION, code=3)], MESSAGE_SCHEMA)
+    assert bag(job.nearby(job.plan(batch)), "code") == {"3": 1}
+
+
 def test_the_baseline_is_the_mean_of_the_28_days_before(spark, warehouse):
     stored = [(-29, 1_000), (-28, 10), (-1, 30), (-1, 5), (-2, None), (0, 1_000)]
     rows = [report_row(traffic_date=day(back), session_count=sessions) for back, sessions in stored]
@@ -197,19 +204,55 @@ def test_the_baseline_is_the_mean_of_the_28_days_before(spark, warehouse):
     assert found == {(7, 10, 20.0, 0.5): 1, (8, 1, None, None): 1}
 
 
-def test_folding_the_log_keeps_the_result_and_later_batches_still_win(warehouse):
+def test_folding_the_log_keeps_the_result_and_later_batches_still_add(warehouse):
     job = FiveMinuteTraffic(warehouse)
     feed(job, [at("2024-01-30T10:00"), at("2024-01-29T10:00")], [at("2024-01-30T10:01")])
     before = bag(job.result())
     job.fold([TODAY])
     assert bag(job.result()) == before
-    assert job.changes.read().count() == 2
+    assert job.parts.read().count() == 2
 
     feed(job, [at("2024-01-30T10:02")])
     assert bag(job.result([TODAY]), "message_count") == {3: 1}
 
 
-def test_a_message_read_far_out_of_order_is_not_dropped_in_silence(warehouse, caplog):
-    job = IngestHealth(warehouse)
-    feed(job, [at("2024-01-30T10:00")], [at("2024-01-30T10:01")], [at("2024-01-20T10:00")])
-    assert "ingest_health dropped 1 rows" in caplog.text
+def in_reverse(log):
+    third = len(log) // 3 + 1
+    return [log[start : start + third] for start in (2 * third, third, 0)]
+
+
+def topic_by_topic(log):
+    web = [each for each in log if each["topic"] == "ui.web"]
+    return [web[:100], web[100:], [each for each in log if each["topic"] != "ui.web"]]
+
+
+@pytest.mark.parametrize("batches_of", [in_reverse, topic_by_topic])
+@pytest.mark.parametrize(
+    ("job_type", "expected"),
+    [
+        (IngestHealth, sql.INGEST_HEALTH_SQL),
+        (DropReplays, sql.PASSED_EVENTS_SQL),
+        (LiveDailyTraffic, sql.LIVE_TRAFFIC_SQL),
+        (SessionsVsBaseline, sql.SESSIONS_AND_BASELINE_SQL),
+        (FiveMinuteTraffic, sql.FIVE_MINUTE_TRAFFIC_SQL),
+        (SlidingDonations, sql.SLIDING_DONATIONS_SQL),
+        (ActivitySpells, sql.ACTIVITY_SPELLS_SQL),
+    ],
+    ids=lambda value: getattr(value, "name", ""),
+)
+def test_the_order_in_which_the_log_is_read_changes_nothing(
+    warehouse, data_dir, job_type, expected, batches_of
+):
+    tables_dir = str(data_dir / "sf0.001")
+    log = pq.read_table(f"{tables_dir}/ui_messages.parquet").sort_by("received_at").to_pylist()
+    job = job_type(warehouse)
+    if job_type is SessionsVsBaseline:
+        restore_report(warehouse, tables_dir, DAILY_TRAFFIC)
+    feed(job, *batches_of(log))
+    assert_matches_sql(job.result(), expected, tables_dir)
+    if job_type is LiveDailyTraffic:
+        rejects = warehouse.rejected_messages(job.name).read().select("message_id")
+        assert_matches_sql(rejects, sql.UNCOUNTED_MESSAGES_SQL, tables_dir)
+    if job_type is DropReplays:
+        unchecked = job.unchecked.read().select("message_id")
+        assert_matches_sql(unchecked, sql.UNCHECKED_EVENTS_SQL, tables_dir)

@@ -1,13 +1,17 @@
 """Summary runs and backfills, into Parquet and into in-process databases."""
 
+import sqlite3
 import uuid
+from contextlib import closing
 from dataclasses import replace
+from decimal import Decimal
 from functools import partial
 from itertools import count
 
 import pytest
 
 from footfall.functions.times import today
+from footfall.plans.order_table import order_table, rejected_orders, upsert_orders
 from footfall.plans.report_upkeep import write_repaired_report
 from footfall.plans.summarise import backfill, refresh, summarise
 from footfall.profiles import DatabaseSettings
@@ -17,11 +21,17 @@ from footfall.schemas import (
     DAILY_LINKS_FOLLOWED,
     DAILY_TRAFFIC,
     DONATION,
+    INSTANT,
+    INT,
     LINK_FOLLOWED,
+    LONG,
+    ORDER_SCHEMA,
+    TEXT,
     UI_FEED,
+    struct_of,
 )
 from footfall.sources.warehouse import Warehouse
-from tests.building import TODAY, YESTERDAY, bag, data_files, day, event, frame, report_row
+from tests.building import TODAY, YESTERDAY, bag, data_files, day, event, frame, instant, report_row
 from tests.stopping import stopped_at_move
 
 FIGURES = ("site_id", "session_count", "donation_count", "record_type_id")
@@ -183,3 +193,68 @@ def test_codes_reach_the_database_as_data_and_null_matches_null(with_database):
         summarise(with_database, DAILY_LINKS_FOLLOWED, TODAY, to_database=True)
     stored = with_database.database_report(DAILY_LINKS_FOLLOWED).read()
     assert bag(stored, "origin_code", "click_count") == {(code, -1): 1 for code in codes}
+
+
+def test_a_sum_too_large_for_its_column_is_set_aside_until_it_fits(spark, with_database):
+    target = with_database.database_report(DAILY_TRAFFIC)
+    types = {f.name: INT if f.dataType == LONG else f.dataType for f in DAILY_TRAFFIC.schema}
+    narrow = with_database.database_table(DAILY_TRAFFIC.name, struct_of(**types), DAILY_TRAFFIC.keys)
+    narrow.create_if_missing()
+    narrow.database.load(frame(spark, [report_row(session_count=9)] * 2, narrow.schema), narrow.table)
+
+    store(with_database, event(event_count=2**31 - 1), event(), event(site="8"))
+    for _ in range(2):
+        assert summarise(with_database, as_of=TODAY, to_database=True) == 1
+        assert bag(target.read(), *FIGURES) == {(7, 9, None, None): 2, (8, 1, None, 1): 1}
+        assert bag(target.oversized.read(), "session_count", "reason") == {(2**31, "out_of_range"): 1}
+
+    store(with_database, event(event_count=-1))
+    assert summarise(with_database, as_of=TODAY, to_database=True) == 2
+    assert bag(target.read(), *FIGURES) == {(7, 2**31 - 1, None, 1): 2, (8, 1, None, 1): 1}
+    assert target.oversized.read().isEmpty()
+
+
+def test_an_upsert_reaches_the_report_only_through_the_staged_dates(spark, warehouse, monkeypatch):
+    target, steps = warehouse.database_report(DAILY_TRAFFIC), []
+    target.rows.create_if_missing()
+    execute = target.database.execute
+
+    def explain_and_execute(*statements):
+        with closing(sqlite3.connect(warehouse.path("reports.sqlite"))) as connection:
+            for statement in statements:
+                steps.extend(row[-1] for row in connection.execute(f"EXPLAIN QUERY PLAN {statement}"))
+        execute(*statements)
+
+    monkeypatch.setattr(target.database, "execute", explain_and_execute)
+    target.upsert(frame(spark, [report_row()], DAILY_TRAFFIC.schema))
+    on_report = [step for step in steps if " held" in step]
+    assert on_report and all("SEARCH" in step and "(traffic_date" in step for step in on_report)
+    assert not any("CORRELATED" in step for step in steps)
+
+
+def test_any_rows_can_be_upserted_on_any_keys(spark, with_database):
+    schema = struct_of(region=TEXT, code=TEXT, visits=INT, note=TEXT)
+    table = with_database.database_table("campaigns", schema, ["region", "code"])
+
+    def rows(*values):
+        return frame(spark, [dict(zip(schema.names, row)) for row in values], schema)
+
+    assert table.upsert(rows(("eu", "a", 1, "kept"), ("eu", "b", 1, "")), ["visits", "note"]) == 2
+    assert table.upsert(rows(("eu", "a", None, "new"), ("us", "a", 2, "new")), ["visits"]) == 2
+    assert set(bag(table.read())) == {("eu", "a", None, "kept"), ("eu", "b", 1, ""), ("us", "a", 2, None)}
+    with pytest.raises(ValueError, match="null key"):
+        table.upsert(rows(("eu", None)), ["visits"])
+
+
+def test_an_orders_latest_delivery_replaces_every_field_exactly(spark, with_database):
+    def deliveries(landed, *rows):
+        landed_at = {"landed_at": instant(landed)}
+        return frame(spark, [row | landed_at for row in rows], struct_of(ORDER_SCHEMA, landed_at=INSTANT))
+
+    exact = {"amount": Decimal("-9999999999.99"), "created_at": instant("2024-01-02T03:04:05.000006")}
+    first = deliveries("2024-01-03", {"order_id": 1, "code": "old"}, {"site": "7"}, {"site": "7"})
+    second = deliveries("2024-01-04", {"order_id": 1, **exact}, {"order_id": 1}, {"site": "8"})
+    assert [upsert_orders(with_database, each) for each in (first, second, second)] == [1, 1, 1]
+    stored = bag(order_table(with_database).read(), "order_id", "code", *exact, "record_type_id")
+    assert stored == {(1, None, *exact.values(), 1): 1}
+    assert bag(rejected_orders(with_database).read(), "site") == {"7": 2, "8": 1}

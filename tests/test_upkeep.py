@@ -56,6 +56,16 @@ def test_compaction_can_be_limited_to_some_partitions(spark, warehouse):
     assert set(bag(partition_sizes(store), "event_type", "files")) == {(SESSION, 1), (DONATION, 2)}
 
 
+def test_compaction_commits_a_group_of_partitions_at_a_time(spark, warehouse):
+    store = warehouse.event_store
+    for _ in range(2):
+        store.append(frame(spark, [event(SESSION), event(DONATION), event(AD_IMPRESSION)]))
+    assert stopped_at_move(3, partial(compact, store, at_once=2))
+    assert store.events([DONATION]).count() == 2
+    compact(store, at_once=2)
+    assert store.finish_rewrites() == 2 and len(data_files(store.path)) == 3
+
+
 def test_compaction_survives_a_stop_at_any_point(spark, tmp_path):
     for move in count():
         warehouse = Warehouse.open(spark, "sandbox", FOOTFALL_ROOT=str(tmp_path / str(move)))
@@ -100,7 +110,33 @@ def test_typed_tables_have_their_own_columns_even_when_empty(spark, warehouse):
         assert typed.read().schema == schema
         assert typed.read().count() == (event_type == SESSION)
         for file in data_files(typed.path):
-            assert pq.read_schema(Path(typed.path) / file).names == schema.names
+            assert file.startswith(f"event_date={TODAY}/")
+            stored = pq.read_schema(Path(typed.path) / file).names
+            assert stored == [name for name in schema.names if name != "event_date"]
+
+
+def test_typed_tables_can_be_renewed_for_some_dates(spark, warehouse):
+    typed = warehouse.typed_events(SESSION)
+    for dates in (None, [TODAY]):
+        warehouse.event_store.append(frame(spark, [event(), event(event_date=None)]))
+        publish_typed_tables(warehouse, dates=dates)
+    assert bag(typed.read(), "event_date") == {TODAY: 2, None: 1}
+
+
+def test_a_folder_that_has_grown_gives_only_its_new_files_wherever_the_import_stopped(spark, tmp_path):
+    for move in count(0, 2):
+        warehouse = Warehouse.open(spark, "sandbox", FOOTFALL_ROOT=str(tmp_path / str(move)))
+        dumps = tmp_path / f"dumps {move}"
+        dumps.mkdir()
+        run = partial(import_dumps, warehouse, [str(dumps)])
+        (dumps / "old [1].jsonl").write_text(f"{payload(uuid='old')}\njunk")
+        was_stopped = stopped_at_move(move, run)
+        (dumps / "new.jsonl").write_text(payload(uuid="new"))
+        run()
+        assert bag(warehouse.event_store.read(), "uuid") == {"old": 1, "new": 1}
+        assert bag(rejected_lines(warehouse).read(), "payload") == {"junk": 1}
+        if not was_stopped:
+            break
 
 
 def test_dumps_load_around_bad_lines_and_only_once(warehouse, tmp_path):
