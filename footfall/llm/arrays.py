@@ -84,7 +84,7 @@ def numbers(table: pa.Table | pa.RecordBatch, *names: str) -> list[np.ndarray]:
 def whole_groups(
     batches: Iterable[pa.RecordBatch], key: Sequence[str]
 ) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
-    """Recut batches sorted by `key` so that no group is split; yield each with its groups' bounds."""
+    """Recut batches sorted by `key` so that no group is split; yield each with their bounds."""
     unfinished: list[pa.RecordBatch] = []
     for batch in filter(len, batches):
         rows = pa.concat_batches([*unfinished, batch])

@@ -92,7 +92,7 @@ class LogFrequencyFilter(NamedTuple):
         return words
 
     def look_up(self, wanted: DataFrame) -> DataFrame:
-        """The `level` of each different `key` that has one, found by sending keys to their shards."""
+        """The `level` of each different `key` that has one, asked of the key's shard."""
         keys, found = stored_with(wanted.select("key").distinct(), keys=F.count("*"))
         lanes = found["keys"] // (self.shards * _PROBES_PER_TASK) + 1
         routes = {"shard": _shard_of_key(self.shards), "lane": F.pmod(F.hash("key"), lanes)}

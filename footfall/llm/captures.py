@@ -20,7 +20,9 @@ def _with_capture(records: DataFrame) -> DataFrame:
     """The records with the `capture_id` that each belongs to."""
     kind = F.col("record_type")
     standing = F.when(kind.isin(*_ANSWERS), 0).when(kind == "request", 1).otherwise(2)
-    ranked = records.select("record_id", "concurrent_to", F.struct(standing, "record_id").alias("one"))
+    ranked = records.select(
+        "record_id", "concurrent_to", F.struct(standing, "record_id").alias("one")
+    )
     named = ranked.select("one", F.explode("concurrent_to").alias("record_id")).join(
         ranked.select("record_id", F.col("one").alias("other")), "record_id"
     )
@@ -41,13 +43,15 @@ def _with_capture(records: DataFrame) -> DataFrame:
 def assemble_captures(records: DataFrame) -> DataFrame:
     """One nested row for each capture in the records that `read_warc` gives.
 
-    A row has the `capture_id`, the `request` and the `response` as structs, and a list of `metadata`
-    records. The response may be a revisit or a resource, and its id is the capture's. The structs
-    hold all columns of `records`, so drop those that aren't needed, such as payloads, beforehand.
+    A row has the `capture_id`, the `request` and the `response` as structs, and a list of
+    `metadata` records. The response may be a revisit or a resource, and its id is the capture's.
+    The structs hold all columns of `records`, so drop those that aren't needed, such as payloads,
+    beforehand.
 
-    A part that the archives lack is null or empty: a request or a note whose partner is missing is a
-    capture without a response. Records with the same id count once, and of several requests the
-    least id counts. Records without an id or of another type, such as `warcinfo`, are in no capture.
+    A part that the archives lack is null or empty: a request or a note whose partner is missing is
+    a capture without a response. Records with the same id count once, and of several requests the
+    least id counts. Records without an id or of another type, such as `warcinfo`, are in no
+    capture.
     """
     kind = F.col("record_type")
     parts = records.where(kind.isin(*_ANSWERS, "request", "metadata") & F.isnotnull("record_id"))
@@ -75,7 +79,7 @@ def assemble_captures(records: DataFrame) -> DataFrame:
 
 
 def archive_inventory(spark: SparkSession, folder: str) -> DataFrame:
-    """For each page that `write_warc` put in the folder: its payload's size and digest, and its place.
+    """For each page that `write_warc` put in the folder: its payload's size, digest and record.
 
     A revisit gets the figures of the response that it `refers_to`, as read from that response.
     """

@@ -89,8 +89,8 @@ def likeness(one: Column, other: Column) -> Column:
 def fingerprint_documents(documents: DataFrame, syncmers: Syncmers = Syncmers()) -> DataFrame:
     """For each row: `doc_id` and the `fingerprint` of its whole text.
 
-    Equal texts have equal fingerprints, and a null text has that of the empty one. Null and repeated
-    ids are kept, further columns are ignored, and no rows give no rows.
+    Equal texts have equal fingerprints, and a null text has that of the empty one. Null and
+    repeated ids are kept, further columns are ignored, and no rows give no rows.
     """
     return documents.select("doc_id", syncmers.fingerprint(whole_text()).alias("fingerprint"))
 

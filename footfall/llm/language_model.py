@@ -126,7 +126,9 @@ def train_language_model(
     held, shorter = [entries(vocabulary, times - discounts[0])], vocabulary
     for order, discount in enumerate(discounts[1:], 2):
         grams = stored(ngram_counts(documents, order, discount, totals["tokens"]))
-        kept = grams.groupBy(F.col("context").alias("key")).agg(F.sum(times - discount).alias("kept"))
+        kept = grams.groupBy(F.col("context").alias("key")).agg(
+            F.sum(times - discount).alias("kept")
+        )
         contexts = stored(kept.join(shorter.where(times > discount).select("key", times), "key"))
         held += [
             entries(grams, times - discount),
@@ -222,7 +224,9 @@ def score_documents(
 
     id_type = texts.schema["doc_id"].dataType.simpleString()
     schema = f"doc_id {id_type}, n_tokens long, score double, common_logs double, rare array<long>"
-    scored = stored(texts.mapInArrow(score, schema).withColumn("row", F.monotonically_increasing_id()))
+    scored = stored(
+        texts.mapInArrow(score, schema).withColumn("row", F.monotonically_increasing_id())
+    )
     rare_known = (
         scored.select("row", F.explode("rare").alias("key"))
         .join(model.vocabulary, "key")

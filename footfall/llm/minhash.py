@@ -27,8 +27,8 @@ class Similarity:
     least `threshold`. Words lie between ASCII white space and have A to Z in lower case. A text of
     fewer words, or none, has one shingle: all of them.
 
-    A pair at similarity `s` shares none of the `bands` with the chance `(1 - s**rows)**bands`, three
-    in a million at 0.8. Use fewer `rows` for a lower threshold.
+    A pair at similarity `s` shares none of the `bands` with the chance `(1 - s**rows)**bands`,
+    three in a million at 0.8. Use fewer `rows` for a lower threshold.
     """
 
     shingle: int = 5
@@ -48,7 +48,9 @@ class Similarity:
         tail above the threshold is the chance of at most `m` successes in `n + 1` such trials.
         """
         trials, chance = compared + 1, self.threshold
-        terms = (comb(trials, m) * chance**m * (1 - chance) ** (trials - m) for m in range(compared))
+        terms = (
+            comb(trials, m) * chance**m * (1 - chance) ** (trials - m) for m in range(compared)
+        )
         return sum(posterior < self.tolerance for posterior in accumulate(terms))
 
     def shingle_hashes(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:

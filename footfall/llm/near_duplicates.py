@@ -134,7 +134,8 @@ def _links(batches: Iterable[pa.RecordBatch], similarity: Similarity) -> Iterato
     for members, bounds in whole_groups(batches, _TILE):
         (seats,), texts = numbers(members, "seat"), members["bytes"]
         partners = members["partners"]
-        left, partner_seats = partners.value_parent_indices().to_numpy(), partners.flatten().to_numpy()
+        left = partners.value_parent_indices().to_numpy()
+        partner_seats = partners.flatten().to_numpy()
         pair_bounds = np.searchsorted(left, bounds)
         linked, closeness = [], []
         for first, last, start, stop in zip(bounds, bounds[1:], pair_bounds, pair_bounds[1:]):
@@ -164,8 +165,8 @@ def similar_pairs(
 ) -> DataFrame:
     """Every link between different texts: `doc_id`, a greater `other_id`, and their `similarity`.
 
-    The least id stands for a text's copies. A family of near copies has a number of links that grows
-    with its square, so prefer `similarity_classes`, which also says how odd rows are treated.
+    The least id stands for a text's copies. A family of near copies has a number of links that
+    grows with its square, so prefer `similarity_classes`, which also says how odd rows are treated.
     """
 
     def listed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -190,7 +191,9 @@ def _classified(
             node, copies = numbers(members, "node", "copies")
             linked = np.zeros(len(node), np.int64)
             np.add.at(linked, pairs.ravel(), copies[pairs[::-1].ravel()])
-            columns = {"source": node, "target": node[_connected(len(node), pairs)], "linked": linked}
+            columns = {
+                "source": node, "target": node[_connected(len(node), pairs)], "linked": linked
+            }
             yield pa.record_batch(columns).filter(linked > 0)
 
     candidates = _candidates(documents, nodes, similarity, block_nodes)

@@ -24,7 +24,9 @@ SEQUENCE_TOKENS = 2048
 TOKENIZER_NAME = "word_bpe_49k.json"
 END_ID = 1
 
-_PLAN_COLUMNS = ["length", "first_piece", "pieces", "per_sequence", "first_sequence", "first_offset"]
+_PLAN_COLUMNS = [
+    "length", "first_piece", "pieces", "per_sequence", "first_sequence", "first_offset"
+]
 
 
 def closest_fill(stock: Mapping[int, int], room: int) -> Counter[int]:

@@ -1,10 +1,10 @@
 """Dealing records into weighted shards by rendezvous hashing, with DataFrame functions only.
 
 Every shard draws a lot for a record from a hash of the record's key and the shard's number, and the
-best lot wins. A lot is an exponential waiting time whose rate is the shard's weight, so a shard wins
-in proportion to that weight (Schindelhauer and Schomaker, "Weighted Distributed Hash Tables", 2005).
-Adding, removing or reweighting a shard changes no other shard's lots, so records move only into or
-out of that shard.
+best lot wins. A lot is an exponential waiting time whose rate is the shard's weight, so a shard
+wins in proportion to that weight (Schindelhauer and Schomaker, "Weighted Distributed Hash Tables",
+2005). Adding, removing or reweighting a shard changes no other shard's lots, so records move only
+into or out of that shard.
 """
 
 from __future__ import annotations

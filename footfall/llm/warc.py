@@ -147,7 +147,8 @@ def write_warc(
 
     # The text format ends each row with a separator. A small gzip member ends in a zero byte, the
     # highest of its length, so that byte is left off above and serves as the separator.
-    rendered = rows.drop("content").join(revisits, "capture", "left").mapInArrow(render, "value binary")
+    judged = rows.drop("content").join(revisits, "capture", "left")
+    rendered = judged.mapInArrow(render, "value binary")
     rendered.select(F.col("value").cast("string")).write.text(folder, "none", lineSep="\0")
     files = Files(pages.sparkSession, folder)
     for name in files.names(folder):
@@ -158,7 +159,9 @@ def _named_values(head: bytes) -> tuple[str, list[tuple[str, str]]]:
     """A head's first line, and its fields with their names in lower case."""
     first_line, *lines = _FOLDED_LINE.sub(" ", head.decode(errors="replace")).split("\r\n")
     parts = (line.partition(":") for line in lines)
-    return first_line, [(name.strip().lower(), value.strip()) for name, colon, value in parts if colon]
+    return first_line, [
+        (name.strip().lower(), value.strip()) for name, colon, value in parts if colon
+    ]
 
 
 def _described(archive: str, values: list[tuple[str, str]], block: bytes, complete: bool) -> dict:
@@ -202,9 +205,9 @@ def read_warc(spark: SparkSession, folder: str) -> DataFrame:
     """One row for each record in the folder's `.warc.gz` files.
 
     A row has the `archive`, the `record_id`, `record_type` and `concurrent_to` ids, and all WARC
-    `fields`. An HTTP message is split into `http_line`, `http_fields` and `payload`; any other block
-    is all payload. `payload_bytes` and `payload_digest`, a base32 SHA-1, are taken from what was
-    read. Field names are in lower case, and of repeated fields the last counts.
+    `fields`. An HTTP message is split into `http_line`, `http_fields` and `payload`; any other
+    block is all payload. `payload_bytes` and `payload_digest`, a base32 SHA-1, are taken from what
+    was read. Field names are in lower case, and of repeated fields the last counts.
 
     Bytes between records are skipped, and a block that ends early isn't `complete`.
     """

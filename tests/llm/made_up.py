@@ -18,7 +18,9 @@ CLASHING = "row place variant bytes score found lines dropped new band key node
 def prose(seed: object, words: int) -> str:
     """Invented words, the same for the same seed."""
     chance = random.Random(str(seed))
-    return " ".join("".join(chance.choices(_SYLLABLES, k=chance.randint(2, 4))) for _ in range(words))
+    return " ".join(
+        "".join(chance.choices(_SYLLABLES, k=chance.randint(2, 4))) for _ in range(words)
+    )
 
 
 def table_of(spark: SparkSession, rows: Iterable[tuple], **types: pa.DataType) -> DataFrame:

@@ -23,11 +23,15 @@ def test_each_stage_removes_its_own_cases_and_leaves_clean_documents(spark, corp
         (5030, f"{prose(30, 50)} {supplied('benchmark', 'text')[0][0]}"),
     ]
     odd = [(doc_id and doc_id + 6000, text) for doc_id, text in odd_rows()]
-    docs = read_corpus_table(spark, corpus_dir).unionByName(documents_of(spark, planted + odd), True)
+    docs = read_corpus_table(spark, corpus_dir).unionByName(
+        documents_of(spark, planted + odd), True
+    )
     docs = with_clashing_columns(docs)
 
     def own_ids(frame):
-        return Counter(row.doc_id for row in frame.where("doc_id IS NULL OR doc_id >= 5000").collect())
+        return Counter(
+            row.doc_id for row in frame.where("doc_id IS NULL OR doc_id >= 5000").collect()
+        )
 
     columns, lost = docs.dtypes, {}
     for name, stage in corpus_pipeline.STAGES[:-1]:
@@ -40,7 +44,7 @@ def test_each_stage_removes_its_own_cases_and_leaves_clean_documents(spark, corp
         "near_duplicates": {5021, 5022, 6902, 6903, 6906, None},
         "decontamination": {5030},
     }
-    assert [row.doc_id for row in docs.where(F.col("text").contains("our shop")).collect()] == [5010]
+    assert own_ids(docs.where(F.col("text").contains("our shop"))) == {5010: 1}
 
     pieces = corpus_pipeline.STAGES[-1][1](spark, docs, corpus_dir)
     assert own_ids(pieces.where("start = 0")) == own_ids(docs)

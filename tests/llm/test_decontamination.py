@@ -73,7 +73,8 @@ def test_periodic_short_and_odd_texts_match_in_any_number_of_blocks(spark, max_b
 
 def test_a_passage_cut_by_the_end_of_a_document_is_not_found(spark):
     words = prose("item", 10).split()
-    documents = documents_of(spark, [(1, " ".join(words[:5])), (2, " ".join(words[5:]))]).coalesce(1)
+    halves = [(1, " ".join(words[:5])), (2, " ".join(words[5:]))]
+    documents = documents_of(spark, halves).coalesce(1)
     benchmark = documents_of(spark, [(7, " ".join(words))], "item_id")
     assert decontaminate(documents, benchmark).count() == 2
 
@@ -84,14 +85,14 @@ def test_lower_containment_finds_whole_items_with_changed_words(spark):
     documents = documents_of(spark, [(1, " ".join(["so", "far", *one])), (2, " ".join(two))])
     benchmark = documents_of(spark, [(7, " ".join(words))], "item_id")
     found = find_benchmark_passages(documents, benchmark, Matching(None, containment=0.85))
-    assert {row.doc_id: in_order(row.matches) for row in found.collect()} == {1: [(2, 24, "7")], 2: []}
+    matches = {row.doc_id: in_order(row.matches) for row in found.collect()}
+    assert matches == {1: [(2, 24, "7")], 2: []}
 
 
 def test_the_filter_keeps_all_columns_and_takes_empty_tables(spark):
     documents = with_clashing_columns(documents_of(spark, odd_rows()))
-    benchmark = documents_of(spark, [(1, prose("twice", 15).upper())], "item_id")
-    lowered = documents_of(spark, [(1, prose("twice", 15))], "item_id")
+    benchmark = documents_of(spark, [(1, prose("twice", 15))], "item_id")
     clean = [row for row in documents.collect() if row.doc_id != 906]
-    assert in_order(decontaminate(documents, lowered).collect()) == in_order(clean)
+    assert in_order(decontaminate(documents, benchmark).collect()) == in_order(clean)
     assert decontaminate(documents, benchmark.limit(0)).count() == len(odd_rows())
     assert decontaminate(documents.limit(0), benchmark).count() == 0

@@ -26,7 +26,9 @@ def spark_hash(values):
 
 
 def by_definition(symbols, k, s):
-    hashes = [spark_hash([symbol.encode()]).to_bytes(8, "little", signed=True) for symbol in symbols]
+    hashes = [
+        spark_hash([symbol.encode()]).to_bytes(8, "little", signed=True) for symbol in symbols
+    ]
     for start in range(len(symbols) - k + 1):
         kmer = hashes[start : start + k]
         inner = [spark_hash(kmer[at : at + s]) for at in range(k - s + 1)]
@@ -34,7 +36,9 @@ def by_definition(symbols, k, s):
             yield start, spark_hash(kmer)
 
 
-@pytest.mark.parametrize("syncmers, split", [(Syncmers(), str.split), (Syncmers(15, 5, CHARACTER), list)])
+@pytest.mark.parametrize(
+    "syncmers, split", [(Syncmers(), str.split), (Syncmers(15, 5, CHARACTER), list)]
+)
 def test_anchors_follow_the_definition_and_leave_no_long_gap(spark, syncmers, split):
     text = f"{prose('text', 900)}\n😀 " + "la " * 30
     found = anchor_table(documents_of(spark, [(1, text)]), syncmers).drop("doc_id").collect()

@@ -41,7 +41,9 @@ def dictionary_model(texts):
     for tokens in texts:
         for order in (1, 2, 3):
             counts.update(grams_of(tokens, order).values())
-    own = Counter({gram: max(times - DISCOUNTS[len(gram) - 1], 0) for gram, times in counts.items()})
+    own = Counter(
+        {gram: max(times - DISCOUNTS[len(gram) - 1], 0) for gram, times in counts.items()}
+    )
     for gram, times in counts.items():
         kept[gram[:-1]] += own[gram]
         spare[gram[:-1]] += times - own[gram]
@@ -61,7 +63,9 @@ def dictionary_model(texts):
 
 
 def test_levels_are_never_too_low_and_seldom_too_high(spark):
-    counts = spark.range(150_000).select(F.xxhash64("id").alias("key"), (F.col("id") % 9).alias("times"))
+    counts = spark.range(150_000).select(
+        F.xxhash64("id").alias("key"), (F.col("id") % 9).alias("times")
+    )
     built = LogFrequencyFilter.build(counts)
     keys, times = numbers(counts.toArrow(), "key", "times")
     levels = probe(built.load(), keys)
@@ -87,7 +91,9 @@ def test_the_query_has_exact_counts_and_follows_the_dictionary_model(spark, corp
 
     unseen = [row for row in rows if row.held_out]
     score = sum(row.score for row in unseen)
-    assert score == pytest.approx(sum(expected_score(texts[row.doc_id]) for row in unseen), rel=0.005)
+    assert score == pytest.approx(
+        sum(expected_score(texts[row.doc_id]) for row in unseen), rel=0.005
+    )
     assert score > 0.96 * sum(row.base_score for row in unseen)
 
 
@@ -116,5 +122,6 @@ def test_odd_rows_score_the_same_when_nothing_may_be_broadcast(spark):
 
 def test_empty_tables(spark):
     model = train_language_model(documents_of(spark, []))
-    assert tuple(score_documents(documents_of(spark, [(1, "a b")]), model).first()) == (1, 3, 0, 0, 0)
+    scored = score_documents(documents_of(spark, [(1, "a b")]), model)
+    assert tuple(scored.first()) == (1, 3, 0, 0, 0)
     assert score_documents(documents_of(spark, []), model).count() == 0

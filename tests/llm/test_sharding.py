@@ -31,15 +31,23 @@ def test_the_query_fills_all_shards_and_grows_only_into_the_new_one(spark, corpu
 
 
 def test_shards_fill_in_proportion_to_their_weights(spark):
-    sizes = dict(assign_shards(spark.range(40_000), [1, 0, 2, 5], "id").groupBy("shard").count().collect())
+    sizes = dict(
+        assign_shards(spark.range(40_000), [1, 0, 2, 5], "id").groupBy("shard").count().collect()
+    )
     assert sizes == pytest.approx({0: 5_000, 2: 10_000, 3: 25_000}, rel=0.04)
 
 
 @pytest.mark.parametrize(
     "after, side, shard, share",
-    [([1, 1, 1, 1, 1], "to", 4, 1 / 5), ([1, 0, 1, 1], "from", 1, 1 / 4), ([1, 1, 3, 1], "to", 2, 1 / 4)],
+    [
+        ([1, 1, 1, 1, 1], "to", 4, 1 / 5),
+        ([1, 0, 1, 1], "from", 1, 1 / 4),
+        ([1, 1, 3, 1], "to", 2, 1 / 4),
+    ],
 )
-def test_only_the_changed_shard_gains_or_loses_and_no_more_than_it_must(spark, after, side, shard, share):
+def test_only_the_changed_shard_gains_or_loses_and_no_more_than_it_must(
+    spark, after, side, shard, share
+):
     moved = moved_records(spark.range(40_000), [1, 1, 1, 1], after, "id")
     counts = dict(moved.groupBy(f"{side}_shard").count().collect())
     assert counts == pytest.approx({shard: 40_000 * share}, rel=0.04)
@@ -48,7 +56,9 @@ def test_only_the_changed_shard_gains_or_loses_and_no_more_than_it_must(spark, a
 def test_places_depend_neither_on_the_partitions_nor_on_the_type_of_the_key(spark):
     as_text = spark.range(500).repartition(7).select(F.col("id").cast("string"))
     one = assign_shards(as_text, [1, 2], "id").withColumn("id", F.col("id").cast("long"))
-    assert in_order(one.collect()) == in_order(assign_shards(spark.range(500), [1, 2], "id").collect())
+    assert in_order(one.collect()) == in_order(
+        assign_shards(spark.range(500), [1, 2], "id").collect()
+    )
 
 
 def test_odd_rows_are_written_whole(spark, tmp_path):

@@ -37,7 +37,9 @@ def removed(documents, *settings):
 
 
 @settings(deadline=None)
-@given(st.lists(st.sampled_from(b"\0ab\xff"), min_size=1, max_size=300).map(bytes), st.integers(1, 40))
+@given(
+    st.lists(st.sampled_from(b"\0ab\xff"), min_size=1, max_size=300).map(bytes), st.integers(1, 40)
+)
 def test_suffixes_come_sorted_with_their_common_prefixes(data, depth):
     suffixes = suffix_array(data, depth)
     assert sorted(suffixes) == list(range(len(data)))
@@ -70,7 +72,8 @@ def test_odd_rows_periodic_texts_and_cut_characters(spark):
         (None, prose("very long", 300)),
         *odd_rows(),
     ]
-    assert removed(with_clashing_columns(documents_of(spark, rows))) == in_order(brute_force(rows, 100))
+    documents = with_clashing_columns(documents_of(spark, rows))
+    assert removed(documents) == in_order(brute_force(rows, 100))
 
 
 @pytest.mark.parametrize("length", [1, 13])

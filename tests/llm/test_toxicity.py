@@ -16,7 +16,14 @@ from footfall.llm.toxicity import (
     train_from_labels,
     train_toxicity,
 )
-from tests.llm.made_up import documents_of, in_order, odd_rows, prose, table_of, with_clashing_columns
+from tests.llm.made_up import (
+    documents_of,
+    in_order,
+    odd_rows,
+    prose,
+    table_of,
+    with_clashing_columns,
+)
 
 
 def insulting(seed, words=60):
@@ -63,11 +70,14 @@ def test_odd_rows_are_scored_and_keep_their_columns(spark, model):
     documents = with_clashing_columns(documents_of(spark, odd_rows()))
     assert all(0 < row.score < 0.5 for row in score_toxicity(documents, model).collect())
     toxic = with_clashing_columns(documents_of(spark, [(None, insulting("no id"))]))
-    assert in_order(drop_toxic(documents.union(toxic), model).collect()) == in_order(documents.collect())
+    kept = drop_toxic(documents.union(toxic), model)
+    assert in_order(kept.collect()) == in_order(documents.collect())
     assert drop_toxic(documents.limit(0), model).count() == 0
 
 
-@pytest.mark.parametrize("labels, prior", [([], 0), ([(5, 1), (6, 0), (7, 0), (None, 0), (1, None)], 0.25)])
+@pytest.mark.parametrize(
+    "labels, prior", [([], 0), ([(5, 1), (6, 0), (7, 0), (None, 0), (1, None)], 0.25)]
+)
 def test_without_a_confirmed_document_every_text_gets_the_prior(spark, labels, prior):
     documents = documents_of(spark, [(1, "one"), (2, None)])
     labelled = table_of(spark, labels, doc_id=pa.int64(), toxic=pa.int32())

@@ -14,7 +14,7 @@ from footfall.llm.warc import read_warc, write_warc
 from tests.llm.made_up import in_order, prose, table_of, with_clashing_columns
 
 # Made up for the test: a page that looks like a record, and a URL that looks like a field.
-DECEIVING = "\r\n\r\nWARC/1.1\r\nWARC-Type: response\r\nContent-Length: 2\r\n\r\nno\0\r\n\r\nWARC/1."
+DECEIVING = "\r\n\r\nWARC/1.1\r\nWARC-Type: revisit\r\nContent-Length: 1\r\n\r\n\0\r\n\r\nWARC/1."
 ODD_PAGES = [
     (1, "http://a.example/\r\nWARC-Type: request", DECEIVING),
     (2, None, None),
@@ -35,13 +35,15 @@ def expected_inventory(rows):
     for page_id, _, html in rows:
         payload, holder = (html or "").encode(), holders[html or ""]
         kind = ("response", None) if holder == page_id else ("revisit", holder)
-        yield page_id, len(payload), base64.b32encode(hashlib.sha1(payload).digest()).decode(), *kind
+        digest = base64.b32encode(hashlib.sha1(payload).digest()).decode()
+        yield page_id, len(payload), digest, *kind
 
 
 def record(kind, name, *partners, block=b""):
     lines = ["WARC/1.0", f"warc-type: {kind}", f"WARC-Record-ID:\r\n <urn:{name}>"]
     lines += [f"WARC-Concurrent-To: <urn:{partner}>" for partner in partners]
-    return "\r\n".join([*lines, f"Content-Length: {len(block)}", "", ""]).encode() + block + b"\r\n\r\n"
+    head = "\r\n".join([*lines, f"Content-Length: {len(block)}", "", ""])
+    return head.encode() + block + b"\r\n\r\n"
 
 
 def test_the_query_lists_every_page(spark, corpus_dir, supplied):
@@ -52,9 +54,13 @@ def test_the_query_lists_every_page(spark, corpus_dir, supplied):
 def test_odd_pages_come_back_byte_for_byte(spark, tmp_path):
     folder = str(tmp_path / "web archive")
     write_warc(with_clashing_columns(pages_of(spark, ODD_PAGES + ODD_PAGES[:2])), folder)
-    assert in_order(archive_inventory(spark, folder).collect()) == in_order(expected_inventory(ODD_PAGES))
+    inventory = archive_inventory(spark, folder).collect()
+    assert in_order(inventory) == in_order(expected_inventory(ODD_PAGES))
 
-    captures = {row.metadata[0].payload: row for row in assemble_captures(read_warc(spark, folder)).collect()}
+    captures = {
+        row.metadata[0].payload: row
+        for row in assemble_captures(read_warc(spark, folder)).collect()
+    }
     assert captures[b"page-id: 1\r\n"].response.payload == DECEIVING.encode()
     assert captures[b"page-id: 3\r\n"].request.http_line == "GET /%C3%A9?x=1 HTTP/1.1"
     assert captures[b"page-id: 3\r\n"].request.http_fields == {"host": "b.example"}
@@ -79,7 +85,9 @@ def test_each_record_is_a_gzip_member_and_small_payloads_can_be_repeated(spark,
 def test_records_are_joined_in_either_direction_and_across_files(spark, tmp_path):
     # The stray bytes and the record that ends early are made up for the test.
     one = [record("warcinfo", "i"), record("request", "q1"), b"stray WARC/1. bytes"]
-    one += [record("metadata", "m2", "q2"), record("response", "a2"), record("request", "q3", "lost")]
+    one += [
+        record("metadata", "m2", "q2"), record("response", "a2"), record("request", "q3", "lost")
+    ]
     other = [record("response", "a1", "q1"), record("metadata", "m1", "q1", "a1")]
     other += [record("metadata", "m0", "a1"), record("request", "q2", "a2")]
     other += [record("resource", "a4", block=b"0123456789")[:-9]]
