@@ -1,8 +1,8 @@
 """From raw documents to packed training sequences, in five stages.
 
-Each stage takes `(spark, docs, sf_dir)`: the documents that the stage before it kept, and the folder
-with the tables `labels` and `benchmark`. All but the last return the columns that they were given,
-further ones included. Null texts count as empty, and no rows give no rows.
+Each stage takes `(spark, docs, sf_dir)`: the documents that the stage before it kept, and the
+folder with the tables `labels` and `benchmark`. All but the last return the columns that they were
+given, further ones included. Null texts count as empty, and no rows give no rows.
 """
 
 from __future__ import annotations

@@ -23,7 +23,8 @@ _STRING_LITERAL = r'(?s)"((?:[^"\\]++|\\.)*+"?)'
 _STRING_TAG = "s"
 _NUMBER = r"-?[0-9][-+.0-9eE]*+"
 _UP_TO_NEXT_NUMBER = rf'(?s)\G((?:[^"0-9-]++|"(?:[^"\\]++|\\.)*+")*+)({_NUMBER})'
-# A value with a fraction or an exponent, or a negative zero. The colons of a time of day don't count.
+# A value with a fraction or an exponent, or a negative zero. The colons of a time of day don't
+# count.
 _RESPELLED_NUMBER = r"[:,\[](?<![0-9]:)\s*+(?:-0|-?[0-9]++[.eE])"
 # Unicode reserves this character for a program's own use.
 _NUMBER_TAG = "\ufdd0"
@@ -70,7 +71,9 @@ def with_numbers_as_written(parsed: Column, text: Column, fields: Sequence[str])
     def restored(plain: Column, exact: Column) -> Column:
         result = plain
         for name in fields:
-            written = F.when(exact[name] != plain[name], F.regexp_replace(exact[name], tagged, "$1"))
+            written = F.when(
+                exact[name] != plain[name], F.regexp_replace(exact[name], tagged, "$1")
+            )
             result = result.withField(name, written.otherwise(plain[name]))
         return result
 

@@ -3,8 +3,9 @@
 A channel is a site with a referring host and a campaign code. A script may change its code or its
 host with every click, so a site's clicks are also taken by host alone and by code alone. In each of
 these series, a burst is a run of busy time slots, however long. Normal clicking is learned from the
-series' clicks outside the burst, backed by the site's other series, and follows the network's rhythm
-through the day. The burst is then weighed under two explanations: normal clicking, or a script.
+series' clicks outside the burst, backed by the site's other series, and follows the network's
+rhythm through the day. The burst is then weighed under two explanations: normal clicking, or a
+script.
 """
 
 from __future__ import annotations
@@ -70,7 +71,8 @@ def _in_series(slots: DataFrame) -> DataFrame:
     ]
     channel = F.xxhash64(F.to_json(F.struct(*_CHANNEL)))
     figures = ["slot", "n", "first", "last", channel.alias("low"), channel.alias("high")]
-    return slots.select(F.inline(F.array(*scopes)), *figures).groupBy(*_SERIES, "slot").agg(*_sums())
+    in_scopes = slots.select(F.inline(F.array(*scopes)), *figures)
+    return in_scopes.groupBy(*_SERIES, "slot").agg(*_sums())
 
 
 def _sums() -> list[Column]:
@@ -94,7 +96,7 @@ def _rhythm(slots: DataFrame) -> tuple[list[float], int]:
 
 
 def _bursts(series: DataFrame, slots_observed: int) -> DataFrame:
-    """The runs of slots in which a series has more than its median clicks, which are mostly none."""
+    """The runs of slots in which a series has more than its median clicks, mostly none."""
     whole = Window.partitionBy(*_SERIES)
     by_clicks = whole.orderBy(F.desc("n")).rowsBetween(-sys.maxsize, sys.maxsize)
     median = F.zeroifnull(F.nth_value("n", slots_observed // 2 + 1).over(by_clicks))

@@ -88,7 +88,9 @@ def compact(
     """
     table.finish_rewrites()
     folders = table.folders() if partitions is None else table.folders_of(partitions)
-    replaced = sum(_compact_folders(table, group, max_rows) for group in groups_of(folders, at_once))
+    replaced = sum(
+        _compact_folders(table, group, max_rows) for group in groups_of(folders, at_once)
+    )
     log.info("compacted %d files of %s", replaced, table.path)
     return replaced
 

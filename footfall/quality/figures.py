@@ -56,8 +56,8 @@ def missing_days(
     """The runs of dates from `first` to `last` for which the report lacks an application and site.
 
     Without `first`, the period starts with the report. Every pair that has a row or an event in the
-    period is checked for all of it. `stored_events` counts the traffic events that the store has for
-    a run. A backfill would fill the runs that have any; on the other days the site was silent.
+    period is checked for all of it. `stored_events` counts the traffic events that the store has
+    for a run. A backfill would fill the runs that have any; on the other days the site was silent.
     """
     keys, pair, date = DAILY_TRAFFIC.keys, ["application_id", "site_id"], F.col("traffic_date")
     first = first or daily_traffic.select(F.min(date)).first()[0] or last

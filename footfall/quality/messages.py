@@ -126,12 +126,13 @@ def silences(
     """The long gaps between a topic's arrivals, with the messages that its mean rate expects there.
 
     Many expected messages mark an outage, few a quiet topic. A topic is also silent from the log's
-    oldest arrival to its own first, and from its last to the log's newest; that gap is `still_open`.
-    Arrivals are first reduced to slices too short to hold a gap, so a topic's window is bounded by
-    the calendar.
+    oldest arrival to its own first, and from its last to the log's newest; that gap is
+    `still_open`. Arrivals are first reduced to slices too short to hold a gap, so a topic's window
+    is bounded by the calendar.
     """
+    slice_start = interval_start(F.col("received_at"), longer_than).alias("slice")
     slices, log_span = materialize_observed(
-        messages.groupBy("topic", interval_start(F.col("received_at"), longer_than).alias("slice")).agg(
+        messages.groupBy("topic", slice_start).agg(
             F.min("received_at").alias("first"),
             F.max("received_at").alias("last"),
             F.count("*").alias("messages"),

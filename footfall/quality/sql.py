@@ -185,7 +185,8 @@ WITH arrivals AS (
 ), gaps AS (
     SELECT *, false AS still_open FROM arrivals
     UNION ALL
-    SELECT topic, max(max(this)) OVER (), max(this), max(mean_rate), true FROM arrivals GROUP BY topic
+    SELECT topic, max(max(this)) OVER (), max(this), max(mean_rate), true
+    FROM arrivals GROUP BY topic
 )
 SELECT topic, make_timestamp(previous) AS gap_start, make_timestamp(this) AS gap_end, still_open,
     (this - previous) // 1000000 AS gap_seconds, mean_rate * (this - previous) AS expected_messages

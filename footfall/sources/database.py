@@ -94,7 +94,9 @@ class JdbcDatabase:
         return _standard_type(kind)
 
     def integer_bits(self, table: str) -> dict[str, int]:
-        types = {each.name.lower(): each.dataType for each in self._reader().load(dbtable=table).schema}
+        types = {
+            each.name.lower(): each.dataType for each in self._reader().load(dbtable=table).schema
+        }
         return {name: _INTEGER_BITS[kind] for name, kind in types.items() if kind in _INTEGER_BITS}
 
     def merging(self, merge: Merge) -> list[str]:

@@ -29,8 +29,8 @@ class KeyedTable:
     """A table with any columns and `keys`. If it is missing, it is created with `schema`.
 
     Name the most selective key first: a write touches only the range of it that the new rows span.
-    Text keys may be `nullable`. Null texts are staged as empty ones with a flag, so that all keys are
-    matched by plain equality, which every database can serve from an index or a hash join.
+    Text keys may be `nullable`. Null texts are staged as empty ones with a flag, so that all keys
+    are matched by plain equality, which every database can serve from an index or a hash join.
     """
 
     def __init__(
@@ -63,10 +63,13 @@ class KeyedTable:
     def upsert(self, rows: DataFrame, fields: Sequence[str], before: Sequence[str] = ()) -> int:
         """Give `fields` to all stored rows of each key, or insert it; return how many keys.
 
-        `rows` must have one row per key. The statements `before` run first, in the same transaction.
+        `rows` must have one row per key. The statements `before` run first, in the same
+        transaction.
         """
         self.create_if_missing()
-        flagged = [*self._nullable, *(name for name in fields if rows.schema[name].dataType == TEXT)]
+        flagged = [
+            *self._nullable, *(name for name in fields if rows.schema[name].dataType == TEXT)
+        ]
         flags = [F.isnull(name).cast("int").alias(f"no_{name}") for name in flagged]
         staged = rows.select(*self.keys, *fields, *flags).fillna("", flagged)
         # Counting first computes the rows on all executors, not in the few tasks that load them.
@@ -98,13 +101,18 @@ class KeyedTable:
 
     def _merge(self, source: str, fields: Sequence[str], flagged: Sequence[str]) -> Merge:
         inserts = {name: f"fresh.{name}" for name in [*self.keys, *fields]}
-        inserts |= {name: f"CASE WHEN fresh.no_{name} = 0 THEN fresh.{name} END" for name in flagged}
+        inserts |= {
+            name: f"CASE WHEN fresh.no_{name} = 0 THEN fresh.{name} END" for name in flagged
+        }
         updates = {name: inserts[name] for name in fields}
         held = {key: f"held.{key}" for key in self.keys}
         for key in self._nullable:
             held[key] = f"COALESCE(held.{key}, '')"
             held[f"no_{key}"] = f"CASE WHEN held.{key} IS NULL THEN 1 ELSE 0 END"
-        low, high = (f"(SELECT {end}(spanned.{self.keys[0]}) FROM {source} spanned)" for end in ("MIN", "MAX"))
+        low, high = (
+            f"(SELECT {end}(spanned.{self.keys[0]}) FROM {source} spanned)"
+            for end in ("MIN", "MAX")
+        )
         conditions = [f"fresh.{column} = {value}" for column, value in held.items()]
         span = f"{held[self.keys[0]]} BETWEEN {low} AND {high}"
         return Merge(self.table, source, " AND ".join([*conditions, span]), updates, inserts)
@@ -150,7 +158,8 @@ class DatabaseReport:
         fields = [*self.report.measures, "record_type_id"]
         if not too_large:
             return self.rows.upsert(marked, fields, before)
-        with cached(marked.withColumn("reason", F.when(any_of(too_large), "out_of_range"))) as judged:
+        reason = F.when(any_of(too_large), "out_of_range")
+        with cached(marked.withColumn("reason", reason)) as judged:
             self._set_aside(judged)
             return self.rows.upsert(judged.where(F.isnull("reason")), fields, before)
 

@@ -25,7 +25,8 @@ def folder_of_row() -> Column:
 class LandingArea:
     """One Parquet folder per batch. A folder is ready once it holds the completion marker.
 
-    With a `schema`, the folders hold events. Without, they are read with whatever columns they have.
+    With a `schema`, the folders hold events. Without, they are read with whatever columns they
+    have.
     """
 
     def __init__(

@@ -103,7 +103,7 @@ class PartitionedTable:
             if self._touches(unsettled, folders):
                 raise RuntimeError(
                     f"{self.path} is being changed by rewrite {unsettled}; read it again "
-                    "afterwards, and if that job has stopped, run it again or call finish_rewrites()"
+                    "later, and if that job has stopped, run it again or call finish_rewrites()"
                 )
         return rows
 

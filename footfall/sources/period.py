@@ -15,7 +15,6 @@ from footfall.schemas import (
     BOOLEAN,
     DAILY_AD_ROTATION,
     DAILY_TRAFFIC,
-    EVENT_COLUMNS,
     EVENT_SCHEMA,
     FEEDS,
     INSTANT,

@@ -39,7 +39,7 @@ def restore_report(warehouse: Warehouse, tables_dir: str, report: Report) -> Non
 
 
 def restore_database_report(warehouse: Warehouse, tables_dir: str, report: Report) -> None:
-    """Recreate a report's database table from a snapshot, with the column types that it has there."""
+    """Recreate a report's database table from a snapshot, with the snapshot's column types."""
     rows = warehouse.spark.read.parquet(f"{tables_dir}/{report.name}.parquet")
     table = warehouse.database_table(report.name, rows.schema, report.keys)
     table.create_if_missing()

@@ -25,7 +25,7 @@ MAX_WAIT = dt.timedelta(days=1)
 
 
 def _new_matches(nearby: DataFrame, batch: Batch) -> DataFrame:
-    """The batch's confirmations, and earlier ones that its registrations serve, with their match."""
+    """The batch's confirmations, and earlier ones that its registrations serve, matched."""
     is_new = F.col("batch") == batch.number
     registrations = nearby.where(F.col("event") == REGISTRATION)
     confirmations = nearby.where(F.col("event") == CONFIRMATION)

@@ -22,11 +22,15 @@ DELIVERY_SCHEMA = struct_of(ORDER_SCHEMA, landed_at=INSTANT)
 
 def delivery(order_id, hour, amount, **fields):
     landed_at = instant(f"2024-01-30T{hour:02}:00")
-    return {"order_id": order_id, "landed_at": landed_at, "amount": amount and Decimal(amount), **fields}
+    return {
+        "order_id": order_id, "landed_at": landed_at, "amount": amount and Decimal(amount), **fields
+    }
 
 
 def test_days_are_missed_before_between_and_after_rows_and_without_any(spark):
-    report = frame(spark, [report_row(traffic_date=day(n)) for n in (-7, -6, -3)], DAILY_TRAFFIC.schema)
+    report = frame(
+        spark, [report_row(traffic_date=day(n)) for n in (-7, -6, -3)], DAILY_TRAFFIC.schema
+    )
     events = [event(event_date=day(n)) for n in (-10, -9, -7, -3, -1, 0, 1)] + [event(site="8")]
     found = missing_days(report, frame(spark, events), day(-9), TODAY).drop("application_id")
     assert set(bag(found)) == {
@@ -61,7 +65,8 @@ def test_a_day_that_one_ad_report_lost_is_listed_but_days_beyond_its_span_are_no
 def test_a_campaign_keeps_sessions_and_orders_without_site_or_date(spark):
     sessions = [event(code="A", site=None), event(code="a ", event_date=None, event_count=3)]
     orders = frame(spark, [delivery(1, 9, 10, code="a")], DELIVERY_SCHEMA)
-    assert bag(orders_by_campaign(orders, frame(spark, sessions))) == {("a", 4, 1, 10, 0.25, 2.5): 1}
+    campaigns = orders_by_campaign(orders, frame(spark, sessions))
+    assert bag(campaigns) == {("a", 4, 1, 10, 0.25, 2.5): 1}
 
 
 def test_both_campaign_reports_count_the_same_sessions(spark, awkward_snapshot):

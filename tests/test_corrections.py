@@ -48,7 +48,9 @@ def test_a_retraction_corrects_every_touched_key_wherever_it_stops(spark, tmp_pa
             break
 
 
-def test_files_with_the_json_names_keep_their_values_in_the_landing_area_and_the_store(spark, warehouse):
+def test_files_with_the_json_names_keep_their_values_in_the_landing_area_and_the_store(
+    spark, warehouse
+):
     store, landing = warehouse.event_store, warehouse.landing(UI_FEED)
     events = frame(spark, [event(AD_IMPRESSION, ad_id=1, placement_id=2, event_count=3), {}])
     earlier = store.with_partition_columns(events).withColumnsRenamed(PAYLOAD_FIELDS)

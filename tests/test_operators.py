@@ -68,7 +68,9 @@ def test_shares_need_a_positive_total(spark):
 def test_ranks_run_on_across_bands(spark):
     values = random.Random(2).sample(range(1_000), 200)
     rows = pairs(spark, *[(key, value) for key in ("a", None) for value in values])
-    ranked = ranked_in_bands(rows, ["key"], [F.floor(F.col("value") / n) for n in (74, 37)], ["value"])
+    ranked = ranked_in_bands(
+        rows, ["key"], [F.floor(F.col("value") / n) for n in (74, 37)], ["value"]
+    )
     in_order = list(enumerate(sorted(values), 1))
     assert set(bag(ranked)) == {(key, v, rank) for key in ("a", None) for rank, v in in_order}
 

@@ -118,7 +118,9 @@ def test_numbers_in_text_fields_stay_as_they_were_written(spark):
     sent = {literal: literal for literal in literals} | {'"a:1.10\\" 5"': 'a:1.10" 5'}
 
     def messages(count):
-        texts = [f'{{"site" : {text}, "x": 0.50, "count": {count}, "code":{text}}}' for text in sent]
+        texts = [
+            f'{{"site" : {text}, "x": 0.50, "count": {count}, "code":{text}}}' for text in sent
+        ]
         return frame(spark, map(message, texts), MESSAGE_SCHEMA)
 
     expected = {(text, text, 2): 1 for text in sent.values()}

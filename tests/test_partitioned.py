@@ -104,7 +104,9 @@ def test_an_append_leaves_another_jobs_rewrite_alone(spark, warehouse):
 
 
 def test_long_types_are_read_back_by_name_and_hashed_only_if_they_must_be(spark, warehouse):
-    store, types = warehouse.event_store, ["a" * 81, "b" * 245, "c" * 246, "/" * 82, "d" * 300, "e\0"]
+    store, types = warehouse.event_store, [
+        "a" * 81, "b" * 245, "c" * 246, "/" * 82, "d" * 300, "e\0"
+    ]
     store.append(frame(spark, map(event, types)))
     for event_type in types:
         assert bag(store.events([event_type], [TODAY]), "event") == {event_type: 1}

@@ -8,7 +8,14 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from footfall.plans.regroup import regroup
-from footfall.schemas import CONFIRMATION, DAILY_TRAFFIC, DONATION, MESSAGE_SCHEMA, REGISTRATION, UI_FEED
+from footfall.schemas import (
+    CONFIRMATION,
+    DAILY_TRAFFIC,
+    DONATION,
+    MESSAGE_SCHEMA,
+    REGISTRATION,
+    UI_FEED,
+)
 from footfall.sources.sandbox import restore_report
 from footfall.streaming import sql
 from footfall.streaming.confirmations import ConfirmationMatch

@@ -198,15 +198,20 @@ def test_codes_reach_the_database_as_data_and_null_matches_null(with_database):
 def test_a_sum_too_large_for_its_column_is_set_aside_until_it_fits(spark, with_database):
     target = with_database.database_report(DAILY_TRAFFIC)
     types = {f.name: INT if f.dataType == LONG else f.dataType for f in DAILY_TRAFFIC.schema}
-    narrow = with_database.database_table(DAILY_TRAFFIC.name, struct_of(**types), DAILY_TRAFFIC.keys)
+    narrow = with_database.database_table(
+        DAILY_TRAFFIC.name, struct_of(**types), DAILY_TRAFFIC.keys
+    )
     narrow.create_if_missing()
-    narrow.database.load(frame(spark, [report_row(session_count=9)] * 2, narrow.schema), narrow.table)
+    narrow.database.load(
+        frame(spark, [report_row(session_count=9)] * 2, narrow.schema), narrow.table
+    )
 
     store(with_database, event(event_count=2**31 - 1), event(), event(site="8"))
     for _ in range(2):
         assert summarise(with_database, as_of=TODAY, to_database=True) == 1
         assert bag(target.read(), *FIGURES) == {(7, 9, None, None): 2, (8, 1, None, 1): 1}
-        assert bag(target.oversized.read(), "session_count", "reason") == {(2**31, "out_of_range"): 1}
+        set_aside = bag(target.oversized.read(), "session_count", "reason")
+        assert set_aside == {(2**31, "out_of_range"): 1}
 
     store(with_database, event(event_count=-1))
     assert summarise(with_database, as_of=TODAY, to_database=True) == 2
@@ -222,7 +227,9 @@ def test_an_upsert_reaches_the_report_only_through_the_staged_dates(spark, wareh
     def explain_and_execute(*statements):
         with closing(sqlite3.connect(warehouse.path("reports.sqlite"))) as connection:
             for statement in statements:
-                steps.extend(row[-1] for row in connection.execute(f"EXPLAIN QUERY PLAN {statement}"))
+                steps.extend(
+                    row[-1] for row in connection.execute(f"EXPLAIN QUERY PLAN {statement}")
+                )
         execute(*statements)
 
     monkeypatch.setattr(target.database, "execute", explain_and_execute)
@@ -241,7 +248,9 @@ def test_any_rows_can_be_upserted_on_any_keys(spark, with_database):
 
     assert table.upsert(rows(("eu", "a", 1, "kept"), ("eu", "b", 1, "")), ["visits", "note"]) == 2
     assert table.upsert(rows(("eu", "a", None, "new"), ("us", "a", 2, "new")), ["visits"]) == 2
-    assert set(bag(table.read())) == {("eu", "a", None, "kept"), ("eu", "b", 1, ""), ("us", "a", 2, None)}
+    assert set(bag(table.read())) == {
+        ("eu", "a", None, "kept"), ("eu", "b", 1, ""), ("us", "a", 2, None)
+    }
     with pytest.raises(ValueError, match="null key"):
         table.upsert(rows(("eu", None)), ["visits"])
 
@@ -249,9 +258,13 @@ def test_any_rows_can_be_upserted_on_any_keys(spark, with_database):
 def test_an_orders_latest_delivery_replaces_every_field_exactly(spark, with_database):
     def deliveries(landed, *rows):
         landed_at = {"landed_at": instant(landed)}
-        return frame(spark, [row | landed_at for row in rows], struct_of(ORDER_SCHEMA, landed_at=INSTANT))
+        return frame(
+            spark, [row | landed_at for row in rows], struct_of(ORDER_SCHEMA, landed_at=INSTANT)
+        )
 
-    exact = {"amount": Decimal("-9999999999.99"), "created_at": instant("2024-01-02T03:04:05.000006")}
+    exact = {
+        "amount": Decimal("-9999999999.99"), "created_at": instant("2024-01-02T03:04:05.000006")
+    }
     first = deliveries("2024-01-03", {"order_id": 1, "code": "old"}, {"site": "7"}, {"site": "7"})
     second = deliveries("2024-01-04", {"order_id": 1, **exact}, {"order_id": 1}, {"site": "8"})
     assert [upsert_orders(with_database, each) for each in (first, second, second)] == [1, 1, 1]

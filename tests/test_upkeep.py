@@ -123,7 +123,9 @@ def test_typed_tables_can_be_renewed_for_some_dates(spark, warehouse):
     assert bag(typed.read(), "event_date") == {TODAY: 2, None: 1}
 
 
-def test_a_folder_that_has_grown_gives_only_its_new_files_wherever_the_import_stopped(spark, tmp_path):
+def test_a_folder_that_has_grown_gives_only_its_new_files_wherever_the_import_stopped(
+    spark, tmp_path
+):
     for move in count(0, 2):
         warehouse = Warehouse.open(spark, "sandbox", FOOTFALL_ROOT=str(tmp_path / str(move)))
         dumps = tmp_path / f"dumps {move}"
