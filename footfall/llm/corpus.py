@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from functools import cached_property
 from typing import Any
 
@@ -82,22 +81,22 @@ def stored(frame: DataFrame) -> DataFrame:
     return stored_with(frame)[0]
 
 
-def numbered_within(frame: DataFrame, group: str, order: Sequence[str], name: str) -> DataFrame:
-    """Number the rows of each group from 0, in an order that a hash of `order` shuffles.
+def numbered_within(frame: DataFrame, group: str, identity: Column, name: str) -> DataFrame:
+    """Number the rows of each group from 0, in the order of a hash of the struct `identity`.
 
     The hash's leading bits deal a group into bands. Each band is sorted on its own and offset by
     the sizes of those before it, so a group of any size is spread over many tasks.
     """
-    draw = F.xxhash64(*order)
-    banded = frame.withColumn("band", F.shiftright(draw, 65 - _NUMBERING_BANDS.bit_length()))
+    drawn = frame.withColumn("draw", F.xxhash64(F.to_json(identity, {"timeZone": "UTC"})))
+    banded = drawn.withColumn("band", F.shiftright("draw", 65 - _NUMBERING_BANDS.bit_length()))
     size = F.count("*")
     offsets = banded.groupBy(group, "band").agg(
         (F.sum(size).over(Window.partitionBy(group).orderBy("band")) - size).alias("before")
     )
-    in_band = F.row_number().over(Window.partitionBy(group, "band").orderBy(draw, *order))
+    in_band = F.row_number().over(Window.partitionBy(group, "band").orderBy("draw"))
     return (
         banded.withColumn(name, in_band)
         .join(offsets, [group, "band"])
         .withColumn(name, F.col("before") + F.col(name) - 1)
-        .drop("band", "before")
+        .drop("draw", "band", "before")
     )

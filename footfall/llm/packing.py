@@ -103,10 +103,9 @@ def pack(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
         raise ValueError(f"{histogram[None]} pieces don't have from 1 to {capacity} tokens")
     plan = pieces.sparkSession.createDataFrame(_plan(histogram, capacity))
 
-    keyed = rows.select(whole_row(), "length", "doc_id", "start")
     nth = F.col("piece") - F.col("first_piece")
     return (
-        numbered_within(keyed, "length", ["doc_id", "start"], "piece")
+        numbered_within(rows.select(whole_row(), "length"), "length", F.col("row"), "piece")
         .join(F.broadcast(plan), "length")
         .where((nth >= 0) & (nth < F.col("pieces")))
         .withColumn("nth", nth)

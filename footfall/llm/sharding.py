@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from footfall.llm.corpus import numbered_within, read_corpus_table, text_bytes, whole_row
+from footfall.llm.corpus import numbered_within, read_corpus_table, stored, text_bytes, whole_row
 
 SHARDS = 24
 
@@ -44,12 +44,11 @@ def assign_shards(records: DataFrame, weights: Sequence[float], key: str = "doc_
     shard, and each has a slot of its own. All columns are kept, but for any with the two new names.
     No rows give no rows.
     """
-    keyed = records.drop("shard", "slot").select(
-        whole_row(),
-        F.col(key).cast("string").alias("key"),
-        rendezvous_shard(F.col(key), weights).alias("shard"),
-    )
-    return numbered_within(keyed, "shard", ["key"], "slot").select("row.*", "shard", "slot")
+    shard = rendezvous_shard(F.col(key), weights).alias("shard")
+    dealt = records.drop("shard", "slot").select(whole_row(), shard)
+    # The whole record decides its slot, so that those of a very frequent key are spread out too.
+    identity = F.col("row").withField(key, F.col("row")[key].cast("string"))
+    return numbered_within(dealt, "shard", identity, "slot").select("row.*", "shard", "slot")
 
 
 def moved_records(
@@ -78,4 +77,4 @@ def sharded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.lit("key").alias("law"),
     )
     grown = rendezvous_shard(F.col("doc_id"), [1] * (SHARDS + 1))
-    return assign_shards(described, [1] * SHARDS).withColumn("grown_shard", grown)
+    return assign_shards(stored(described), [1] * SHARDS).withColumn("grown_shard", grown)

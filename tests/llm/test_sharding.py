@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from footfall.llm.sharding import assign_shards, moved_records, sharded_documents, write_shards
+from footfall.session import settings
 from tests.llm.made_up import documents_of, in_order, odd_rows, with_clashing_columns
 
 
@@ -61,6 +62,15 @@ def test_places_depend_neither_on_the_partitions_nor_on_the_type_of_the_key(spar
     )
 
 
+def test_the_records_of_one_key_are_numbered_in_many_tasks(spark):
+    records = spark.range(8_000).withColumn("source", F.lit("hot"))
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        assigned = assign_shards(records, [1, 1], "source")
+        rows = assigned.withColumn("task", F.spark_partition_id()).collect()
+    assert_gapless(rows)
+    assert len({row.shard for row in rows}) == 1 < len({row.task for row in rows})
+
+
 def test_odd_rows_are_written_whole(spark, tmp_path):
     documents = with_clashing_columns(documents_of(spark, odd_rows()))
     assigned = assign_shards(documents.withColumn("slot", F.lit("replaced")), [1, 1, 1])
