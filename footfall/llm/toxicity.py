@@ -154,8 +154,11 @@ def _choose_cues(
 
 def _sample(documents: DataFrame, ids: DataFrame, size: int) -> DataFrame:
     """The documents of the `size` ids with the least hashes, a sample that retries don't change."""
-    drawn = ids.select("doc_id").dropna().distinct().orderBy(F.xxhash64("doc_id")).limit(size)
-    return documents.join(F.broadcast(stored(drawn)), "doc_id", "left_semi")
+    # Only about twice the sample takes part in the ranking, however many ids there are.
+    different, found = stored_with(ids.select("doc_id").dropna().distinct(), ids=F.count("*"))
+    draw = F.xxhash64("doc_id")
+    likely = different.where((draw / 2.0**64 + 0.5) * found["ids"] < 2 * size + 100)
+    return documents.join(F.broadcast(stored(likely.orderBy(draw).limit(size))), "doc_id", "semi")
 
 
 def _gathered(sample: DataFrame, cues: HashIndex) -> _Rows:
