@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from functools import cached_property
 from typing import Any
 
 from pyspark import cloudpickle
@@ -20,14 +19,20 @@ _NUMBERING_BANDS = 1024
 
 
 class Shared:
-    """A broadcast object of one of this package's classes, which a plain broadcast would import."""
+    """A broadcast object of one of this package's classes, which a plain broadcast would import.
+
+    Each worker unpacks it once and keeps it from task to task.
+    """
 
     def __init__(self, spark: SparkSession, value: object):
-        self._broadcast = spark.sparkContext.broadcast(cloudpickle.dumps(value))
+        self._broadcast = spark.sparkContext.broadcast({"packed": cloudpickle.dumps(value)})
 
-    @cached_property
+    @property
     def value(self) -> Any:
-        return cloudpickle.loads(self._broadcast.value)
+        held = self._broadcast.value
+        if "value" not in held:
+            held["value"] = cloudpickle.loads(held.pop("packed"))
+        return held["value"]
 
     def destroy(self) -> None:
         self._broadcast.destroy()

@@ -49,14 +49,15 @@ class Texts(NamedTuple):
         """With A to Z in lower case."""
         return Texts(self.data.lower(), self.bounds)
 
-    def words(self, separators: bytes) -> Words:
+    def words(self, separators: bytes, cuts: np.ndarray | None = None) -> Words:
+        """The runs of bytes between separators. A new word also begins at each of the `cuts`."""
         flags = bytearray(b"\1" * 256)
         for code in separators:
             flags[code] = 0
         inside = np.frombuffer(self.data.translate(flags), bool)
         joined = np.zeros(len(inside) + 1, bool)
         joined[1:-1] = inside[1:] & inside[:-1]
-        joined[self.bounds] = False
+        joined[self.bounds if cuts is None else np.append(self.bounds, cuts)] = False
         starts = np.flatnonzero(inside > joined[:-1])
         lengths = np.flatnonzero(inside > joined[1:]) + 1 - starts
         return Words(self.data, separators, starts, lengths, np.searchsorted(starts, self.bounds))
@@ -123,10 +124,12 @@ def slices(column: pa.Array, limit: int = SLICE_BYTES) -> Iterator[tuple[slice,
         yield rows, Texts.of(column[rows])
 
 
-def sliced_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, Texts]]:
+def sliced_batches(
+    batches: Iterable[pa.RecordBatch], limit: int = SLICE_BYTES
+) -> Iterator[tuple[pa.RecordBatch, Texts]]:
     """A task's rows in slices, each with the texts of its column `bytes`."""
     for batch in batches:
-        for rows, texts in slices(batch["bytes"]):
+        for rows, texts in slices(batch["bytes"], limit):
             yield batch[rows], texts
 
 

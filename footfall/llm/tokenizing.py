@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import os
+from collections.abc import Iterable, Iterator
 from functools import cached_property
-from itertools import chain
+from itertools import pairwise
+from operator import itemgetter
 from pathlib import Path
 
 import numpy as np
@@ -14,54 +17,71 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from footfall.llm.arrays import as_binaries, as_lists, bounds_of
-from footfall.llm.corpus import Shared
-from footfall.llm.texts import SLICE_BYTES, WHITE_SPACE, Texts, per_text
+from footfall.llm.corpus import Shared, text_bytes
+from footfall.llm.texts import SLICE_BYTES, WHITE_SPACE, Texts, sliced_batches
 
 # Ids are kept as little-endian unsigned 32-bit numbers, end to end in a binary value.
 ID_BYTES = 4
 _ID_TYPE = "<u4"
 
-_MAX_REMEMBERED_WORDS = 750_000
-_STRINGS_AT_ONCE = 4096
-_WORDWISE_SLICE_BYTES = 4 << 20
+_REMEMBERED = pa.schema({"word": pa.binary(), "ids": pa.binary()})
+_MAX_REMEMBERED_BYTES = 48 << 20
+_WORDS_AT_ONCE = 512
+_WORDWISE_BYTES = 4 << 20
 
 
 class _Encoder:
-    """A tokenizer, built where it is first used."""
+    """A tokenizer, built once in each worker, with the words that it has encoded there."""
 
     def __init__(self, definition: str):
         self._definition = definition
-        self._remembered: dict[bytes, bytes] = {}
+        self._remembered: list[pa.RecordBatch] = []
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
+        # A task has one core, on which the library's own threads would only wait for one another.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         tokenizer = Tokenizer.from_str(self._definition)
         tokenizer.no_truncation()
         tokenizer.no_padding()
         return tokenizer
 
-    def _encode(self, strings: list[bytes]) -> pa.BinaryArray:
-        decoded = [string.decode(errors="replace") for string in strings]
-        encodings = self._tokenizer.encode_batch_fast(decoded, add_special_tokens=False)
-        ids = [encoding.ids for encoding in encodings]
-        sizes = np.fromiter(map(len, ids), np.int64)
-        return as_binaries(bounds_of(sizes), np.fromiter(chain.from_iterable(ids), _ID_TYPE))
+    def _encode_words(self, words: pa.BinaryArray) -> Iterator[pa.BinaryArray]:
+        """The ids of each word. Many are encoded as one text, which takes half the time."""
+        for start in range(0, len(words), _WORDS_AT_ONCE):
+            some = words[start : start + _WORDS_AT_ONCE].to_numpy(zero_copy_only=False)
+            decoded = [word.decode(errors="replace") for word in some]
+            encoding = self._tokenizer.encode(" ".join(decoded), add_special_tokens=False)
+            token_starts = np.fromiter(map(itemgetter(0), encoding.offsets), np.int64)
+            word_starts = bounds_of(np.fromiter(map(len, decoded), np.int64) + 1)
+            ids = np.array(encoding.ids, _ID_TYPE)
+            yield as_binaries(np.searchsorted(token_starts, word_starts), ids)
+
+    def _recall(self, words: pa.BinaryArray) -> pa.BinaryArray:
+        """The ids of different words. Once the memory is full, its newer half is forgotten."""
+        if sum(part.nbytes for part in self._remembered) > _MAX_REMEMBERED_BYTES:
+            del self._remembered[len(self._remembered) // 2 :]
+        known = pa.Table.from_batches(self._remembered, _REMEMBERED)
+        asked_as = pc.index_in(known["word"], words)
+        places = asked_as.drop_null().to_numpy()
+        unknown = np.flatnonzero(np.bincount(places, minlength=len(words)) == 0)
+        new = words.take(unknown)
+        new_ids = pa.chunked_array(self._encode_words(new), pa.binary()).combine_chunks()
+        self._remembered.append(pa.record_batch([new, new_ids], _REMEMBERED))
+        ids = pa.concat_arrays([*known["ids"].filter(asked_as.is_valid()).chunks, new_ids])
+        return ids.take(np.argsort(np.append(places, unknown)))
 
     def whole(self, texts: Texts) -> pa.BinaryArray:
-        return self._encode([texts.data[a:b] for a, b in zip(texts.bounds, texts.bounds[1:])])
+        decoded = [texts.data[a:b].decode(errors="replace") for a, b in pairwise(texts.bounds)]
+        encodings = self._tokenizer.encode_batch_fast(decoded, add_special_tokens=False)
+        return pa.array([np.array(each.ids, _ID_TYPE).tobytes() for each in encodings])
 
     def wordwise(self, texts: Texts) -> pa.BinaryArray:
-        words = texts.words(WHITE_SPACE)
+        letters = np.frombuffer(texts.data, np.uint8)
+        marks = np.flatnonzero((letters == ord(".")) | (letters == ord(",")))
+        words = texts.words(WHITE_SPACE, marks[letters[marks - 1] - ord("a") < 26])
         numbered = words.spelled().dictionary_encode()
-        spellings = numbered.dictionary.to_numpy(zero_copy_only=False).tolist()
-        known = self._remembered
-        if len(known) > _MAX_REMEMBERED_WORDS:
-            known.clear()
-        new = [word for word in spellings if word not in known]
-        for start in range(0, len(new), _STRINGS_AT_ONCE):
-            some = new[start : start + _STRINGS_AT_ONCE]
-            known.update(zip(some, self._encode(some).to_numpy(zero_copy_only=False)))
-        ids = pa.array([known[word] for word in spellings], pa.binary()).take(numbered.indices)
+        ids = self._recall(numbered.dictionary).take(numbered.indices)
         return pc.binary_join(as_lists(words.bounds, ids), b"")
 
 
@@ -71,20 +91,24 @@ def tokenize(
     """For each row: `doc_id`, and the `ids` of its whole text followed by `end_id`.
 
     `tokenizer_file` is a file of the `tokenizers` library; executors don't need it. Set `wordwise`
-    only for a tokenizer that splits at white space and drops it. Each different word is then
-    encoded once and remembered, which gives the same ids several times as fast.
+    only for a tokenizer that splits at white space, drops it, and also splits between a letter and
+    a full stop or comma. Each different word is then encoded once and remembered, which gives the
+    same ids several times as fast.
 
     A null or empty text has just `end_id`. Rows with null or repeated ids are all kept, and further
     columns are ignored.
     """
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
     encoder = Shared(documents.sparkSession, _Encoder(definition))
-    if wordwise:
-        ids = per_text(lambda texts: encoder.value.wordwise(texts), "binary", _WORDWISE_SLICE_BYTES)
-    else:
-        ids = per_text(lambda texts: encoder.value.whole(texts), "binary", SLICE_BYTES)
-    end = F.lit(end_id.to_bytes(ID_BYTES, "little"))
-    return documents.select("doc_id", F.concat(ids, end).alias("ids"))
+
+    def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        method = encoder.value.wordwise if wordwise else encoder.value.whole
+        for rows, texts in sliced_batches(batches, _WORDWISE_BYTES if wordwise else SLICE_BYTES):
+            yield pa.record_batch({"doc_id": rows["doc_id"], "bytes": method(texts)})
+
+    texts = documents.select("doc_id", text_bytes())
+    ids = F.concat("bytes", F.lit(end_id.to_bytes(ID_BYTES, "little")))
+    return texts.mapInArrow(encode, texts.schema).select("doc_id", ids.alias("ids"))
 
 
 def cut_into_pieces(tokenized: DataFrame, capacity: int) -> DataFrame:
@@ -101,6 +125,5 @@ def cut_into_pieces(tokenized: DataFrame, capacity: int) -> DataFrame:
         return F.struct(start.alias("start"), length.alias("length"), ids.alias("ids"))
 
     pieces = F.transform(F.sequence(F.lit(0), doc_tokens - 1, F.lit(capacity)), piece)
-    return tokenized.select("doc_id", doc_tokens.alias("doc_tokens"), pieces.alias("pieces")).select(
-        "doc_id", F.inline("pieces"), "doc_tokens"
-    )
+    cut = tokenized.select("doc_id", doc_tokens.alias("doc_tokens"), pieces.alias("pieces"))
+    return cut.select("doc_id", F.inline_outer("pieces"), "doc_tokens")

@@ -85,7 +85,9 @@ def test_the_query_holds_each_id_once_with_little_padding(spark, corpus_dir, sup
     ids = dict(encoded(supplied("documents", "doc_id", "text")))
     pieces, reached = packed_documents(spark, corpus_dir).orderBy("start").collect(), Counter()
     for piece in pieces:
-        assert (piece.start, 4 * piece.doc_tokens) == (reached[piece.doc_id], len(ids[piece.doc_id]))
+        assert (piece.start, 4 * piece.doc_tokens) == (
+            reached[piece.doc_id], len(ids[piece.doc_id])
+        )
         reached[piece.doc_id] += piece.length
         own = ids[piece.doc_id][4 * piece.start : 4 * reached[piece.doc_id]]
         assert piece.ids_crc32 == zlib.crc32(own)
@@ -96,7 +98,7 @@ def test_the_query_holds_each_id_once_with_little_padding(spark, corpus_dir, sup
 
 @pytest.mark.parametrize("name, wordwise", [(TOKENIZER_NAME, True), ("byte_bpe_50k.json", False)])
 def test_odd_texts_get_the_tokenizers_own_ids(spark, name, wordwise):
-    tricky = "it 's ΟΔΟΣ e ́ a b\x1fc 12,5 <|endoftext|>x <|end oftext|>\r\n\vİ"
+    tricky = "it 's ΟΔΟΣ e ́ a b\x1fc 12,5 a.,b%. é. <|endoftext|>x <|end oftext|>\r\n\vİ"
     rows = [*odd_rows(), (1, tricky)]
     documents = with_clashing_columns(documents_of(spark, rows))
     found = tokenize(documents, tokenizer_file(name), 1, wordwise).collect()
