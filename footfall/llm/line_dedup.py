@@ -80,17 +80,23 @@ def _templates(lines: DataFrame, tree: TemplateTree) -> DataFrame:
         "shape", "texts", "pos", F.xxhash64("leaf", "pos", "col").alias("field")
     )
     usual = fields.groupBy("field").agg(F.sum("texts").alias("votes"))
-    varying = (
-        join_totals(fields, usual.where(F.col("votes") >= tree.min_texts), ["field"], "left_anti")
+    constant = (
+        join_totals(fields, usual.where(F.col("votes") >= tree.min_texts), ["field"], "left_semi")
         .groupBy("shape")
-        .agg(F.collect_list("pos").alias("varying"))
+        .agg(F.sort_array(F.collect_list("pos")).alias("constant"))
     )
-    general = F.transform(
-        "tokens", lambda token, at: F.when(F.array_contains("varying", at), WILDCARD).otherwise(token)
-    )
-    staying = (F.size("tokens") - F.array_size("varying")) / F.size("tokens")
+
+    def with_fields_before(position: Column, nth: Column) -> Column:
+        varying = position - F.coalesce(F.get("constant", nth - 1) + 1, F.lit(0))
+        return F.concat(
+            F.array_repeat(F.lit(WILDCARD), varying), F.array(F.get("tokens", position))
+        )
+
+    ends = F.array_append("constant", F.size("tokens"))
+    general = F.flatten(F.transform(ends, with_fields_before))
+    staying = F.array_size("constant") / F.size("tokens")
     template = F.when(staying >= tree.similarity, general).otherwise(F.col("tokens"))
-    return shapes.join(varying, "shape", "left").select(
+    return shapes.join(constant, "shape", "left").select(
         "shape", F.array_join(template, " ").alias("template")
     )
 
@@ -144,7 +150,7 @@ def _rewritten(documents: DataFrame, tree: TemplateTree, keep_first: bool) -> Da
 def find_template_lines(
     documents: DataFrame, tree: TemplateTree = TemplateTree(), keep_first: bool = False
 ) -> DataFrame:
-    """For each row: `doc_id`, `n_lines`, the numbers `dropped`, from 0, and the `text` without them.
+    """For each row: `doc_id`, `n_lines`, the numbers `dropped`, from 0, and the `text` left.
 
     Lines end at line feeds. A line goes if its template recurs; with `keep_first`, it stays in the
     text with the least id that has the template, and in that text's copies. Blank lines stay, and
@@ -177,4 +183,6 @@ def drop_template_lines(
 def documents_without_boilerplate(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document without the lines whose template five or more different texts have."""
     found = find_template_lines(read_corpus_table(spark, tables_dir))
-    return found.select("doc_id", "n_lines", F.size("dropped").alias("n_dropped"), "dropped", "text")
+    return found.select(
+        "doc_id", "n_lines", F.size("dropped").alias("n_dropped"), "dropped", "text"
+    )
