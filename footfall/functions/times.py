@@ -15,6 +15,11 @@ def utc_date(instant: Column) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_seconds(instant) / SECONDS_PER_DAY).cast("int"))
 
 
+def date_literal(date: dt.date | None) -> Column:
+    """A date as a column. A plain literal shifts the days that the Gregorian reform skipped."""
+    return F.lit(date and date.isoformat()).cast("date")
+
+
 def utc_midnight(date: Column) -> Column:
     """The instant at which a date begins in UTC."""
     return F.timestamp_seconds(F.unix_date(date).cast("long") * SECONDS_PER_DAY)

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from footfall.functions.logic import all_of, first_label, none_null, total
+from footfall.functions.times import date_literal
 from footfall.operators.joins import stack
 from footfall.operators.measures import (
     countable_events,
@@ -60,19 +61,19 @@ def missing_days(
     for a run. A backfill would fill the runs that have any; on the other days the site was silent.
     """
     keys, pair, date = DAILY_TRAFFIC.keys, ["application_id", "site_id"], F.col("traffic_date")
-    first = first or daily_traffic.select(F.min(date)).first()[0] or last
+    start = date_literal(first or daily_traffic.select(F.min(date)).first()[0] or last)
     traffic = events.where(F.col("event").isin(DAILY_TRAFFIC.event_types))
     stored = traffic.withColumns(report_keys(DAILY_TRAFFIC)).select(*keys, "event")
     days = (
         stack([daily_traffic.select(*keys, date.alias("reported")), stored])
-        .where(none_null(keys) & date.between(first, last))
+        .where(none_null(keys) & date.between(start, last))
         .groupBy(*keys)
         .agg(F.max("reported").alias("reported"), F.count("event").alias("events"))
     )
     # A run begins with the period and after each reported day, and ends before the next one does.
     series = Window.partitionBy(*pair).orderBy(date)
-    begin = F.coalesce(F.date_add(F.max("reported").over(series), 1), F.lit(first))
-    runs = F.array_distinct(F.array(F.lit(first), begin))
+    begin = F.coalesce(F.date_add(F.max("reported").over(series), 1), start)
+    runs = F.array_distinct(F.array(start, begin))
     is_missed = F.isnull("reported") & (F.col("first_missing") == F.array_max("runs"))
     next_begin = F.lead("first_missing").over(Window.partitionBy(*pair).orderBy("first_missing"))
     return (
@@ -100,7 +101,9 @@ def ad_report_differences(daily_ad_traffic: DataFrame, daily_ad_rotation: DataFr
 
     reports = (daily_ad_traffic, daily_ad_rotation)
     spans = [each.select(F.min("traffic_date"), F.max("traffic_date")).first() for each in reports]
-    in_both_spans = all_of(F.col("traffic_date").between(*span) for span in spans)
+    in_both_spans = all_of(
+        F.col("traffic_date").between(*map(date_literal, span)) for span in spans
+    )
     placements = named(one_row_per_key(daily_ad_traffic, DAILY_AD_TRAFFIC), "placement")
     ads = named(one_row_per_key(daily_ad_rotation, DAILY_AD_ROTATION), "ad")
     figures = ["placement_impressions", "ad_impressions", "placement_clicks", "ad_clicks"]

@@ -39,8 +39,9 @@ def restore_report(warehouse: Warehouse, tables_dir: str, report: Report) -> Non
 
 
 def restore_database_report(warehouse: Warehouse, tables_dir: str, report: Report) -> None:
-    """Recreate a report's database table from a snapshot, with the snapshot's column types."""
-    rows = warehouse.spark.read.parquet(f"{tables_dir}/{report.name}.parquet")
+    """Recreate a report's database table from a snapshot, with 32-bit measures as deployed."""
+    narrow = {name: F.col(name).cast("int") for name in report.all_measures}
+    rows = read_table(warehouse.spark, tables_dir, report.name).withColumns(narrow)
     table = warehouse.database_table(report.name, rows.schema, report.keys)
     table.create_if_missing()
     table.database.load(rows, table.table)
