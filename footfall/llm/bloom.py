@@ -1,53 +1,39 @@
-"""A Bloom filter that holds counts on a logarithmic scale.
+"""A Bloom filter that holds counts on a logarithmic scale, in a few fields for each key.
 
-A key whose count has `n` binary digits is inserted `n` times, as the pairs (key, 1) to (key, n),
-and read by probing those pairs until one is missing (Talbot and Osborne, "Smoothed Bloom Filter
+A count with `n` binary digits is inserted `n` times, as the levels 1 to `n` of its key and field,
+and read by probing those levels until one is missing (Talbot and Osborne, "Smoothed Bloom Filter
 Language Models", 2007). A level is never too low. It is too high for about one key in a hundred,
 and each further level of error is a hundred times rarer.
 
-The filter is cut into shards that executors build side by side. All bits of one pair lie in one
-64-bit word, so a probe costs one read of memory.
+The filter is cut into shards that executors build side by side. All bits of one insertion lie in
+one 64-bit word, so a probe costs one read of memory. A filter that is too large to broadcast stays
+where it is, in *parts* of many shards, and is sent the keys.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from footfall.llm.arrays import GOLDEN, expand, mix, numbers
-from footfall.llm.corpus import stored, stored_with
+from footfall.llm.corpus import stored
 
-_BITS_PER_PAIR, _BITS_SET = 12, 5
-_MAX_SHARD_WORDS = 1 << 15
-_MIN_SHARD_WORDS = 1 << 6
-_PROBES_PER_TASK = 1 << 20
+FIELDS = 3
 
+_BITS_PER_INSERTION, _BITS_SET = 12, 5
+_MIN_SHARD_WORDS, _MAX_SHARD_WORDS = 1 << 6, 1 << 15
+_SHARDS_PER_PART = 128
+_KEYS_PER_TASK = 1 << 22
 
-def _locate(keys: np.ndarray, levels: np.ndarray, words: int) -> tuple[np.ndarray, np.ndarray]:
-    """The word of a shard, and the bits in it, for each pair of key and level."""
-    hashes = mix(keys.view(np.uint64) + levels.astype(np.uint64) * GOLDEN)
-    bits = np.zeros(len(keys), np.uint64)
-    for nth in range(_BITS_SET):
-        bits |= np.uint64(1) << (hashes >> 6 * nth & 63)
-    return ((hashes >> 32) * np.uint64(words) >> 32).view(np.int64), bits
-
-
-def probe(shards: np.ndarray, keys: np.ndarray) -> np.ndarray:
-    """The level of each signed key, or 0, in a filter given as one row of words for each shard."""
-    count, width = shards.shape
-    levels, offsets = np.zeros(len(keys), np.int8), keys % count * width
-    rising, words = np.arange(len(keys)), shards.ravel()
-    for level in range(1, 64):
-        word, bits = _locate(keys[rising], np.array([level]), width)
-        rising = rising[words[offsets[rising] + word] & bits == bits]
-        if not len(rising):
-            break
-        levels[rising] = level
-    return levels
+# The sets of bits that an insertion chooses from.
+_PATTERNS = np.bitwise_or.reduce(
+    1 << (mix(np.arange(_BITS_SET << 12, dtype=np.uint64) * GOLDEN) >> 58).reshape(_BITS_SET, -1)
+)
 
 
 def count_at(levels: np.ndarray) -> np.ndarray:
@@ -56,60 +42,102 @@ def count_at(levels: np.ndarray) -> np.ndarray:
     return np.sqrt(least * (2 * least - 1))[levels]
 
 
-class LogFrequencyFilter(NamedTuple):
-    """A stored table of `shard` and `bits`, the number of shards and their width in words."""
+class Layout(NamedTuple):
+    """Where a filter keeps what: its number of shards, their width in words, and their parts."""
 
-    table: DataFrame
     shards: int
     width: int
+    shards_per_part: int = _SHARDS_PER_PART
+
+    def size(self) -> int:
+        return 8 * self.shards * self.width
+
+    def part_of(self, keys: np.ndarray) -> np.ndarray:
+        return keys % self.shards // self.shards_per_part
+
+    def locate(self, keys: np.ndarray, rungs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The word of a shard and the bits in it, for keys and their `level * FIELDS + field`."""
+        hashes = mix(keys.view(np.uint64) + rungs.astype(np.uint64) * GOLDEN)
+        bits = _PATTERNS[hashes.view(np.int64) & len(_PATTERNS) - 1]
+        return ((hashes >> 32) * np.uint64(self.width) >> 32).view(np.int64), bits
+
+    def gather(self, rows: Iterable[tuple[int, bytes]], first: int, count: int) -> np.ndarray:
+        """The words of `count` shards from `first` on, of which `rows` has those with entries."""
+        words = np.zeros((count, self.width), np.uint64)
+        for shard, bits in rows:
+            words[shard - first] = np.frombuffer(bits, "<u8")
+        return words.ravel()
+
+    def probe(self, words: np.ndarray, keys: np.ndarray, field: int, first: int = 0) -> np.ndarray:
+        """The level of each signed key's field, or 0, in the gathered shards from `first` on."""
+        levels, rising = np.zeros(len(keys), np.int8), np.arange(len(keys))
+        offsets = (keys % self.shards - first) * self.width
+        for level in range(1, 64):
+            word, bits = self.locate(keys, np.array([level * FIELDS + field]))
+            present = np.flatnonzero(words[offsets + word] & bits == bits)
+            if not len(present):
+                break
+            keys, offsets, rising = keys[present], offsets[present], rising[present]
+            levels[rising] = level
+        return levels
+
+
+class LogFrequencyFilter(NamedTuple):
+    """A stored table of `shard` and `bits`."""
+
+    table: DataFrame
+    layout: Layout
 
     @classmethod
     def build(cls, counts: DataFrame) -> LogFrequencyFilter:
-        """A filter just large enough for a table of different 64-bit `key`s and their `times`."""
-        leveled = counts.where("times > 0").select("key", F.length(F.bin("times")).alias("level"))
-        words = (leveled.select(F.sum("level")).first()[0] or 0) * _BITS_PER_PAIR // 64
+        """A filter just large enough for the `times` of each 64-bit `key` and `field`."""
+        level = F.length(F.bin("times")).alias("level")
+        leveled = counts.where("times > 0").select("key", "field", level)
+        words = (leveled.select(F.sum("level")).first()[0] or 0) * _BITS_PER_INSERTION // 64
         shards = words // _MAX_SHARD_WORDS + 1
-        width = max(words // shards + 1, _MIN_SHARD_WORDS)
+        layout = Layout(shards, max(words // shards + 1, _MIN_SHARD_WORDS))
 
         def fill(entries: pa.Table) -> pa.Table:
-            keys, levels = numbers(entries, "key", "level")
+            keys, fields, levels = numbers(entries, "key", "field", "level")
             entry, below = expand(levels)
-            bits = np.zeros(width, "<u8")
-            np.bitwise_or.at(bits, *_locate(keys[entry], below + 1, width))
+            bits = np.zeros(layout.width, "<u8")
+            rungs = (below + 1) * FIELDS + fields[entry]
+            np.bitwise_or.at(bits, *layout.locate(keys[entry], rungs))
             return pa.table({"shard": entries["shard"][:1], "bits": [bits.tobytes()]})
 
-        grouped = leveled.withColumn("shard", _shard_of_key(shards)).groupBy("shard")
-        return cls(stored(grouped.applyInArrow(fill, "shard long, bits binary")), shards, width)
-
-    def size(self) -> int:
-        return 8 * self.shards * self.width
+        grouped = leveled.withColumn("shard", F.pmod("key", shards)).groupBy("shard")
+        return cls(stored(grouped.applyInArrow(fill, "shard long, bits binary")), layout)
 
     def load(self) -> np.ndarray:
-        """The whole filter, for `probe`. Check its `size` first."""
-        words = np.zeros((self.shards, self.width), np.uint64)
-        for shard, bits in self.table.toLocalIterator():
-            words[shard] = np.frombuffer(bits, "<u8")
-        return words
-
-    def look_up(self, wanted: DataFrame) -> DataFrame:
-        """The `level` of each different `key` that has one, asked of the key's shard."""
-        keys, found = stored_with(wanted.select("key").distinct(), keys=F.count("*"))
-        lanes = found["keys"] // (self.shards * _PROBES_PER_TASK) + 1
-        routes = {"shard": _shard_of_key(self.shards), "lane": F.pmod(F.hash("key"), lanes)}
-        copies = self.table.withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(lanes - 1))))
-
-        def answer(asked: pa.Table, shard: pa.Table) -> pa.Table:
-            bits = shard["bits"][0].as_py() if len(shard) else bytes(8)
-            levels = probe(np.frombuffer(bits, "<u8")[None], *numbers(asked, "key"))
-            return pa.table({"key": asked["key"], "level": levels}).filter(levels > 0)
+        """All words of the filter. Check its layout's `size` first."""
+        return self.layout.gather(self.table.toLocalIterator(), 0, self.layout.shards)
+
+    def answer(self, requests: DataFrame, expected_keys: int) -> DataFrame:
+        """For each request's packed `keys` of one `part`, their `levels`: a byte for each field.
+
+        An answer has the `asker` and the `part` of its request. A part is copied to as many tasks
+        as its share of the expected keys needs.
+        """
+        layout, per_part = self.layout, self.layout.shards_per_part
+        lanes = expected_keys // (-(-layout.shards // per_part) * _KEYS_PER_TASK) + 1
+        every_lane = F.explode(F.sequence(F.lit(0), F.lit(lanes - 1)))
+        copies = self.table.withColumn("part", F.expr(f"shard div {per_part}"))
+
+        def probe_part(asked: pa.Table, shards: pa.Table) -> pa.Table:
+            first = asked["part"][0].as_py() * per_part if len(asked) else 0
+            held = zip(shards["shard"].to_pylist(), shards["bits"].to_pylist())
+            words = layout.gather(held if len(asked) else [], first, per_part)
+            answers = []
+            for packed in asked["keys"]:
+                keys = np.frombuffer(packed.as_py(), "<i8")
+                levels = [layout.probe(words, keys, field, first) for field in range(FIELDS)]
+                answers.append(np.column_stack(levels).tobytes())
+            levels = pa.array(answers, pa.binary())
+            return asked.select(["asker", "part"]).append_column("levels", levels)
 
         return (
-            keys.withColumns(routes)
-            .groupBy(*routes)
-            .cogroup(copies.groupBy(*routes))
-            .applyInArrow(answer, "key long, level byte")
+            requests.withColumn("lane", F.pmod(F.hash("asker"), lanes))
+            .groupBy("part", "lane")
+            .cogroup(copies.withColumn("lane", every_lane).groupBy("part", "lane"))
+            .applyInArrow(probe_part, "asker long, part long, levels binary")
         )
-
-
-def _shard_of_key(shards: int) -> Column:
-    return F.pmod("key", shards)

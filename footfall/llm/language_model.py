@@ -22,22 +22,14 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from footfall.llm.arrays import as_lists, expand, numbers
-from footfall.llm.bloom import LogFrequencyFilter, count_at, probe
-from footfall.llm.corpus import (
-    ROW_KEY,
-    in_fold,
-    read_corpus_table,
-    row_key,
-    stored,
-    stored_with,
-    text_bytes,
-)
+from footfall.llm.arrays import as_binaries, as_lists, distinct, expand, numbers
+from footfall.llm.bloom import FIELDS, LogFrequencyFilter, count_at
+from footfall.llm.corpus import in_fold, read_corpus_table, stored, stored_with, text_bytes
 from footfall.llm.ngram_counts import longer_grams, ngram_counts, token_counts, tokens_of
-from footfall.llm.texts import Texts, per_text, sliced_batches
+from footfall.llm.texts import Texts, sliced_batches
 from footfall.operators.joins import stack
 
 # The discounts of single tokens, bigrams and trigrams.
@@ -45,10 +37,13 @@ DISCOUNTS = (1, 2, 2)
 MAX_BROADCAST_BYTES = 256 << 20
 MAX_BROADCAST_TOKENS = 1 << 20
 
-# A context's key, changed by one of these, is the key of its kept or of its spare count.
-_KEPT, _SPARE = 0x5555555555555555, 0x3333333333333333
+# Used only to judge how many tasks the probes of a filter that isn't broadcast need.
+_BYTES_PER_TOKEN = 6
+# An n-gram's fields in the filter: what it keeps, and what is kept and spare with it as the
+# context.
+_OWN, _KEPT, _SPARE = range(FIELDS)
 
-Levels = Callable[[np.ndarray], np.ndarray]
+Levels = Callable[[np.ndarray, int], np.ndarray]
 
 
 class Smoothing(NamedTuple):
@@ -64,35 +59,32 @@ class Smoothing(NamedTuple):
     ) -> np.ndarray:
         """Each token's probability after those before it, from the levels of signed keys."""
 
-        def counts(keys: np.ndarray, *marks: int) -> list[np.ndarray]:
+        def counts(keys: np.ndarray, *fields: int) -> list[np.ndarray]:
             different, which = np.unique(keys.view(np.int64), return_inverse=True)
-            return [count_at(levels(different ^ mark))[which] for mark in marks]
+            return [count_at(levels(different, field))[which] for field in fields]
 
-        (own,) = counts(tokens, 0)
+        (own,) = counts(tokens, _OWN)
         even = 1 / (self.different + 1)
         chances = (own + self.spare * even) / self.tokens if self.tokens else np.ones(len(own))
         for grams in islice(longer_grams(tokens, bounds), self.order - 1):
+            # An n-gram keeps no more than its context or its ending. That saves most probes, and
+            # rules out most of the filter's false answers.
+            grams = grams.where(own[grams.places - 1] > 0)
             kept, spare = counts(grams.contexts, _KEPT, _SPARE)
             known = (kept > 0) & (spare > 0)
-            places, kept, spare = grams.places[known], kept[known], spare[known]
-            # An n-gram keeps no more than its context or its ending, which rules out most of the
-            # filter's false answers.
-            most = np.minimum(own[places], kept)
-            own = np.zeros(len(tokens))
-            own[places] = np.minimum(*counts(grams.keys()[known], 0), most)
+            grams, kept, spare = grams.where(known), kept[known], spare[known]
+            most = np.minimum(own[grams.places], kept)
+            possible, own = grams.where(most > 0), np.zeros(len(tokens))
+            own[possible.places] = np.minimum(*counts(possible.keys(), _OWN), most[most > 0])
+            places = grams.places
             chances[places] = (own[places] + spare * chances[places]) / (kept + spare)
         return np.log10(np.minimum(chances, 1))
 
-    def keys_needed(self, texts: Texts) -> pa.ListArray:
-        """For each text, all keys that its probability can depend on."""
+    def keys_needed(self, texts: Texts) -> np.ndarray:
+        """All keys, in order, that the probabilities of the texts can depend on."""
         tokens, bounds = tokens_of(texts)
-        places, keys = [np.arange(len(tokens))], [tokens]
-        for grams in islice(longer_grams(tokens, bounds), self.order - 1):
-            places += [grams.places] * 3
-            keys += [grams.keys(), grams.contexts ^ _KEPT, grams.contexts ^ _SPARE]
-        order = np.argsort(np.concatenate(places))
-        by_text = np.searchsorted(np.concatenate(places)[order], bounds)
-        return as_lists(by_text, np.concatenate(keys)[order].view(np.int64))
+        longer = (grams.keys() for grams in islice(longer_grams(tokens, bounds), self.order - 1))
+        return distinct(np.concatenate([tokens, *longer]).view(np.int64))
 
 
 class LanguageModel(NamedTuple):
@@ -120,8 +112,8 @@ def train_language_model(
         spare=F.sum(F.least(times, F.lit(discounts[0]))),
     )
 
-    def entries(table: DataFrame, count, mark: int = 0) -> DataFrame:
-        return table.select(F.col("key").bitwiseXOR(mark).alias("key"), count.alias("times"))
+    def entries(table: DataFrame, count: Column, field: int = _OWN) -> DataFrame:
+        return table.select("key", F.lit(field).alias("field"), count.alias("times"))
 
     held, shorter = [entries(vocabulary, times - discounts[0])], vocabulary
     for order, discount in enumerate(discounts[1:], 2):
@@ -140,11 +132,6 @@ def train_language_model(
     return LanguageModel(smoothing, vocabulary, LogFrequencyFilter.build(stack(held)))
 
 
-def _by_key(keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    order = np.argsort(keys)
-    return keys[order], values[order]
-
-
 def _look_up(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray) -> np.ndarray:
     """The value of each wanted key among sorted `keys`, or 0."""
     if not len(keys):
@@ -153,26 +140,76 @@ def _look_up(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray) -> np.nda
     return np.where(keys[places] == wanted, values[places], 0)
 
 
-def _commonest(vocabulary: DataFrame, limit: int) -> tuple[np.ndarray, np.ndarray]:
+def _commonest(vocabulary: DataFrame, limit: int) -> list[np.ndarray]:
     """The sorted keys and the counts of at most `limit` tokens, in whole classes of frequency."""
     digits, taken, least = F.length(F.bin("times")), 0, 64
     for size_class, tokens in sorted(vocabulary.groupBy(digits).count().collect(), reverse=True):
         taken += tokens
         if taken <= limit:
             least = size_class
-    return _by_key(*numbers(vocabulary.where(digits >= least).toArrow(), "key", "times"))
+    return numbers(vocabulary.where(digits >= least).toArrow().sort_by("key"), "key", "times")
 
 
-def _with_levels(documents: DataFrame, model: LanguageModel) -> DataFrame:
-    """The documents with the `levels` that they need, fetched from the filter's shards."""
-    keys = F.array_distinct(per_text(model.smoothing.keys_needed, "array<long>"))
-    needed = stored(documents.select(*row_key(), F.explode(keys).alias("key")))
-    levels = (
-        needed.join(stored(model.counts.look_up(needed)), "key")
-        .groupBy(*ROW_KEY)
-        .agg(F.collect_set(F.struct("key", "level")).alias("levels"))
+def _with_answers(texts: DataFrame, model: LanguageModel) -> DataFrame:
+    """The texts in slices, each as one row with the `answers` of the filter's parts for its keys.
+
+    A slice asks for each key once, so a frequent n-gram loads its part no more than a rare one.
+    """
+    smoothing, layout = model.smoothing, model.counts.layout
+
+    def bundle(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows, some in sliced_batches(batches):
+            members = as_lists(np.array([0, len(rows)]), rows.to_struct_array())
+            yield pa.record_batch({"rows": members, "size": [len(some.data) + len(rows)]})
+
+    def ask(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row, _, some in _bundles(batches):
+            keys = smoothing.keys_needed(some)
+            keys = keys[np.argsort(layout.part_of(keys), stable=True)]
+            parts, starts = np.unique(layout.part_of(keys), return_index=True)
+            packed = as_binaries(np.append(starts, len(keys)), keys)
+            askers = pa.repeat(row["asker"], len(parts))
+            yield pa.record_batch({"asker": askers, "part": parts, "keys": packed})
+
+    bundled = texts.mapInArrow(bundle, f"rows array<{texts.schema.simpleString()}>, size long")
+    bundles, totals = stored_with(
+        bundled.withColumn("asker", F.monotonically_increasing_id()), size=F.sum("size")
     )
-    return documents.select("doc_id", *row_key(), text_bytes()).join(levels, ROW_KEY, "left")
+    requests = bundles.mapInArrow(ask, "asker long, part long, keys binary")
+    answers = model.counts.answer(requests, totals["size"] * smoothing.order // _BYTES_PER_TOKEN)
+    by_part = F.sort_array(F.collect_list(F.struct("part", "levels"))).levels.alias("answers")
+    return bundles.join(answers.repartition("asker").groupBy("asker").agg(by_part), "asker")
+
+
+def _bundles(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
+    """Each row that holds a slice, with the slice's own rows and their texts."""
+    for batch in batches:
+        for row in batch.to_struct_array():
+            rows = pa.RecordBatch.from_struct_array(row["rows"].values)
+            yield row, rows, Texts.of(rows["bytes"])
+
+
+def _slices_with_levels(
+    texts: DataFrame, model: LanguageModel, max_broadcast_bytes: int
+) -> tuple[DataFrame, Callable]:
+    """A frame, and what turns its batches into slices: their rows, their texts and their Levels."""
+    smoothing, layout = model.smoothing, model.counts.layout
+
+    def probing(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
+        return ((*each, partial(layout.probe, words.value)) for each in sliced_batches(batches))
+
+    def answered(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
+        for row, rows, some in _bundles(batches):
+            keys = smoothing.keys_needed(some)
+            levels = np.empty((len(keys), FIELDS), np.int8)
+            answers = np.frombuffer(Texts.of(row["answers"].values).data, np.int8)
+            levels[np.argsort(layout.part_of(keys), stable=True)] = answers.reshape(-1, FIELDS)
+            yield rows, some, lambda wanted, field: levels[np.searchsorted(keys, wanted), field]
+
+    if layout.size() > max_broadcast_bytes:
+        return _with_answers(texts, model), answered
+    words = texts.sparkSession.sparkContext.broadcast(model.counts.load())
+    return texts, probing
 
 
 def score_documents(
@@ -192,26 +229,16 @@ def score_documents(
     """
     context, smoothing = documents.sparkSession.sparkContext, model.smoothing
     common = context.broadcast(_commonest(model.vocabulary, max_broadcast_tokens))
-    if model.counts.size() <= max_broadcast_bytes:
-        bits = context.broadcast(model.counts.load())
-        texts = documents.select("doc_id", text_bytes())
-
-        def levels_for(_: pa.RecordBatch) -> Levels:
-            return partial(probe, bits.value)
-    else:
-        texts = _with_levels(documents, model)
-
-        def levels_for(rows: pa.RecordBatch) -> Levels:
-            fetched = (column.to_numpy() for column in rows["levels"].flatten().flatten())
-            return partial(_look_up, *_by_key(*fetched))
+    texts = documents.select("doc_id", text_bytes())
+    prepared, slices_of = _slices_with_levels(texts, model, max_broadcast_bytes)
 
     def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows, some in sliced_batches(batches):
+        for rows, some, levels in slices_of(batches):
             tokens, bounds = tokens_of(some)
             different, which = np.unique(tokens.view(np.int64), return_inverse=True)
             times = _look_up(*common.value, different)[which]
             rare, text = np.flatnonzero(times == 0), expand(np.diff(bounds))[0]
-            logs = smoothing.log10_probabilities(tokens, bounds, levels_for(rows))
+            logs = smoothing.log10_probabilities(tokens, bounds, levels)
             yield pa.record_batch(
                 {
                     "doc_id": rows["doc_id"],
@@ -225,7 +252,7 @@ def score_documents(
     id_type = texts.schema["doc_id"].dataType.simpleString()
     schema = f"doc_id {id_type}, n_tokens long, score double, common_logs double, rare array<long>"
     scored = stored(
-        texts.mapInArrow(score, schema).withColumn("row", F.monotonically_increasing_id())
+        prepared.mapInArrow(score, schema).withColumn("row", F.monotonically_increasing_id())
     )
     rare_known = (
         scored.select("row", F.explode("rare").alias("key"))

@@ -35,6 +35,10 @@ class Grams(NamedTuple):
     def keys(self) -> np.ndarray:
         return extend(self.contexts, self.lasts)
 
+    def where(self, chosen: np.ndarray) -> Grams:
+        places = np.flatnonzero(chosen)
+        return Grams(*(column[places] for column in self))
+
 
 def tokens_of(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
     """The hashes of all tokens, and where each text's begin."""
@@ -96,6 +100,7 @@ def ngram_counts(documents: DataFrame, order: int, above: int, token_total: int)
     tasks sum theirs and send them as packed arrays, one for each bucket of keys.
     """
     buckets = token_total // _TOKENS_PER_BUCKET + 1
+    names = {"contexts": "<u8", "lasts": "<u4", "times": "<u4"}
 
     def parts(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, ...]]:
         for _, texts in sliced_batches(batches):
@@ -118,7 +123,6 @@ def ngram_counts(documents: DataFrame, order: int, above: int, token_total: int)
         counts = {"key": keys.view(np.int64), "context": contexts.view(np.int64), "times": times}
         return pa.table(counts).filter(times > above)
 
-    names = {"contexts": "<u8", "lasts": "<u4", "times": "<u4"}
     return (
         documents.select(text_bytes())
         .mapInArrow(deal, "bucket long, contexts binary, lasts binary, times binary")

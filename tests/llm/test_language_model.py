@@ -8,10 +8,9 @@ from math import log10, sqrt
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from footfall.llm.arrays import numbers
-from footfall.llm.bloom import LogFrequencyFilter, probe
+from footfall.llm.bloom import LogFrequencyFilter
 from footfall.llm.language_model import (
     DISCOUNTS,
     language_model_scores,
@@ -63,15 +62,22 @@ def dictionary_model(texts):
 
 
 def test_levels_are_never_too_low_and_seldom_too_high(spark):
-    counts = spark.range(150_000).select(
-        F.xxhash64("id").alias("key"), (F.col("id") % 9).alias("times")
-    )
+    counts = spark.range(150_000).selectExpr("xxhash64(id) AS key", "1 AS field", "id % 9 AS times")
     built = LogFrequencyFilter.build(counts)
     keys, times = numbers(counts.toArrow(), "key", "times")
-    levels = probe(built.load(), keys)
-    errors = levels - np.ceil(np.log2(times + 1))
-    assert built.shards > 1 and errors.min() == 0 and np.mean(errors > 0) < 0.02
-    assert dict(built.look_up(counts).collect()) == dict(zip(keys[levels > 0], levels[levels > 0]))
+    errors = built.layout.probe(built.load(), keys, 1) - np.ceil(np.log2(times + 1))
+    assert built.layout.shards > 1 and errors.min() == 0 and np.mean(errors > 0) < 0.02
+    assert np.mean(built.layout.probe(built.load(), keys, 0) > 0) < 0.02
+
+
+def test_a_filter_in_several_parts_answers_as_the_whole_one_does(spark):
+    documents = documents_of(spark, [(n, prose(n % 8, 9_000)) for n in range(32)])
+    model = train_language_model(documents)
+    layout = model.counts.layout._replace(shards_per_part=2)
+    in_parts = model._replace(counts=model.counts._replace(layout=layout))
+    assert layout.shards > 2
+    whole, routed = score_documents(documents, model), score_documents(documents, in_parts, 0)
+    assert sorted(routed.collect()) == sorted(whole.collect())
 
 
 def test_the_query_has_exact_counts_and_follows_the_dictionary_model(spark, corpus_dir, supplied):
