@@ -9,23 +9,18 @@ alone, so it is an anchor in every text that has it, whatever stands around it.
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from footfall.functions.logic import let
 from footfall.llm.corpus import whole_text
 
 # Patterns for one symbol. Use characters, with larger k and s, for scripts without spaces.
 WORD, CHARACTER = r"\S+", r"(?s)."
 
 
-def _once(value: Column, use: Callable[[Column], Column]) -> Column:
-    """`use(value)`, such that a lambda in it doesn't compute `value` again for each element."""
-    return F.transform(F.array(value), use)[0]
-
-
 @dataclass(frozen=True)
 class Syncmers:
     """The lengths of k-mers and of their inner runs, and what a symbol is."""
@@ -56,11 +51,11 @@ class Syncmers:
 
         def of_symbols(symbols: Column) -> Column:
             last = F.size(symbols) - self.k
-            starts = _once(
+            starts = let(
                 F.transform(symbols, lambda _, start: run_hash(symbols, start, self.s)),
                 lambda inner: F.filter(F.sequence(F.lit(0), last), lambda at: closed(inner, at)),
             )
-            return _once(
+            return let(
                 F.when(last >= 0, starts),
                 lambda chosen: F.when(
                     F.array_size(chosen) > 0,
@@ -69,7 +64,7 @@ class Syncmers:
             )
 
         spelled = F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(self.symbol), 0)
-        return _once(F.transform(spelled, lambda symbol: F.xxhash64(symbol)), of_symbols)
+        return let(F.transform(spelled, lambda symbol: F.xxhash64(symbol)), of_symbols)
 
     def fingerprint(self, text: Column) -> Column:
         """32 bits of each anchor's hash in hexadecimal, in order and with spaces between them."""
@@ -79,7 +74,7 @@ class Syncmers:
 
 def likeness(one: Column, other: Column) -> Column:
     """The Jaccard similarity of two fingerprints' anchors, from 0 to 1."""
-    return _once(
+    return let(
         F.array(F.split(one, " "), F.split(other, " ")),
         lambda both: F.size(F.array_intersect(both[0], both[1]))
         / F.size(F.array_union(both[0], both[1])),

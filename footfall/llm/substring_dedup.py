@@ -23,6 +23,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from footfall.functions.logic import let
 from footfall.llm.arrays import (
     as_binaries,
     bounds_of,
@@ -161,8 +162,12 @@ def _bytes_outside(runs: DataFrame, texts: DataFrame, length: int) -> DataFrame:
     return with_computed_once(texts.join(runs, ROW_KEY, "left"), "spans", spans)
 
 
-def _bytes_between(start: Column, end: Column) -> Column:
-    return F.substring("bytes", start + 1, end - start)
+def _bytes_between(starts: Column, ends: Column) -> Column:
+    """Parts of the column `bytes`, which is read once because Spark copies it at each reading."""
+    return let(
+        F.col("bytes"),
+        lambda data: F.zip_with(starts, ends, lambda at, end: F.substring(data, at + 1, end - at)),
+    )
 
 
 def _uncrowded_segments(
@@ -196,13 +201,9 @@ def _without(spans: Column) -> tuple[Column, Column]:
 
     starts = F.filter(spans.start, lambda _, nth: apart(nth))
     ends = F.filter(spans.end, lambda _, nth: apart(nth + 1))
-    kept = F.zip_with(
-        F.array_prepend(ends, 0),
-        F.array_append(starts, F.octet_length("bytes")),
-        lambda start, end: _bytes_between(start, end).cast("string"),
-    )
+    kept = _bytes_between(F.array_prepend(ends, 0), F.array_append(starts, F.octet_length("bytes")))
     removed = F.arrays_zip(starts.alias("start"), ends.alias("end"))
-    return removed, F.concat_ws("", kept).cast("binary")
+    return removed, F.concat_ws("", kept.cast("array<string>")).cast("binary")
 
 
 def remove_repeated_substrings(
@@ -229,11 +230,9 @@ def remove_repeated_substrings(
     counted = _cut(whole, length, gram, False).groupBy("anchor")
     lone = stored(_merged(counted.agg(F.sum("occurrences").alias("n"), *only).where("n = 1")))
 
-    stretches = F.transform(
-        "spans",
-        lambda span: F.struct(
-            span.start.alias("start"), _bytes_between(span.start, span.end).alias("bytes")
-        ),
+    starts = F.col("spans.start")
+    stretches = F.arrays_zip(
+        starts.alias("start"), _bytes_between(starts, F.col("spans.end")).alias("bytes")
     )
     suspects = _bytes_outside(lone, texts, length).select(*ROW_KEY, F.inline(stretches))
     segments, size = _uncrowded_segments(stored(suspects), length, gram, max_per_anchor)

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from footfall.functions.logic import let
 from footfall.llm.arrays import as_binaries, as_lists, bounds_of
 from footfall.llm.corpus import Shared, text_bytes
 from footfall.llm.texts import SLICE_BYTES, WHITE_SPACE, Texts, sliced_batches
@@ -117,13 +118,15 @@ def cut_into_pieces(tokenized: DataFrame, capacity: int) -> DataFrame:
     A piece has its `doc_id`, its `start` there, its `length` and `ids`, and the document's number
     of ids as `doc_tokens`.
     """
-    doc_tokens = (F.octet_length("ids") / ID_BYTES).cast("long")
+    doc_tokens = F.col("doc_tokens")
 
-    def piece(start: Column) -> Column:
-        ids = F.substring("ids", (start * ID_BYTES + 1).cast("int"), capacity * ID_BYTES)
+    def piece(ids: Column, start: Column) -> Column:
+        own = F.substring(ids, (start * ID_BYTES + 1).cast("int"), capacity * ID_BYTES)
         length = F.least(doc_tokens - start, F.lit(capacity))
-        return F.struct(start.alias("start"), length.alias("length"), ids.alias("ids"))
+        return F.struct(start.alias("start"), length.alias("length"), own.alias("ids"))
 
-    pieces = F.transform(F.sequence(F.lit(0), doc_tokens - 1, F.lit(capacity)), piece)
-    cut = tokenized.select("doc_id", doc_tokens.alias("doc_tokens"), pieces.alias("pieces"))
-    return cut.select("doc_id", F.inline_outer("pieces"), "doc_tokens")
+    # Spark copies a binary column each time it reads it, so the ids are read once for all pieces.
+    starts = F.sequence(F.lit(0), doc_tokens - 1, F.lit(capacity))
+    pieces = let(F.col("ids"), lambda ids: F.transform(starts, lambda start: piece(ids, start)))
+    counted = tokenized.withColumn("doc_tokens", (F.octet_length("ids") / ID_BYTES).cast("long"))
+    return counted.select("doc_id", F.inline_outer(pieces), doc_tokens)
