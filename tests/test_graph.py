@@ -2,6 +2,7 @@
 
 import random
 from pathlib import Path
+from unittest.mock import patch
 from urllib.parse import urlparse
 
 import numpy as np
@@ -54,9 +55,11 @@ def test_the_search_follows_direction_survives_cycles_and_breaks_ties(spark):
     ]
 
 
-def test_the_search_has_no_depth_limit(spark):
+def test_the_search_has_no_depth_limit_and_writes_once_for_several_levels(spark):
     chain = links_of(spark, [(n, n + 1) for n in range(40)])
-    reached = nearest_origins(nodes_of(spark, [0]), chain)
+    with patch.object(Iterates, "advance", autospec=True, side_effect=Iterates.advance) as writes:
+        reached = nearest_origins(nodes_of(spark, [0]), chain)
+    assert writes.call_count == 9
     assert bag(reached, "id", "depth") == {(n, n): 1 for n in range(41)}
 
 

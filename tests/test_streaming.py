@@ -166,8 +166,11 @@ def test_a_day_is_emitted_once_when_event_time_is_a_day_past_it(warehouse):
         message(payload(DONATION, timestamp="2024-01-20T09:00:00Z"), received)
         for received in ("2024-01-21T23:59:30", "2024-01-22T00:01")
     ]
-    feed(job, [for_the_20th[0], at("2024-01-22T00:00")], [for_the_20th[1]])
+    feed(job, [for_the_20th[0], at("2024-01-22T00:00", "MainEntry")])
+    job.fold()
+    feed(job, [for_the_20th[1]])
     assert bag(job.result(), "traffic_date", "donation_count") == {(day(-10), 2): 1}
+    assert day(-8) not in bag(ReplayMemory(job).table.read(), "event_date")
 
 
 def test_a_late_message_joins_two_spells(warehouse):

@@ -6,6 +6,7 @@ from itertools import count
 from pathlib import Path
 
 import pyarrow.parquet as pq
+from pyspark.sql import functions as F
 
 from footfall.plans.dumps import import_dumps, import_parquet, rejected_lines
 from footfall.plans.quarantine import quarantine_invalid, recover
@@ -115,6 +116,13 @@ def test_typed_tables_have_their_own_columns_even_when_empty(spark, warehouse):
             assert stored == [name for name in schema.names if name != "event_date"]
 
 
+def test_typed_tables_are_written_by_the_tasks_that_read_the_events(spark, warehouse):
+    events = frame(spark, [event() for _ in range(30)]).coalesce(3)
+    publish_typed_tables(warehouse, events)
+    tasks = len(bag(events.select(F.spark_partition_id())))
+    assert len(data_files(warehouse.typed_events(SESSION).path)) == tasks
+
+
 def test_typed_tables_can_be_renewed_for_some_dates(spark, warehouse):
     typed = warehouse.typed_events(SESSION)
     for dates in (None, [TODAY]):
