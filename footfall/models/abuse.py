@@ -12,7 +12,6 @@ from __future__ import annotations
 
 import datetime as dt
 import math
-import sys
 from itertools import accumulate
 from operator import mul
 
@@ -36,6 +35,9 @@ _SLOTS_PER_HOUR = dt.timedelta(hours=1) // _SLOT
 _SLOTS_PER_DAY = 24 * _SLOTS_PER_HOUR
 # A burst goes on over this many quiet slots.
 _MAX_PAUSE = 1
+# Clicking is clockwork if its variance is under this share of what chance gives, over at least so
+# many slots of so many clicks.
+_CLOCKWORK_VARIANCE, _CLOCKWORK_SLOTS, _CLOCKWORK_CLICKS = 0.25, 24, 5
 # What is assumed of scripts: how many bursts are theirs, and how many clicks such a burst has.
 _SCRIPTED_SHARE = 0.003
 _SCRIPTED_CLICKS = 20
@@ -96,14 +98,21 @@ def _rhythm(slots: DataFrame) -> tuple[list[float], int]:
 
 
 def _bursts(series: DataFrame, slots_observed: int) -> DataFrame:
-    """The runs of slots in which a series has more than its median clicks, mostly none."""
+    """The runs of slots in which a series is above its standing level, which mostly is no click.
+
+    That level is its median, unless it clicks far more evenly than people do and so has none.
+    """
     whole = Window.partitionBy(*_SERIES)
-    by_clicks = whole.orderBy(F.desc("n")).rowsBetween(-sys.maxsize, sys.maxsize)
-    median = F.zeroifnull(F.nth_value("n", slots_observed // 2 + 1).over(by_clicks))
+    everything = Window.unboundedPreceding, Window.unboundedFollowing
+    by_clicks = whole.orderBy(F.desc("n")).rowsBetween(*everything)
+    median = F.nth_value("n", slots_observed // 2 + 1).over(by_clicks)
+    enough_seen = (median >= _CLOCKWORK_CLICKS) & (F.count("*").over(whole) >= _CLOCKWORK_SLOTS)
+    clockwork = enough_seen & (F.var_pop("n").over(whole) < _CLOCKWORK_VARIANCE * median)
+    level = F.zeroifnull(F.when(~clockwork, median))
     pause = F.col("slot") - F.lag("slot").over(whole.orderBy("slot")) - 1
     return (
-        series.withColumns({"median": median, "series_clicks": F.sum("n").over(whole)})
-        .where(F.col("n") > F.col("median"))
+        series.withColumns({"level": level, "series_clicks": F.sum("n").over(whole)})
+        .where(F.col("n") > F.col("level"))
         .withColumn("opens", pause > _MAX_PAUSE)
         .withColumn("burst", F.count_if("opens").over(whole.orderBy("slot")))
         .groupBy(*_SERIES, "series_clicks", "burst")

@@ -203,3 +203,9 @@ def test_long_scripts_and_those_that_change_code_or_host_are_caught_whole(spark)
         ("host", "codes.test", None, 300),
         ("code", None, "h", 100),
     }
+
+
+def test_a_script_that_runs_all_the_time_is_known_by_its_even_pace(spark):
+    script = [click(100 + 15 * n, referer="http://long.test/") for n in range(2_880)]
+    (burst,) = abuse.scored_bursts(frame(spark, script, MESSAGE_SCHEMA)).collect()
+    assert burst.clicks == 2_880 and burst.scripted_probability > 0.5
