@@ -6,7 +6,7 @@ which, and the records may lie in different files, so they are joined by id and
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.llm.corpus import read_corpus_table, stored
@@ -20,15 +20,14 @@ def _with_capture(records: DataFrame) -> DataFrame:
     """The records with the `capture_id` that each belongs to."""
     kind = F.col("record_type")
     standing = F.when(kind.isin(*_ANSWERS), 0).when(kind == "request", 1).otherwise(2)
-    ranked = records.select(
-        "record_id", "concurrent_to", F.struct(standing, "record_id").alias("one")
-    )
+    one = F.struct(standing.alias("standing"), "record_id").alias("one")
+    ranked = records.select("record_id", "concurrent_to", one)
     named = ranked.select("one", F.explode("concurrent_to").alias("record_id")).join(
         ranked.select("record_id", F.col("one").alias("other")), "record_id"
     )
     # Metadata follows an answer or else a request, and a request follows an answer.
     follows = stored(
-        named.where(F.col("one.col1") != F.col("other.col1"))
+        named.where(F.col("one.standing") != F.col("other.standing"))
         .groupBy(F.greatest("one", "other").record_id.alias("record_id"))
         .agg(F.min(F.least("one", "other")).record_id.alias("leader"))
     )
@@ -58,7 +57,7 @@ def assemble_captures(records: DataFrame) -> DataFrame:
     parts = stored(parts.select("record_id", kind, "concurrent_to", F.struct("*").alias("record")))
     placed = _with_capture(parts).dropDuplicates(["record_id"])
 
-    def of_kind(*kinds: str):
+    def of_kind(*kinds: str) -> Column:
         return F.filter("records", lambda record: record.record_type.isin(*kinds))
 
     by_id = F.array_sort(

@@ -49,6 +49,8 @@ from footfall.operators.joins import stack
 
 MIN_REPEAT_BYTES = 100
 
+# Longer grams are more often unique, and shorter ones make fewer segments.
+_FIRST_GRAM_SHARE = 0.32
 _WINDOWS_AT_ONCE = 1 << 15
 _MAX_SEGMENT_WINDOWS = 128
 _BUCKET_BYTES = 1 << 19
@@ -222,7 +224,7 @@ def remove_repeated_substrings(
     """
     if length < 1:
         raise ValueError("length must be at least 1")
-    gram = max(1, length * 8 // 25)
+    gram = max(1, round(length * _FIRST_GRAM_SHARE))
     texts = documents.select("doc_id", *row_key(), text_bytes())
 
     whole = texts.select(*ROW_KEY, F.lit(0).alias("start"), "bytes")
