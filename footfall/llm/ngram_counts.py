@@ -21,7 +21,7 @@ from footfall.llm.corpus import text_bytes
 from footfall.llm.texts import WHITE_SPACE, Texts, sliced_batches
 
 _END = GOLDEN
-_TOKENS_PER_FLUSH = 1 << 21
+_TOKENS_PER_FLUSH = 1 << 20
 _TOKENS_PER_BUCKET = 1 << 18
 
 
@@ -114,14 +114,15 @@ def ngram_counts(documents: DataFrame, order: int, above: int, token_total: int)
             packed = [as_binaries(bounds, each) for each in (contexts, lasts, times.astype("<u4"))]
             yield pa.record_batch([bucket[bounds[:-1]], *packed], ["bucket", *names])
 
-    def total(bucket: pa.Table) -> pa.Table:
-        columns = [
-            np.frombuffer(Texts.of(bucket[name].combine_chunks()).data, dtype)
-            for name, dtype in names.items()
-        ]
-        keys, contexts, _, times = _summed(*columns)
+    def total(bucket: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # Every task sends the frequent n-grams, so a bucket is summed as it arrives.
+        sums = [np.empty(0, dtype) for dtype in names.values()]
+        for batch in bucket:
+            arrived = (np.frombuffer(Texts.of(batch[name]).data, names[name]) for name in names)
+            keys, *sums = _summed(*map(np.append, sums, arrived))
+        contexts, _, times = sums
         counts = {"key": keys.view(np.int64), "context": contexts.view(np.int64), "times": times}
-        return pa.table(counts).filter(times > above)
+        yield pa.record_batch(counts).filter(times > above)
 
     return (
         documents.select(text_bytes())
