@@ -39,8 +39,7 @@ MAX_BROADCAST_TOKENS = 1 << 20
 
 # Used only to judge how many tasks the probes of a filter that isn't broadcast need.
 _BYTES_PER_TOKEN = 6
-# An n-gram's fields in the filter: what it keeps, and what is kept and spare with it as the
-# context.
+# An n-gram's fields in the filter: what it keeps, and what is kept and spare after it.
 _OWN, _KEPT, _SPARE = range(FIELDS)
 
 Levels = Callable[[np.ndarray, int], np.ndarray]

@@ -27,15 +27,16 @@ class Similarity:
     least `threshold`. Words lie between ASCII white space and have A to Z in lower case. A text of
     fewer words, or none, has one shingle: all of them.
 
-    A pair at similarity `s` shares none of the `bands` with the chance `(1 - s**rows)**bands`,
-    three in a million at 0.8. Use fewer `rows` for a lower threshold.
+    A pair at similarity `s` shares none of the `bands` with the chance `(1 - s**rows)**bands`, one
+    in four billion at 0.8, where three in a billion are pruned. Use fewer `rows` for a lower
+    threshold.
     """
 
     shingle: int = 5
     threshold: float = 0.8
-    bands: int = 32
+    bands: int = 56
     rows: int = 5
-    tolerance: float = 1e-6
+    tolerance: float = 1e-10
 
     def __post_init__(self) -> None:
         if min(self.shingle, self.bands, self.rows) < 1 or not 0 < self.threshold <= 1:

@@ -71,7 +71,7 @@ def _tiles(nodes: DataFrame, similarity: Similarity, block_nodes: int) -> DataFr
         .select("band", "bucket", F.least("members", "blocks").cast("int").alias("blocks"))
     )
     return (
-        join_totals(banded.drop("size"), shared, ["band", "bucket"])
+        stored(join_totals(banded.drop("size"), shared, ["band", "bucket"]))
         .join(nodes.select("node", "signature"), "node")
         .withColumn("block", F.pmod(F.hash("node"), F.col("blocks")))
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
