@@ -27,8 +27,8 @@ FIELDS = 3
 
 _BITS_PER_INSERTION, _BITS_SET = 12, 5
 _MIN_SHARD_WORDS, _MAX_SHARD_WORDS = 1 << 6, 1 << 15
-_SHARDS_PER_PART = 128
-_KEYS_PER_TASK = 1 << 22
+_SHARDS_PER_PART = 32
+_KEYS_PER_TASK = 1 << 21
 
 # The sets of bits that an insertion chooses from.
 _PATTERNS = np.bitwise_or.reduce(
@@ -115,8 +115,8 @@ class LogFrequencyFilter(NamedTuple):
     def answer(self, requests: DataFrame, expected_keys: int) -> DataFrame:
         """For each request's packed `keys` of one `part`, their `levels`: a byte for each field.
 
-        An answer has the `asker` and the `part` of its request. A part is copied to as many tasks
-        as its share of the expected keys needs.
+        An answer has the `asker` and the `part` of its request. A key without the first field gets
+        none. A part is copied to as many tasks as its share of the expected keys needs.
         """
         layout, per_part = self.layout, self.layout.shards_per_part
         lanes = expected_keys // (-(-layout.shards // per_part) * _KEYS_PER_TASK) + 1
@@ -125,13 +125,17 @@ class LogFrequencyFilter(NamedTuple):
 
         def probe_part(asked: pa.Table, shards: pa.Table) -> pa.Table:
             first = asked["part"][0].as_py() * per_part if len(asked) else 0
-            held = zip(shards["shard"].to_pylist(), shards["bits"].to_pylist())
+            held = zip(shards["shard"].to_pylist(), (bits.as_buffer() for bits in shards["bits"]))
             words = layout.gather(held if len(asked) else [], first, per_part)
             answers = []
             for packed in asked["keys"]:
                 keys = np.frombuffer(packed.as_py(), "<i8")
-                levels = [layout.probe(words, keys, field, first) for field in range(FIELDS)]
-                answers.append(np.column_stack(levels).tobytes())
+                levels = np.zeros((len(keys), FIELDS), np.int8)
+                levels[:, 0] = layout.probe(words, keys, 0, first)
+                present = np.flatnonzero(levels[:, 0])
+                for field in range(1, FIELDS):
+                    levels[present, field] = layout.probe(words, keys[present], field, first)
+                answers.append(levels.tobytes())
             levels = pa.array(answers, pa.binary())
             return asked.select(["asker", "part"]).append_column("levels", levels)
 

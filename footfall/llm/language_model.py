@@ -25,19 +25,23 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from footfall.functions.logic import total
 from footfall.llm.arrays import as_binaries, as_lists, distinct, expand, numbers
 from footfall.llm.bloom import FIELDS, LogFrequencyFilter, count_at
 from footfall.llm.corpus import in_fold, read_corpus_table, stored, stored_with, text_bytes
 from footfall.llm.ngram_counts import longer_grams, ngram_counts, token_counts, tokens_of
 from footfall.llm.texts import Texts, sliced_batches
 from footfall.operators.joins import stack
+from footfall.scratch import Iterates
 
 # The discounts of single tokens, bigrams and trigrams.
 DISCOUNTS = (1, 2, 2)
 MAX_BROADCAST_BYTES = 256 << 20
 MAX_BROADCAST_TOKENS = 1 << 20
 
-# Used only to judge how many tasks the probes of a filter that isn't broadcast need.
+# The keys sent to a filter that isn't broadcast are several times the text, so they go in waves.
+_WAVES = 6
+# Used only to judge how many tasks those keys need.
 _BYTES_PER_TOKEN = 6
 # An n-gram's fields in the filter: what it keeps, and what is kept and spare after it.
 _OWN, _KEPT, _SPARE = range(FIELDS)
@@ -149,7 +153,7 @@ def _commonest(vocabulary: DataFrame, limit: int) -> list[np.ndarray]:
     return numbers(vocabulary.where(digits >= least).toArrow().sort_by("key"), "key", "times")
 
 
-def _with_answers(texts: DataFrame, model: LanguageModel) -> DataFrame:
+def _with_answers(texts: DataFrame, model: LanguageModel, scratch: Iterates) -> DataFrame:
     """The texts in slices, each as one row with the `answers` of the filter's parts for its keys.
 
     A slice asks for each key once, so a frequent n-gram loads its part no more than a rare one.
@@ -171,9 +175,8 @@ def _with_answers(texts: DataFrame, model: LanguageModel) -> DataFrame:
             yield pa.record_batch({"asker": askers, "part": parts, "keys": packed})
 
     bundled = texts.mapInArrow(bundle, f"rows array<{texts.schema.simpleString()}>, size long")
-    bundles, totals = stored_with(
-        bundled.withColumn("asker", F.monotonically_increasing_id()), size=F.sum("size")
-    )
+    numbered = bundled.withColumn("asker", F.monotonically_increasing_id())
+    bundles, totals = scratch.advance(numbered, size=total("size"))
     requests = bundles.mapInArrow(ask, "asker long, part long, keys binary")
     answers = model.counts.answer(requests, totals["size"] * smoothing.order // _BYTES_PER_TOKEN)
     by_part = F.sort_array(F.collect_list(F.struct("part", "levels"))).levels.alias("answers")
@@ -188,10 +191,10 @@ def _bundles(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
             yield row, rows, Texts.of(rows["bytes"])
 
 
-def _slices_with_levels(
+def _waves(
     texts: DataFrame, model: LanguageModel, max_broadcast_bytes: int
-) -> tuple[DataFrame, Callable]:
-    """A frame, and what turns its batches into slices: their rows, their texts and their Levels."""
+) -> Iterator[tuple[DataFrame, Callable]]:
+    """Frames to score in turn, each with what turns its batches into rows, texts and Levels."""
     smoothing, layout = model.smoothing, model.counts.layout
 
     def probing(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
@@ -205,10 +208,13 @@ def _slices_with_levels(
             levels[np.argsort(layout.part_of(keys), stable=True)] = answers.reshape(-1, FIELDS)
             yield rows, some, lambda wanted, field: levels[np.searchsorted(keys, wanted), field]
 
-    if layout.size() > max_broadcast_bytes:
-        return _with_answers(texts, model), answered
-    words = texts.sparkSession.sparkContext.broadcast(model.counts.load())
-    return texts, probing
+    if layout.size() <= max_broadcast_bytes:
+        words = texts.sparkSession.sparkContext.broadcast(model.counts.load())
+        yield texts, probing
+    else:
+        scratch, wave = Iterates(texts.sparkSession), F.pmod(F.xxhash64("*"), _WAVES)
+        for number in range(_WAVES):
+            yield _with_answers(texts.where(wave == number), model, scratch), answered
 
 
 def score_documents(
@@ -229,9 +235,8 @@ def score_documents(
     context, smoothing = documents.sparkSession.sparkContext, model.smoothing
     common = context.broadcast(_commonest(model.vocabulary, max_broadcast_tokens))
     texts = documents.select("doc_id", text_bytes())
-    prepared, slices_of = _slices_with_levels(texts, model, max_broadcast_bytes)
 
-    def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def score(slices_of: Callable, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, some, levels in slices_of(batches):
             tokens, bounds = tokens_of(some)
             different, which = np.unique(tokens.view(np.int64), return_inverse=True)
@@ -250,8 +255,10 @@ def score_documents(
 
     id_type = texts.schema["doc_id"].dataType.simpleString()
     schema = f"doc_id {id_type}, n_tokens long, score double, common_logs double, rare array<long>"
-    scored = stored(
-        prepared.mapInArrow(score, schema).withColumn("row", F.monotonically_increasing_id())
+    row = F.monotonically_increasing_id() * _WAVES
+    scored = stack(
+        stored(wave.mapInArrow(partial(score, slices_of), schema).withColumn("row", row + number))
+        for number, (wave, slices_of) in enumerate(_waves(texts, model, max_broadcast_bytes))
     )
     rare_known = (
         scored.select("row", F.explode("rare").alias("key"))
