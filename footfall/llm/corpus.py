@@ -14,6 +14,7 @@ from footfall.session import settings
 # The columns by which a result finds its way back to a row. See `row_key`.
 ROW_KEY = ["place", "variant"]
 
+_ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _LAST_PLACE = 2**63 - 1
 _NUMBERING_BANDS = 1024
 
@@ -39,7 +40,13 @@ class Shared:
 
 
 def read_corpus_table(spark: SparkSession, tables_dir: str, name: str = "documents") -> DataFrame:
-    """One of the tables `documents`, `labels`, `benchmark` and `pages` of a folder."""
+    """One of the tables `documents`, `labels`, `benchmark` and `pages` of a folder.
+
+    Unless the session says otherwise, it is told to hand rows to Python in small batches. Both
+    sides hold a batch several times over, and tasks work on far less text at a time anyway.
+    """
+    if spark.conf.get(_ARROW_BATCH_BYTES, None) is None:
+        spark.conf.set(_ARROW_BATCH_BYTES, 3 << 20)
     return spark.read.parquet(f"{tables_dir}/{name}.parquet")
 
 

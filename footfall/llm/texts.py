@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import ctypes
+import platform
 from collections.abc import Callable, Iterable, Iterator
 from typing import NamedTuple
 
@@ -131,6 +133,14 @@ def sliced_batches(
     for batch in batches:
         for rows, texts in slices(batch["bytes"], limit):
             yield batch[rows], texts
+    _release_memory()
+
+
+def _release_memory() -> None:
+    """Give freed memory back, which an idle worker would otherwise hold through later stages."""
+    pa.default_memory_pool().release_unused()
+    if platform.libc_ver()[0] == "glibc":
+        ctypes.CDLL(None).malloc_trim(0)
 
 
 def per_text(compute: Callable[[Texts], pa.Array], kind: str, limit: int = SLICE_BYTES) -> Column:
