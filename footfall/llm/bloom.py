@@ -20,15 +20,17 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from footfall.llm.arrays import GOLDEN, expand, mix, numbers
+from footfall.llm.arrays import GOLDEN, as_binaries, expand, mix, numbers
 from footfall.llm.corpus import stored
+from footfall.llm.texts import slices
 
 FIELDS = 3
 
 _BITS_PER_INSERTION, _BITS_SET = 12, 5
 _MIN_SHARD_WORDS, _MAX_SHARD_WORDS = 1 << 6, 1 << 15
 _SHARDS_PER_PART = 32
-_KEYS_PER_TASK = 1 << 21
+_KEY_BYTES = 8
+_KEYS_PER_TASK, _KEYS_AT_ONCE = 1 << 21, 1 << 18
 
 # The sets of bits that an insertion chooses from.
 _PATTERNS = np.bitwise_or.reduce(
@@ -81,6 +83,23 @@ class Layout(NamedTuple):
             levels[rising] = level
         return levels
 
+    def reply(self, words: np.ndarray, requests: pa.Array, first: int = 0) -> pa.ChunkedArray:
+        """For each request of packed keys, their packed levels: a byte for each field.
+
+        The more parts a filter has, the fewer keys a request holds, so many are probed together.
+        The frequent keys that they share, which have the most levels, are probed once.
+        """
+        replies = []
+        for _, some in slices(requests, _KEYS_AT_ONCE * _KEY_BYTES):
+            keys, which = np.unique(np.frombuffer(some.data, "<i8"), return_inverse=True)
+            levels = np.zeros((len(keys), FIELDS), np.int8)
+            levels[:, 0] = self.probe(words, keys, 0, first)
+            present = np.flatnonzero(levels[:, 0])
+            for field in range(1, FIELDS):
+                levels[present, field] = self.probe(words, keys[present], field, first)
+            replies.append(as_binaries(some.bounds // _KEY_BYTES * FIELDS, levels.take(which, 0)))
+        return pa.chunked_array(replies, pa.binary())
+
 
 class LogFrequencyFilter(NamedTuple):
     """A stored table of `shard` and `bits`."""
@@ -127,16 +146,7 @@ class LogFrequencyFilter(NamedTuple):
             first = asked["part"][0].as_py() * per_part if len(asked) else 0
             held = zip(shards["shard"].to_pylist(), (bits.as_buffer() for bits in shards["bits"]))
             words = layout.gather(held if len(asked) else [], first, per_part)
-            answers = []
-            for packed in asked["keys"]:
-                keys = np.frombuffer(packed.as_py(), "<i8")
-                levels = np.zeros((len(keys), FIELDS), np.int8)
-                levels[:, 0] = layout.probe(words, keys, 0, first)
-                present = np.flatnonzero(levels[:, 0])
-                for field in range(1, FIELDS):
-                    levels[present, field] = layout.probe(words, keys[present], field, first)
-                answers.append(levels.tobytes())
-            levels = pa.array(answers, pa.binary())
+            levels = layout.reply(words, asked["keys"].combine_chunks(), first)
             return asked.select(["asker", "part"]).append_column("levels", levels)
 
         return (

@@ -5,12 +5,14 @@ from __future__ import annotations
 import zlib
 from collections import Counter
 from math import log10, sqrt
+from unittest.mock import patch
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from footfall.llm.arrays import numbers
-from footfall.llm.bloom import LogFrequencyFilter
+from footfall.llm.bloom import FIELDS, Layout, LogFrequencyFilter
 from footfall.llm.language_model import (
     DISCOUNTS,
     language_model_scores,
@@ -70,6 +72,22 @@ def test_levels_are_never_too_low_and_seldom_too_high(spark):
     assert np.mean(built.layout.probe(built.load(), keys, 0) > 0) < 0.02
 
 
+def test_many_small_requests_are_probed_together(spark):
+    counts = spark.range(900).selectExpr(
+        f"xxhash64(id div {FIELDS}) AS key", f"id % {FIELDS} AS field", "id + 1 AS times"
+    )
+    built = LogFrequencyFilter.build(counts)
+    layout, words, (keys,) = built.layout, built.load(), numbers(counts.toArrow(), "key")
+    requests = [keys[start : start + start % 7] for start in range(500)]
+    expected = [
+        np.array([layout.probe(words, some, field) for field in range(FIELDS)]).T.tobytes()
+        for some in requests
+    ]
+    with patch.object(Layout, "probe", autospec=True, side_effect=Layout.probe) as probe:
+        replies = layout.reply(words, pa.array([some.tobytes() for some in requests]))
+    assert replies.to_pylist() == expected and probe.call_count == FIELDS
+
+
 def test_a_filter_in_several_parts_answers_as_the_whole_one_does(spark):
     documents = documents_of(spark, [(n, prose(n % 8, 9_000)) for n in range(32)])
     model = train_language_model(documents)
