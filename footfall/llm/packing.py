@@ -131,8 +131,8 @@ def assemble_sequences(
     return sequences.select("sequence_id", padded.alias("ids"), "n_tokens", places.alias("pieces"))
 
 
-def packing_layout(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """Where each piece of each document goes, with the CRC-32 of its ids in place of the ids.
+def document_pieces(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """Each document in pieces that are ready to `pack`, with their `ids` and the CRC-32 of those.
 
     `tokenizer_dir` holds the file `TOKENIZER_NAME`; by default it is `$TOKENIZER_DIR`.
     """
@@ -140,7 +140,12 @@ def packing_layout(documents: DataFrame, tokenizer_dir: str | None = None) -> Da
     tokenized = tokenize(documents, tokenizer_file, END_ID, wordwise=True)
     pieces = cut_into_pieces(tokenized, SEQUENCE_TOKENS)
     checksum = F.crc32("ids").alias("ids_crc32")
-    return pack(pieces.select("doc_id", "start", "length", checksum, "doc_tokens"))
+    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "ids")
+
+
+def packing_layout(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """Where each of the `document_pieces` goes. Their ids are left out, and so aren't shuffled."""
+    return pack(document_pieces(documents, tokenizer_dir).drop("ids"))
 
 
 def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
