@@ -3,18 +3,24 @@
 Each stage takes `(spark, docs, sf_dir)`: the documents that the stage before it kept, and the
 folder with the tables `labels` and `benchmark`. All but the last return the columns that they were
 given, further ones included. Null texts count as empty, and no rows give no rows.
+
+`spark-submit corpus_pipeline.py TABLES OUTPUT` runs them and writes the sequences.
 """
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from footfall.llm.corpus import read_corpus_table, stored
 from footfall.llm.decontamination import decontaminate
 from footfall.llm.line_dedup import drop_template_lines
 from footfall.llm.near_duplicates import drop_near_duplicates
-from footfall.llm.packing import packing_layout
+from footfall.llm.packing import assemble_sequences, document_pieces, pack
 from footfall.llm.toxicity import drop_toxic, train_from_labels
+from footfall.scratch import clear_scratch
+from footfall.session import build_session
 
 
 def filter_toxicity(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -45,8 +51,11 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Lay every row's tokens out in sequences of 2,048. An empty text has just its end token."""
-    return packing_layout(docs)
+    """Give every row's token `ids`, in pieces, their places in sequences of 2,048.
+
+    An empty text has just its end token.
+    """
+    return pack(document_pieces(docs))
 
 
 STAGES = [
@@ -64,3 +73,18 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = stored(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    """Clean a corpus and write it as padded training sequences, one to a row."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("tables", help="the folder with documents, labels and benchmark")
+    parser.add_argument("output", help="a new Parquet folder for the sequences")
+    options = parser.parse_args()
+    spark = build_session("footfall corpus")
+    assemble_sequences(run(spark, options.tables)).write.parquet(options.output)
+    clear_scratch(spark)
+
+
+if __name__ == "__main__":
+    main()
