@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from footfall.llm.corpus import read_corpus_table, stored
+from footfall.llm.packing import assemble_sequences
 from tests.llm.made_up import documents_of, odd_rows, prose, with_clashing_columns
+from tests.llm.test_packing import encoded
 
 
 def test_each_stage_removes_its_own_cases_and_leaves_clean_documents(spark, corpus_dir, supplied):
@@ -50,6 +52,18 @@ def test_each_stage_removes_its_own_cases_and_leaves_clean_documents(spark, corp
     assert own_ids(pieces.where("start = 0")) == own_ids(docs)
 
 
+def test_the_last_stages_result_is_enough_to_build_the_sequences(spark, corpus_dir):
+    rows = [(1, prose(1, 3_000)), (2, prose(2, 40)), (3, None)]
+    pieces = corpus_pipeline.pack_sequences(spark, documents_of(spark, rows), corpus_dir)
+    held = sorted(
+        (start, doc_id, sequence.ids[4 * offset : 4 * (offset + length)])
+        for sequence in assemble_sequences(stored(pieces)).collect()
+        for offset, length, doc_id, start in sequence.pieces
+    )
+    for doc_id, ids in encoded(rows):
+        assert b"".join(piece for _, owner, piece in held if owner == doc_id) == ids
+
+
 def test_empty_tables_give_no_pieces(spark, corpus_dir, tmp_path):
     for name in ("documents", "labels", "benchmark"):
         empty = read_corpus_table(spark, corpus_dir, name).limit(0)
