@@ -13,6 +13,7 @@ where it is, in *parts* of many shards, and is sent the keys.
 from __future__ import annotations
 
 from collections.abc import Iterable
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -23,8 +24,9 @@ from pyspark.sql import functions as F
 from footfall.llm.arrays import GOLDEN, as_binaries, expand, mix, numbers
 from footfall.llm.corpus import stored
 from footfall.llm.texts import slices
+from footfall.operators.joins import stack
 
-FIELDS = 3
+FIELDS = 2
 
 _BITS_PER_INSERTION, _BITS_SET = 12, 5
 _MIN_SHARD_WORDS, _MAX_SHARD_WORDS = 1 << 6, 1 << 15
@@ -38,6 +40,11 @@ _PATTERNS = np.bitwise_or.reduce(
 )
 
 
+def level_of(counts: np.ndarray) -> np.ndarray:
+    """The number of binary digits of each count."""
+    return np.frexp(counts)[1]
+
+
 def count_at(levels: np.ndarray) -> np.ndarray:
     """The count that a level stands for: the geometric mean of its least and greatest."""
     least = 2.0 ** np.arange(-1, 63)
@@ -51,6 +58,13 @@ class Layout(NamedTuple):
     width: int
     shards_per_part: int = _SHARDS_PER_PART
 
+    @classmethod
+    def holding(cls, insertions: int) -> Layout:
+        """A layout just large enough for counts whose levels add up to `insertions`."""
+        words = insertions * _BITS_PER_INSERTION // 64
+        shards = words // _MAX_SHARD_WORDS + 1
+        return cls(shards, max(words // shards + 1, _MIN_SHARD_WORDS))
+
     def size(self) -> int:
         return 8 * self.shards * self.width
 
@@ -63,6 +77,14 @@ class Layout(NamedTuple):
         bits = _PATTERNS[hashes.view(np.int64) & len(_PATTERNS) - 1]
         return ((hashes >> 32) * np.uint64(self.width) >> 32).view(np.int64), bits
 
+    def fill(self, keys: np.ndarray, fields: np.ndarray | int, counts: np.ndarray) -> np.ndarray:
+        """The words of one shard that holds these counts of its signed keys' fields."""
+        entry, below = expand(level_of(counts))
+        rungs = (below + 1) * FIELDS + np.broadcast_to(fields, len(keys))[entry]
+        words = np.zeros(self.width, "<u8")
+        np.bitwise_or.at(words, *self.locate(keys[entry], rungs))
+        return words
+
     def gather(self, rows: Iterable[tuple[int, bytes]], first: int, count: int) -> np.ndarray:
         """The words of `count` shards from `first` on, of which `rows` has those with entries."""
         words = np.zeros((count, self.width), np.uint64)
@@ -108,25 +130,30 @@ class LogFrequencyFilter(NamedTuple):
     layout: Layout
 
     @classmethod
-    def build(cls, counts: DataFrame) -> LogFrequencyFilter:
-        """A filter just large enough for the `times` of each 64-bit `key` and `field`."""
-        level = F.length(F.bin("times")).alias("level")
-        leveled = counts.where("times > 0").select("key", "field", level)
-        words = (leveled.select(F.sum("level")).first()[0] or 0) * _BITS_PER_INSERTION // 64
-        shards = words // _MAX_SHARD_WORDS + 1
-        layout = Layout(shards, max(words // shards + 1, _MIN_SHARD_WORDS))
+    def build(cls, counts: DataFrame, layout: Layout | None = None) -> LogFrequencyFilter:
+        """A filter of the `times` of each 64-bit `key` and `field`, by default just large enough."""
+        counts = counts.where("times > 0").select("key", "field", "times")
+        if layout is None:
+            layout = Layout.holding(counts.select(F.sum(F.length(F.bin("times")))).first()[0] or 0)
 
         def fill(entries: pa.Table) -> pa.Table:
-            keys, fields, levels = numbers(entries, "key", "field", "level")
-            entry, below = expand(levels)
-            bits = np.zeros(layout.width, "<u8")
-            rungs = (below + 1) * FIELDS + fields[entry]
-            np.bitwise_or.at(bits, *layout.locate(keys[entry], rungs))
+            bits = layout.fill(*numbers(entries, "key", "field", "times"))
             return pa.table({"shard": entries["shard"][:1], "bits": [bits.tobytes()]})
 
-        grouped = leveled.withColumn("shard", F.pmod("key", shards)).groupBy("shard")
+        grouped = counts.withColumn("shard", F.pmod("key", layout.shards)).groupBy("shard")
         return cls(stored(grouped.applyInArrow(fill, "shard long, bits binary")), layout)
 
+    def including(self, tables: Iterable[DataFrame]) -> LogFrequencyFilter:
+        """This filter with the `bits` of further tables of its layout, any number to a `shard`."""
+
+        def overlay(rows: pa.Table) -> pa.Table:
+            layers = (np.frombuffer(bits.as_buffer(), "<u8") for bits in rows["bits"])
+            bits = reduce(np.bitwise_or, layers)
+            return pa.table({"shard": rows["shard"][:1], "bits": [bits.tobytes()]})
+
+        grouped = stack([self.table, *tables]).groupBy("shard")
+        return self._replace(table=stored(grouped.applyInArrow(overlay, "shard long, bits binary")))
+
     def load(self) -> np.ndarray:
         """All words of the filter. Check its layout's `size` first."""
         return self.layout.gather(self.table.toLocalIterator(), 0, self.layout.shards)

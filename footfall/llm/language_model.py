@@ -1,13 +1,13 @@
 """Scoring texts with an n-gram language model whose counts live in a log-frequency Bloom filter.
 
-The model interpolates by absolute discounting. An n-gram *keeps* its count less the discount of its
-order, and what the n-grams of a context don't keep is that context's *spare* count:
+The model interpolates by absolute discounting. Each different token that follows a context gives up
+the discount of its order, and the shorter context deals out what they give up:
 
-    P(w | context) = (kept(context w) + spare(context) * P(w | shorter context)) / count(context)
+    P(w | context) = (max(count(context w) - discount, 0)
+                      + discount * followers(context) * P(w | shorter context)) / count(context)
 
-With whole discounts, the many n-grams that occur no more often than that keep nothing, so leaving
-them out of the filter loses nothing. Below the single tokens lies an even distribution over the
-vocabulary and one unknown token.
+The filter holds the count of every n-gram, however rare, and the discount is taken off when it is
+read. Below the single tokens lies an even distribution over the vocabulary and one unknown token.
 
 Each text also gets an exact add-one unigram score to compare with. The commonest tokens' counts are
 broadcast for that, and all others are joined, so no frequent token becomes a hot key.
@@ -22,20 +22,28 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.functions.logic import total
 from footfall.llm.arrays import as_binaries, as_lists, distinct, expand, numbers
-from footfall.llm.bloom import FIELDS, LogFrequencyFilter, count_at
+from footfall.llm.bloom import FIELDS, Layout, LogFrequencyFilter, count_at
 from footfall.llm.corpus import in_fold, read_corpus_table, stored, stored_with, text_bytes
-from footfall.llm.ngram_counts import longer_grams, ngram_counts, token_counts, tokens_of
+from footfall.llm.ngram_counts import (
+    FOLLOWERS,
+    TIMES,
+    expected_insertions,
+    longer_grams,
+    ngram_shards,
+    token_counts,
+    tokens_of,
+)
 from footfall.llm.texts import Texts, sliced_batches
 from footfall.operators.joins import stack
 from footfall.scratch import Iterates
 
 # The discounts of single tokens, bigrams and trigrams.
-DISCOUNTS = (1, 2, 2)
+DISCOUNTS = (0.75, 0.75, 0.75)
 MAX_BROADCAST_BYTES = 256 << 20
 MAX_BROADCAST_TOKENS = 1 << 20
 
@@ -43,44 +51,48 @@ MAX_BROADCAST_TOKENS = 1 << 20
 _WAVES = 6
 # Used only to judge how many tasks those keys need.
 _BYTES_PER_TOKEN = 6
-# An n-gram's fields in the filter: what it keeps, and what is kept and spare after it.
-_OWN, _KEPT, _SPARE = range(FIELDS)
 
 Levels = Callable[[np.ndarray, int], np.ndarray]
 
 
 class Smoothing(NamedTuple):
-    """The model's order, and the totals of its training tokens: all, different, and spare."""
+    """The discount of each order, and the totals of the training tokens: all and different."""
 
-    order: int
+    discounts: tuple[float, ...]
     tokens: int
     different: int
-    spare: int
+
+    @property
+    def order(self) -> int:
+        return len(self.discounts)
 
     def log10_probabilities(
         self, tokens: np.ndarray, bounds: np.ndarray, levels: Levels
     ) -> np.ndarray:
         """Each token's probability after those before it, from the levels of signed keys."""
+        if not self.tokens:
+            return np.zeros(len(tokens))
 
-        def counts(keys: np.ndarray, *fields: int) -> list[np.ndarray]:
+        def read(keys: np.ndarray, field: int) -> np.ndarray:
             different, which = np.unique(keys.view(np.int64), return_inverse=True)
-            return [count_at(levels(different, field))[which] for field in fields]
-
-        (own,) = counts(tokens, _OWN)
-        even = 1 / (self.different + 1)
-        chances = (own + self.spare * even) / self.tokens if self.tokens else np.ones(len(own))
-        for grams in islice(longer_grams(tokens, bounds), self.order - 1):
-            # An n-gram keeps no more than its context or its ending. That saves most probes, and
-            # rules out most of the filter's false answers.
+            return levels(different, field)[which]
+
+        own, discount = read(tokens, TIMES), self.discounts[0]
+        even = discount * self.different / (self.different + 1)
+        chances = (np.maximum(count_at(own) - discount, 0) + even) / self.tokens
+        for discount, grams in zip(self.discounts[1:], longer_grams(tokens, bounds)):
+            # An n-gram occurs no more often than its context or its ending. That saves probes, and
+            # rules out many of the filter's false answers.
             grams = grams.where(own[grams.places - 1] > 0)
-            kept, spare = counts(grams.contexts, _KEPT, _SPARE)
-            known = (kept > 0) & (spare > 0)
-            grams, kept, spare = grams.where(known), kept[known], spare[known]
-            most = np.minimum(own[grams.places], kept)
-            possible, own = grams.where(most > 0), np.zeros(len(tokens))
-            own[possible.places] = np.minimum(*counts(possible.keys(), _OWN), most[most > 0])
-            places = grams.places
-            chances[places] = (own[places] + spare * chances[places]) / (kept + spare)
+            places, context = grams.places, own[grams.places - 1]
+            followers = np.ones_like(context)
+            followers[context > 1] += read(grams.contexts[context > 1], FOLLOWERS)
+            most = np.minimum(own[places], context)
+            possible, own = grams.where(most > 0), np.zeros_like(own)
+            own[possible.places] = np.minimum(read(possible.keys(), TIMES), most[most > 0])
+            kept = np.maximum(count_at(own[places]) - discount, 0)
+            spare = discount * count_at(np.minimum(followers, context))
+            chances[places] = (kept + spare * chances[places]) / count_at(context)
         return np.log10(np.minimum(chances, 1))
 
     def keys_needed(self, texts: Texts) -> np.ndarray:
@@ -99,40 +111,22 @@ class LanguageModel(NamedTuple):
 
 
 def train_language_model(
-    documents: DataFrame, discounts: Sequence[int] = DISCOUNTS
+    documents: DataFrame, discounts: Sequence[float] = DISCOUNTS
 ) -> LanguageModel:
     """Count the n-grams of all texts, up to the order `len(discounts)`, and fill the filter.
 
     Every row counts, repeated or not, and a null text is an empty one: just an end.
     """
-    if not discounts or discounts[0] < 1 or sorted(discounts) != list(discounts):
-        raise ValueError("discounts must be at least 1 and must not fall with the order")
-    times = F.col("times")
+    if not discounts or not all(0 < discount < 1 for discount in discounts):
+        raise ValueError("discounts must be above 0 and below 1, so that every n-gram counts")
     vocabulary, totals = stored_with(
-        token_counts(documents),
-        tokens=F.sum(times),
-        different=F.count("*"),
-        spare=F.sum(F.least(times, F.lit(discounts[0]))),
+        token_counts(documents), tokens=F.sum("times"), different=F.count("*")
     )
-
-    def entries(table: DataFrame, count: Column, field: int = _OWN) -> DataFrame:
-        return table.select("key", F.lit(field).alias("field"), count.alias("times"))
-
-    held, shorter = [entries(vocabulary, times - discounts[0])], vocabulary
-    for order, discount in enumerate(discounts[1:], 2):
-        grams = stored(ngram_counts(documents, order, discount, totals["tokens"]))
-        kept = grams.groupBy(F.col("context").alias("key")).agg(
-            F.sum(times - discount).alias("kept")
-        )
-        contexts = stored(kept.join(shorter.where(times > discount).select("key", times), "key"))
-        held += [
-            entries(grams, times - discount),
-            entries(contexts, F.col("kept"), _KEPT),
-            entries(contexts, times - F.col("kept"), _SPARE),
-        ]
-        shorter = grams
-    smoothing = Smoothing(len(discounts), **totals)
-    return LanguageModel(smoothing, vocabulary, LogFrequencyFilter.build(stack(held)))
+    order, tokens = len(discounts), totals["tokens"]
+    layout = Layout.holding(expected_insertions(documents, vocabulary, order, tokens))
+    singles = LogFrequencyFilter.build(vocabulary.withColumn("field", F.lit(TIMES)), layout)
+    counts = singles.including(map(stored, ngram_shards(documents, order, tokens, layout)))
+    return LanguageModel(Smoothing(tuple(discounts), **totals), vocabulary, counts)
 
 
 def _look_up(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray) -> np.ndarray:

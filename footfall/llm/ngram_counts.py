@@ -8,6 +8,7 @@ the context of its first word, and no n-gram reaches back further.
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from functools import partial
 from itertools import islice
 from typing import NamedTuple
 
@@ -17,12 +18,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from footfall.llm.arrays import GOLDEN, as_binaries, changes, expand, extend
+from footfall.llm.bloom import FIELDS, Layout
 from footfall.llm.corpus import text_bytes
 from footfall.llm.texts import WHITE_SPACE, Texts, sliced_batches
 
+# An n-gram's fields in the filter: its count, and the number of different tokens that follow it.
+# Every context has a follower, so the first level of that number is implied instead of inserted.
+TIMES, FOLLOWERS = range(FIELDS)
+
 _END = GOLDEN
 _TOKENS_PER_FLUSH = 1 << 20
 _TOKENS_PER_BUCKET = 1 << 18
+# The filter's size is judged from about this many n-grams of each order.
+_SIZING_KEYS = 1 << 18
+# The shuffled n-grams are several times the text, so they are counted in waves.
+_WAVES = 3
 
 
 class Grams(NamedTuple):
@@ -79,54 +89,123 @@ def token_counts(documents: DataFrame) -> DataFrame:
             keys, times = np.unique(tokens, return_counts=True)
             yield pa.record_batch({"key": keys.view(np.int64), "times": times})
 
-    partial = documents.select(text_bytes()).mapInArrow(count, "key long, times long")
-    return partial.groupBy("key").agg(F.sum("times").alias("times"))
+    by_task = documents.select(text_bytes()).mapInArrow(count, "key long, times long")
+    return by_task.groupBy("key").agg(F.sum("times").alias("times"))
+
+
+def _grams_up_to(order: int, batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, Grams]]:
+    """For each slice of the texts, its n-grams of each length from 2 to `order`."""
+    for _, texts in sliced_batches(batches):
+        yield from enumerate(islice(longer_grams(*tokens_of(texts)), order - 1), 2)
+
 
+def expected_insertions(
+    documents: DataFrame, vocabulary: DataFrame, order: int, token_total: int
+) -> int:
+    """About how many levels a filter of all n-grams holds, from the counts of a share of the keys.
+
+    Only the filter's size follows from this, not what goes into it.
+    """
+    one_in = token_total // _SIZING_KEYS + 1
+
+    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for length, grams in _grams_up_to(order, batches):
+            keys = grams.keys().view(np.int64)
+            keys, times = np.unique(keys[keys % one_in == 0], return_counts=True)
+            yield pa.record_batch({"key": keys, "n": np.full(len(keys), length), "times": times})
 
-def _summed(contexts: np.ndarray, lasts: np.ndarray, times: np.ndarray) -> list[np.ndarray]:
-    """The different n-grams' keys, in order, with their contexts, last tokens and total times."""
-    keys = extend(contexts, lasts)
+    tokens = vocabulary.where(F.col("key") % one_in == 0).withColumn("n", F.lit(1))
+    longer = documents.select(text_bytes()).mapInArrow(count, "key long, n long, times long")
+    counts = longer.unionByName(tokens).groupBy("key", "n").agg(F.sum("times").alias("times"))
+    level = F.length(F.bin("times"))
+    with_followers = F.when(F.col("n") < order, 2 * level - 1).otherwise(level)
+    return (counts.select(F.sum(with_followers)).first()[0] or 0) * one_in
+
+
+def _summed(keys: np.ndarray, times: np.ndarray, *others: np.ndarray) -> list[np.ndarray]:
+    """The different keys, signed, with their total times and their values of the other columns."""
     order = np.argsort(keys)
     starts = np.flatnonzero(changes(keys[order]))
     firsts = order[starts]
     totals = np.add.reduceat(times[order], starts, dtype=np.int64)
-    return [keys[firsts], contexts[firsts], lasts[firsts], totals]
+    return [keys[firsts].view(np.int64), totals, *(column[firsts] for column in others)]
+
+
+def _packed(keys: np.ndarray, buckets: int, **columns: np.ndarray) -> pa.RecordBatch:
+    """A row for each `bucket` of the signed keys, with the bytes of its part of each column."""
+    bucket = (keys % buckets).astype(np.min_scalar_type(buckets))
+    order = np.argsort(bucket, stable=True)
+    starts = np.flatnonzero(changes(bucket[order]))
+    bounds = np.append(starts, len(keys))
+    packed = {name: as_binaries(bounds, column[order]) for name, column in columns.items()}
+    return pa.record_batch({"bucket": bucket[order[starts]].astype(np.int64), **packed})
 
 
-def ngram_counts(documents: DataFrame, order: int, above: int, token_total: int) -> DataFrame:
-    """The `key`, `context` and `times` of the n-grams that occur more than `above` times.
+def _appended(held: np.ndarray, packed: pa.Array, dtype: str) -> np.ndarray:
+    return np.append(held, np.frombuffer(Texts.of(packed).data, dtype))
 
-    Most n-grams occur once, and a row for each would make the shuffle several times the corpus. So
-    tasks sum theirs and send them as packed arrays, one for each bucket of keys.
+
+def ngram_shards(
+    documents: DataFrame, order: int, token_total: int, layout: Layout
+) -> Iterator[DataFrame]:
+    """Tables of `shard` and `bits` that together hold every n-gram from bigrams to `order`.
+
+    They have the exactly counted TIMES of each n-gram and FOLLOWERS of each context. Most n-grams
+    occur once, and a row for each would make the shuffle several times the corpus. So tasks sum
+    theirs and send them as packed arrays, one for each bucket of keys. A bucket lies in one shard,
+    so its counts become bits on the spot, and only their contexts are sent on to be counted.
     """
-    buckets = token_total // _TOKENS_PER_BUCKET + 1
-    names = {"contexts": "<u8", "lasts": "<u4", "times": "<u4"}
-
-    def parts(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, ...]]:
-        for _, texts in sliced_batches(batches):
-            yield next(islice(longer_grams(*tokens_of(texts)), order - 2, None))[1:]
-
-    def deal(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for columns in _flushes(parts(batches)):
-            keys, contexts, lasts, times = _summed(*columns, np.ones(len(columns[0]), np.int8))
-            bucket = ((keys >> 32) * np.uint64(buckets) >> 32).view(np.int64)
-            bounds = np.append(np.flatnonzero(changes(bucket)), len(bucket))
-            packed = [as_binaries(bounds, each) for each in (contexts, lasts, times.astype("<u4"))]
-            yield pa.record_batch([bucket[bounds[:-1]], *packed], ["bucket", *names])
-
-    def total(bucket: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    buckets = layout.shards * (token_total // (layout.shards * _TOKENS_PER_BUCKET) + 1)
+
+    def deal(wave: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # All followers of a context are in one wave.
+        parts = (
+            grams.where((grams.contexts >> 32) * np.uint64(_WAVES) >> 32 == wave)[1:]
+            for _, grams in _grams_up_to(order, batches)
+        )
+        for columns in _flushes(part for part in parts if len(part[0])):
+            once = np.ones(len(columns[0]), np.int8)
+            keys, times, contexts, lasts = _summed(extend(*columns), once, *columns)
+            yield _packed(keys, buckets, contexts=contexts, lasts=lasts, times=times.astype("<u4"))
+
+    def count_grams(bucket: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # Every task sends the frequent n-grams, so a bucket is summed as it arrives.
-        sums = [np.empty(0, dtype) for dtype in names.values()]
+        contexts, lasts, times = np.empty(0, "<u8"), np.empty(0, "<u4"), np.empty(0, "<i8")
+        for batch in bucket:
+            contexts = _appended(contexts, batch["contexts"], "<u8")
+            lasts = _appended(lasts, batch["lasts"], "<u4")
+            times = _appended(times, batch["times"], "<u4")
+            keys, times, contexts, lasts = _summed(extend(contexts, lasts), times, contexts, lasts)
+        bits = layout.fill(keys, TIMES, times).tobytes()
+        yield pa.record_batch(
+            {"bucket": batch["bucket"][:1], "contexts": [b""], "followers": [b""], "bits": [bits]}
+        )
+        contexts, followers = _summed(contexts, np.ones(len(contexts), np.int8))
+        onward = _packed(contexts, buckets, contexts=contexts, followers=followers.astype("<u4"))
+        yield onward.append_column("bits", pa.nulls(len(onward), pa.binary()))
+
+    def count_followers(bucket: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        contexts, followers = np.empty((2, 0), "<i8")
+        words = np.zeros(layout.width, "<u8")
         for batch in bucket:
-            arrived = (np.frombuffer(Texts.of(batch[name]).data, names[name]) for name in names)
-            keys, *sums = _summed(*map(np.append, sums, arrived))
-        contexts, _, times = sums
-        counts = {"key": keys.view(np.int64), "context": contexts.view(np.int64), "times": times}
-        yield pa.record_batch(counts).filter(times > above)
-
-    return (
-        documents.select(text_bytes())
-        .mapInArrow(deal, "bucket long, contexts binary, lasts binary, times binary")
-        .groupBy("bucket")
-        .applyInArrow(total, "key long, context long, times long")
-    )
+            contexts, followers = _summed(
+                _appended(contexts, batch["contexts"], "<i8"),
+                _appended(followers, batch["followers"], "<u4"),
+            )
+            for bits in batch["bits"].drop_null():
+                words |= np.frombuffer(bits.as_buffer(), "<u8")
+        words |= layout.fill(contexts, FOLLOWERS, followers >> 1)
+        shard = batch["bucket"][0].as_py() % layout.shards
+        yield pa.record_batch({"shard": [shard], "bits": [words.tobytes()]})
+
+    dealt = "bucket long, contexts binary, lasts binary, times binary"
+    counted = "bucket long, contexts binary, followers binary, bits binary"
+    for wave in range(_WAVES):
+        yield (
+            documents.select(text_bytes())
+            .mapInArrow(partial(deal, wave), dealt)
+            .groupBy("bucket")
+            .applyInArrow(count_grams, counted)
+            .groupBy("bucket")
+            .applyInArrow(count_followers, "shard long, bits binary")
+        )

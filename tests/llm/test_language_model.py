@@ -38,26 +38,23 @@ def rounded(count):
 
 def dictionary_model(texts):
     """The log10 probability of a text, from counts that are rounded as in the filter."""
-    counts, kept, spare = Counter(), Counter(), Counter()
+    counts = Counter()
     for tokens in texts:
         for order in (1, 2, 3):
             counts.update(grams_of(tokens, order).values())
-    own = Counter(
-        {gram: max(times - DISCOUNTS[len(gram) - 1], 0) for gram, times in counts.items()}
-    )
-    for gram, times in counts.items():
-        kept[gram[:-1]] += own[gram]
-        spare[gram[:-1]] += times - own[gram]
+    followers, total = Counter(gram[:-1] for gram in counts), sum(map(len, texts))
+
+    def kept(gram):
+        return max(rounded(counts[gram]) - DISCOUNTS[len(gram) - 1], 0)
 
     def score(tokens):
-        unknown = spare[()] / (spare[()] + 1)
-        chances = [(rounded(own[(token,)]) + unknown) / (kept[()] + spare[()]) for token in tokens]
+        unknown = DISCOUNTS[0] * followers[()] / (followers[()] + 1)
+        chances = [(kept((token,)) + unknown) / total for token in tokens]
         for order in (2, 3):
             for at, gram in grams_of(tokens, order).items():
-                if kept[gram[:-1]]:
-                    left = rounded(spare[gram[:-1]])
-                    whole = rounded(kept[gram[:-1]]) + left
-                    chances[at] = (rounded(own[gram]) + left * chances[at]) / whole
+                if followers[gram[:-1]]:
+                    left = DISCOUNTS[order - 1] * rounded(followers[gram[:-1]])
+                    chances[at] = (kept(gram) + left * chances[at]) / rounded(counts[gram[:-1]])
         return sum(map(log10, chances))
 
     return score
@@ -130,6 +127,17 @@ def test_word_order_counts(spark):
     assert known.score > reordered.score + 10
 
 
+def test_words_and_passages_seen_once_count(spark):
+    words = [f"word{n}" for n in range(40)]
+    model = train_language_model(documents_of(spark, [(1, " ".join(words))]))
+    texts = [words, words[::-1], [f"other{n}" for n in range(40)]]
+    tested = documents_of(spark, enumerate(map(" ".join, texts)))
+    seen, reordered, unknown = score_documents(tested, model).orderBy("doc_id").collect()
+    tokens = tokens_of(" ".join(words))
+    assert seen.score > reordered.score + 40 and reordered.score > unknown.score
+    assert seen.score == pytest.approx(dictionary_model([tokens])(tokens))
+
+
 def test_odd_rows_score_the_same_when_nothing_may_be_broadcast(spark):
     rows = [(n, prose(n % 4, 30)) for n in range(20)] + odd_rows()
     documents = with_clashing_columns(documents_of(spark, rows))
