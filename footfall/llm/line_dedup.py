@@ -4,6 +4,8 @@ Lines are parsed like log messages, in a tree of fixed depth (He et al., "Drain:
 Parsing Approach with Fixed Depth Tree", 2017). Tokens that look like values become wildcards. The
 tree's first level is the number of tokens, and the next ones are the leading tokens. In each leaf,
 a token that too few lines have at its position is a variable field and becomes a wildcard too.
+In a large leaf the values of a field are frequent too, so those templates are then merged: among
+similar ones, each keeps just its commonest tokens, as many as the required similarity takes.
 Counting in this way, instead of merging lines one by one, makes templates independent of the order
 of the documents. All of it is DataFrame functions.
 """
@@ -70,6 +72,60 @@ def _lines_in_busy_leaves(documents: DataFrame, tree: TemplateTree) -> DataFrame
     )
 
 
+def _with_wildcards() -> Column:
+    """The `tokens` as a template, with wildcards at all but the sorted positions `constant`."""
+
+    def with_fields_before(position: Column, nth: Column) -> Column:
+        varying = position - F.coalesce(F.get("constant", nth - 1) + 1, F.lit(0))
+        return F.concat(
+            F.array_repeat(F.lit(WILDCARD), varying), F.array(F.get("tokens", position))
+        )
+
+    ends = F.array_append("constant", F.size("tokens"))
+    return F.array_join(F.flatten(F.transform(ends, with_fields_before)), " ")
+
+
+def _commonest_tokens(drafts: DataFrame, tree: TemplateTree) -> DataFrame:
+    """For each `draft`, the positions whose tokens have most votes in its `group`, as `constant`.
+
+    They are the fewest that make up the required share of the line, and all that tie with them. The
+    `pivot` stands for the rarest of those tokens, which tells the line best from others.
+    """
+    fields = drafts.select("*", F.explode("constant").alias("pos")).select(
+        "draft",
+        "texts",
+        "pos",
+        F.size("tokens").alias("length"),
+        F.xxhash64("group", "pos", F.get("tokens", F.col("pos"))).alias("field"),
+    )
+    votes = fields.groupBy("field").agg(F.sum("texts").alias("votes"))
+    ranked = F.sort_array(F.collect_list(F.struct("votes", "pos", "field")), asc=False)
+    enough = F.filter("ranked", lambda _, nth: (nth + 1) / F.col("length") >= tree.similarity)
+    voted = join_totals(fields, votes, ["field"]).groupBy("draft", "length")
+    voted = with_computed_once(voted.agg(ranked.alias("ranked")), "least", F.get(enough, 0).votes)
+    staying = F.filter("ranked", lambda token: token.votes >= F.col("least"))
+    return voted.select(
+        "draft",
+        F.sort_array(staying.pos).alias("constant"),
+        F.element_at(staying, -1).field.alias("pivot"),
+    )
+
+
+def _merged(drafts: DataFrame, tree: TemplateTree) -> DataFrame:
+    """The `merged` template of each `draft`, whose `group` is its leaf.
+
+    Votes are compared within a line, so the size of the corpus doesn't matter. They are taken again
+    among the drafts with one pivot, since the templates of a leaf may share their fields' values.
+    """
+    groups = _commonest_tokens(drafts, tree).select("draft", F.col("pivot").alias("group"))
+    similar = stored(drafts.drop("group").join(groups, "draft"))
+    return (
+        similar.select("draft", "tokens")
+        .join(_commonest_tokens(similar, tree), "draft")
+        .select("draft", _with_wildcards().alias("merged"))
+    )
+
+
 def _templates(lines: DataFrame, tree: TemplateTree) -> DataFrame:
     """The `template` of each `shape`."""
     weights = lines.groupBy("shape").agg(F.count_distinct("variant").alias("texts"))
@@ -86,18 +142,25 @@ def _templates(lines: DataFrame, tree: TemplateTree) -> DataFrame:
         .agg(F.sort_array(F.collect_list("pos")).alias("constant"))
     )
 
-    def with_fields_before(position: Column, nth: Column) -> Column:
-        varying = position - F.coalesce(F.get("constant", nth - 1) + 1, F.lit(0))
-        return F.concat(
-            F.array_repeat(F.lit(WILDCARD), varying), F.array(F.get("tokens", position))
+    general = F.array_size("constant") / F.size("tokens") >= tree.similarity
+    template = F.when(general, _with_wildcards()).otherwise(F.array_join("tokens", " "))
+    drafted = stored(
+        shapes.join(constant, "shape", "left")
+        .withColumns({"template": template, "constant": F.when(general, F.col("constant"))})
+        .withColumn("draft", F.xxhash64("template"))
+        .drop("tokens")
+    )
+    drafts = (
+        drafted.where(F.col("constant").isNotNull())
+        .groupBy("draft", F.col("leaf").alias("group"), "template")
+        .agg(
+            F.sum("texts").alias("texts"),
+            F.min(F.struct(F.size("constant"), "constant")).constant.alias("constant"),
         )
-
-    ends = F.array_append("constant", F.size("tokens"))
-    general = F.flatten(F.transform(ends, with_fields_before))
-    staying = F.array_size("constant") / F.size("tokens")
-    template = F.when(staying >= tree.similarity, general).otherwise(F.col("tokens"))
-    return shapes.join(constant, "shape", "left").select(
-        "shape", F.array_join(template, " ").alias("template")
+        .select("draft", "group", "texts", "constant", F.split("template", " ").alias("tokens"))
+    )
+    return join_totals(drafted, _merged(stored(drafts), tree), ["draft"], "left").select(
+        "shape", F.coalesce("merged", "template").alias("template")
     )
 
 

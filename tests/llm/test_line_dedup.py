@@ -4,7 +4,10 @@ from __future__ import annotations
 
 import re
 from collections import Counter, defaultdict
+from itertools import product
+from string import ascii_lowercase
 
+import pytest
 from pyspark.sql import functions as F
 
 from footfall.llm.line_dedup import (
@@ -24,6 +27,12 @@ def signed(number):
     return number, f"{prose(number, 12)}\n\n{footer}\n{prose(-number - 1, 8)}"
 
 
+def posted(values, ending="on this fine site today"):
+    """A footer, made up for the test, with each pair of so many names and cities once."""
+    words = list(map("".join, product(ascii_lowercase, repeat=2)))[:values]
+    return [f"Posted by {name}son in {city}ton {ending}" for name, city in product(words, words)]
+
+
 def brute_force(rows):
     def shape(line):
         tokens = re.findall(r"\S+", line, re.ASCII)
@@ -66,6 +75,22 @@ def test_names_and_dates_become_wildcards(spark):
     assert tuple(found) == (3, 4, [2], f"{prose(3, 12)}\n\n{prose(-4, 8)}")
 
 
+@pytest.mark.parametrize("values", [4, 5, 100])
+def test_a_footer_with_two_fields_goes_however_frequent_their_values_are(spark, values):
+    rows = [(n, f"{prose(n, 12)}\n{footer}") for n, footer in enumerate(posted(values))]
+    kept = drop_template_lines(documents_of(spark, rows)).collect()
+    assert sorted(map(tuple, kept)) == [(n, prose(n, 12)) for n in range(values**2)]
+
+
+def test_a_rare_footer_is_told_from_a_frequent_one_with_the_same_values(spark):
+    others = [f"Posted by aason in aaton {prose(n, 5)}" for n in range(9)]
+    lines = posted(40) + posted(5, "with love from our team") + others
+    assert in_order(recurring_templates(documents_of(spark, enumerate(lines))).collect()) == [
+        ("Posted by <*> in <*> on this fine site today", 1600, 1600),
+        ("Posted by <*> in <*> with love from our team", 25, 25),
+    ]
+
+
 def test_copies_repeats_in_one_text_and_mere_openings_are_not_boilerplate(spark):
     rows = [(n, "the same\nin every copy") for n in range(9)] + [(9, "again and again\n" * 9)]
     rows += [(n, f"It was {prose(n, 4)}") for n in range(10, 20)]
