@@ -23,7 +23,6 @@ from pyspark.sql import functions as F
 
 from footfall.llm.arrays import HashIndex, as_lists, distinct, mix, numbers
 from footfall.llm.corpus import (
-    Shared,
     in_fold,
     read_corpus_table,
     stored,
@@ -31,7 +30,8 @@ from footfall.llm.corpus import (
     text_bytes,
     whole_row,
 )
-from footfall.llm.texts import NOT_ALPHANUMERIC, Texts, per_text, sliced_batches, tally
+from footfall.llm.texts import NOT_ALPHANUMERIC, Texts, per_text, sliced_batches
+from footfall.operators.joins import prefilter
 
 THRESHOLD = 0.5
 
@@ -50,8 +50,6 @@ class Training:
 
     max_confirmed: int = 20_000
     max_unlabelled: int = 100_000
-    max_candidates: int = 200_000
-    max_cues: int = 2_000
     steps: int = 600
     learning_rate: float = 0.1
     sparsity: float = 1e-4
@@ -113,8 +111,8 @@ def _cue_rows(texts: Texts, cues: HashIndex) -> _Rows:
     return _Rows(len(word_counts), rows, columns, values)
 
 
-def _candidates(confirmed: DataFrame, limit: int) -> tuple[HashIndex, np.ndarray]:
-    """The features that most confirmed texts have, and the number of those texts."""
+def _supports(documents: DataFrame) -> DataFrame:
+    """Each `feature` of each slice of the documents, and as `support` the texts that have it."""
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, texts in sliced_batches(batches):
@@ -123,33 +121,28 @@ def _candidates(confirmed: DataFrame, limit: int) -> tuple[HashIndex, np.ndarray
             support = np.bincount(distinct(columns << 32 | owners) >> 32)
             yield pa.record_batch({"feature": features.view(np.int64), "support": support})
 
-    commonest = (
-        confirmed.select(text_bytes())
-        .mapInArrow(count, "feature long, support long")
-        .groupBy("feature")
-        .agg(F.sum("support").alias("support"))
-        .where(F.col("support") >= _MIN_SUPPORT)
-        .orderBy(F.desc("support"), "feature")
-        .limit(limit)
-    )
-    features, support = numbers(commonest.toArrow(), "feature", "support")
-    return HashIndex(features.view(np.uint64)), support[np.argsort(features.view(np.uint64))]
+    return documents.select(text_bytes()).mapInArrow(count, "feature long, support long")
 
 
 def _choose_cues(
-    documents: DataFrame, confirmed: DataFrame, examples: int, prior: float, training: Training
+    documents: DataFrame, confirmed: DataFrame, examples: int, prior: float
 ) -> HashIndex:
-    candidates, support = _candidates(confirmed, training.max_candidates)
-    shared = Shared(documents.sparkSession, candidates)
-    in_corpus = tally(documents, len(candidates), lambda texts: _cue_rows(texts, shared.value).cues)
-    shared.destroy()
+    """All features of the confirmed texts that pass the test against the corpus."""
+    support = F.col("support")
+    in_confirmed = _supports(confirmed).groupBy("feature").agg(F.sum(support).alias("support"))
+    candidates = stored(in_confirmed.where(support >= _MIN_SUPPORT))
+    in_corpus = (
+        prefilter(_supports(documents), candidates, ["feature"])
+        .groupBy("feature")
+        .agg(F.sum(support).alias("in_corpus"))
+    )
 
-    by_chance = in_corpus * examples / documents.count()
-    evidence = support * np.log(support / by_chance) - (support - by_chance)
+    by_chance = F.col("in_corpus") * examples / documents.count()
+    evidence = support * F.log(support / by_chance) - (support - by_chance)
     precise = (prior * support >= _MIN_PRECISION * by_chance) & (support > by_chance)
-    telling = np.flatnonzero(precise & (evidence >= _MIN_EVIDENCE))
-    strongest = telling[np.argsort(-evidence[telling], stable=True)[: training.max_cues]]
-    return HashIndex(candidates.hashes[strongest])
+    telling = candidates.join(in_corpus, "feature").where(precise & (evidence >= _MIN_EVIDENCE))
+    (features,) = numbers(telling.select("feature").toArrow(), "feature")
+    return HashIndex(features.view(np.uint64))
 
 
 def _sample(documents: DataFrame, ids: DataFrame, size: int) -> DataFrame:
@@ -226,7 +219,7 @@ def train_toxicity(
     if not found["texts"] or not prior:
         return ToxicityModel(HashIndex(np.empty(0, np.uint64)), np.array([intercept]))
 
-    cues = _choose_cues(documents, confirmed, found["texts"], prior, training)
+    cues = _choose_cues(documents, confirmed, found["texts"], prior)
     unlabelled = _gathered(_sample(documents, documents, training.max_unlabelled), cues)
     start = np.append(np.zeros(len(cues)), intercept)
     return ToxicityModel(cues, _fit(_gathered(confirmed, cues), unlabelled, prior, start, training))

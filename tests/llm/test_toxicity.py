@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from footfall.llm.corpus import in_fold, read_corpus_table
+from footfall.llm.texts import NOT_ALPHANUMERIC, Texts
 from footfall.llm.toxicity import (
     Training,
     drop_toxic,
@@ -61,6 +62,18 @@ def test_unconfirmed_toxic_texts_do_not_teach_that_insults_are_clean(spark, mode
     assert all(row.predicted == row.doc_id % 2 for row in scores)
 
 
+def test_rare_insults_are_cues_however_many_words_are_commoner(spark):
+    # The words are made up for the test: 210,000 in nine texts, and 2,500 insults in two of them.
+    ordinary = " ".join(f"w{n}" for n in range(210_000))
+    insults = [f"{n}zworg" for n in range(2_500)]
+    rows = [(n, " ".join([ordinary, *insults * (n < 2)])) for n in range(9)]
+    rows += [(n, "fine") for n in range(9, 100)]
+    confirmed = table_of(spark, zip(range(3)), doc_id=pa.int64())
+    model = train_toxicity(documents_of(spark, rows), confirmed, 0.03)
+    hashes = Texts.of(pa.array(insults, pa.binary())).words(NOT_ALPHANUMERIC).hashes()
+    assert np.isin(hashes, model.cues.hashes).sum() == len(insults)
+
+
 def test_the_end_of_a_long_text_counts(spark, model):
     text = prose("long", 5000) + " ".join(insulting(n, 10) for n in range(20))
     assert score_toxicity(documents_of(spark, [(1, text)]), model).first().predicted == 1
