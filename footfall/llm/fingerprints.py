@@ -5,6 +5,9 @@ of `s` symbols belongs to the first or the last of them (Edgar, "Syncmers Are Mo
 Minimizers for Selecting Conserved k-mers in Biological Sequences", 2021). That depends on the k-mer
 alone, so it is an anchor in every text that has it, whatever stands around it. About two in
 `k - s + 1` k-mers are chosen, and any `2k - s - 1` symbols that two texts share hold an anchor.
+
+Words are too coarse for a short text and for writing without spaces. So a fingerprint also has the
+syncmers of the characters of such a text, and of each very long word in any other.
 """
 
 from __future__ import annotations
@@ -17,9 +20,12 @@ from pyspark.sql import functions as F
 from footfall.functions.logic import let
 from footfall.llm.corpus import whole_text
 
-# Patterns for one symbol. Use characters, with larger k and s, for scripts without spaces.
+# Patterns for one symbol. Use characters to locate passages in scripts without spaces.
 WORD, CHARACTER = r"\S+", r"(?s)."
 
+# A word of this many bytes is a phrase or data: eleven characters of Chinese or Japanese have them.
+_LONG_WORD_BYTES = 32
+
 
 @dataclass(frozen=True)
 class Syncmers:
@@ -67,10 +73,30 @@ class Syncmers:
         return let(F.transform(spelled, lambda symbol: F.xxhash64(symbol)), of_symbols)
 
     def fingerprint(self, text: Column) -> Column:
-        """32 bits of each anchor's hash in hexadecimal, in order and with spaces between them."""
-        short = F.transform(self.anchors(text), lambda at: F.hex(F.shiftrightunsigned(at.hash, 32)))
+        """32 bits of each anchor's hash in hexadecimal, in order and with spaces between them.
+
+        The anchors of words are followed by those of the characters where words are too coarse.
+        """
+        anchors = self.anchors(text)
+        if self.symbol == WORD:
+            finer = F.transform(self._coarse_parts(text), lambda part: _CHARACTERS.anchors(part))
+            anchors = F.concat(anchors, F.flatten(finer))
+        short = F.transform(anchors, lambda at: F.hex(F.shiftrightunsigned(at.hash, 32)))
         return F.array_join(short, " ")
 
+    def _coarse_parts(self, text: Column) -> Column:
+        """A text's long words, or all its words as one part if half of them may lack an anchor."""
+
+        def of_words(words: Column) -> Column:
+            few = F.size(words).between(1, 2 * (2 * self.k - self.s - 1) - 1)
+            long = F.filter(words, lambda word: F.octet_length(word) >= _LONG_WORD_BYTES)
+            return F.when(few, F.array(F.array_join(words, " "))).otherwise(long)
+
+        return let(F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(WORD), 0), of_words)
+
+
+_CHARACTERS = Syncmers(k=8, s=4, symbol=CHARACTER)
+
 
 def likeness(one: Column, other: Column) -> Column:
     """The Jaccard similarity of two fingerprints' anchors, from 0 to 1."""

@@ -55,6 +55,23 @@ def test_likeness_follows_the_shared_part(spark):
     assert [row[0] for row in found] == pytest.approx([1, 0.6, 0, 0], abs=0.02)
 
 
+def test_short_and_unspaced_texts_are_alike_by_degrees(spark):
+    # The script without spaces is made up for the test.
+    signs = "".join(map(chr, range(0x4E00, 0x4E00 + 2000)))
+    kept, old, new = signs[:750], signs[750:1000], signs[1000:]
+    texts = [
+        (prose("short", 7), f"{prose('short', 5)} {prose('new', 2)}", prose("other", 7)),
+        (prose("short", 9), f"{prose('short', 7)} {prose('new', 2)}", prose("other", 9)),
+        (kept + old, kept + new[:250], new),
+        (f"{prose(1, 40)} {kept}{old}", f"{prose(2, 40)} {kept}{new[:250]}", new),
+    ]
+    frame = spark.createDataFrame(texts, ["text", "edited", "other"])
+    prints = frame.select([Syncmers().fingerprint(F.col(name)) for name in frame.columns])
+    for row in prints.collect():
+        text, edited, other = (set(each.split()) for each in row)
+        assert 0.3 < len(text & edited) / len(text | edited) < 0.9 and not text & other
+
+
 def test_a_passage_is_located_whatever_surrounds_it(spark):
     passage = prose("passage", 60)
     rows = [(n, f"{prose(n, n)} {passage} {prose(-n, 20)}") for n in (3, 100)] + odd_rows()
