@@ -66,6 +66,32 @@ def distinct(values: np.ndarray) -> np.ndarray:
     return ordered[changes(ordered)]
 
 
+def sort_hashes(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Signed 64-bit hashes in ascending order, and the place that each came from.
+
+    A plain sort is several times as fast as an argsort, so the places ride in the lowest bits.
+    The few hashes that differ in those bits alone are put right afterwards.
+    """
+    low = (1 << len(hashes).bit_length()) - 1
+    places = hashes & ~low
+    places |= np.arange(len(hashes))
+    places.sort()
+    places &= low
+    ordered = hashes[places]
+    if np.any(ordered[1:] < ordered[:-1]):
+        exact = np.argsort(ordered, stable=True)
+        return ordered[exact], places[exact]
+    return ordered, places
+
+
+def number_hashes(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The different ones of signed 64-bit hashes, ascending, and which of them each hash is."""
+    ordered, places = sort_hashes(hashes)
+    first, which = changes(ordered), np.empty_like(places)
+    which[places] = np.cumsum(first) - 1
+    return ordered.compress(first), which
+
+
 def as_lists(bounds: np.ndarray, values: pa.Array | np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(bounds.astype(np.int32), values)
 

@@ -13,7 +13,6 @@ where it is, in *parts* of many shards, and is sent the keys.
 from __future__ import annotations
 
 from collections.abc import Iterable
-from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -21,10 +20,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from footfall.llm.arrays import GOLDEN, as_binaries, expand, mix, numbers
+from footfall.llm.arrays import GOLDEN, as_binaries, changes, expand, mix, number_hashes, numbers
 from footfall.llm.corpus import stored
 from footfall.llm.texts import slices
-from footfall.operators.joins import stack
 
 FIELDS = 2
 
@@ -68,8 +66,32 @@ class Layout(NamedTuple):
     def size(self) -> int:
         return 8 * self.shards * self.width
 
+    def parts(self) -> int:
+        return -(-self.shards // self.shards_per_part)
+
+    def shard_of(self, keys: np.ndarray) -> np.ndarray:
+        # numpy divides by a constant far faster than it takes the remainder.
+        return keys - keys // self.shards * self.shards
+
     def part_of(self, keys: np.ndarray) -> np.ndarray:
-        return keys % self.shards // self.shards_per_part
+        return self.shard_of(keys) // self.shards_per_part
+
+    def shards_in(self, part: int) -> range:
+        return range(self.shards)[part * self.shards_per_part : (part + 1) * self.shards_per_part]
+
+    def by_part(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The parts of the signed keys in ascending order, and the place that each came from."""
+        parts = self.part_of(keys).astype(np.min_scalar_type(self.parts()))
+        places = np.argsort(parts, stable=True)
+        return parts[places], places
+
+    def pack(self, keys: np.ndarray, /, **columns: np.ndarray) -> pa.RecordBatch:
+        """A row for each `part` of the signed keys, with the bytes of its share of each column."""
+        parts, places = self.by_part(keys)
+        starts = np.flatnonzero(changes(parts))
+        bounds = np.append(starts, len(keys))
+        packed = {name: as_binaries(bounds, column[places]) for name, column in columns.items()}
+        return pa.record_batch({"part": parts[starts].astype(np.int64), **packed})
 
     def locate(self, keys: np.ndarray, rungs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The word of a shard and the bits in it, for keys and their `level * FIELDS + field`."""
@@ -95,7 +117,7 @@ class Layout(NamedTuple):
     def probe(self, words: np.ndarray, keys: np.ndarray, field: int, first: int = 0) -> np.ndarray:
         """The level of each signed key's field, or 0, in the gathered shards from `first` on."""
         levels, rising = np.zeros(len(keys), np.int8), np.arange(len(keys))
-        offsets = (keys % self.shards - first) * self.width
+        offsets = (self.shard_of(keys) - first) * self.width
         for level in range(1, 64):
             word, bits = self.locate(keys, np.array([level * FIELDS + field]))
             present = np.flatnonzero(words[offsets + word] & bits == bits)
@@ -105,6 +127,15 @@ class Layout(NamedTuple):
             levels[rising] = level
         return levels
 
+    def read(self, words: np.ndarray, keys: np.ndarray, first: int = 0) -> np.ndarray:
+        """A row of all fields' levels for each key. One without the first field has no other."""
+        levels = np.zeros((len(keys), FIELDS), np.int8)
+        levels[:, 0] = self.probe(words, keys, 0, first)
+        present = np.flatnonzero(levels[:, 0] > 0)
+        for field in range(1, FIELDS):
+            levels[:, field][present] = self.probe(words, keys[present], field, first)
+        return levels
+
     def reply(self, words: np.ndarray, requests: pa.Array, first: int = 0) -> pa.ChunkedArray:
         """For each request of packed keys, their packed levels: a byte for each field.
 
@@ -113,12 +144,8 @@ class Layout(NamedTuple):
         """
         replies = []
         for _, some in slices(requests, _KEYS_AT_ONCE * _KEY_BYTES):
-            keys, which = np.unique(np.frombuffer(some.data, "<i8"), return_inverse=True)
-            levels = np.zeros((len(keys), FIELDS), np.int8)
-            levels[:, 0] = self.probe(words, keys, 0, first)
-            present = np.flatnonzero(levels[:, 0])
-            for field in range(1, FIELDS):
-                levels[present, field] = self.probe(words, keys[present], field, first)
+            keys, which = number_hashes(np.frombuffer(some.data, "<i8"))
+            levels = self.read(words, keys, first)
             replies.append(as_binaries(some.bounds // _KEY_BYTES * FIELDS, levels.take(which, 0)))
         return pa.chunked_array(replies, pa.binary())
 
@@ -143,17 +170,6 @@ class LogFrequencyFilter(NamedTuple):
         grouped = counts.withColumn("shard", F.pmod("key", layout.shards)).groupBy("shard")
         return cls(stored(grouped.applyInArrow(fill, "shard long, bits binary")), layout)
 
-    def including(self, tables: Iterable[DataFrame]) -> LogFrequencyFilter:
-        """This filter with the `bits` of further tables of its layout, any number to a `shard`."""
-
-        def overlay(rows: pa.Table) -> pa.Table:
-            layers = (np.frombuffer(bits.as_buffer(), "<u8") for bits in rows["bits"])
-            bits = reduce(np.bitwise_or, layers)
-            return pa.table({"shard": rows["shard"][:1], "bits": [bits.tobytes()]})
-
-        grouped = stack([self.table, *tables]).groupBy("shard")
-        return self._replace(table=stored(grouped.applyInArrow(overlay, "shard long, bits binary")))
-
     def load(self) -> np.ndarray:
         """All words of the filter. Check its layout's `size` first."""
         return self.layout.gather(self.table.toLocalIterator(), 0, self.layout.shards)
@@ -162,10 +178,10 @@ class LogFrequencyFilter(NamedTuple):
         """For each request's packed `keys` of one `part`, their `levels`: a byte for each field.
 
         An answer has the `asker` and the `part` of its request. A key without the first field gets
-        none. A part is copied to as many tasks as its share of the expected keys needs.
+        none. A part is copied to as many tasks as its share of the expected keys fills.
         """
         layout, per_part = self.layout, self.layout.shards_per_part
-        lanes = expected_keys // (-(-layout.shards // per_part) * _KEYS_PER_TASK) + 1
+        lanes = max(expected_keys // (layout.parts() * _KEYS_PER_TASK), 1)
         every_lane = F.explode(F.sequence(F.lit(0), F.lit(lanes - 1)))
         copies = self.table.withColumn("part", F.expr(f"shard div {per_part}"))
 

@@ -8,13 +8,14 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from footfall.scratch import materialize_observed
+from footfall.scratch import materialize_observed, write_observed
 from footfall.session import settings
 
 # The columns by which a result finds its way back to a row. See `row_key`.
 ROW_KEY = ["place", "variant"]
 
 _ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+_FREEING_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 _LAST_PLACE = 2**63 - 1
 _NUMBERING_BANDS = 1024
 
@@ -83,8 +84,7 @@ def stored_with(frame: DataFrame, **totals: Column) -> tuple[DataFrame, dict]:
 
     Spark frees the step's shuffle files at once, so a job needs the disk of its largest step only.
     """
-    freeing = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
-    with settings(frame.sparkSession, freeing):
+    with settings(frame.sparkSession, _FREEING_SHUFFLES):
         written, found = materialize_observed(frame, **totals)
     return written, {name: value or 0 for name, value in found.items()}
 
@@ -93,6 +93,12 @@ def stored(frame: DataFrame) -> DataFrame:
     return stored_with(frame)[0]
 
 
+def stored_at(frame: DataFrame, path: str) -> DataFrame:
+    """Like `stored`, at a path that nothing uses yet."""
+    with settings(frame.sparkSession, _FREEING_SHUFFLES):
+        return write_observed(frame, path)[0]
+
+
 def numbered_within(frame: DataFrame, group: str, identity: Column, name: str) -> DataFrame:
     """Number the rows of each group from 0, in the order of a hash of the struct `identity`.
 

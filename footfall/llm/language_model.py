@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.functions.logic import total
-from footfall.llm.arrays import as_binaries, as_lists, distinct, expand, numbers
+from footfall.llm.arrays import as_lists, bounds_of, distinct, number_hashes, numbers
 from footfall.llm.bloom import FIELDS, Layout, LogFrequencyFilter, count_at
 from footfall.llm.corpus import in_fold, read_corpus_table, stored, stored_with, text_bytes
 from footfall.llm.ngram_counts import (
@@ -34,9 +34,9 @@ from footfall.llm.ngram_counts import (
     TIMES,
     expected_insertions,
     longer_grams,
-    ngram_shards,
     token_counts,
     tokens_of,
+    with_ngrams,
 )
 from footfall.llm.texts import Texts, sliced_batches
 from footfall.operators.joins import stack
@@ -44,7 +44,8 @@ from footfall.scratch import Iterates
 
 # The discounts of single tokens, bigrams and trigrams.
 DISCOUNTS = (0.75, 0.75, 0.75)
-MAX_BROADCAST_BYTES = 256 << 20
+# A broadcast filter is held several times over by the driver, and again by every Python worker.
+MAX_BROADCAST_BYTES = 32 << 20
 MAX_BROADCAST_TOKENS = 1 << 20
 
 # The keys sent to a filter that isn't broadcast are several times the text, so they go in waves.
@@ -52,7 +53,8 @@ _WAVES = 6
 # Used only to judge how many tasks those keys need.
 _BYTES_PER_TOKEN = 6
 
-Levels = Callable[[np.ndarray, int], np.ndarray]
+# Gives a row of the fields' levels for each of the keys that a slice of texts needs.
+Levels = Callable[[np.ndarray], np.ndarray]
 
 
 class Smoothing(NamedTuple):
@@ -66,41 +68,36 @@ class Smoothing(NamedTuple):
     def order(self) -> int:
         return len(self.discounts)
 
-    def log10_probabilities(
-        self, tokens: np.ndarray, bounds: np.ndarray, levels: Levels
-    ) -> np.ndarray:
-        """Each token's probability after those before it, from the levels of signed keys."""
-        if not self.tokens:
-            return np.zeros(len(tokens))
+    def keys_by_order(self, tokens: np.ndarray, bounds: np.ndarray) -> list[np.ndarray]:
+        """For each order, the signed key of the n-gram that ends at each token."""
+        longer = islice(longer_grams(tokens, bounds), self.order - 1)
+        return [tokens.view(np.int64), *(grams.keys for grams in longer)]
 
-        def read(keys: np.ndarray, field: int) -> np.ndarray:
-            different, which = np.unique(keys.view(np.int64), return_inverse=True)
-            return levels(different, field)[which]
+    def keys_needed(self, texts: Texts) -> np.ndarray:
+        """The keys that the texts' probabilities can depend on: each order's, ascending."""
+        return np.concatenate([distinct(keys) for keys in self.keys_by_order(*tokens_of(texts))])
 
-        own, discount = read(tokens, TIMES), self.discounts[0]
+    def log10_probabilities(self, levels: Sequence[np.ndarray], bounds: np.ndarray) -> np.ndarray:
+        """Each token's probability after those before it, from the levels of `keys_by_order`."""
+        if not self.tokens:
+            return np.zeros(bounds[-1])
+        own, discount = levels[0][:, TIMES], self.discounts[0]
         even = discount * self.different / (self.different + 1)
         chances = (np.maximum(count_at(own) - discount, 0) + even) / self.tokens
-        for discount, grams in zip(self.discounts[1:], longer_grams(tokens, bounds)):
-            # An n-gram occurs no more often than its context or its ending. That saves probes, and
-            # rules out many of the filter's false answers.
-            grams = grams.where(own[grams.places - 1] > 0)
-            places, context = grams.places, own[grams.places - 1]
-            followers = np.ones_like(context)
-            followers[context > 1] += read(grams.contexts[context > 1], FOLLOWERS)
-            most = np.minimum(own[places], context)
-            possible, own = grams.where(most > 0), np.zeros_like(own)
-            own[possible.places] = np.minimum(read(possible.keys(), TIMES), most[most > 0])
-            kept = np.maximum(count_at(own[places]) - discount, 0)
-            spare = discount * count_at(np.minimum(followers, context))
-            chances[places] = (kept + spare * chances[places]) / count_at(context)
+        for before, discount in enumerate(self.discounts[1:], 1):
+            context = np.roll(own, 1)
+            if before > 1:
+                context[bounds[:-1]] = 0
+            # An n-gram occurs no more often than its context or its ending. That rules out many of
+            # the filter's false answers.
+            own = np.minimum(levels[before][:, TIMES], np.minimum(own, context))
+            followers = np.minimum(np.roll(levels[before - 1][:, FOLLOWERS], 1) + 1, context)
+            kept = np.maximum(count_at(own) - discount, 0)
+            # An unseen context leaves everything to the shorter one.
+            spare = discount * count_at(followers) + (context == 0)
+            chances = (kept + spare * chances) / count_at(np.maximum(context, 1))
         return np.log10(np.minimum(chances, 1))
 
-    def keys_needed(self, texts: Texts) -> np.ndarray:
-        """All keys, in order, that the probabilities of the texts can depend on."""
-        tokens, bounds = tokens_of(texts)
-        longer = (grams.keys() for grams in islice(longer_grams(tokens, bounds), self.order - 1))
-        return distinct(np.concatenate([tokens, *longer]).view(np.int64))
-
 
 class LanguageModel(NamedTuple):
     """A trained model. `vocabulary` has each token's `key` and exact `times`."""
@@ -125,7 +122,7 @@ def train_language_model(
     order, tokens = len(discounts), totals["tokens"]
     layout = Layout.holding(expected_insertions(documents, vocabulary, order, tokens))
     singles = LogFrequencyFilter.build(vocabulary.withColumn("field", F.lit(TIMES)), layout)
-    counts = singles.including(map(stored, ngram_shards(documents, order, tokens, layout)))
+    counts = with_ngrams(singles, documents, order, tokens)
     return LanguageModel(Smoothing(tuple(discounts), **totals), vocabulary, counts)
 
 
@@ -162,11 +159,8 @@ def _with_answers(texts: DataFrame, model: LanguageModel, scratch: Iterates) ->
     def ask(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row, _, some in _bundles(batches):
             keys = smoothing.keys_needed(some)
-            keys = keys[np.argsort(layout.part_of(keys), stable=True)]
-            parts, starts = np.unique(layout.part_of(keys), return_index=True)
-            packed = as_binaries(np.append(starts, len(keys)), keys)
-            askers = pa.repeat(row["asker"], len(parts))
-            yield pa.record_batch({"asker": askers, "part": parts, "keys": packed})
+            packed = layout.pack(keys, keys=keys)
+            yield packed.add_column(0, "asker", pa.repeat(row["asker"], len(packed)))
 
     bundled = texts.mapInArrow(bundle, f"rows array<{texts.schema.simpleString()}>, size long")
     numbered = bundled.withColumn("asker", F.monotonically_increasing_id())
@@ -192,15 +186,16 @@ def _waves(
     smoothing, layout = model.smoothing, model.counts.layout
 
     def probing(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
-        return ((*each, partial(layout.probe, words.value)) for each in sliced_batches(batches))
+        return ((*each, partial(layout.read, words.value)) for each in sliced_batches(batches))
+
+    def unpack(answers: pa.Array, keys: np.ndarray) -> np.ndarray:
+        levels = np.empty(len(keys), f"V{FIELDS}")
+        levels[layout.by_part(keys)[1]] = np.frombuffer(Texts.of(answers).data, levels.dtype)
+        return levels.view(np.int8).reshape(-1, FIELDS)
 
     def answered(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
         for row, rows, some in _bundles(batches):
-            keys = smoothing.keys_needed(some)
-            levels = np.empty((len(keys), FIELDS), np.int8)
-            answers = np.frombuffer(Texts.of(row["answers"].values).data, np.int8)
-            levels[np.argsort(layout.part_of(keys), stable=True)] = answers.reshape(-1, FIELDS)
-            yield rows, some, lambda wanted, field: levels[np.searchsorted(keys, wanted), field]
+            yield rows, some, partial(unpack, row["answers"].values)
 
     if layout.size() <= max_broadcast_bytes:
         words = texts.sparkSession.sparkContext.broadcast(model.counts.load())
@@ -231,19 +226,21 @@ def score_documents(
     texts = documents.select("doc_id", text_bytes())
 
     def score(slices_of: Callable, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows, some, levels in slices_of(batches):
+        for rows, some, levels_of in slices_of(batches):
             tokens, bounds = tokens_of(some)
-            different, which = np.unique(tokens.view(np.int64), return_inverse=True)
-            times = _look_up(*common.value, different)[which]
-            rare, text = np.flatnonzero(times == 0), expand(np.diff(bounds))[0]
-            logs = smoothing.log10_probabilities(tokens, bounds, levels)
+            keys, which = zip(*map(number_hashes, smoothing.keys_by_order(tokens, bounds)))
+            found, starts = levels_of(np.concatenate(keys)), bounds_of(list(map(len, keys)))
+            levels = [found[start:].take(each, 0) for start, each in zip(starts, which)]
+            logs = smoothing.log10_probabilities(levels, bounds)
+            times = _look_up(*common.value, keys[0])[which[0]]
+            rare, text = np.flatnonzero(times == 0), np.arange(len(rows)).repeat(np.diff(bounds))
             yield pa.record_batch(
                 {
                     "doc_id": rows["doc_id"],
                     "n_tokens": np.diff(bounds),
                     "score": np.bincount(text, logs),
                     "common_logs": np.bincount(text, np.log10(times + 1)),
-                    "rare": as_lists(np.searchsorted(rare, bounds), different[which[rare]]),
+                    "rare": as_lists(np.searchsorted(rare, bounds), keys[0][which[0][rare]]),
                 }
             )
 

@@ -17,10 +17,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from footfall.llm.arrays import GOLDEN, as_binaries, changes, expand, extend
-from footfall.llm.bloom import FIELDS, Layout
-from footfall.llm.corpus import text_bytes
+from footfall.llm.arrays import GOLDEN, changes, extend, sort_hashes
+from footfall.llm.bloom import FIELDS, Layout, LogFrequencyFilter
+from footfall.llm.corpus import stored, stored_at, text_bytes
 from footfall.llm.texts import WHITE_SPACE, Texts, sliced_batches
+from footfall.operators.joins import stack
+from footfall.scratch import interim_folder
 
 # An n-gram's fields in the filter: its count, and the number of different tokens that follow it.
 # Every context has a follower, so the first level of that number is implied instead of inserted.
@@ -36,18 +38,20 @@ _WAVES = 3
 
 
 class Grams(NamedTuple):
-    """The n-grams of one order: the places of their last tokens, and their parts' hashes."""
+    """The hashes of the n-gram that ends at each token, and of its context and its last token.
 
-    places: np.ndarray
+    Where `whole` is false there is none, because it would reach back into another text.
+    """
+
+    whole: np.ndarray
+    keys: np.ndarray
     contexts: np.ndarray
     lasts: np.ndarray
 
-    def keys(self) -> np.ndarray:
-        return extend(self.contexts, self.lasts)
-
-    def where(self, chosen: np.ndarray) -> Grams:
-        places = np.flatnonzero(chosen)
-        return Grams(*(column[places] for column in self))
+    def where(self, chosen: np.ndarray) -> tuple[np.ndarray, ...]:
+        """The keys, contexts and lasts of the whole ones among the chosen."""
+        places = np.flatnonzero(chosen & self.whole)
+        return tuple(column[places] for column in self[1:])
 
 
 def tokens_of(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
@@ -57,15 +61,19 @@ def tokens_of(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
     return tokens, words.bounds + np.arange(len(words.bounds))
 
 
+def _keys_of(contexts: np.ndarray, lasts: np.ndarray) -> np.ndarray:
+    return extend(contexts.view(np.uint64), lasts).view(np.int64)
+
+
 def longer_grams(tokens: np.ndarray, bounds: np.ndarray) -> Iterator[Grams]:
-    """The bigrams, then the trigrams, and so on."""
-    _, position = expand(np.diff(bounds))
-    grams = Grams(np.arange(len(tokens)), np.roll(tokens, 1), tokens.astype(np.uint32))
+    """The bigrams, then the trigrams, and so on, with signed keys and contexts."""
+    whole, keys, lasts = np.ones(len(tokens), bool), tokens.view(np.int64), tokens.astype(np.uint32)
     while True:
-        yield grams
-        continued = np.append(position[1:], 0)[grams.places] > 0
-        places = grams.places[continued] + 1
-        grams = Grams(places, grams.keys()[continued], tokens[places].astype(np.uint32))
+        contexts = np.roll(keys, 1)
+        keys = _keys_of(contexts, lasts)
+        yield Grams(whole, keys, contexts, lasts)
+        whole = np.roll(whole, 1)
+        whole[bounds[:-1]] = False
 
 
 def _flushes(parts: Iterable[tuple[np.ndarray, ...]]) -> Iterator[list[np.ndarray]]:
@@ -110,8 +118,8 @@ def expected_insertions(
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for length, grams in _grams_up_to(order, batches):
-            keys = grams.keys().view(np.int64)
-            keys, times = np.unique(keys[keys % one_in == 0], return_counts=True)
+            chosen = grams.where(grams.keys // one_in * one_in == grams.keys)[0]
+            keys, times = np.unique(chosen, return_counts=True)
             yield pa.record_batch({"key": keys, "n": np.full(len(keys), length), "times": times})
 
     tokens = vocabulary.where(F.col("key") % one_in == 0).withColumn("n", F.lit(1))
@@ -123,89 +131,124 @@ def expected_insertions(
 
 
 def _summed(keys: np.ndarray, times: np.ndarray, *others: np.ndarray) -> list[np.ndarray]:
-    """The different keys, signed, with their total times and their values of the other columns."""
-    order = np.argsort(keys)
-    starts = np.flatnonzero(changes(keys[order]))
-    firsts = order[starts]
-    totals = np.add.reduceat(times[order], starts, dtype=np.int64)
-    return [keys[firsts].view(np.int64), totals, *(column[firsts] for column in others)]
+    """The different signed keys, with their total times and their values of the other columns."""
+    keys, places = sort_hashes(keys)
+    ends = np.flatnonzero(np.roll(changes(keys), -1))
+    totals = np.diff(np.cumsum(times[places], dtype=np.int64)[ends], prepend=0)
+    places = places[ends]
+    return [keys[ends], totals, *(column[places] for column in others)]
+
 
+def _summed_in_turn(parts: Iterable[tuple[np.ndarray, ...]]) -> list[np.ndarray]:
+    """Sum sets of columns as they arrive, so that a key which every task sends is held once."""
+    held = []
+    for columns in _flushes(parts):
+        held = _summed(*(map(np.concatenate, zip(held, columns)) if held else columns))
+    return held
 
-def _packed(keys: np.ndarray, buckets: int, **columns: np.ndarray) -> pa.RecordBatch:
-    """A row for each `bucket` of the signed keys, with the bytes of its part of each column."""
-    bucket = (keys % buckets).astype(np.min_scalar_type(buckets))
-    order = np.argsort(bucket, stable=True)
-    starts = np.flatnonzero(changes(bucket[order]))
-    bounds = np.append(starts, len(keys))
-    packed = {name: as_binaries(bounds, column[order]) for name, column in columns.items()}
-    return pa.record_batch({"bucket": bucket[order[starts]].astype(np.int64), **packed})
 
+def _unpacked(packed: pa.Array, dtype: str) -> np.ndarray:
+    return np.frombuffer(Texts.of(packed).data, dtype)
 
-def _appended(held: np.ndarray, packed: pa.Array, dtype: str) -> np.ndarray:
-    return np.append(held, np.frombuffer(Texts.of(packed).data, dtype))
 
+def _filled(
+    layout: Layout, shards: Iterable[int], keys: np.ndarray, field: int, counts: np.ndarray
+) -> Iterator[np.ndarray]:
+    """The words of each of the shards, holding the counts of those keys that belong to it."""
+    homes = layout.shard_of(keys)
+    for shard in shards:
+        own = np.flatnonzero(homes == shard)
+        yield layout.fill(keys[own], field, counts[own])
 
-def ngram_shards(
-    documents: DataFrame, order: int, token_total: int, layout: Layout
-) -> Iterator[DataFrame]:
-    """Tables of `shard` and `bits` that together hold every n-gram from bigrams to `order`.
 
-    They have the exactly counted TIMES of each n-gram and FOLLOWERS of each context. Most n-grams
+def _buckets(layout: Layout, token_total: int) -> Layout:
+    """A layout whose parts are the buckets in which n-grams are counted.
+
+    A bucket spans a few of the filter's shards. In a corpus that mostly repeats itself, a shard is
+    divided among several buckets instead, whose numbers differ by the filter's number of shards.
+    """
+    tokens_per_shard = token_total // layout.shards + 1
+    return layout._replace(
+        shards=layout.shards * (tokens_per_shard // _TOKENS_PER_BUCKET + 1),
+        shards_per_part=min(max(_TOKENS_PER_BUCKET // tokens_per_shard, 1), layout.shards_per_part),
+    )
+
+
+def with_ngrams(
+    singles: LogFrequencyFilter, documents: DataFrame, order: int, token_total: int
+) -> LogFrequencyFilter:
+    """A filter of single tokens, joined by every n-gram from bigrams to `order`.
+
+    It gains the exactly counted TIMES of each n-gram and FOLLOWERS of each context. Most n-grams
     occur once, and a row for each would make the shuffle several times the corpus. So tasks sum
-    theirs and send them as packed arrays, one for each bucket of keys. A bucket lies in one shard,
-    so its counts become bits on the spot, and only their contexts are sent on to be counted.
+    theirs and send them as packed arrays, one for each bucket of keys. A bucket's counts become
+    bits on the spot, and only their contexts are sent on, to be counted by the filter's parts.
+
+    Each wave takes a share of the buckets or parts, so it writes only that share of the filter.
     """
-    buckets = layout.shards * (token_total // (layout.shards * _TOKENS_PER_BUCKET) + 1)
+    layout, buckets = singles.layout, _buckets(singles.layout, token_total)
 
     def deal(wave: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        # All followers of a context are in one wave.
+        in_wave = np.arange(buckets.parts()) % _WAVES == wave
         parts = (
-            grams.where((grams.contexts >> 32) * np.uint64(_WAVES) >> 32 == wave)[1:]
+            grams.where(in_wave[buckets.part_of(grams.keys)])
             for _, grams in _grams_up_to(order, batches)
         )
-        for columns in _flushes(part for part in parts if len(part[0])):
-            once = np.ones(len(columns[0]), np.int8)
-            keys, times, contexts, lasts = _summed(extend(*columns), once, *columns)
-            yield _packed(keys, buckets, contexts=contexts, lasts=lasts, times=times.astype("<u4"))
-
-    def count_grams(bucket: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        # Every task sends the frequent n-grams, so a bucket is summed as it arrives.
-        contexts, lasts, times = np.empty(0, "<u8"), np.empty(0, "<u4"), np.empty(0, "<i8")
-        for batch in bucket:
-            contexts = _appended(contexts, batch["contexts"], "<u8")
-            lasts = _appended(lasts, batch["lasts"], "<u4")
-            times = _appended(times, batch["times"], "<u4")
-            keys, times, contexts, lasts = _summed(extend(contexts, lasts), times, contexts, lasts)
-        bits = layout.fill(keys, TIMES, times).tobytes()
+        for keys, contexts, lasts in _flushes(part for part in parts if len(part[0])):
+            once = np.ones(len(keys), np.int8)
+            keys, times, contexts, lasts = _summed(keys, once, contexts, lasts)
+            yield buckets.pack(keys, contexts=contexts, lasts=lasts, times=times.astype("<u4"))
+
+    def count_grams(key: tuple, bucket: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def arrivals() -> Iterator[tuple]:
+            for batch in bucket:
+                contexts = _unpacked(batch["contexts"], "<i8")
+                lasts, times = _unpacked(batch["lasts"], "<u4"), _unpacked(batch["times"], "<u4")
+                yield _keys_of(contexts, lasts), times, contexts
+
+        keys, times, contexts = _summed_in_turn(arrivals())
+        shards = np.array(buckets.shards_in(key[0].as_py())) % layout.shards
+        bits = [words.tobytes() for words in _filled(layout, shards, keys, TIMES, times)]
+        parts, none = shards // layout.shards_per_part, [b""] * len(shards)
         yield pa.record_batch(
-            {"bucket": batch["bucket"][:1], "contexts": [b""], "followers": [b""], "bits": [bits]}
+            {"part": parts, "contexts": none, "followers": none, "shard": shards, "bits": bits}
         )
-        contexts, followers = _summed(contexts, np.ones(len(contexts), np.int8))
-        onward = _packed(contexts, buckets, contexts=contexts, followers=followers.astype("<u4"))
+        contexts, followers = np.unique(contexts, return_counts=True)
+        onward = layout.pack(contexts, contexts=contexts, followers=followers.astype("<u4"))
+        onward = onward.append_column("shard", pa.nulls(len(onward), pa.int64()))
         yield onward.append_column("bits", pa.nulls(len(onward), pa.binary()))
 
-    def count_followers(bucket: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        contexts, followers = np.empty((2, 0), "<i8")
-        words = np.zeros(layout.width, "<u8")
-        for batch in bucket:
-            contexts, followers = _summed(
-                _appended(contexts, batch["contexts"], "<i8"),
-                _appended(followers, batch["followers"], "<u4"),
+    def count_followers(key: tuple, part: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        words = {shard: np.zeros(layout.width, "<u8") for shard in layout.shards_in(key[0].as_py())}
+
+        def arrivals() -> Iterator[tuple]:
+            for batch in part:
+                for shard, bits in zip(batch["shard"].drop_null(), batch["bits"].drop_null()):
+                    words[shard.as_py()] |= np.frombuffer(bits.as_buffer(), "<u8")
+                yield _unpacked(batch["contexts"], "<i8"), _unpacked(batch["followers"], "<u4")
+
+        contexts, followers = _summed_in_turn(arrivals())
+        several = np.flatnonzero(followers > 1)
+        added = _filled(layout, words, contexts[several], FOLLOWERS, followers[several] >> 1)
+        for shard, more in zip(words, added):
+            yield pa.record_batch({"shard": [shard], "bits": [(words[shard] | more).tobytes()]})
+
+    dealt = "part long, contexts binary, lasts binary, times binary"
+    counted = "part long, contexts binary, followers binary, shard long, bits binary"
+    home, nothing = F.expr(f"shard div {layout.shards_per_part}"), F.lit(b"")
+    tables = [singles.table.withColumns({"part": home, "contexts": nothing, "followers": nothing})]
+    with interim_folder(documents.sparkSession) as folder:
+        for wave in range(min(_WAVES, buckets.parts())):
+            grams = documents.select(text_bytes()).mapInArrow(partial(deal, wave), dealt)
+            counts = grams.groupBy("part").applyInArrow(count_grams, counted)
+            tables.append(stored_at(counts, f"{folder}/{wave}"))
+        finished = stack(
+            stored(
+                stack(tables)
+                .where(F.col("part") % _WAVES == wave)
+                .groupBy("part")
+                .applyInArrow(count_followers, "shard long, bits binary")
             )
-            for bits in batch["bits"].drop_null():
-                words |= np.frombuffer(bits.as_buffer(), "<u8")
-        words |= layout.fill(contexts, FOLLOWERS, followers >> 1)
-        shard = batch["bucket"][0].as_py() % layout.shards
-        yield pa.record_batch({"shard": [shard], "bits": [words.tobytes()]})
-
-    dealt = "bucket long, contexts binary, lasts binary, times binary"
-    counted = "bucket long, contexts binary, followers binary, bits binary"
-    for wave in range(_WAVES):
-        yield (
-            documents.select(text_bytes())
-            .mapInArrow(partial(deal, wave), dealt)
-            .groupBy("bucket")
-            .applyInArrow(count_grams, counted)
-            .groupBy("bucket")
-            .applyInArrow(count_followers, "shard long, bits binary")
+            for wave in range(min(_WAVES, layout.parts()))
         )
+    return singles._replace(table=finished)

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -40,6 +42,16 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return _scratch_path(spark, f"{label}-{uuid.uuid4().hex}")
 
 
+@contextmanager
+def interim_folder(spark: SparkSession) -> Iterator[str]:
+    """A new scratch path, which is removed with all that was written there when the block ends."""
+    name = f"interim-{uuid.uuid4().hex}"
+    try:
+        yield _scratch_path(spark, name)
+    finally:
+        _discard(spark, name)
+
+
 def clear_scratch(spark: SparkSession) -> None:
     """Remove this process's scratch folder. Frames that read from it can't be used afterwards."""
     if _configured_root(spark):

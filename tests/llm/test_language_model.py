@@ -4,14 +4,18 @@ from __future__ import annotations
 
 import zlib
 from collections import Counter
+from functools import reduce
 from math import log10, sqrt
+from pathlib import Path
 from unittest.mock import patch
+from urllib.parse import urlparse
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
-from footfall.llm.arrays import numbers
+from footfall.llm import ngram_counts
+from footfall.llm.arrays import extend, numbers
 from footfall.llm.bloom import FIELDS, Layout, LogFrequencyFilter
 from footfall.llm.language_model import (
     DISCOUNTS,
@@ -19,6 +23,8 @@ from footfall.llm.language_model import (
     score_documents,
     train_language_model,
 )
+from footfall.llm.texts import Texts
+from footfall.scratch import materialize
 from tests.llm.made_up import documents_of, odd_rows, prose, with_clashing_columns
 
 
@@ -60,6 +66,12 @@ def dictionary_model(texts):
     return score
 
 
+def trained_in(layout, documents):
+    with patch("footfall.llm.language_model.Layout") as sizing:
+        sizing.holding.return_value = layout
+        return train_language_model(documents)
+
+
 def test_levels_are_never_too_low_and_seldom_too_high(spark):
     counts = spark.range(150_000).selectExpr("xxhash64(id) AS key", "1 AS field", "id % 9 AS times")
     built = LogFrequencyFilter.build(counts)
@@ -95,6 +107,53 @@ def test_a_filter_in_several_parts_answers_as_the_whole_one_does(spark):
     assert sorted(routed.collect()) == sorted(whole.collect())
 
 
+def test_a_filter_too_large_for_every_worker_stays_on_the_executors(spark):
+    documents = documents_of(spark, [(n, prose(n % 4, 300)) for n in range(8)])
+    model = trained_in(Layout(shards=400, width=1 << 15), documents)
+    with patch.object(LogFrequencyFilter, "load", side_effect=AssertionError("loaded whole")):
+        routed = score_documents(documents, model).collect()
+    whole = score_documents(documents, model, model.counts.layout.size()).collect()
+    assert len(routed) == 8 and sorted(routed) == sorted(whole)
+
+
+@pytest.mark.parametrize("tokens_per_bucket", [50, 500])
+def test_the_filter_has_the_bits_of_the_exact_counts(spark, tokens_per_bucket):
+    texts = [prose(n % 5, 20 * n) for n in range(14)] + ["", "one", "a a a a"]
+    times = Counter()
+    for text in texts:
+        hashes = ngram_counts.tokens_of(Texts.of(pa.array([text.encode()])))[0].tolist()
+        for order in (1, 2, 3):
+            grams = grams_of(hashes, order).values()
+            times.update(tuple(token or hashes[-1] for token in gram) for gram in grams)
+    followers = Counter(gram[:-1] for gram in times if len(gram) > 1)
+
+    def key(gram):
+        first, *others = np.array(gram, np.uint64)[:, None]
+        return reduce(extend, (token.astype(np.uint32) for token in others), first).view("<i8")
+
+    rows = [(key(gram).item(), ngram_counts.TIMES, n) for gram, n in times.items()]
+    rows += [(key(gram).item(), ngram_counts.FOLLOWERS, n // 2) for gram, n in followers.items()]
+    layout = Layout(shards=13, width=256, shards_per_part=4)
+    counts = spark.createDataFrame(rows, "key long, field long, times long")
+    with patch.object(ngram_counts, "_TOKENS_PER_BUCKET", tokens_per_bucket):
+        built = trained_in(layout, documents_of(spark, enumerate(texts))).counts
+    np.testing.assert_array_equal(built.load(), LogFrequencyFilter.build(counts, layout).load())
+    assert built.table.count() == layout.shards
+
+
+def test_counting_ngrams_adds_only_the_finished_filter_to_scratch_space(spark):
+    def files_of(counts):
+        return {Path(urlparse(file).path) for file in counts.table.inputFiles()}
+
+    documents = documents_of(spark, [(n, prose(n, 30)) for n in range(4)])
+    vocabulary = ngram_counts.token_counts(documents)
+    singles = LogFrequencyFilter.build(vocabulary.selectExpr("*", "0 AS field"))
+    scratch = files_of(singles).pop().parents[1]
+    before = set(scratch.rglob("*.parquet"))
+    finished = ngram_counts.with_ngrams(singles, documents, order=3, token_total=4 * 31)
+    assert set(scratch.rglob("*.parquet")) == before | files_of(finished)
+
+
 def test_the_query_has_exact_counts_and_follows_the_dictionary_model(spark, corpus_dir, supplied):
     texts = {doc_id: tokens_of(text) for doc_id, text in supplied("documents", "doc_id", "text")}
     held_out = {doc_id: zlib.crc32(str(doc_id).encode()) % 7 == 2 for doc_id in texts}
