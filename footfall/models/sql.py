@@ -4,15 +4,21 @@ from __future__ import annotations
 
 from footfall.operators.sql import CLEAN_TRAFFIC
 
+# The sums are exact: beside large outliers, `regr_intercept` varies with the order of the rows.
 DONATION_RESPONSE_SQL = f"""
-WITH fitted AS (
+WITH points AS (
+    SELECT site_id, session_count::HUGEINT AS x, donation_count::HUGEINT AS y FROM {CLEAN_TRAFFIC}
+), moments AS (
     SELECT site_id, count(*) AS observations,
-        count(DISTINCT session_count) > 1 AS x_varies,
-        count(DISTINCT donation_count) > 1 AS y_varies,
-        if(x_varies, regr_slope(donation_count, session_count), NULL) AS slope,
-        if(x_varies, regr_intercept(donation_count, session_count), NULL) AS intercept,
-        if(x_varies AND y_varies, regr_r2(donation_count, session_count), NULL) AS r_squared
-    FROM {CLEAN_TRAFFIC} GROUP BY site_id
+        nullif(count(*) * sum(x * x) - sum(x) * sum(x), 0)::DOUBLE AS xx,
+        nullif(count(*) * sum(y * y) - sum(y) * sum(y), 0)::DOUBLE AS yy,
+        (count(*) * sum(x * y) - sum(x) * sum(y))::DOUBLE AS xy,
+        (sum(y) * sum(x * x) - sum(x) * sum(x * y))::DOUBLE AS at_zero
+    FROM points GROUP BY site_id
+), fitted AS (
+    SELECT site_id, observations, xy / xx AS slope, at_zero / xx AS intercept,
+        xy * xy / (xx * yy) AS r_squared
+    FROM moments
 )
 SELECT site_id, observations, if(abs(slope) <= 1e-9, 0, slope) AS slope,
     if(abs(intercept) <= 1e-9, 0, intercept) AS intercept,
